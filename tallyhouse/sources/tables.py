@@ -9,9 +9,9 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.sources.folders import matching_paths, output_folder
 
@@ -27,6 +27,10 @@ class _Write(NamedTuple):
     path: str
 
 
+def _reader(spark: SparkSession, schema: StructType | str | None) -> DataFrameReader:
+    return spark.read if schema is None else spark.read.schema(schema)
+
+
 class Table:
     """A table whose writes appear all at once.
 
@@ -34,12 +38,14 @@ class Table:
     job cannot rewrite the table it reads. Here each write goes to a folder of its own, `<number>-<mode>-<label>`,
     and counts only once Spark has put `_SUCCESS` there. The table is its last replacing write and the appending
     writes after it. Superseded folders stay as an audit trail.
+
+    A table that is given its `schema` reads as empty until it is first written.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
+        self._schema = schema
 
     def replace(self, rows: DataFrame, label: str = "load") -> None:
         """Make `rows` the whole content, even if there are none."""
@@ -64,10 +70,9 @@ class Table:
     def read(self) -> DataFrame:
         """The content as it is now. Later writes do not change what the returned DataFrame holds."""
         paths = [write.path for write in self._current_writes()]
-        if not paths:
+        if not paths and self._schema is None:
             raise FileNotFoundError(f"No finished write in {self.path}")
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*paths)
+        return _reader(self.spark, self._schema).parquet(*paths)
 
     def compact(self) -> None:
         """Rewrite the content as a single write, so that readers no longer open every earlier append."""
@@ -97,15 +102,24 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key. A merge writes only the rows it touches; readers get the newest of each key."""
+    """A table with one row per key. A merge writes only the rows it touches; readers get the newest of each key.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
+    After `MAX_WRITES` merges the table is compacted, which bounds the versions that a reader has to sort out.
+    """
+
+    MAX_WRITES = 64
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None):
+        super().__init__(spark, path, schema and StructType([*schema, StructField(_WRITE_NO, IntegerType())]))
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, label: str = "load") -> None:
         """Update the keys that exist and insert the others. `rows` must hold each key at most once."""
-        self.append(rows, label)
+        super().append(rows, label)
+        if len(self._current_writes()) > self.MAX_WRITES:
+            self.compact()
+
+    append = upsert
 
     def read(self) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NO))
@@ -148,8 +162,7 @@ class DailyTable:
                 rows.drop(self.DAY).limit(0).write.mode("overwrite").parquet(self._folder(day))
 
     def read(self) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        rows = reader.parquet(self.path)
+        rows = _reader(self.spark, self._schema).parquet(self.path)
         return rows.select(self.DAY, *rows.drop(self.DAY).columns)
 
     def _folder(self, day: date) -> str:
