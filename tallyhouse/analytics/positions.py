@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.config import CREDIT, DEBIT, KNOWN_COMMENTS, LOAN, RECHARGE
 from tallyhouse.functions.money import TOTAL, signed_bank_amount, signed_ledger_amount, total
 from tallyhouse.functions.times import HOUR, day_of, month_of, ticks
-from tallyhouse.operators.joins import skew_join, stack
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.running import asof_join, running_sums
 from tallyhouse.registers.wallet_owners import ASSIGNMENTS_SQL, assignments
 from tallyhouse.reports.books import BOOKS_SQL, Books
@@ -47,23 +47,19 @@ def running_totals(ledger: DataFrame) -> DataFrame:
     """Per wallet and instant, the net of its recharges, loans and reversals, so far and so far this month."""
     entries = having(entries_of(ledger, *KNOWN_COMMENTS), *_WALLET, "transfer_date", "amount_transferred")
     entries = entries.withColumn("month", month_of(day_of("transfer_date")))
-    net_amount = F.sum(signed_ledger_amount()).alias("net_amount")
-    instants = entries.groupBy(*_WALLET, "month", "transfer_date").agg(F.count("*").alias("entries"), net_amount)
-    in_month = running_sums(
-        instants, [*_WALLET, "month"], ["transfer_date"], ticks("transfer_date", HOUR), {"so_far": F.col("net_amount")}
+    instants = entries.groupBy(*_WALLET, "month", "transfer_date").agg(
+        F.count("*").alias("entries"), F.sum(signed_ledger_amount()).alias("net_amount")
     )
-
-    earlier_months = F.sum("net_amount").over(Window.partitionBy(*_WALLET).orderBy("month")) - F.col("net_amount")
-    months = entries.groupBy(*_WALLET, "month").agg(net_amount)
-    openings = months.select(*_WALLET, "month", earlier_months.alias("opening"))
-    return skew_join(in_month, openings, [*_WALLET, "month"]).selectExpr(
-        *_WALLET,
-        "transfer_date",
-        "entries",
-        f"cast(net_amount AS {TOTAL}) AS net_amount",
-        f"cast(opening + so_far AS {TOTAL}) AS running_total",
-        f"cast(so_far AS {TOTAL}) AS month_to_date",
+    totals = running_sums(
+        instants,
+        keys=_WALLET,
+        order=["transfer_date"],
+        slice_by=ticks("transfer_date", HOUR),
+        sums={"running_total": F.col("net_amount"), "month_to_date": F.col("net_amount")},
+        restart_by={"month_to_date": "month"},
     )
+    amounts = (F.col(name).cast(TOTAL) for name in ("net_amount", "running_total", "month_to_date"))
+    return totals.select(*_WALLET, "transfer_date", "entries", *amounts)
 
 
 def retailer_daily_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,14 @@ def hour_of(time: str) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.hour(time) * F.lit(HOUR)
 
 
-def ticks(time: Column | str, unit: timedelta = MICROSECOND) -> Column:
-    """Whole units between 1970-01-01 and a timestamp, cut towards zero. It never decreases as time grows."""
-    time = F.col(time) if isinstance(time, str) else time
-    return F.call_function("div", time - moment(date(1970, 1, 1)), F.lit(unit))
+def ticks(time: str, unit: timedelta = MICROSECOND) -> Column:
+    """Whole units between 0001-01-01 and a timestamp column, so that hours and days begin on the clock's own."""
+    return F.call_function("div", F.expr(f"{time} - TIMESTAMP_NTZ '0001-01-01'"), F.lit(unit))
+
+
+def as_utc_instant(time: str) -> Column:
+    """A zone-less timestamp column read as UTC. Watermarks accept only such instants."""
+    return F.expr(f"timestamp_micros(({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND)")
 
 
 def morning_run_of(day: str) -> Column:

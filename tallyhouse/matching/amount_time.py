@@ -17,7 +17,7 @@ _GROUP = ("client_id", "amount")
 def match_by_amount_and_time(leftovers: Leftovers, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Pair distinct open transfers and credits, closest in time first, using each at most once."""
     transfers, credits = (
-        having(rows, *_GROUP, "time").selectExpr(*_GROUP, "time", "reference AS id").distinct() for rows in leftovers
+        having(rows, *_GROUP, "time").selectExpr(*_GROUP, "time", "reference AS id") for rows in leftovers
     )
     return pair_by_time(transfers, credits, _GROUP, max_gap).selectExpr(
         "left_id AS transfer_unique_no",

@@ -4,48 +4,75 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, total
-from tallyhouse.functions.times import SECOND, ticks
-from tallyhouse.matching.leftovers import LEFTOVERS_SQL, Leftovers, read_leftovers
+from tallyhouse.functions.money import AMOUNT, total
+from tallyhouse.functions.times import MICROSECOND, ticks
+from tallyhouse.matching.leftovers import ITEM, LEFTOVERS_SQL, Leftovers, read_leftovers
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.feeds import having
 
 MAX_DELAY = timedelta(minutes=60)
-REQUEST = ["request_id", "client_id"]
+_REQUEST = ["request_id", "client_id"]
+_PAYMENT = ["client_id", "amount"]
 _SLOTS_PER_DELAY = 4
 
 
-def request_members(leftovers: Leftovers) -> DataFrame:
+def _members(leftovers: Leftovers) -> DataFrame:
     """The complete open transfers, once per request and retailer, at their greatest amount and earliest time."""
-    complete = having(leftovers.transfers, *REQUEST, "amount", "time")
-    return complete.groupBy(*REQUEST, "reference").agg(F.max("amount").alias("amount"), F.min("time").alias("time"))
+    complete = having(leftovers.transfers, *_REQUEST, "amount", "time")
+    return complete.groupBy(*_REQUEST, "reference").agg(F.max("amount").alias("amount"), F.min("time").alias("time"))
 
 
-def match_bulk(leftovers: Leftovers, max_delay: timedelta = MAX_DELAY) -> DataFrame:
-    """Each request of two or more open transfers with every open credit of its retailer and total soon after it.
-
-    The join is on a slot of time as well, so a request meets only the credits of its own hour.
-    """
-    requests = (
-        request_members(leftovers)
-        .groupBy(*REQUEST)
+def _requests(leftovers: Leftovers) -> DataFrame:
+    return (
+        _members(leftovers)
+        .groupBy(*_REQUEST)
         .agg(F.count("*").alias("transfers"), total("amount").alias("amount"), F.min("time").alias("earliest"))
         .where("transfers >= 2")
-        .withColumn("latest", F.col("earliest") + F.lit(max_delay))
     )
-    slot = max(max_delay / _SLOTS_PER_DELAY, SECOND)
-    requests = requests.withColumn("slot", F.explode(F.sequence(ticks("earliest", slot), ticks("latest", slot))))
-    credits = leftovers.credits.distinct()
-    credits = credits.withColumns({"slot": ticks("time", slot), "amount": F.col("amount").cast(TOTAL)})
+
+
+def _slot(time: str, max_delay: timedelta) -> Column:
+    return ticks(time, max(max_delay / _SLOTS_PER_DELAY, MICROSECOND))
+
+
+def _fitting(requests: DataFrame, credits: DataFrame, max_delay: timedelta) -> DataFrame:
+    """Join on a slot of time as well as retailer and amount, so that a request meets only the credits of its hour."""
+    slots = F.sequence(_slot("earliest", max_delay), _slot("latest", max_delay))
     return (
-        requests.join(credits, ["client_id", "amount", "slot"])
+        requests.withColumn("latest", F.col("earliest") + F.lit(max_delay))
+        .withColumn("slot", F.explode(slots))
+        .join(credits.withColumn("slot", _slot("time", max_delay)), [*_PAYMENT, "slot"])
         .where("time BETWEEN earliest AND latest")
-        .selectExpr(*REQUEST, "reference AS rrn_num", "time AS transaction_date", "transfers", "amount")
     )
 
 
+def _outermost(rows: DataFrame, time: str, max_delay: timedelta) -> DataFrame:
+    """The first and last `time` of each retailer, amount and slot. If any row of a slot fits, one of these does."""
+    ends = rows.groupBy(*_PAYMENT, _slot(time, max_delay)).agg(F.array(F.min(time), F.max(time)).alias("ends"))
+    return ends.select(*_PAYMENT, F.explode("ends").alias(time))
+
+
+def match_bulk(leftovers: Leftovers, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+    """Each request of two or more open transfers with every open credit of its retailer and total soon after it."""
+    pairs = _fitting(_requests(leftovers), leftovers.credits.distinct(), max_delay)
+    return pairs.selectExpr(*_REQUEST, "reference AS rrn_num", "time AS transaction_date", "transfers", "amount")
+
+
+def transfers_paid_in_bulk(leftovers: Leftovers, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+    """The open transfers of the requests that `match_bulk` would list, found without forming its pairs."""
+    paid = _fitting(_requests(leftovers), _outermost(leftovers.credits, "time", max_delay), max_delay)
+    return skew_join(having(leftovers.transfers, "amount", "time"), paid.select(*_REQUEST), _REQUEST, "semi")
+
+
+def credits_paying_in_bulk(leftovers: Leftovers, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+    """The open credits that `match_bulk` would list, found without forming its pairs. A credit may be repeated."""
+    paying = _fitting(_outermost(_requests(leftovers), "earliest", max_delay), leftovers.credits, max_delay)
+    return paying.select(*ITEM).withColumn("amount", F.col("amount").cast(AMOUNT))
+
+
 def bulk_credit_matches(spark: SparkSession, data_dir: str, max_delay: timedelta = MAX_DELAY) -> DataFrame:
     """Match a single bank credit with the several transfers of one request that it pays for."""
     return match_bulk(read_leftovers(spark, data_dir), max_delay)

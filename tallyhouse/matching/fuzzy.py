@@ -26,7 +26,7 @@ MAX_TIME_APART = timedelta(hours=24)
 # Where one book has no more rows than this in a group, comparing with each of them is cheaper than signatures.
 DIRECT_COMPARISONS = 32
 
-_GROUP = ["client_id", "amount"]
+_BLOCK = ["client_id", "amount", "period"]
 _SEGMENTS = 6
 _UNCHANGED = [(0, 0)]
 _LENGTH_CHANGES = [
@@ -51,38 +51,35 @@ def _signatures(length_changes: list[tuple[int, int]]) -> Column:
     return F.expr(f"array_distinct(transform(array({shapes}), s -> {signature}))")
 
 
-def _sightings(rows: DataFrame, span: int) -> DataFrame:
-    """One row per reference, group and `period` of time, with its first and last time there.
-
-    A period is no longer than the allowed distance in time, so these two times decide whether any row fits.
-    """
-    rows = having(rows, *ITEM).withColumn("at", ticks("time"))
-    period = F.expr(f"(at - pmod(at, {span})) div {span} AS period")
-    return rows.groupBy(*_GROUP, "reference", period).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+def _blocks(rows: DataFrame, span: int, reach: int) -> DataFrame:
+    """The complete rows with their `period` of time, each repeated for the `reach` periods on either side."""
+    periods = F.expr(f"explode(sequence(at div {span} - {reach}, at div {span} + {reach}))")
+    return having(rows, *ITEM).withColumn("at", ticks("time")).withColumn("period", periods)
 
 
 def _fitting_pairs(leftovers: Leftovers, max_time_apart: timedelta, direct_comparisons: int) -> DataFrame:
     span = max_time_apart // MICROSECOND
-    transfers, credits = (_sightings(rows, max(span, 1)) for rows in leftovers)
-    transfers = transfers.withColumn("period", F.expr("explode(sequence(period - 1, period + 1))"))
-    block = [*_GROUP, "period"]
+    period_length = max(span, 1)
+    transfers, credits = _blocks(leftovers.transfers, period_length, 1), _blocks(leftovers.credits, period_length, 0)
     crowds = (
         stack(transfers.withColumn("is_transfer", F.lit(True)), credits)
-        .groupBy(*block)
+        .groupBy(*_BLOCK)
         .agg(F.expr("least(count(is_transfer), count(*) - count(is_transfer)) AS smaller_side"))
-        .where("smaller_side > 0")
+        .where(F.col("smaller_side") > direct_comparisons)
     )
 
     def signed(rows: DataFrame, length_changes: list[tuple[int, int]], name: str) -> DataFrame:
-        is_crowded = F.col("smaller_side") > direct_comparisons
-        signatures = F.when(is_crowded, _signatures(length_changes)).otherwise(F.expr("array(0L)"))
-        return skew_join(rows, crowds, block).select(
-            *block, F.explode(signatures).alias("signature"), F.struct("reference", "first", "last").alias(name)
+        # A period is no longer than the allowed distance, so a reference's first and last time there decide.
+        sightings = rows.groupBy(*_BLOCK, "reference", F.expr(f"at div {period_length} AS own_period")).agg(
+            F.expr(f"struct(reference, min(at) AS first, max(at) AS last) AS {name}")
         )
+        signatures = F.when(F.col("smaller_side").isNotNull(), _signatures(length_changes))
+        signature = F.explode(F.coalesce(signatures, F.expr("array(0L)"))).alias("signature")
+        return skew_join(sightings, crowds, _BLOCK, "left").select(*_BLOCK, signature, name)
 
     return (
         signed(transfers, _UNCHANGED, "t")
-        .join(signed(credits, _LENGTH_CHANGES, "c"), [*block, "signature"])
+        .join(signed(credits, _LENGTH_CHANGES, "c"), [*_BLOCK, "signature"])
         .where(f"t.first - c.last <= {span} AND c.first - t.last <= {span}")
         .selectExpr(
             "t.reference AS transfer_unique_no",

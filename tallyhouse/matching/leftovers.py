@@ -31,8 +31,9 @@ def find_leftovers(gateway: DataFrame, bank: DataFrame) -> Leftovers:
     )
     credits = bank_credits(bank).selectExpr("rrn_num", "aggent_id", "amount", "transaction_date", "false")
     rows = stack(transfers.toDF(*ITEM, "is_transfer", "request_id"), credits.toDF(*ITEM, "is_transfer"))
-    books = rows.groupBy("reference").agg(F.expr("max(is_transfer) <> min(is_transfer) AS in_both"))
-    open_rows = materialize(skew_join(rows, books.where("in_both").select("reference"), ["reference"], "anti"))
+    references = rows.groupBy("reference").agg(F.expr("max(is_transfer) = min(is_transfer) AS in_one_book"))
+    marked = skew_join(rows, references.where("in_one_book"), ["reference"], "left")
+    open_rows = materialize(marked.where("in_one_book OR reference IS NULL"))
     return Leftovers(
         open_rows.where("is_transfer").select(*ITEM, "request_id"), open_rows.where("NOT is_transfer").select(*ITEM)
     )

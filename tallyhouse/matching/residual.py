@@ -1,47 +1,61 @@
 """Many-to-many matches among what all other rules leave: sets of transfers and of credits with equal totals.
 
-A retailer's remaining items are read in time order, credits positive and transfers negative. An item completes a
-group if it brings a set of open items, none older than the allowed span, to zero. Two kinds of set are evidence:
+A retailer's remaining items are read in time order, credits positive and transfers negative, and a group is a set
+of them that nets to zero. Two searches take turns, over ever wider spans of time, and no item is used twice:
 
-* 'STRETCH': all open items since some point in time. These are found at any size, from the running balance.
-* 'COMBINATION': any choice among the latest open items, leaving unrelated ones in between. All choices are tried.
-  Reaching further back would not find more matches, only more coincidences: some subset of a few dozen arbitrary
-  amounts adds up to almost any total.
+* 'STRETCH': all open items between two points in time. These are found exactly and at any size, where the running
+  balance returns to an earlier value.
+* 'COMBINATION': any subset of the items open within an hour or less, leaving unrelated ones in between. Every
+  subset is tried. A crowded span is left to the other search, because some subset of a few dozen amounts adds up
+  to almost any total, which then proves nothing.
 
-Groups within an hour are taken before wider ones, and no item is used twice. Equal totals are weaker evidence than
-a reference, so groups are proposals; `span_seconds` and the sizes of the two sets help to rank them.
+Equal totals are weaker evidence than a reference, so groups are proposals. `span_seconds` and the sizes of the two
+sets help to rank them.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT, TOTAL
-from tallyhouse.functions.times import HOUR, MICROSECOND, ticks
+from tallyhouse.functions.money import TOTAL
+from tallyhouse.functions.times import MICROSECOND, ticks
+from tallyhouse.matching.bulk import credits_paying_in_bulk
 from tallyhouse.matching.leftovers import ITEM, Leftovers, read_leftovers
-from tallyhouse.matching.waterfall import LooseMatches, explained_transfers, match_loosely
+from tallyhouse.matching.waterfall import PairedMatches, explained_transfers, match_pairs
 from tallyhouse.operators.joins import skew_join, stack
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.operators.running import RANGE_SLICE, running_sums, with_range_slices
+from tallyhouse.operators.running import row_numbers
 from tallyhouse.sources.feeds import having
 
 # Tasks get this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SPAN = timedelta(hours=24)
-COMBINATION_REACH = 16
+COMBINATION_SPANS = (timedelta(minutes=1), timedelta(minutes=10), timedelta(hours=1))
+# With more open items than this in a span, an equal total among their subsets is to be expected by chance.
+CROWDED = 20
 ITEMS_PER_TILE = 50_000
 _ORDER = ("time", "side", "reference", "amount")
 
 
-def remaining_items(leftovers: Leftovers, matches: LooseMatches) -> DataFrame:
+class Item(NamedTuple):
+    """An open item within its tile: its position, its time in microseconds, and its signed amount in hundredths."""
+
+    position: int
+    time: int
+    amount: int
+
+
+def remaining_items(leftovers: Leftovers, matches: PairedMatches) -> DataFrame:
     """The open transfers and distinct open credits that no rule has used, with a retailer, a time and money.
 
     A transfer notified with several amounts counts at the least, as the bulk rule has tried the greatest.
@@ -52,9 +66,8 @@ def remaining_items(leftovers: Leftovers, matches: LooseMatches) -> DataFrame:
     transfers = transfers.join(explained, "reference", "anti").selectExpr("reference", "least.*", "'GATEWAY' AS side")
 
     by_reference = stack(matches.normalized, matches.fuzzy).selectExpr("rrn_num AS reference").distinct()
-    by_row = stack(matches.bulk, matches.amount_time).select(
-        "rrn_num", "client_id", F.col("amount").cast(AMOUNT), "transaction_date"
-    )
+    by_time = matches.amount_time.select("rrn_num", "client_id", "amount", "transaction_date")
+    by_row = credits_paying_in_bulk(leftovers).union(by_time)
     credits = skew_join(credits, by_reference, ["reference"], "anti").select(*ITEM).subtract(by_row)
     return stack(transfers, credits.withColumn("side", F.lit("BANK")))
 
@@ -67,8 +80,7 @@ def match_groups_by_total(
     Each retailer's timeline is searched in tiles of twice the span and at most `items_per_tile` items. What stays
     open is searched again with the tiles moved by half, which brings together what their borders had parted.
     """
-    items = with_range_slices(items, ["client_id", *_ORDER])
-    items = running_sums(items, ["client_id"], _ORDER, F.col(RANGE_SLICE), {"item_no": F.lit(1)})
+    items = row_numbers(materialize(items), ["client_id"], _ORDER, "item_no")
     items = items.select("client_id", "item_no", ticks("time").alias("at"), *_ORDER)
 
     span = max_span // MICROSECOND
@@ -95,16 +107,11 @@ def match_groups_by_total(
 
 def _search_tiles(items: DataFrame, span: int, items_per_tile: int, shift: int) -> DataFrame:
     """All `items`, with the `group_no` and `found_as` of those that a search within their tile has grouped."""
-    spans = sorted({min(span, HOUR // MICROSECOND), span})
 
-    @F.pandas_udf("array<struct<group_no: bigint, found_as: string>>")
-    def search(numbers: pd.Series, times: pd.Series, amounts: pd.Series) -> pd.Series:
-        verdicts = [[{"group_no": None, "found_as": None}] * len(tile) for tile in numbers]
-        for verdict, number, time, amount in zip(verdicts, numbers, times, amounts, strict=True):
-            for kind, members in balanced_groups(time.tolist(), amount.tolist(), spans):
-                for member in members:
-                    verdict[member] = {"group_no": number[members[0]], "found_as": kind}
-        return pd.Series(verdicts)
+    @F.arrow_udf("array<struct<first: int, found_as: string>>")
+    def search(times: pa.Array, amounts: pa.Array) -> pa.Array:
+        verdicts = [_verdicts(*tile, span) for tile in zip(times.to_pylist(), amounts.to_pylist(), strict=True)]
+        return pa.array(verdicts, pa.list_(pa.struct({"first": pa.int32(), "found_as": pa.string()})))
 
     hundredths = F.expr("bigint(amount * if(side = 'BANK', 100, -100)) AS hundredths")
     tiles = items.groupBy(
@@ -112,59 +119,81 @@ def _search_tiles(items: DataFrame, span: int, items_per_tile: int, shift: int)
         F.expr(f"(at + {shift * span}) div {2 * span}"),
         F.expr(f"(item_no + {shift * items_per_tile // 2}) div {items_per_tile}"),
     ).agg(F.sort_array(F.collect_list(F.struct("item_no", "at", *_ORDER, hundredths))).alias("item"))
-    searched = tiles.withColumn("verdict", search("item.item_no", "item.at", "item.hundredths"))
-    return searched.selectExpr("client_id", "inline(arrays_zip(item, verdict))").select("client_id", "item.*", "verdict.*")
-
-
-def balanced_groups(
-    times: Sequence[int], amounts: Sequence[int], spans: Sequence[int]
-) -> Iterator[tuple[str, list[int]]]:
-    """Disjoint sets of positions whose signed, non-zero amounts sum to zero, trying each span of time in turn."""
-    waiting = list(range(len(times)))
-    for span in spans:
-        unused: list[int] = []
-        balances, depths = [0], {0: [0]}
-        for item in waiting:
-            start = (depths.get(balances[-1] + amounts[item]) or [None])[-1]
-            if start is not None and times[item] - times[unused[start]] <= span:
-                kind, partners = "STRETCH", unused[start:]
-            else:
-                near = [other for other in unused[-COMBINATION_REACH:] if times[item] - times[other] <= span]
-                kind, partners, start = "COMBINATION", _fewest_summing_to(-amounts[item], near, amounts), -len(near)
-
-            kept = [item]
-            if partners:
-                yield kind, [*partners, item]
-                kept = sorted(set(unused[start:]).difference(partners))
-                for _ in unused[start:]:
-                    depths[balances.pop()].pop()
-                del unused[start:]
-            for other in kept:
-                unused.append(other)
-                balances.append(balances[-1] + amounts[other])
-                depths.setdefault(balances[-1], []).append(len(unused))
-        waiting = unused
-
-
-def _fewest_summing_to(target: int, positions: list[int], amounts: Sequence[int]) -> list[int]:
-    """A smallest subset of `positions` with the given total, or none: the subset sums of two halves are met."""
-    if all(amounts[position] * target < 0 for position in positions):
+    return (
+        tiles.withColumn("verdict", search("item.at", "item.hundredths"))
+        .selectExpr("client_id", "item[0].item_no AS tile_start", "inline(arrays_zip(item, verdict))")
+        .selectExpr("client_id", "item.*", "tile_start + verdict.first AS group_no", "verdict.found_as")
+    )
+
+
+def _verdicts(times: list[int], amounts: list[int], max_span: int) -> list[tuple[int, str] | None]:
+    """For each item of a tile, the position of its group's first member and the search that found the group."""
+    verdicts: list[tuple[int, str] | None] = [None] * len(times)
+    if not min(amounts) < 0 < max(amounts):
+        return verdicts
+    items = list(map(Item, range(len(times)), times, amounts))
+    searches = {"STRETCH": balanced_stretches, "COMBINATION": balanced_combinations}
+    turns = [(kind, min(span // MICROSECOND, max_span)) for span in COMBINATION_SPANS for kind in searches]
+    for kind, span in [*turns, ("STRETCH", max_span)]:
+        for group in searches[kind]([item for item in items if verdicts[item.position] is None], span):
+            for member in group:
+                verdicts[member.position] = group[0].position, kind
+    return verdicts
+
+
+def balanced_stretches(items: Sequence[Item], span: int) -> Iterator[list[Item]]:
+    """Runs of consecutive items within `span` that net to zero. Taking one out makes its neighbours consecutive."""
+    unused: list[Item] = []
+    balances = [0]
+    depths_at = defaultdict(list, {0: [0]})
+    for item in items:
+        balance = balances[-1] + item.amount
+        start = depths_at[balance][-1] if depths_at[balance] else None
+        if start is not None and item.time - unused[start].time <= span:
+            yield [*unused[start:], item]
+            while len(unused) > start:
+                unused.pop()
+                depths_at[balances.pop()].pop()
+        else:
+            unused.append(item)
+            balances.append(balance)
+            depths_at[balance].append(len(unused))
+
+
+def balanced_combinations(items: Sequence[Item], span: int) -> Iterator[list[Item]]:
+    """Each item together with the fewest unused items of the `span` before it that bring it to zero."""
+    near: deque[Item] = deque()
+    for item in items:
+        while near and item.time - near[0].time > span:
+            near.popleft()
+        partners = _fewest_summing_to(-item.amount, list(near)) if len(near) <= CROWDED else []
+        if partners:
+            yield [*partners, item]
+            near = deque(other for other in near if other not in partners)
+        else:
+            near.append(item)
+
+
+def _fewest_summing_to(target: int, items: list[Item]) -> list[Item]:
+    """A smallest subset with the given total, the most recent of several, or none. Two halves' sums are met."""
+    if all(item.amount * target < 0 for item in items):
         return []
-    halves = []
-    for half in (positions[::2], positions[1::2]):
-        subsets: dict[int, list[int]] = {0: []}
-        for position in half:
-            for subtotal, members in list(subsets.items()):
-                rival = subsets.get(subtotal + amounts[position])
-                if rival is None or len(rival) > len(members):
-                    subsets[subtotal + amounts[position]] = [*members, position]
-        halves.append(subsets)
-    evens, odds = halves
+    evens, odds = _smallest_subsets(items[::2]), _smallest_subsets(items[1::2])
     found = (members + odds[target - subtotal] for subtotal, members in evens.items() if target - subtotal in odds)
-    return sorted(min(found, key=lambda members: (len(members), -min(members)), default=[]))
+    return sorted(min(found, key=lambda members: (len(members), -min(members).position), default=[]))
+
+
+def _smallest_subsets(items: list[Item]) -> dict[int, list[Item]]:
+    subsets: dict[int, list[Item]] = {0: []}
+    for item in items:
+        for subtotal, members in list(subsets.items()):
+            rival = subsets.get(subtotal + item.amount)
+            if rival is None or len(rival) > len(members):
+                subsets[subtotal + item.amount] = [*members, item]
+    return subsets
 
 
 def residual_group_matching(spark: SparkSession, data_dir: str, max_span: timedelta = MAX_SPAN) -> DataFrame:
     """Clear the breaks that the waterfall leaves, by sets of a retailer's transfers and credits with equal totals."""
     leftovers = read_leftovers(spark, data_dir)
-    return match_groups_by_total(remaining_items(leftovers, match_loosely(leftovers)), max_span)
+    return match_groups_by_total(remaining_items(leftovers, match_pairs(leftovers)), max_span)

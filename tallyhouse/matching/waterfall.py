@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.matching.amount_time import match_by_amount_and_time
-from tallyhouse.matching.bulk import REQUEST, match_bulk, request_members
+from tallyhouse.matching.bulk import transfers_paid_in_bulk
 from tallyhouse.matching.fuzzy import match_fuzzy
 from tallyhouse.matching.leftovers import Leftovers, find_leftovers
 from tallyhouse.matching.normalized import match_normalized
-from tallyhouse.operators.joins import skew_join, stack
-from tallyhouse.operators.reuse import materialize, run_together
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.reuse import run_together
 from tallyhouse.sources.feeds import bank_credits, credited, having, read_bank, read_gateway
 from tallyhouse.sources.tables import publish
 
@@ -22,33 +22,31 @@ WATERFALL_TABLE = "match_waterfall"
 _TRANSFER = "transfer_unique_no"
 
 
-class LooseMatches(NamedTuple):
-    """The matches that each rule beyond the exact reference vouches for, most trusted rule first."""
+class PairedMatches(NamedTuple):
+    """The pairs of one transfer and one credit that the rules beyond the exact reference vouch for."""
 
     normalized: DataFrame
     fuzzy: DataFrame
-    bulk: DataFrame
     amount_time: DataFrame
 
 
-def match_loosely(leftovers: Leftovers) -> LooseMatches:
-    """Apply every looser rule to the same leftovers, independently of the others and at the same time."""
-    rules = [
-        lambda: materialize(match_normalized(leftovers).where("is_unique")),
-        lambda: materialize(match_fuzzy(leftovers).where("is_best")),
-        lambda: materialize(match_bulk(leftovers)),
-        partial(match_by_amount_and_time, leftovers),
-    ]
-    return LooseMatches(*run_together(leftovers.transfers.sparkSession, rules))
+def match_pairs(leftovers: Leftovers) -> PairedMatches:
+    """Apply every one-to-one rule to the same leftovers, independently of the others and at the same time."""
+    rules = [partial(rule, leftovers) for rule in (match_normalized, match_fuzzy, match_by_amount_and_time)]
+    normalized, fuzzy, amount_time = run_together(leftovers.transfers.sparkSession, rules)
+    return PairedMatches(normalized.where("is_unique"), fuzzy.where("is_best"), amount_time)
 
 
-def explained_transfers(leftovers: Leftovers, matches: LooseMatches) -> DataFrame:
+def explained_transfers(leftovers: Leftovers, pairs: PairedMatches) -> DataFrame:
     """Each transfer that a looser rule explains, with the first `rule` that does."""
-    paid_in_bulk = skew_join(request_members(leftovers), matches.bulk.select(*REQUEST).distinct(), REQUEST, "semi")
-    per_rule = matches._replace(bulk=paid_in_bulk.withColumnRenamed("reference", _TRANSFER))
-    ranked = stack(*(rows.select(_TRANSFER, F.lit(rank).alias("rank")) for rank, rows in enumerate(per_rule)))
-    names = F.lit([name.upper() for name in LooseMatches._fields])
-    return ranked.groupBy(_TRANSFER).agg(names[F.min("rank")].alias("rule"))
+    by_trust = {
+        "NORMALIZED": pairs.normalized,
+        "FUZZY": pairs.fuzzy,
+        "BULK": transfers_paid_in_bulk(leftovers).withColumnRenamed("reference", _TRANSFER),
+        "AMOUNT_TIME": pairs.amount_time,
+    }
+    ranked = stack(*(rows.select(_TRANSFER, F.lit(rank).alias("rank")) for rank, rows in enumerate(by_trust.values())))
+    return ranked.groupBy(_TRANSFER).agg(F.lit(list(by_trust))[F.min("rank")].alias("rule"))
 
 
 def assign_rules(gateway: DataFrame, bank: DataFrame) -> DataFrame:
@@ -71,7 +69,7 @@ def assign_rules(gateway: DataFrame, bank: DataFrame) -> DataFrame:
         .where("at_gateway")
     )
     leftovers = find_leftovers(gateway, bank)
-    return transfers.join(explained_transfers(leftovers, match_loosely(leftovers)), _TRANSFER, "left").selectExpr(
+    return transfers.join(explained_transfers(leftovers, match_pairs(leftovers)), _TRANSFER, "left").selectExpr(
         _TRANSFER,
         "transfer_day",
         "amount",

@@ -32,40 +32,57 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     key is null, which match nothing but would all hash to one partition. A side whose measured size is under
     Spark's threshold is still broadcast.
     """
-    left, right = (side.withColumn(_SCATTER, _null_scatter(side, on)) for side in (left, right))
+    left, right = (side.withColumn(_SCATTER, _null_scatter(on, side.columns)) for side in (left, right))
     return left.join(right, [*on, _SCATTER], how).drop(_SCATTER)
 
 
-def _null_scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _null_scatter(keys: Sequence[str], columns: Sequence[str]) -> Column:
     has_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
-    return F.expr(f"CASE WHEN {has_null} THEN {_row_hash(rows)} ELSE 0 END")
+    return F.expr(f"CASE WHEN {has_null} THEN {_salt(columns)} ELSE 0 END")
 
 
-def _row_hash(rows: DataFrame) -> str:
+def _salt(columns: Sequence[str]) -> str:
     """A salt that depends only on the row's values, so that a retried task sends each row to the same place."""
-    return "hash({})".format(", ".join(f"`{name}`" for name in rows.columns))
+    return "hash({})".format(", ".join(f"`{name}`" for name in columns))
 
 
-def find_hot_keys(columns: Mapping[str, DataFrame], rows_per_task: int = ROWS_PER_TASK) -> dict[str, list[str]]:
-    """For each named one-column DataFrame, the values that probably fill more than one task.
+def find_hot_keys(columns: Mapping[str, DataFrame], rows_per_task: int = ROWS_PER_TASK) -> dict[str, list]:
+    """For each named one-column DataFrame, the values, None included, that probably fill more than one task.
 
-    The answer comes from one job over a sample and lists only the hottest values. It steers how a join is spread,
-    never what it returns: a value that is not listed is joined in the ordinary way.
+    The answer comes from one pass that counts a sample, and lists only the hottest values. It steers how work is
+    spread, never what it returns: a value that is not listed is handled in the ordinary way.
     """
-    values = stack(*(rows.toDF("value").withColumn("name", F.lit(name)) for name, rows in columns.items()))
+    values = stack(*(rows.toDF("value").selectExpr("value", f"'{name}' AS name") for name, rows in columns.items()))
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    counts = values.where("value IS NOT NULL").sample(fraction, seed=0).groupBy("name", "value").count()
+    counts = values.sample(fraction, seed=0).groupBy("name", "value").count()
     hottest = counts.where(f"count > {fraction * rows_per_task}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     return {name: [row.value for row in hottest if row.name == name] for name in columns}
 
 
+def sum_by_others(rows: DataFrame, value: str) -> DataFrame:
+    """Sum the column `value` for each combination of all other columns."""
+    return rows.groupBy(*(name for name in rows.columns if name != value)).agg(F.sum(value).alias(value))
+
+
+def sum_for_join(rows: DataFrame, value: str, day: str, key: str, hot_keys: Sequence[str | None]) -> DataFrame:
+    """`sum_by_others`, for use as one side of `full_outer_join`.
+
+    Where a key is hot, rows are summed before they are shuffled. Otherwise few would combine, and a single
+    shuffle by the join's keys serves both the sum and the join.
+    """
+    if not hot_keys:
+        scatter = _null_scatter([key], [name for name in rows.columns if name != value])
+        rows = rows.withColumn(_SCATTER, scatter).repartition(day, key, _SCATTER)
+    return sum_by_others(rows, value)
+
+
 def full_outer_join(
     left: DataFrame,
     right: DataFrame,
     day: str,
     left_key: str,
     right_key: str,
-    hot_keys: Sequence[str] = (),
+    hot_keys: Sequence[str | None] = (),
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Full outer join on `left_key = right_key` within each value of the date column `day`.
@@ -75,11 +92,9 @@ def full_outer_join(
     its right rows the other way, so every pair meets in exactly one cell. `day` is the only column that the two
     sides may share.
     """
-    left, right = (
-        side.withColumns({"_key": F.col(key), _SCATTER: _null_scatter(side, [key])})
-        for side, key in ((left, left_key), (right, right_key))
-    )
+    left, right = _keyed(left, left_key), _keyed(right, right_key)
     on = [day, "_key", _SCATTER]
+    hot_keys = [key for key in hot_keys if key is not None]
     if not hot_keys:
         return left.join(right, on, "full").drop("_key", _SCATTER)
 
@@ -94,6 +109,12 @@ def full_outer_join(
     )
 
 
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
+    if _SCATTER not in rows.columns:
+        rows = rows.withColumn(_SCATTER, _null_scatter([key], rows.columns))
+    return rows.withColumn("_key", F.col(key))
+
+
 def _grids(left: DataFrame, right: DataFrame, day: str, hot_keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """The grid of each hot key and day, from exact counts. That is at most `len(hot_keys)` rows per calendar day."""
     sides = stack(*(rows.select(day, "_key", F.lit(rows is left).alias("is_left")) for rows in (left, right)))
@@ -114,7 +135,7 @@ def _grids(left: DataFrame, right: DataFrame, day: str, hot_keys: Sequence[str],
 def _deal(rows: DataFrame, grids: DataFrame, day: str, own: str, other: str) -> DataFrame:
     return rows.join(grids, [day, "_key"], "left").selectExpr(
         *(f"`{name}`" for name in rows.columns),
-        f"pmod({_row_hash(rows)}, coalesce({own}_parts, 1)) AS {own}_part",
+        f"pmod({_salt(rows.columns)}, coalesce({own}_parts, 1)) AS {own}_part",
         f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
         f"coalesce(_paired, false) AS {own}_paired",
     )

@@ -18,15 +18,15 @@ from collections.abc import Sequence
 from datetime import timedelta
 from itertools import pairwise
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROSECOND, ticks
-from tallyhouse.operators.joins import repeat_rows, stack
+from tallyhouse.operators.joins import ROWS_PER_TASK, repeat_rows, stack
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.operators.running import RANGE_SLICE, running_sums, with_range_slices
+from tallyhouse.operators.running import row_numbers
 
 # Tasks get this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,15 +36,16 @@ _BLOCK = 24
 _MARGIN = 3
 
 
-def pair_by_time(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
-    """Pair distinct events, given as (`keys`, `time`, `id`), that share their keys and are at most `max_gap` apart.
+def pair_by_time(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap: timedelta, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Pair events, given as (`keys`, `time`, `id`), that share their keys and are at most `max_gap` apart.
 
-    Pairs are taken by smallest gap, then left time, left id, right time and right id, with a null id first.
-    Returns `keys`, `left_time`, `left_id`, `right_time` and `right_id`.
+    Repeated events count once. Pairs are taken by smallest gap, then left time, left id, right time and right id,
+    with a null id first. Returns `keys`, `left_time`, `left_id`, `right_time` and `right_id`.
     """
     events = stack(left.withColumn("side", F.lit("left")), right.withColumn("side", F.lit("right")))
-    instant = [*keys, "at", "side"]
-    events = with_range_slices(events.withColumn("at", ticks("time")), [*instant, "id"])
+    events = materialize(events.distinct().withColumn("at", ticks("time")))
     counts = events.groupBy(*keys, "at").agg(
         F.expr("count_if(side = 'left') AS lefts"), F.expr("count_if(side = 'right') AS rights")
     )
@@ -54,8 +55,8 @@ def pair_by_time(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
     for side in ("left", "right"):
         turns = Window.partitionBy(*keys, f"{side}_at").orderBy(*turn)
         flows = flows.withColumn(f"{side}_taken", F.sum("pairs").over(turns) - F.col("pairs"))
-    pairs = repeat_rows(flows, "pairs")
-    ranked = running_sums(events, instant, ["id"], F.col(RANGE_SLICE), {"rank": F.lit(1)})
+    pairs = repeat_rows(flows, "pairs", rows_per_task)
+    ranked = row_numbers(events, [*keys, "at", "side"], ["id"], "rank", rows_per_task)
     for side in ("left", "right"):
         members = ranked.where(F.col("side") == side)
         members = members.selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in ("at", "rank", "time", "id")))
@@ -100,12 +101,11 @@ def _settle_blocks(counts: DataFrame, keys: Sequence[str], max_gap: int) -> Data
         .where("has_both_sides")
     )
 
-    @F.pandas_udf("array<array<bigint>>")
-    def settle(starts: pd.Series, times: pd.Series, lefts: pd.Series, rights: pd.Series) -> pd.Series:
-        return pd.Series(
-            settle_block(*(column.tolist() for column in columns), range(start, start + length), margin, max_gap)
-            for start, *columns in zip(starts, times, lefts, rights, strict=True)
-        )
+    @F.arrow_udf("array<array<bigint>>")
+    def settle(starts: pa.Array, times: pa.Array, lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (starts, times, lefts, rights)), strict=True)
+        outcomes = [settle_block(*block, range(start, start + length), margin, max_gap) for start, *block in rows]
+        return pa.array(outcomes, pa.list_(pa.list_(pa.int64())))
 
     found = F.explode(settle("start", "instants.at", "instants.lefts", "instants.rights")).alias("found")
     return blocks.select(*keys, found).selectExpr(

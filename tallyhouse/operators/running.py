@@ -1,8 +1,7 @@
-"""Running sums, previous values and as-of lookups over keys of any size.
+"""Running sums, row numbers, neighbouring values and as-of lookups over keys of any size.
 
-A plain window sorts all of a key's rows in one task. Here each key's ordered rows are cut into slices. Every slice
-is summarised, the summaries of the slices before it are folded into one carry row, and the window then runs over
-the carry row and that slice alone. A task sees either one slice, or one summary row per slice of a key.
+A plain window sorts all of a key's rows in one task. Here each key's ordered rows are cut into slices, and a task
+sees either one slice, or one or two rows for each slice of a key.
 
 `slice_by` must never decrease along `order`. It can be a clock hour, a block of line numbers, or, where the data
 offers no such bound, the column added by `with_range_slices`.
@@ -11,13 +10,12 @@ offers no such bound, the column added by `with_range_slices`.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, ticks
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import ROWS_PER_TASK, find_hot_keys, stack
 from tallyhouse.operators.reuse import materialize
 
 RANGE_SLICE = "range_slice"
@@ -29,56 +27,103 @@ def with_range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, sums: Mapping[str, Column]
-) -> DataFrame:
-    """Add, under each name of `sums`, that expression's sum from the key's first row through the current one."""
-    return _scan(rows.withColumns(dict(sums)), keys, order, slice_by, list(sums), F.sum, F.sum, Window.currentRow)
-
-
-def last_values(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     slice_by: Column,
-    values: Mapping[str, Column],
+    sums: Mapping[str, Column],
+    restart_by: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add, under each name of `values`, that expression's last non-null value among the key's earlier rows."""
+    """Add, under each name of `sums`, that expression's sum from the key's first row through the current one.
+
+    Each slice is opened by a row that brings the total of the earlier slices forward. A sum that is named in
+    `restart_by` starts afresh for each value of the given column, which must not change within a slice.
+    """
+    restarts = {name: [column] for name, column in (restart_by or {}).items()}
+    rows = rows.withColumns({**sums, "_slice": slice_by, "_is_data": F.lit(True)})
+    periods = sorted(set().union(*restarts.values()))
+    totals = rows.groupBy(*keys, *periods, "_slice").agg(*(F.sum(name).alias(name) for name in sums))
+    brought_forward = totals.withColumns(
+        {name: F.sum(name).over(_earlier_slices(*keys, *restarts.get(name, ()))) for name in sums}
+    ).dropna("all", subset=list(sums))
 
-    def last_of_slice(name: str) -> Column:
-        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
+    so_far = _slice_so_far(keys, order)
+    summed = stack(rows, brought_forward).withColumns({name: F.sum(name).over(so_far) for name in sums})
+    return summed.where("_is_data").drop("_slice", "_is_data")
 
-    last_known = partial(F.last, ignorenulls=True)
-    return _scan(rows.withColumns(dict(values)), keys, order, slice_by, list(values), last_of_slice, last_known, -1)
+
+def row_numbers(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Number each key's rows from 1 along `order`. The rows are sliced only if a sample shows a hot key."""
+    if not find_hot_keys({name: rows.select(F.xxhash64(*keys))}, rows_per_task)[name]:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    sliced = with_range_slices(rows, [*keys, *order])
+    return running_sums(sliced, keys, order, F.col(RANGE_SLICE), {name: F.lit(1)}).drop(RANGE_SLICE)
 
 
 def asof_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Give each row the `value` of its key's latest fact at or before its `time`, or null if there is none.
 
-    `facts` holds at most one row per key and time. No pairs of rows and facts are ever formed.
+    `facts` holds at most one row per key and time, and no null value. Rows and facts are laid on one timeline, so
+    no pairs of them are ever formed. Each hour that has rows is opened by the last fact of the hours before it.
     """
-    timeline = stack(rows.withColumn("_asks", F.lit(True)), facts.select(*keys, time, value, F.lit(False).alias("_asks")))
-    answered = last_values(timeline, keys, [time, "_asks"], ticks(time, HOUR), {value: F.col(value)})
-    return answered.where("_asks").drop("_asks")
+    timeline = stack(
+        rows.withColumn("_asks", F.lit(True)), facts.select(*keys, time, value, F.lit(False).alias("_asks"))
+    ).withColumns({"_slice": ticks(time, HOUR), "_is_data": F.lit(True)})
+    hours = timeline.groupBy(*keys, "_slice").agg(
+        F.max_by(value, F.when(~F.col("_asks"), F.col(time))).alias(value), F.max("_asks").alias("_is_asked")
+    )
+    last_before = F.last(value, ignorenulls=True).over(_earlier_slices(*keys))
+    brought_forward = hours.withColumn(value, last_before).where(f"_is_asked AND `{value}` IS NOT NULL")
+
+    latest = F.last(value, ignorenulls=True).over(_slice_so_far(keys, [time, "_asks"]))
+    return stack(timeline, brought_forward).withColumn(value, latest).where("_asks").select(*rows.columns, value)
+
+
+def _earlier_slices(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _scan(
+def _slice_so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """A slice up to the current row. The row brought forward has a null `_is_data`, and so comes first."""
+    in_order = Window.partitionBy(*keys, "_slice").orderBy("_is_data", *order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, value: str, name: str
+) -> DataFrame:
+    """Add, as `name`, the `value` of the key's previous row; null for its first."""
+    return _with_neighbour(rows.withColumn("_slice", slice_by), keys, order, value, name, F.lag, F.lead)
+
+
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, value: str, name: str
+) -> DataFrame:
+    """Add, as `name`, the `value` of the key's next row; null for its last."""
+    return _with_neighbour(rows.withColumn("_slice", slice_by), keys, order, value, name, F.lead, F.lag)
+
+
+def _with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_by: Column,
-    names: Sequence[str],
-    summarise: Callable[[str], Column],
-    fold: Callable[[str], Column],
-    frame_end: int,
+    value: str,
+    name: str,
+    towards: Callable[..., Column],
+    away: Callable[..., Column],
 ) -> DataFrame:
-    rows = rows.withColumns({"_slice": slice_by, "_is_data": F.lit(True)})
-    summaries = rows.groupBy(*keys, "_slice").agg(*(summarise(name).alias(name) for name in names))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carries = summaries.select(
-        *keys, "_slice", F.lit(False).alias("_is_data"), *(fold(name).over(earlier_slices).alias(name) for name in names)
-    ).dropna("all", subset=list(names))
-
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_is_data", *order)
-    in_slice = in_slice.rowsBetween(Window.unboundedPreceding, frame_end)
-    scanned = stack(rows, carries).withColumns({name: fold(name).over(in_slice) for name in names})
-    return scanned.where("_is_data").drop("_slice", "_is_data")
+    """Rows find their neighbour within their slice. Only the two ends of each slice meet those of the others."""
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    rows = rows.withColumns(
+        {
+            name: towards(value).over(in_slice),
+            "_has_neighbour": towards(F.lit(True), 1, False).over(in_slice),
+            "_is_neighbour": away(F.lit(True), 1, False).over(in_slice),
+        }
+    )
+    is_inside = F.col("_has_neighbour") & F.col("_is_neighbour")
+    across_slices = towards(value).over(Window.partitionBy(*keys).orderBy(*order))
+    ends = rows.where(~is_inside).withColumn(name, F.when(F.col("_has_neighbour"), rows[name]).otherwise(across_slices))
+    return stack(rows.where(is_inside), ends).drop("_slice", "_has_neighbour", "_is_neighbour")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.config import CREDIT, DEBIT, GATEWAY_STATUSES, TRANSFER_TYPES
 from tallyhouse.operators.joins import stack
-from tallyhouse.sources.feeds import BANK, GATEWAY, LEDGER, SCHEMAS, feed_path
+from tallyhouse.sources.feeds import BANK, GATEWAY, LEDGER, SCHEMAS, read_as_stored
 from tallyhouse.sources.tables import publish
 
 FINDINGS_TABLE = "validation_findings"
@@ -80,7 +80,7 @@ def count_failures(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def input_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the three feeds' schemas, write their failing rows to a findings table, and count failures per day."""
-    feeds = {table: spark.read.parquet(feed_path(data_dir, table)) for table in REQUIREMENTS}
+    feeds = {table: read_as_stored(spark, data_dir, table) for table in REQUIREMENTS}
     for table, feed in feeds.items():
         check_schema(table, feed)
     publish(failing_rows(feeds), output_dir, FINDINGS_TABLE)

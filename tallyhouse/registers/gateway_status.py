@@ -21,15 +21,13 @@ _COLUMNS = ("request_id", "client_id", "transfer_type", "status", "transfer_amt"
 _PRECEDENCE = ("loaded_at", "status", "transfer_amt", "request_id", "client_id", "transfer_type", "transfer_timestamp")
 
 
-def status_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/gateway_status", [_KEY])
-
-
-def merge_notifications(gateway: DataFrame, statuses: KeyedTable, unnumbered: Table) -> None:
-    """Merge a load into `statuses`, and set its rows without a transfer number aside in `unnumbered`.
+def merge_notifications(gateway: DataFrame, folder: str) -> KeyedTable:
+    """Merge a load into the statuses in `folder`, and set its rows without a transfer number aside.
 
     The merge takes a maximum and a minimum, so loads may overlap, repeat or come in any order.
     """
+    statuses = KeyedTable(gateway.sparkSession, f"{folder}/gateway_status", [_KEY])
+    unnumbered = Table(gateway.sparkSession, f"{statuses.path}_rejects")
     arrivals = having(gateway, _KEY).select(_KEY, *_COLUMNS, F.col("loaded_at").alias("first_loaded_at"))
     winners = (
         statuses.with_stored(arrivals)
@@ -39,6 +37,7 @@ def merge_notifications(gateway: DataFrame, statuses: KeyedTable, unnumbered: Ta
     )
     set_aside = gateway.where(F.col(_KEY).isNull())
     run_together(statuses.spark, [partial(statuses.upsert, winners), partial(unnumbered.append_missing, set_aside)])
+    return statuses
 
 
 def gateway_status_upsert(
@@ -48,11 +47,10 @@ def gateway_status_upsert(
 
     Notifications loaded before `cutoff` are the first load. The rest are merged in, and that merge is repeated.
     """
-    folder = output_folder(spark, output_dir)
-    statuses, unnumbered = status_table(spark, folder), Table(spark, f"{folder}/gateway_unnumbered")
-    gateway, is_early = read_gateway(spark, data_dir), F.col("loaded_at") < moment(cutoff)
+    gateway, folder = read_gateway(spark, data_dir), output_folder(spark, output_dir)
+    is_early = F.col("loaded_at") < moment(cutoff)
     for in_load in (is_early, ~is_early, ~is_early):
-        merge_notifications(gateway.where(in_load), statuses, unnumbered)
+        statuses = merge_notifications(gateway.where(in_load), folder)
     return statuses.read()
 
 

@@ -8,40 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import BUSINESS_DATE
-from tallyhouse.operators.reuse import cached
 from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.tables import KeyedTable, Table
-from tallyhouse.statements.history import claim_new_files, split_by_delivery
-from tallyhouse.statements.records import RECORDS_SQL, accepted, parse_records, rejected
+from tallyhouse.statements.history import claim_new_files
+from tallyhouse.statements.records import RECORDS_SQL, parse_records, sifted
 
 _KEY = ("cod_account_number", "bank_reference_number")
 _PRECEDENCE = ("delivered_at", "file_path", "line_no")
 _VALUES = ("transaction_date", "value_date", "narration", "drcr_flag", "amount", "running_balance")
 
 
-def postings_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/statement_postings", _KEY)
+def merge_statements(lines: DataFrame, folder: str, delivered_before: date | None = None) -> KeyedTable:
+    """Merge unseen files into the postings in `folder`. The record delivered last wins; `copies` counts them all.
 
-
-def merge_statements(lines: DataFrame, postings: KeyedTable, set_aside: Table) -> None:
-    """Merge the files that `postings` has not seen. The record delivered last wins, and `copies` counts them all.
-
-    Bad records go to `set_aside`, and so do records without account or bank reference, with the reason 'key'.
+    Bad records are set aside, and so are records without account or bank reference, with the reason 'key'.
     """
-    claim = claim_new_files(lines, postings)
+    postings = KeyedTable(lines.sparkSession, f"{folder}/statement_postings", _KEY)
+    claim = claim_new_files(lines, postings, delivered_before)
     if claim is None:
-        return
+        return postings
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in _KEY))
     records = parse_records(claim.lines).withColumn("reason", F.coalesce("reason", F.when(lacks_key, "key")))
-    with cached(records.select(*_KEY, *_PRECEDENCE, *_VALUES, "line", "reason")) as records:
-        set_aside.append_missing(rejected(records), claim.label)
+    with sifted(records.select(*_KEY, *_PRECEDENCE, *_VALUES, "line", "reason")) as (good, bad):
+        Table(postings.spark, f"{postings.path}_rejects").append(bad, claim.label)
         merged = (
-            postings.with_stored(accepted(records).withColumn("copies", F.lit(1)))
+            postings.with_stored(good.withColumn("copies", F.lit(1)))
             .groupBy(*_KEY)
             .agg(F.max(F.struct(*_PRECEDENCE, *_VALUES)).alias("winner"), F.sum("copies").alias("copies"))
         )
         postings.upsert(merged.select(*_KEY, "winner.*", "copies"), claim.label)
+    return postings
 
 
 def statement_merge(
@@ -51,12 +48,10 @@ def statement_merge(
 
     Files delivered before `cutoff` are the first load. The rest are merged in, and that merge is repeated.
     """
-    folder = output_folder(spark, output_dir)
-    postings, set_aside = postings_table(spark, folder), Table(spark, f"{folder}/statement_postings_rejects")
-    first, second = split_by_delivery(read_statement_lines(spark, data_dir), cutoff)
-    for load in (first, second, second):
-        merge_statements(load, postings, set_aside)
-    return postings.read().drop("delivered_at", "line_no")
+    lines, folder = read_statement_lines(spark, data_dir), output_folder(spark, output_dir)
+    merge_statements(lines, folder, delivered_before=cutoff)
+    merge_statements(lines, folder)
+    return merge_statements(lines, folder).read().drop("delivered_at", "line_no")
 
 
 MERGED_POSTINGS_SQL = f"""

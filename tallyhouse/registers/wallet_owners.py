@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.config import BUSINESS_DATE
 from tallyhouse.functions.times import HOUR, moment, ticks
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.running import last_values
+from tallyhouse.operators.running import with_next, with_previous
 from tallyhouse.sources.feeds import having, read_clients
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.tables import Table
@@ -34,15 +34,10 @@ def current_owners(clients: DataFrame) -> DataFrame:
 
 def ownership_periods(clients: DataFrame) -> DataFrame:
     """One row per unbroken run of a wallet's assignments to the same retailer. `valid_to` is exclusive."""
-    timeline = last_values(
-        assignments(clients), _WALLET, ["updated_at"], ticks("updated_at", HOUR), {"former": F.col("retailer_id")}
-    )
-    changes = timeline.where("NOT former <=> retailer_id").select(
-        *_WALLET, F.col("updated_at").alias("valid_from"), "retailer_id", (-ticks("updated_at")).alias("age")
-    )
-    # Going from the newest change to the oldest, the previous row is the one that ends the period.
-    periods = last_values(changes, _WALLET, ["age"], -ticks("valid_from", HOUR), {"valid_to": F.col("valid_from")})
-    return periods.selectExpr(*_WALLET, "valid_from", "retailer_id", "valid_to", "valid_to IS NULL AS is_current")
+    timeline = _WALLET, ["valid_from"], ticks("valid_from", HOUR)
+    rows = assignments(clients).withColumnRenamed("updated_at", "valid_from")
+    changes = with_previous(rows, *timeline, "retailer_id", "former").where("NOT former <=> retailer_id").drop("former")
+    return with_next(changes, *timeline, "valid_from", "valid_to").selectExpr("*", "valid_to IS NULL AS is_current")
 
 
 def merge_owners(clients: DataFrame, history: Table) -> None:
@@ -52,7 +47,7 @@ def merge_owners(clients: DataFrame, history: Table) -> None:
     join earlier periods, which the periods alone would not allow.
     """
     seen = Table(history.spark, f"{history.path}_assignments")
-    seen.append(having(clients, *_WALLET, "retailer_id", "updated_at"))
+    seen.append_missing(assignments(clients))
     if not history.exists():
         history.replace(ownership_periods(seen.read()))
         return

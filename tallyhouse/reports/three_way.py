@@ -15,24 +15,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import BUSINESS_DATE
-from tallyhouse.functions.money import TOTAL, total
-from tallyhouse.operators.joins import ROWS_PER_TASK, find_hot_keys, full_outer_join, skew_join
+from tallyhouse.functions.money import TOTAL
+from tallyhouse.operators.joins import (
+    ROWS_PER_TASK,
+    find_hot_keys,
+    full_outer_join,
+    skew_join,
+    sum_by_others,
+    sum_for_join,
+)
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.reports.books import BOOKS_SQL, Books, dated_credits, dated_entries, dated_postings, reconciled
 from tallyhouse.sources.feeds import read_bank, read_clients, read_gateway, read_ledger
 from tallyhouse.sources.tables import publish
 
 RECON_TABLE = "recon_three_way"
+
+LEDGER_REQUEST = "ftr_unique_identification_no"
+LEDGER_AMOUNT = "ftr_amount"
+GATEWAY_REQUEST = "ecollect_request_id"
+GATEWAY_REFERENCE = "ecollect_transfer_unique_no"
+GATEWAY_AMOUNT = "ecollect_detail_amt"
+BANK_REFERENCE = "bank_rrn_num"
+BANK_AMOUNT = "bank_amount"
+
 TEXT_COLUMNS = (
-    "ecollect_request_id",
-    "ftr_unique_identification_no",
-    "bank_rrn_num",
-    "ecollect_transfer_unique_no",
+    GATEWAY_REQUEST,
+    LEDGER_REQUEST,
+    BANK_REFERENCE,
+    GATEWAY_REFERENCE,
     "transfer_type",
     "client_id",
     "payment_status",
 )
-SIDE_AMOUNTS = ("ecollect_detail_amt", "ftr_amount", "bank_amount")
+SIDE_AMOUNTS = (GATEWAY_AMOUNT, LEDGER_AMOUNT, BANK_AMOUNT)
 AMOUNT_COLUMNS = (*SIDE_AMOUNTS, "diff_ecollect_vs_ftr", "diff_ecollect_vs_bank")
 RECON_COLUMNS = ("recon_date", *TEXT_COLUMNS, *AMOUNT_COLUMNS)
 IS_BALANCED = "diff_ecollect_vs_ftr = 0 AND diff_ecollect_vs_bank = 0"
@@ -48,51 +64,53 @@ def with_retailers(entries: DataFrame, clients: DataFrame) -> DataFrame:
     return skew_join(reconciled(entries).drop("comments", "transfer_date", "loaded_at"), owners, ["retailer_wallet_id"])
 
 
-def ledger_groups(entries: DataFrame, clients: DataFrame) -> DataFrame:
-    """The ledger per day, request and retailer. An entry counts once for every client row of its wallet."""
-    return (
-        with_retailers(entries, clients)
-        .withColumnsRenamed({"unique_identification_no": "ftr_unique_identification_no", "retailer_id": "client_id"})
-        .groupBy("recon_date", "ftr_unique_identification_no", "client_id")
-        .agg(total(F.expr("amount_transferred * listings")).alias("ftr_amount"))
+def ledger_rows(entries: DataFrame, clients: DataFrame) -> DataFrame:
+    """The ledger's amounts by day, request and retailer. An entry counts once for every client row of its wallet."""
+    return with_retailers(entries, clients).selectExpr(
+        "recon_date",
+        f"unique_identification_no AS {LEDGER_REQUEST}",
+        "retailer_id AS client_id",
+        f"coalesce(amount_transferred, 0) * listings AS {LEDGER_AMOUNT}",
     )
 
 
-def gateway_groups(credits: DataFrame) -> DataFrame:
-    """The gateway per day, request, transfer, type and client."""
-    keys = {
-        "request_id": "ecollect_request_id",
-        "transfer_unique_no": "ecollect_transfer_unique_no",
-        "client_id": "ecollect_client_id",
-        "status": "payment_status",
-    }
-    return (
-        credits.withColumnsRenamed(keys)
-        .groupBy("recon_date", *keys.values(), "transfer_type")
-        .agg(total("transfer_amt").alias("ecollect_detail_amt"))
+def gateway_rows(credits: DataFrame) -> DataFrame:
+    """The gateway's amounts by day, request, transfer, client and type."""
+    return credits.selectExpr(
+        "recon_date",
+        f"request_id AS {GATEWAY_REQUEST}",
+        f"transfer_unique_no AS {GATEWAY_REFERENCE}",
+        "client_id AS ecollect_client_id",
+        "status AS payment_status",
+        "transfer_type",
+        f"coalesce(transfer_amt, 0) AS {GATEWAY_AMOUNT}",
+    )
+
+
+def bank_rows(postings: DataFrame) -> DataFrame:
+    """The bank's amounts by day, reference and agent. Debits are added to credits, not netted against them."""
+    return postings.selectExpr(
+        "recon_date", f"rrn_num AS {BANK_REFERENCE}", "aggent_id", f"coalesce(amount, 0) AS {BANK_AMOUNT}"
     )
 
 
-def bank_groups(postings: DataFrame) -> DataFrame:
-    """The bank per day, reference and agent. Debits are added to credits, not netted against them."""
-    reference = F.col("rrn_num").alias("bank_rrn_num")
-    return postings.groupBy("recon_date", reference, "aggent_id").agg(total("amount").alias("bank_amount"))
+def _as_totals(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(name).cast(TOTAL) for name in SIDE_AMOUNTS if name in rows.columns})
 
 
 def _requests(books: Books) -> DataFrame:
     return reconciled(books.entries).select("unique_identification_no").union(books.credits.select("request_id"))
 
 
-def _pair_on_request(books: Books, hot_requests: list[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    return full_outer_join(
-        ledger_groups(books.entries, books.clients),
-        gateway_groups(books.credits),
-        "recon_date",
-        "ftr_unique_identification_no",
-        "ecollect_request_id",
-        hot_requests,
-        rows_per_task,
-    )
+def _pair_on_request(books: Books, hot: list[str | None], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    ledger = sum_for_join(ledger_rows(books.entries, books.clients), LEDGER_AMOUNT, "recon_date", LEDGER_REQUEST, hot)
+    gateway = sum_for_join(gateway_rows(books.credits), GATEWAY_AMOUNT, "recon_date", GATEWAY_REQUEST, hot)
+    return full_outer_join(ledger, gateway, "recon_date", LEDGER_REQUEST, GATEWAY_REQUEST, hot, rows_per_task)
+
+
+def _pair_on_reference(paired: DataFrame, books: Books, hot: list[str | None], rows_per_task: int) -> DataFrame:
+    bank = sum_for_join(bank_rows(books.postings), BANK_AMOUNT, "recon_date", BANK_REFERENCE, hot)
+    return full_outer_join(paired, bank, "recon_date", GATEWAY_REFERENCE, BANK_REFERENCE, hot, rows_per_task)
 
 
 def pair_books(books: Books, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -102,32 +120,26 @@ def pair_books(books: Books, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     hot = find_hot_keys({"request": _requests(books), "reference": references}, rows_per_task)
 
     paired = _pair_on_request(books, hot["request"], rows_per_task)
-    if hot["request"]:
+    if set(hot["request"]) - {None}:
         # Pairing repeats the transfers of a hot request, which can make their references hot as well.
         paired = materialize(paired)
-        references = paired.select("ecollect_transfer_unique_no").union(bank_references)
-        hot = find_hot_keys({"reference": references}, rows_per_task)
-    paired = full_outer_join(
-        paired,
-        bank_groups(books.postings),
-        "recon_date",
-        "ecollect_transfer_unique_no",
-        "bank_rrn_num",
-        hot["reference"],
-        rows_per_task,
-    )
+        hot = find_hot_keys({"reference": paired.select(GATEWAY_REFERENCE).union(bank_references)}, rows_per_task)
 
-    return paired.selectExpr(
-        "recon_date",
-        *TEXT_COLUMNS,
-        *(f"cast(coalesce({amount}, 0) AS {TOTAL}) AS {amount}" for amount in SIDE_AMOUNTS),
-        "ftr_amount IS NOT NULL AS has_ledger",
-        "ecollect_detail_amt IS NOT NULL AS has_gateway",
-        "bank_amount IS NOT NULL AS has_bank",
-    ).selectExpr(
-        "*",
-        "ftr_amount - ecollect_detail_amt AS diff_ecollect_vs_ftr",
-        "bank_amount - ecollect_detail_amt AS diff_ecollect_vs_bank",
+    return (
+        _pair_on_reference(paired, books, hot["reference"], rows_per_task)
+        .selectExpr(
+            "recon_date",
+            *TEXT_COLUMNS,
+            *(f"cast(coalesce({amount}, 0) AS {TOTAL}) AS {amount}" for amount in SIDE_AMOUNTS),
+            f"{LEDGER_AMOUNT} IS NOT NULL AS has_ledger",
+            f"{GATEWAY_AMOUNT} IS NOT NULL AS has_gateway",
+            f"{BANK_AMOUNT} IS NOT NULL AS has_bank",
+        )
+        .selectExpr(
+            "*",
+            f"{LEDGER_AMOUNT} - {GATEWAY_AMOUNT} AS diff_ecollect_vs_ftr",
+            f"{BANK_AMOUNT} - {GATEWAY_AMOUNT} AS diff_ecollect_vs_bank",
+        )
     )
 
 
@@ -151,23 +163,24 @@ def ledger_client_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ledger side of every day's reconciliation."""
-    return ledger_groups(dated_entries(read_ledger(spark, data_dir)), read_clients(spark, data_dir))
+    rows = ledger_rows(dated_entries(read_ledger(spark, data_dir)), read_clients(spark, data_dir))
+    return _as_totals(sum_by_others(rows, LEDGER_AMOUNT))
 
 
 def gateway_by_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the gateway side of every day's reconciliation."""
-    return gateway_groups(dated_credits(read_gateway(spark, data_dir)))
+    return _as_totals(sum_by_others(gateway_rows(dated_credits(read_gateway(spark, data_dir))), GATEWAY_AMOUNT))
 
 
 def bank_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the bank side of every day's reconciliation."""
-    return bank_groups(dated_postings(read_bank(spark, data_dir)))
+    return _as_totals(sum_by_others(bank_rows(dated_postings(read_bank(spark, data_dir))), BANK_AMOUNT))
 
 
 def recon_ledger_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair ledger and gateway alone for every day, as can be done before the bank reports. Absent sides are null."""
     books = Books.read(spark, data_dir)
-    return _pair_on_request(books, find_hot_keys({"request": _requests(books)})["request"])
+    return _as_totals(_pair_on_request(books, find_hot_keys({"request": _requests(books)})["request"]))
 
 
 # DuckDB table expressions over `entries`, `credits` and `postings`.

@@ -1,12 +1,14 @@
 """The input tables, their declared schemas, and the row selections that most jobs start from.
 
-A data folder holds one Parquet file or folder per table, named `<table>.parquet`.
+Jobs find their input through `data_dir`. It is a folder with one Parquet file or folder per table, named
+`<table>.parquet`, or `catalog:<database>` for tables of the same names in Spark's catalog.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.config import CREDIT, CREDITED
 
@@ -32,19 +34,32 @@ SCHEMAS = {
     REVIEWS: "review_id bigint, transfer_unique_no string, cause string, reviewed_at timestamp_ntz",
 }
 
+_CATALOG = "catalog:"
 
-def feed_path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"
+
+def _read(spark: SparkSession, data_dir: str, table: str, schema: str | None) -> DataFrame:
+    if data_dir.startswith(_CATALOG):
+        rows = spark.table(f"{data_dir.removeprefix(_CATALOG)}.{table}")
+        return rows if schema is None else rows.to(StructType.fromDDL(schema))
+    return spark.read.load(f"{data_dir}/{table}.parquet", "parquet", schema)
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(feed_path(data_dir, table))
+    return _read(spark, data_dir, table, SCHEMAS[table])
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read an input table with the columns and types that it really has."""
+    return _read(spark, data_dir, table, None)
+
 
+def stream_feed(spark: SparkSession, landing_dir: str, table: str, **options: str) -> DataFrame:
+    """Read the Parquet files of an input table as they appear in a landing folder, which may be a glob.
 
-def stream_feed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """Read the Parquet files of an input table as they appear in a landing folder, which may be a glob."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(landing_dir)
+    `options` go to Spark's file source. With `maxBytesPerTrigger`, a backlog is worked off in bounded batches.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(landing_dir)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _on_file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms. PySpark has no file API of its own."""
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -22,6 +23,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _on_file_system(spark, path)
+    return file_system.exists(location)
+
+
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    file_system, _ = _on_file_system(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
     file_system, location = _on_file_system(spark, path)

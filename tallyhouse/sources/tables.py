@@ -1,11 +1,12 @@
-"""The two kinds of Parquet table that jobs write.
+"""The kinds of Parquet table that jobs write.
 
-Both take one writer at a time, and both let a failed or repeated write be run again without doubling rows.
+Each takes one writer at a time, and lets a failed or repeated write be run again without doubling rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tallyhouse.sources.folders import matching_paths, output_folder
+from tallyhouse.sources.folders import matching_paths, output_folder, path_exists
 
 _REPLACE = "replace"
 _APPEND = "append"
+_MERGE = "merge"
 _WRITE_NO = "_write_no"
 
 
@@ -36,8 +38,8 @@ class Table:
 
     Spark's overwrite deletes a folder before it computes the new rows, so a crash leaves nothing to read and a
     job cannot rewrite the table it reads. Here each write goes to a folder of its own, `<number>-<mode>-<label>`,
-    and counts only once Spark has put `_SUCCESS` there. The table is its last replacing write and the appending
-    writes after it. Superseded folders stay as an audit trail.
+    and counts only once Spark has put `_SUCCESS` there. The table is its last replacing write and the writes after
+    it. Nothing is ever deleted: earlier versions stay as an audit trail.
 
     A table that is given its `schema` reads as empty until it is first written.
     """
@@ -51,50 +53,62 @@ class Table:
         """Make `rows` the whole content, even if there are none."""
         self._write(rows, _REPLACE, label)
 
-    def append(self, rows: DataFrame, label: str = "load") -> None:
-        """Add `rows` to the content."""
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add `rows`. If the last write was an append with the same label, this is its retry and takes its place."""
         self._write(rows, _APPEND, label)
 
-    def append_missing(self, rows: DataFrame, label: str = "load") -> None:
+    def append_missing(self, rows: DataFrame) -> None:
         """Add those of `rows` that the table does not hold yet, so that sending them again adds nothing."""
-        self.append(rows.exceptAll(self.read()) if self.exists() else rows, label)
+        self.append(rows.exceptAll(self.read()) if self.exists() else rows, uuid.uuid4().hex)
 
     def label(self) -> str | None:
         """The label of the last finished write, or None if the table has never been written."""
-        writes = self._current_writes()
-        return writes[-1].label if writes else None
+        return next((write.label for write in self._current_writes()), None)
 
     def exists(self) -> bool:
         return self.label() is not None
 
     def read(self) -> DataFrame:
         """The content as it is now. Later writes do not change what the returned DataFrame holds."""
-        paths = [write.path for write in self._current_writes()]
-        if not paths and self._schema is None:
-            raise FileNotFoundError(f"No finished write in {self.path}")
-        return _reader(self.spark, self._schema).parquet(*paths)
+        return self._scan(self.folders())
+
+    def folders(self) -> list[str]:
+        """The folders that hold the content. All others below the table's path may be archived."""
+        return [write.path for write in self._current_writes()]
 
     def compact(self) -> None:
-        """Rewrite the content as a single write, so that readers no longer open every earlier append."""
+        """Rewrite the content as a single write, so that readers no longer open every earlier one."""
         self.replace(self.read(), self.label())
 
-    def _current_writes(self) -> list[_Write]:
-        writes = self._writes("/_SUCCESS")
-        start = max((index for index, write in enumerate(writes) if write.mode == _REPLACE), default=0)
-        return writes[start:]
-
-    def _writes(self, marker: str = "") -> list[_Write]:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders and self._schema is None:
+            raise FileNotFoundError(f"No finished write in {self.path}")
+        return _reader(self.spark, self._schema).parquet(*folders)
+
+    def _current_writes(self) -> Iterator[_Write]:
+        """The finished writes that count, newest first."""
+        newer_label = None
+        for write in self._all_writes():
+            was_retried = write.mode == _APPEND and write.label == newer_label
+            if was_retried or not path_exists(self.spark, f"{write.path}/_SUCCESS"):
+                continue
+            yield write
+            if write.mode == _REPLACE:
+                return
+            newer_label = write.label
+
+    def _all_writes(self) -> list[_Write]:
         writes = []
-        for match in matching_paths(self.spark, f"{self.path}/[0-9]*-*-*{marker}"):
-            path = match.removesuffix(marker)
+        for path in matching_paths(self.spark, f"{self.path}/[0-9]*-*-*"):
             number, mode, label = path.rpartition("/")[2].split("-", 2)
             writes.append(_Write(int(number), mode, label, path))
-        return sorted(writes)
+        return sorted(writes, reverse=True)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
-        number = 1 + max((write.number for write in self._writes()), default=0)
+        number = 1 + max((write.number for write in self._all_writes()), default=0)
         rows = self._stored_form(rows, number)
-        rows.write.parquet(f"{self.path}/{number:08d}-{mode}-{label}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{number:08d}-{mode}-{label}")
         self._schema = rows.schema
 
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
@@ -115,22 +129,24 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, label: str = "load") -> None:
         """Update the keys that exist and insert the others. `rows` must hold each key at most once."""
-        super().append(rows, label)
-        if len(self._current_writes()) > self.MAX_WRITES:
+        self._write(rows, _MERGE, label)
+        if len(self.folders()) > self.MAX_WRITES:
             self.compact()
 
-    append = upsert
-
-    def read(self) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NO))
-        versions = super().read().withColumn("_age", F.row_number().over(newest_first))
-        return versions.where("_age = 1").drop("_age", _WRITE_NO)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that occur in `keys`."""
+        folders = self.folders()
+        versions = self._scan(folders)
+        if keys is not None:
+            versions = versions.join(keys.select(*self.key).distinct(), self.key, "semi")
+        if len(folders) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NO))
+            versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return versions.drop("_age", _WRITE_NO)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """`rows` together with the stored rows of the same keys: all that a merge has to combine."""
-        if not self.exists():
-            return rows
-        return rows.unionByName(self.read().join(rows.select(*self.key).distinct(), self.key, "semi"))
+        return rows.unionByName(self.read(keys=rows)) if self.exists() else rows
 
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows.withColumn(_WRITE_NO, F.lit(number))
@@ -152,7 +168,10 @@ class DailyTable:
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
-        """Replace the days that occur in `rows`, and empty those of `days` that do not."""
+        """Replace the days that occur in `rows`, and empty those of `days` that do not.
+
+        Rows are rebalanced by day first, so a small day gets one file and a large day is written by many tasks.
+        """
         before = {day: self._files(day) for day in days}
         writer = rows.hint("rebalance", self.DAY).write.partitionBy(self.DAY)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, signed_bank_amount
 from tallyhouse.operators.joins import ROWS_PER_TASK
-from tallyhouse.operators.reuse import materialize
-from tallyhouse.operators.running import last_values
+from tallyhouse.operators.running import with_previous
 from tallyhouse.sources.feeds import having, read_statement_lines
 from tallyhouse.statements.records import RECORDS_SQL, good_records
 
@@ -21,12 +20,13 @@ def balance_gaps(records: DataFrame, lines_per_task: int = ROWS_PER_TASK) -> Dat
     chain = records.select(
         "file_path", "line_no", "cod_account_number", "running_balance", signed_bank_amount().alias("movement")
     )
-    chain = last_values(
-        materialize(having(chain, "cod_account_number", "running_balance", "movement")),
+    chain = with_previous(
+        having(chain, "cod_account_number", "running_balance", "movement"),
         keys=["cod_account_number"],
-        order=["line_no"],
+        order=["file_path", "line_no"],
         slice_by=F.expr(f"struct(file_path, line_no div {lines_per_task} AS block)"),
-        values={"previous_balance": F.col("running_balance")},
+        value="running_balance",
+        name="previous_balance",
     )
     return chain.selectExpr(
         "file_path",

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import morning_run_of
 from tallyhouse.operators.joins import stack
-from tallyhouse.sources.feeds import having, read_statement_lines
+from tallyhouse.operators.reuse import materialize
+from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.statement_files import file_day
-from tallyhouse.statements.records import RECORDS_SQL, parse_records
+from tallyhouse.statements.records import IS_RECORD, RECORDS_SQL, parse_lines
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -19,23 +20,26 @@ def audit_files(lines: DataFrame) -> DataFrame:
     """
     path = F.col("file_path")
     lines = lines.where(path.endswith(".CSV") & path.contains("_") & file_day().isNotNull())
-    lines = lines.withColumn("account", F.substring_index(F.expr("left(file_path, length(file_path) - 4)"), "_", -1))
-
-    files = lines.groupBy("account", file_day().alias("file_day"), "file_path").agg(
-        F.max("delivered_at").alias("delivered_at")
+    files = materialize(
+        parse_lines(lines)
+        .groupBy("file_path", "file_day")
+        .agg(
+            F.expr(f"count_if({IS_RECORD} AND reason IS NULL) AS good_records"),
+            F.expr(f"count_if({IS_RECORD} AND reason IS NOT NULL) AS bad_records"),
+            F.max("delivered_at").alias("delivered_at"),
+        )
+        .withColumn("account", F.expr("substring_index(left(file_path, length(file_path) - 4), '_', -1)"))
     )
-    records = parse_records(lines).selectExpr("account", "file_day", "reason IS NULL AS is_good")
     calendar = files.agg(F.sequence(F.min("file_day"), F.max("file_day"))).scalar()
-    accounts = having(files, "account").select("account").distinct()
+    accounts = files.select("account").distinct()
     expected = accounts.withColumn("calendar", calendar).select("account", F.explode("calendar").alias("file_day"))
 
     audit = (
-        stack(files, records, expected)
+        stack(files, expected)
         .groupBy("account", "file_day")
         .agg(
             F.count("file_path").alias("files"),
-            F.expr("count_if(is_good) AS good_records"),
-            F.expr("count_if(NOT is_good) AS bad_records"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("good_records", "bad_records")),
             F.max("delivered_at").alias("delivered_at"),
         )
     )

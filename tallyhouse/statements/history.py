@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from typing import NamedTuple
 
@@ -12,11 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.config import BUSINESS_DATE
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.reuse import cached, materialize
 from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.tables import Table
-from tallyhouse.statements.records import LOG_COLUMNS, RECORDS_SQL, accepted, parse_records, rejected
+from tallyhouse.statements.records import LOG_COLUMNS, RECORDS_SQL, parse_records, sifted
 
 HISTORY_COLUMNS = ("file_path", "file_day", *LOG_COLUMNS)
 
@@ -28,42 +26,36 @@ class Claim(NamedTuple):
     label: str
 
 
-def claim_new_files(lines: DataFrame, target: Table) -> Claim | None:
-    """Pick out the files that `target` has not loaded yet; None if there are none.
+def claim_new_files(lines: DataFrame, target: Table, delivered_before: date | None = None) -> Claim | None:
+    """Pick out the files that `target` has not loaded yet; None if it is up to date.
 
-    A small table beside the target lists its files. A load first enters its files there under a fresh label and
-    then writes the target under the same label. If the two labels differ, the last load never finished, and its
-    files count as new again.
+    A small table beside the target lists its files. A load enters its files there under the next load number, and
+    then writes the target under the same number. If it dies in between, the next load gets that number again and
+    takes its place. A file counts as delivered when its last line is.
     """
-    listing, label = Table(target.spark, f"{target.path}_files"), uuid.uuid4().hex
-    files = lines.select("file_path").distinct().withColumn("load", F.lit(label))
-    if listing.exists():
-        loaded = listing.read()
-        if listing.label() != target.label():
-            loaded = loaded.where(F.col("load") != listing.label())
-        files = files.join(loaded, "file_path", "anti")
-        if files.isEmpty():
-            return None
-        files = files.unionByName(loaded)
-    listing.replace(files, label)
+    label = str(int(target.label() or 0) + 1)
+    listing = Table(target.spark, f"{target.path}_files", "file_path string, load string")
+    files = lines.groupBy("file_path").agg(F.max("delivered_at").alias("delivered_at"))
+    if delivered_before is not None:
+        files = files.where(F.col("delivered_at") < moment(delivered_before))
+    if target.exists():
+        files = files.join(listing.read().where(F.col("load") != label), "file_path", "anti")
+    listing.append(files.select("file_path", F.lit(label).alias("load")), label)
+
     claimed = listing.read().where(F.col("load") == label)
+    if target.exists() and claimed.isEmpty():
+        return None
     return Claim(skew_join(lines, claimed, ["file_path"], "semi"), label)
 
 
-def split_by_delivery(lines: DataFrame, cutoff: date) -> tuple[DataFrame, ...]:
-    """The files delivered before `cutoff`, and the others. A file is delivered when its last line is."""
-    later_files = materialize(lines.where(F.col("delivered_at") >= moment(cutoff)).select("file_path").distinct())
-    return tuple(skew_join(lines, later_files, ["file_path"], how) for how in ("anti", "semi"))
-
-
-def append_statements(lines: DataFrame, history: Table, rejects: Table) -> None:
-    """Add the good records of unseen files to `history` and their bad records to `rejects`."""
-    claim = claim_new_files(lines, history)
-    if claim is None:
-        return
-    with cached(parse_records(claim.lines)) as records:
-        rejects.append_missing(rejected(records), claim.label)
-        history.append(accepted(records).select(*HISTORY_COLUMNS), claim.label)
+def append_statements(lines: DataFrame, folder: str, delivered_before: date | None = None) -> Table:
+    """Add the good records of unseen files to the history in `folder`, and their bad records to its rejects."""
+    history = Table(lines.sparkSession, f"{folder}/statement_history")
+    if claim := claim_new_files(lines, history, delivered_before):
+        with sifted(parse_records(claim.lines)) as (good, bad):
+            Table(history.spark, f"{history.path}_rejects").append(bad, claim.label)
+            history.append(good.select(*HISTORY_COLUMNS), claim.label)
+    return history
 
 
 def statement_history_append(
@@ -74,12 +66,10 @@ def statement_history_append(
     Files delivered before `cutoff` are the first load and the rest the second, which is then sent again as a
     retrying scheduler would. Returns the history.
     """
-    folder = output_folder(spark, output_dir)
-    history, rejects = Table(spark, f"{folder}/statement_history"), Table(spark, f"{folder}/statement_history_rejects")
-    first, second = split_by_delivery(read_statement_lines(spark, data_dir), cutoff)
-    for load in (first, second, second):
-        append_statements(load, history, rejects)
-    return history.read()
+    lines, folder = read_statement_lines(spark, data_dir), output_folder(spark, output_dir)
+    append_statements(lines, folder, delivered_before=cutoff)
+    append_statements(lines, folder)
+    return append_statements(lines, folder).read()
 
 
 STATEMENT_HISTORY_SQL = f"WITH {RECORDS_SQL} SELECT {', '.join(HISTORY_COLUMNS)} FROM good_records"

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import BUSINESS_DATE, WALLET_ACCOUNT
-from tallyhouse.operators.reuse import cached
 from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.statement_files import lines_of_day, read_statement_files
 from tallyhouse.sources.tables import Table
-from tallyhouse.statements.records import LOG_COLUMNS, RECORDS_SQL, accepted, parse_records, rejected
+from tallyhouse.statements.records import LOG_COLUMNS, RECORDS_SQL, good_records, parse_records, sifted
 
 LOG_TABLE = "statement_ingest"
 REJECTS_TABLE = "statement_rejects"
@@ -35,9 +34,9 @@ def load_statement_log(
     lines: DataFrame, log: Table, rejects: Table, label: str, virtual_account: str = WALLET_ACCOUNT
 ) -> None:
     """Replace `rejects` by the bad records of `lines`, then `log` by the account's good records."""
-    with cached(parse_records(lines)) as records:
-        rejects.replace(rejected(records), label)
-        log.replace(of_account(accepted(records), virtual_account).select(*LOG_COLUMNS), label)
+    with sifted(parse_records(lines)) as (good, bad):
+        rejects.replace(bad, label)
+        log.replace(of_account(good, virtual_account).select(*LOG_COLUMNS), label)
 
 
 def statement_ingest(
@@ -62,7 +61,7 @@ def statement_ingest(
 
 def statement_log(spark: SparkSession, data_dir: str, virtual_account: str = WALLET_ACCOUNT) -> DataFrame:
     """Give the statement log of every file day at once, each day as its own load would write it."""
-    records = of_account(accepted(parse_records(read_statement_lines(spark, data_dir))), virtual_account)
+    records = of_account(good_records(read_statement_lines(spark, data_dir)), virtual_account)
     return records.where("file_day IS NOT NULL").select("file_day", *LOG_COLUMNS)
 
 

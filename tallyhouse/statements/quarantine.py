@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reuse import cached
 from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.tables import publish
-from tallyhouse.statements.records import RECORDS_SQL, TYPED_FIELDS_SQL, accepted, parse_records, rejected
+from tallyhouse.statements.records import RECORDS_SQL, TYPED_FIELDS_SQL, parse_records, rejected, sifted
 
 QUARANTINE_TABLE = "statement_quarantine"
 RELEASED_TABLE = "statement_released"
@@ -50,9 +49,9 @@ def repair_records(quarantine: DataFrame) -> DataFrame:
 def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair quarantined records and release them for loading; those beyond repair stay in quarantine."""
     folder = output_folder(spark, output_dir)
-    with cached(repair_records(statement_quarantine(spark, data_dir, folder))) as records:
-        released = publish(accepted(records).select(*RELEASED_COLUMNS), folder, RELEASED_TABLE)
-        publish(rejected(records), folder, QUARANTINE_TABLE, "replayed")
+    with sifted(repair_records(statement_quarantine(spark, data_dir, folder))) as (repaired, beyond_repair):
+        released = publish(repaired.select(*RELEASED_COLUMNS), folder, RELEASED_TABLE)
+        publish(beyond_repair, folder, QUARANTINE_TABLE, "replayed")
     return released
 
 

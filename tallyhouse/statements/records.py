@@ -9,12 +9,14 @@ accepts stray quotes), so the layout is checked with built-in expressions instea
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT
+from tallyhouse.operators.reuse import cached
 from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.statement_files import file_day
 
@@ -39,6 +41,7 @@ NARRATION_PIECES = ("txns_id", "rrn_num", "mobile_num", "aggent_id")
 FIELDS = tuple(name for name in FILE_SCHEMA if name != "row_number")
 LOG_COLUMNS = (*FIELDS, *NARRATION_PIECES)
 REJECT_COLUMNS = ("file_path", "line_no", "line", "reason")
+IS_RECORD = "line_no <> 1 AND line <> ''"
 
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -56,9 +59,14 @@ def parse_records(lines: DataFrame, repairs: Mapping[str, Column] | None = None)
     """One row per record: the columns of `lines`, `file_day`, the log columns, and `reason`, null if it is good.
 
     `reason` is 'quoting' or the name of the first invalid field. `repairs` maps a field's name to an expression
-    that rewrites its text before it is checked.
+    that rewrites its text before it is checked, for instance for a bank that writes its dates in another format.
     """
-    texts = _field_texts(lines.where("line_no <> 1 AND line <> ''"))
+    return parse_lines(lines.where(IS_RECORD), repairs)
+
+
+def parse_lines(lines: DataFrame, repairs: Mapping[str, Column] | None = None) -> DataFrame:
+    """`parse_records` without dropping the headers and the empty lines."""
+    texts = _field_texts(lines)
     if repairs:
         texts = texts.withColumns(dict(repairs))
 
@@ -108,6 +116,13 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
+@contextmanager
+def sifted(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The good and the bad records, parsed only once for a block that writes both."""
+    with cached(records.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))) as parsed:
+        yield accepted(parsed), rejected(parsed)
+
+
 def good_records(lines: DataFrame) -> DataFrame:
     """The good records of the given lines."""
     return accepted(parse_records(lines))

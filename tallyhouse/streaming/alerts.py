@@ -10,18 +10,21 @@ the other causes no false alerts.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import CREDIT, CREDITED
 from tallyhouse.functions.money import AMOUNT
+from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import cached
+from tallyhouse.sources.feeds import having
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.jobs import LiveTable, append_once, start
+from tallyhouse.streaming.jobs import LiveTable, start
 
 PATIENCE = timedelta(hours=48)
 ALERT_SCHEMA = f"transfer_unique_no string, notified_at timestamp_ntz, deadline timestamp_ntz, amount {AMOUNT}"
@@ -64,21 +67,39 @@ def _sightings(gateway: DataFrame, bank: DataFrame) -> DataFrame:
     return _combined(events, "min(if(notice IS NULL, NULL, batch_time)) = max(batch_time)")
 
 
+def _slower(clocks: Sequence[datetime | None]) -> datetime:
+    return min(clock or datetime.min for clock in clocks)
+
+
+def _faster(clocks: Sequence[datetime | None]) -> datetime:
+    return max(clock or datetime.min for clock in clocks)
+
+
 def _check_deadlines(
-    waiting: Table, alerts: Table, patience: timedelta, now: str, news: DataFrame | None, label: str
+    waiting: Table,
+    alerts: Table,
+    patience: timedelta,
+    now: Callable[[Row], datetime],
+    news: DataFrame | None,
+    label: str,
 ) -> None:
-    """Move the overdue transfers from `waiting` and `news` to `alerts`. `now` is an expression on the two clocks."""
+    """Move the overdue transfers from `waiting` and `news` to `alerts`. `now` picks one of the feeds' clocks."""
     known = ([waiting.read()] if waiting.exists() else []) + ([] if news is None else [news])
     with cached(_combined(stack(*known), "bool_or(is_waiting)")) as references:
-        clocks = references.agg(*(F.max(clock).alias(clock) for clock in _CLOCKS))
-        deadline = F.col("notice.loaded_at") + F.lit(patience)
-        in_time = F.coalesce(F.col("settled_at") <= deadline, F.lit(False))
-        unsettled = references.where(F.col("is_waiting") & F.col(_TRANSFER).isNotNull() & ~in_time)
-        is_overdue = F.coalesce(deadline < clocks.selectExpr(now).scalar(), F.lit(False))
-
-        overdue = unsettled.where(is_overdue).select(_TRANSFER, "notice.loaded_at", deadline, "notice.transfer_amt")
-        append_once(alerts, overdue.toDF(_TRANSFER, "notified_at", "deadline", "amount"), label)
-        waiting.replace(stack(unsettled.where(~is_overdue), clocks), label)
+        clocks = references.agg(*(F.max(clock).alias(clock) for clock in _CLOCKS)).first()
+        unsettled = (
+            having(references.where("is_waiting"), _TRANSFER)
+            .withColumn("deadline", F.col("notice.loaded_at") + F.lit(patience))
+            .where("(settled_at <= deadline) IS NOT TRUE")
+        )
+        is_overdue = F.col("deadline") < moment(now(clocks))
+        overdue = unsettled.where(is_overdue).selectExpr(
+            _TRANSFER, "notice.loaded_at AS notified_at", "deadline", "notice.transfer_amt AS amount"
+        )
+        alerts.append(overdue, label)
+        readings = (moment(time).alias(clock) for clock, time in clocks.asDict().items() if time)
+        clock_row = waiting.spark.range(0, 1, numPartitions=1).select(*readings)
+        waiting.replace(stack(unsettled.where(~is_overdue), clock_row), label)
 
 
 def start_alerts(
@@ -91,10 +112,10 @@ def start_alerts(
     """Append one alert for each transfer whose bank credit is not loaded within `patience` of its notification."""
     waiting, alerts = _tables(gateway.sparkSession, output_dir)
     if (alerts.label() or "").endswith(_CLOSING):
+        # A closing that died between its two writes is finished first.
         close_alerts(gateway.sparkSession, output_dir, patience)
-    slower_clock = "CASE WHEN bank_clock < gateway_clock THEN bank_clock WHEN bank_clock IS NOT NULL THEN gateway_clock END"
-    write = partial(_check_deadlines, waiting, alerts, patience, slower_clock)
-    return LiveTable(alerts, start(_sightings(gateway, bank), waiting, "update", every, write).queries)
+    write = partial(_check_deadlines, waiting, alerts, patience, _slower)
+    return LiveTable(alerts, start(_sightings(gateway, bank), "update", waiting, write, every).queries)
 
 
 def close_alerts(spark: SparkSession, output_dir: str, patience: timedelta = PATIENCE) -> Table:
@@ -104,6 +125,5 @@ def close_alerts(spark: SparkSession, output_dir: str, patience: timedelta = PAT
     """
     waiting, alerts = _tables(spark, output_dir)
     if waiting.exists() and not waiting.label().endswith(_CLOSING):
-        faster_clock = "greatest(gateway_clock, bank_clock)"
-        _check_deadlines(waiting, alerts, patience, faster_clock, None, waiting.label() + _CLOSING)
+        _check_deadlines(waiting, alerts, patience, _faster, None, waiting.label() + _CLOSING)
     return alerts

@@ -64,4 +64,4 @@ def start_confirmations(
 
     pairs = confirmed_pairs(gateway, ledger, max_delay, lateness)
     table = Table(gateway.sparkSession, f"{output_dir}/confirmed_recharges", with_owner(pairs).schema)
-    return start(pairs, table, "append", every, lambda batch, label: table.append(with_owner(batch), label))
+    return start(pairs, "append", table, lambda batch, label: table.append(with_owner(batch), label), every)

@@ -10,23 +10,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.times import HOUR, ticks
+from tallyhouse.functions.times import HOUR, as_utc_instant
 from tallyhouse.session import session_settings
+from tallyhouse.sources.folders import is_on_local_disk
 from tallyhouse.sources.tables import Table
 
 # How far out of `loaded_at` order files may land before a watermark drops rows that should have counted.
 ARRIVAL_SLACK = HOUR
 
-_STATE_SETTINGS = {
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+# Applied to each query unless the session has a value of its own.
+_DEFAULTS = {
     # State lives off the heap, and each batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A hot key's sessions are merged in every task before they are shuffled to one.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a local disk Spark's default checkpoint writer starts several processes per file, and is no safer for it.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class LiveTable(NamedTuple):
@@ -35,11 +42,17 @@ class LiveTable(NamedTuple):
     table: Table
     queries: tuple[StreamingQuery, ...]
 
+    def catch_up(self) -> Table:
+        """Block until everything that has arrived is in the table. The queries keep running."""
+        for query in self.queries:
+            query.processAllAvailable()
+        return self.table
+
     def wait(self) -> Table:
-        """Block until the queries end, raising the first failure."""
+        """Block until the queries end. If one fails, the others are stopped and its error is raised."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
         finally:
             self.stop()
         return self.table
@@ -49,42 +62,38 @@ class LiveTable(NamedTuple):
             query.stop()
 
 
-def batch_label(batch_id: int) -> str:
-    return f"batch{batch_id}"
-
-
-def append_once(table: Table, rows: DataFrame, label: str) -> None:
-    """Append a micro-batch's rows unless the table already ends with them, as it may after a crash."""
-    if table.label() != label:
-        table.append(rows, label)
-
-
 def start(
     rows: DataFrame,
-    table: Table,
     output_mode: str,
+    table: Table,
+    write: Callable[[DataFrame, str], None],
     every: timedelta | None = None,
-    write: Callable[[DataFrame, str], None] | None = None,
+    emits_on_watermark: bool = False,
 ) -> LiveTable:
     """Start, or resume from the checkpoint beside `table`, a query that writes each micro-batch exactly once.
 
-    The query runs `every` so often; without that it works through what has arrived and ends. By default a batch
-    is appended to `table`. A custom `write(batch, label)` must write `table` last, and under that label.
+    `write(batch, label)` must write `table` last, and under that label. The query runs `every` so often; without
+    that it works through what has arrived and ends. Only a query that `emits_on_watermark` runs an extra batch
+    when its watermark has moved; the others clear out old state with their next data.
     """
+    spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
+        label = f"batch{batch_id}"
         if table.label() == label:
             # The rows are stored already, but the batch must still be computed for its state to be committed.
             batch.write.format("noop").mode("append").save()
             return
         # Spark turns adaptive execution off for stateful queries. The work on a finished batch can safely use it.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            (write or table.append)(batch, label)
+            write(batch, label)
 
+    defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if is_on_local_disk(spark, table.path) else {})
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(emits_on_watermark).lower()
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with session_settings(rows.sparkSession, _STATE_SETTINGS):
+    with session_settings(spark, settings):
         return LiveTable(table, (writer.option("checkpointLocation", f"{table.path}_checkpoint").start(),))
 
 
@@ -106,7 +115,7 @@ def with_event_time(rows: DataFrame, time: str, lateness: timedelta) -> DataFram
     """
 
     def watermarked(source: DataFrame, column: str) -> DataFrame:
-        timed = source.withColumn("event_time", F.timestamp_micros(ticks(column)))
+        timed = source.withColumn("event_time", as_utc_instant(column))
         return timed.withWatermark("event_time", duration(lateness + ARRIVAL_SLACK))
 
     arrival_clock = watermarked(rows, "loaded_at").where("event_time IS NULL AND loaded_at IS NOT NULL")

@@ -29,7 +29,7 @@ def start_tracker(
         "bank_amount - gateway_amount AS diff_bank_gateway",
     )
     table = KeyedTable(ledger.sparkSession, f"{output_dir}/live_tracker", ["recon_date"], days.schema)
-    return start(days, table, "update", every)
+    return start(days, "update", table, table.upsert, every)
 
 
 def reference_states(gateway: DataFrame, bank: DataFrame) -> DataFrame:
@@ -66,4 +66,4 @@ def start_recon_state(
     """Keep a reconciliation state for every reference. Each batch writes only the references that it touched."""
     states = reference_states(gateway, bank)
     table = KeyedTable(gateway.sparkSession, f"{output_dir}/recon_state", ["reference"], states.schema)
-    return start(states, table, "update", every)
+    return start(states, "update", table, table.upsert, every)

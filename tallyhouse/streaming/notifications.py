@@ -35,7 +35,8 @@ def new_notifications(gateway: DataFrame) -> DataFrame:
 def start_dedup(gateway: DataFrame, output_dir: str, every: timedelta | None = None) -> LiveTable:
     """Pass gateway notifications on to a clean table as they arrive, dropping retries and repeated loads."""
     rows = new_notifications(gateway)
-    return start(rows, Table(gateway.sparkSession, f"{output_dir}/clean_notifications", rows.schema), "update", every)
+    table = Table(gateway.sparkSession, f"{output_dir}/clean_notifications", rows.schema)
+    return start(rows, "update", table, table.append, every)
 
 
 def start_hourly_figures(
@@ -60,8 +61,9 @@ def start_hourly_figures(
     )
     hours = KeyedTable(spark, f"{output_dir}/hourly_figures", ["hour_start", "transfer_type"], figures.schema)
     too_late = credits.where(~arrived_within("transfer_timestamp", lateness))
-    side = start(too_late, Table(spark, f"{output_dir}/late_notifications", too_late.schema), "append", every)
-    return LiveTable(hours, start(figures, hours, "update", every).queries + side.queries)
+    set_aside = Table(spark, f"{output_dir}/late_notifications", too_late.schema)
+    side = start(too_late, "append", set_aside, set_aside.append, every)
+    return LiveTable(hours, start(figures, "update", hours, hours.upsert, every).queries + side.queries)
 
 
 def start_bursts(
@@ -91,4 +93,5 @@ def start_bursts(
         .where(F.col("transfers") >= min_transfers)
         .drop("session_window")
     )
-    return start(bursts, Table(gateway.sparkSession, f"{output_dir}/bursts", bursts.schema), "append", every)
+    table = Table(gateway.sparkSession, f"{output_dir}/bursts", bursts.schema)
+    return start(bursts, "append", table, table.append, every, emits_on_watermark=True)

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import WALLET_ACCOUNT
-from tallyhouse.operators.reuse import cached
 from tallyhouse.sources.statement_files import number_lines
 from tallyhouse.sources.tables import Table
 from tallyhouse.statements.history import HISTORY_COLUMNS
 from tallyhouse.statements.ingest import of_account
-from tallyhouse.statements.records import accepted, parse_records, rejected
-from tallyhouse.streaming.jobs import LiveTable, append_once, start
+from tallyhouse.statements.records import accepted, parse_records, sifted
+from tallyhouse.streaming.jobs import LiveTable, start
 
 
 def start_statement_log(
@@ -25,15 +24,15 @@ def start_statement_log(
     The file source remembers the paths it has read, so each file is loaded once, however late it comes.
     """
 
-    def log_rows(records: DataFrame) -> DataFrame:
-        return of_account(accepted(records), virtual_account).select(*HISTORY_COLUMNS)
+    def log_rows(good: DataFrame) -> DataFrame:
+        return of_account(good, virtual_account).select(*HISTORY_COLUMNS)
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(parse_records(number_lines(batch))) as records:
-            append_once(rejects, rejected(records), label)
-            log.append(log_rows(records), label)
+        with sifted(parse_records(number_lines(batch))) as (good, bad):
+            rejects.append(bad, label)
+            log.append(log_rows(good), label)
 
     shape = parse_records(files.withColumn("line_no", F.lit(None).cast("bigint")))
-    log = Table(files.sparkSession, f"{output_dir}/live_statement_log", log_rows(shape).schema)
-    rejects = Table(files.sparkSession, f"{output_dir}/live_statement_rejects", rejected(shape).schema)
-    return start(files, log, "append", every, write)
+    log = Table(files.sparkSession, f"{output_dir}/live_statement_log", log_rows(accepted(shape)).schema)
+    rejects = Table(files.sparkSession, f"{log.path}_rejects")
+    return start(files, "append", log, write, every)
