@@ -46,12 +46,15 @@ class ReportSettings:
         debits_per_day: Give the statement summary one debit total per day instead of one per timestamp.
         complete_days_only: Give no tracker row for a day without recharges or loans, or without one of the
             four transfer types. When false, every day with any activity gets a row.
+        bank_credit_date: For the tracker of a single day, total the log's credits that were transacted on this
+            date instead of the business date, as when the bank has sent one day's statement in another's file.
     """
 
     virtual_account: str = WALLET_ACCOUNT
     bank_label: str = "Partner bank"
     debits_per_day: bool = False
     complete_days_only: bool = True
+    bank_credit_date: date | None = None
 
 
 DEFAULT_SETTINGS = ReportSettings()

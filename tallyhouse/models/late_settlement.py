@@ -28,8 +28,9 @@ _UNINFORMED = 0.5
 def settlement_outcomes(gateway: DataFrame, bank: DataFrame) -> DataFrame:
     """Each dated, credited transfer with its `type_no`, `hour` and `weekday`, and whether it `settled_late`."""
     type_no = F.coalesce(F.array_position(F.lit(list(TRANSFER_TYPES)), F.upper(F.trim("transfer_type"))), F.lit(0))
+    dated = having(credited(gateway), "transfer_timestamp")
     rows = stack(
-        having(credited(gateway), "transfer_timestamp").select(_TRANSFER, "transfer_timestamp", type_no.alias("type_no")),
+        dated.select(_TRANSFER, "transfer_timestamp", type_no.alias("type_no")),
         bank_credits(bank).selectExpr(f"rrn_num AS {_TRANSFER}", "value_date"),
     )
     return (

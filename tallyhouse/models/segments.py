@@ -36,23 +36,26 @@ def retailer_features(gateway: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(name: str, mean: float, spread: float) -> Column:
-    return (F.col(name) - mean) / spread if spread > _CONSTANT_SPREAD else F.lit(0.0)
+def _standardised(name: str, mean: float | None, spread: float | None) -> Column:
+    return (F.col(name) - mean) / spread if (spread or 0) > _CONSTANT_SPREAD else F.lit(0.0)
 
 
 def segment_retailers(features: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each retailer's `segment`: the best of several k-means fits on the standardised features.
 
-    Segments are numbered from the least to the most frequent retailers.
+    Segments are numbered from the least to the most frequent retailers. There are fewer than `segments` only if
+    there are fewer distinct retailers.
     """
     features = materialize(features)
     scales = features.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
-    if scales[0][0] is None:
+    point = F.array(*(_standardised(name, *scales[name]) for name in FEATURES))
+    segments = features.select(point).distinct().limit(segments).count()
+    if segments < 2:
         return features.withColumn("segment", F.lit(0))
 
-    point = array_to_vector(F.array(*(_standardised(name, *scales[name]) for name in FEATURES)))
-    points = features.withColumn("features", point)
-    starts = [KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE) for seed in range(_STARTS)]
+    points = features.withColumn("features", array_to_vector(point))
+    k_means = partial(KMeans, k=segments, initSteps=segments, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    starts = [k_means(seed=seed) for seed in range(_STARTS)]
     models = run_together(features.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -31,6 +31,7 @@ REPORT_TOTALS = {
     TRACKER_TABLE: BANK_LESS_LEDGER,
 }
 TABLE_TOTALS = {LOG_TABLE: "amount", **REPORT_TOTALS}
+_READ_THE_LOG = (SUMMARY_TABLE, TRACKER_TABLE)
 
 RUN_DATE = BUSINESS_DATE + timedelta(days=1)
 MONTH_START_RUN_DATE = RUN_DATE.replace(day=1)
@@ -66,38 +67,56 @@ class DailyRun:
         """
         day = business_date_of(run_date)
         label = self._start(day, resume)
-        books, log = Books.read(self.spark, self.data_dir).on(day), self.tables[LOG_TABLE]
-
-        def write(name: str, build: Callable[[], DataFrame]) -> None:
-            if name in only and self.tables[name].label() != label:
-                self.tables[name].replace(build().drop("recon_date"), label)
+        write = partial(self._write_report, Books.read(self.spark, self.data_dir).on(day), day, label)
+        due = [name for name in only if self.tables[name].label() != label]
+        after_log = [name for name in due if name in _READ_THE_LOG]
 
         def write_statement_tables() -> None:
-            if log.label() != label:
-                lines = read_day_lines(self.spark, self.data_dir, day, self.statement_dir)
-                load_statement_log(lines, log, self.tables[REJECTS_TABLE], label, self.settings.virtual_account)
-            records = dated_log(log.read(), day)
-            summary = partial(summarise, records, self.settings.debits_per_day)
-            tracker = partial(track, books.entries, books.credits, records, self.settings.complete_days_only)
-            run_together(self.spark, [partial(write, SUMMARY_TABLE, summary), partial(write, TRACKER_TABLE, tracker)])
-
-        steps = [
-            partial(write, RECON_TABLE, partial(reconcile, books)),
-            partial(write, LIMIT_TABLE, partial(limit_report, books.credits, self.settings.bank_label)),
-        ]
-        if {LOG_TABLE, SUMMARY_TABLE, TRACKER_TABLE}.intersection(only):
-            steps.insert(0, write_statement_tables)
+            if self.tables[LOG_TABLE].label() != label:
+                log, rejects = self.tables[LOG_TABLE], self.tables[REJECTS_TABLE]
+                load_statement_log(self.statement_lines(day), log, rejects, label, self.settings.virtual_account)
+            run_together(self.spark, [partial(write, name) for name in after_log])
+
+        steps = [partial(write, name) for name in due if name in (RECON_TABLE, LIMIT_TABLE)]
+        if after_log or LOG_TABLE in due:
+            steps.append(write_statement_tables)
         run_together(self.spark, steps)
 
+    def statement_lines(self, day: date) -> DataFrame:
+        return read_day_lines(self.spark, self.data_dir, day, self.statement_dir)
+
+    def business_date(self, name: str) -> date:
+        """The date whose result a written table holds."""
+        return date.fromisoformat(self.tables[name].label().partition("_")[0])
+
     def status(self) -> DataFrame:
         """Each written table's business date, row count and control total, as the tables stand now."""
         return stack(*(self._status_of(name) for name in TABLE_TOTALS if self.tables[name].exists()))
 
+    def copy_to_catalog(self, database: str) -> None:
+        """Replace the tables of the same names in a database of Spark's catalog, for readers that use SQL."""
+        for name in TABLE_TOTALS:
+            self.tables[name].read().write.saveAsTable(f"{database}.{name}", mode="overwrite")
+
+    def _write_report(self, books: Books, day: date, label: str, name: str) -> None:
+        self.tables[name].replace(self._report(books, day, name).drop("recon_date"), label)
+
+    def _report(self, books: Books, day: date, name: str) -> DataFrame:
+        settings, log = self.settings, self.tables[LOG_TABLE]
+        if name == SUMMARY_TABLE:
+            return summarise(dated_log(log.read(), day), settings.debits_per_day)
+        if name == RECON_TABLE:
+            return reconcile(books)
+        if name == LIMIT_TABLE:
+            return limit_report(books.credits, settings.bank_label)
+        records = dated_log(log.read(), day, settings.bank_credit_date)
+        return track(books.entries, books.credits, records, settings.complete_days_only)
+
     def _status_of(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        return table.read().select(
+        rows = self.tables[name].read()
+        return rows.select(
             F.lit(name).alias("table_name"),
-            F.lit(date.fromisoformat(table.label().partition("_")[0])).alias("business_date"),
+            F.lit(self.business_date(name)).alias("business_date"),
             F.count("*").alias("row_count"),
             total(TABLE_TOTALS[name]).alias("amount_total"),
         )

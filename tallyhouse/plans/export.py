@@ -11,6 +11,7 @@ from tallyhouse.reports.books import Books
 from tallyhouse.reports.three_way import AMOUNT_COLUMNS, IS_BALANCED, RECON_COLUMNS, RECON_SQL, TEXT_COLUMNS, reconcile
 from tallyhouse.sources.folders import output_folder
 
+EXPORT_TABLE = "break_export"
 EXPORT_SCHEMA = ", ".join(
     [*(f"{name} string" for name in TEXT_COLUMNS), *(f"{name} {TOTAL}" for name in AMOUNT_COLUMNS), "recon_date date"]
 )
@@ -26,22 +27,22 @@ _DIALECT = {
 }
 
 
-def write_export(rows: DataFrame, folder: str) -> None:
-    """Replace the export in `folder` by `rows`, in one subfolder per day. A large day is written by many tasks."""
+def write_export(rows: DataFrame, output_dir: str) -> None:
+    """Replace the export under `output_dir` by `rows`, in one folder per day. A large day is written by many tasks."""
     writer = rows.hint("rebalance", "recon_date").write.partitionBy("recon_date").options(**_DIALECT)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(folder)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(f"{output_dir}/{EXPORT_TABLE}")
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back with its declared schema."""
+def read_export(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the export under `output_dir` back with its declared schema."""
     # The reader turns every value equal to `nullValue` into null. Text that cannot occur keeps "" apart from null.
     reader = spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    return reader.schema(EXPORT_SCHEMA).csv(folder).select(*RECON_COLUMNS)
+    return reader.schema(EXPORT_SCHEMA).csv(f"{output_dir}/{EXPORT_TABLE}").select(*RECON_COLUMNS)
 
 
 def break_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every day's unbalanced reconciliation rows as CSV, and return them as read back from the files."""
-    folder = f"{output_folder(spark, output_dir)}/break_export"
+    folder = output_folder(spark, output_dir)
     write_export(reconcile(Books.read(spark, data_dir)).where(f"NOT ({IS_BALANCED})"), folder)
     return read_export(spark, folder)
 

@@ -14,7 +14,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.functions.times import within_days
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import cached, run_together
-from tallyhouse.plans.daily_run import REPORT_TOTALS, REPORT_TOTALS_SQL
+from tallyhouse.plans.daily_run import REPORT_TOTALS, REPORT_TOTALS_SQL, DailyRun
 from tallyhouse.reports.books import Books, dated_logs
 from tallyhouse.reports.limits import LIMIT_TABLE, limit_report
 from tallyhouse.reports.summary import SUMMARY_TABLE, summarise
@@ -24,12 +24,25 @@ from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.statement_files import lines_of_days
 from tallyhouse.sources.tables import DailyTable
+from tallyhouse.statements.history import append_statements
+from tallyhouse.statements.ingest import LOG_TABLE
 
 
 def history_tables(spark: SparkSession, folder: str) -> dict[str, DailyTable]:
     return {name: DailyTable(spark, f"{folder}/{name}_history") for name in REPORT_TOTALS}
 
 
+def archive_run(job: DailyRun) -> None:
+    """Add a finished run to the histories beside its tables: its four reports, and all records of its statement.
+
+    A day that is run and archived again replaces its own reports, and adds only statement files that are new.
+    """
+    for name, history in history_tables(job.spark, job.output_dir).items():
+        day = job.business_date(name)
+        history.replace_days(job.tables[name].read().withColumn("recon_date", F.lit(day)), [day])
+    append_statements(job.statement_lines(job.business_date(LOG_TABLE)), job.output_dir)
+
+
 def append_reports(
     books: Books,
     lines: DataFrame,

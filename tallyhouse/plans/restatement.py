@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import morning_run_of
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import cached
 from tallyhouse.plans.backfill import RECON_BY_DAY_TABLE
@@ -16,6 +15,7 @@ from tallyhouse.reports.books import (
     DATED_POSTINGS_SQL,
     RECONCILED_ENTRIES_SQL,
     Books,
+    arrived_in_time,
     reconciled,
 )
 from tallyhouse.reports.three_way import PAIRING_SQL, RECON_BY_DAY_SQL, reconcile
@@ -23,12 +23,8 @@ from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.tables import DailyTable, Table
 
 
-def arrived_in_time() -> Column:
-    """Whether a row was in the warehouse when its day was first reconciled."""
-    return F.col("loaded_at") < morning_run_of("recon_date")
-
-
 def days_with_late_rows(books: Books) -> list[date]:
+    """The days to restate. The list has one entry per calendar day at most."""
     late = books.where(~arrived_in_time())
     days = stack(*(book.select("recon_date") for book in (reconciled(late.entries), late.credits, late.postings)))
     return sorted(row.recon_date for row in days.distinct().collect())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,7 @@ from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.tables import KeyedTable
 
 _KEY = ["reference", "opened_on"]
-
-
-def register_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/open_items", _KEY)
+_NO_DAY = "empty"
 
 
 def breaks_of(moves: DataFrame) -> DataFrame:
@@ -34,25 +31,37 @@ def breaks_of(moves: DataFrame) -> DataFrame:
     )
 
 
-def merge_days(moves: DataFrame, register: KeyedTable) -> None:
-    """Carry the register through the days of `moves` that come after the last day it has seen.
+def _carried_forward(register: KeyedTable, moves: DataFrame) -> DataFrame:
+    """The breaks that later `moves` change or open. An open break enters as one move of its last balance."""
+    still_open = register.read().where("closed_on IS NULL")
+    brought_forward = still_open.selectExpr("reference", "opened_on AS day", "last_balance AS amount")
+    before = still_open.selectExpr(*_KEY, "opening_balance AS first_balance", "last_balance AS former_balance")
+    return (
+        breaks_of(stack(brought_forward, moves))
+        .join(before, _KEY, "left")
+        .where("closed_on IS NOT NULL OR NOT last_balance <=> former_balance")
+        .withColumn("opening_balance", F.coalesce("first_balance", "opening_balance"))
+        .drop("first_balance", "former_balance")
+    )
+
+
+def merge_days(moves: DataFrame, folder: str, through: date | None = None) -> KeyedTable:
+    """Carry the register in `folder` from the last day it has seen `through` a later one, by default the latest.
 
-    Only open breaks are brought forward, and only those that moved are written. The register's label is its last
-    day, so a load must hold whole days, and days that are sent again change nothing.
+    The register is labelled with its last day. That day and all before it are final, as in a closed ledger, so
+    days that are sent again change nothing.
     """
-    if register.exists():
-        moves = moves.where(F.col("day") > date.fromisoformat(register.label()))
-    last_day = moves.agg(F.max("day")).first()[0]
-    if not register.exists():
-        register.replace(breaks_of(moves), str(last_day or date.min))
-    elif last_day is not None:
-        still_open = register.read().where("closed_on IS NULL")
-        still_open = still_open.join(moves.select("reference").distinct(), "reference", "semi")
-        brought_forward = still_open.selectExpr("reference", "opened_on AS day", "last_balance AS amount")
-        first_balances = still_open.selectExpr(*_KEY, "opening_balance AS first_balance")
-        merged = breaks_of(stack(brought_forward, moves)).join(first_balances, _KEY, "left")
-        merged = merged.withColumn("opening_balance", F.coalesce("first_balance", "opening_balance"))
-        register.upsert(merged.drop("first_balance"), str(last_day))
+    register = KeyedTable(moves.sparkSession, f"{folder}/open_items", _KEY)
+    seen = date.fromisoformat(register.label()) if register.exists() and register.label() != _NO_DAY else None
+    if seen:
+        moves = moves.where(F.col("day") > seen)
+    through = through or moves.agg(F.max("day")).first()[0]
+    moves = moves.where(F.col("day") <= F.lit(through))
+    if not seen:
+        register.replace(breaks_of(moves), str(through or _NO_DAY))
+    elif through and through > seen:
+        register.upsert(_carried_forward(register, moves), str(through))
+    return register
 
 
 def open_items_merge(
@@ -62,11 +71,11 @@ def open_items_merge(
 
     Days before `cutoff` build the register. The rest are merged in, and that merge is repeated.
     """
-    register = register_table(spark, output_folder(spark, output_dir))
-    moves, is_early = movements(read_gateway(spark, data_dir), read_bank(spark, data_dir)), F.col("day") < cutoff
-    for in_load in (is_early, ~is_early, ~is_early):
-        merge_days(moves.where(in_load), register)
-    return register.read()
+    folder = output_folder(spark, output_dir)
+    moves = movements(read_gateway(spark, data_dir), read_bank(spark, data_dir))
+    merge_days(moves, folder, through=cutoff - timedelta(days=1))
+    merge_days(moves, folder)
+    return merge_days(moves, folder).read()
 
 
 OPEN_ITEMS_SQL = f"""

@@ -40,20 +40,22 @@ def ownership_periods(clients: DataFrame) -> DataFrame:
     return with_next(changes, *timeline, "valid_from", "valid_to").selectExpr("*", "valid_to IS NULL AS is_current")
 
 
-def merge_owners(clients: DataFrame, history: Table) -> None:
-    """Rebuild the periods of the wallets in a load, and keep those of all others.
+def merge_owners(clients: DataFrame, folder: str) -> Table:
+    """Rebuild the periods of a load's wallets in the history in `folder`, and keep those of all others.
 
     Every assignment is also kept in a table beside the history. A row that arrives late can therefore split or
     join earlier periods, which the periods alone would not allow.
     """
-    seen = Table(history.spark, f"{history.path}_assignments")
+    history = Table(clients.sparkSession, f"{folder}/wallet_owners")
+    seen = Table(clients.sparkSession, f"{history.path}_assignments")
     seen.append_missing(assignments(clients))
-    if not history.exists():
+    if history.exists():
+        touched = clients.select(*_WALLET).distinct()
+        rebuilt = ownership_periods(skew_join(seen.read(), touched, _WALLET, "semi"))
+        history.replace(rebuilt.unionByName(skew_join(history.read(), touched, _WALLET, "anti")))
+    else:
         history.replace(ownership_periods(seen.read()))
-        return
-    touched = clients.select(*_WALLET).distinct()
-    rebuilt = ownership_periods(skew_join(seen.read(), touched, _WALLET, "semi"))
-    history.replace(rebuilt.unionByName(skew_join(history.read(), touched, _WALLET, "anti")))
+    return history
 
 
 def wallet_owner_history(
@@ -63,11 +65,10 @@ def wallet_owner_history(
 
     Rows updated before `cutoff` are the first load, and the rest are merged in.
     """
-    history = Table(spark, f"{output_folder(spark, output_dir)}/wallet_owners")
-    clients, is_early = read_clients(spark, data_dir), F.col("updated_at") < moment(cutoff)
-    for in_load in (is_early, ~is_early):
-        merge_owners(clients.where(in_load), history)
-    return history.read()
+    clients, folder = read_clients(spark, data_dir), output_folder(spark, output_dir)
+    is_early = F.col("updated_at") < moment(cutoff)
+    merge_owners(clients.where(is_early), folder)
+    return merge_owners(clients.where(~is_early), folder).read()
 
 
 ASSIGNMENTS_SQL = """

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import CREDITED, RECONCILED_COMMENTS, WALLET_ACCOUNT
-from tallyhouse.functions.times import day_of
+from tallyhouse.functions.times import day_of, morning_run_of
 from tallyhouse.sources.feeds import credited, entries_of, having, read_bank, read_clients, read_gateway, read_ledger
 from tallyhouse.statements.ingest import of_account
 from tallyhouse.statements.records import RECORDS_SQL, good_records
@@ -43,9 +43,10 @@ def dated_postings(bank: DataFrame) -> DataFrame:
     return _dated(bank, "value_date")
 
 
-def dated_log(log: DataFrame, business_date: date) -> DataFrame:
-    """The records of one day's statement log that were transacted on that day."""
-    return _dated(log, "transaction_date").where(F.col("recon_date") == business_date)
+def dated_log(log: DataFrame, business_date: date, transacted_on: date | None = None) -> DataFrame:
+    """The records of one day's statement log that were transacted on that day, or on `transacted_on` if given."""
+    records = log.where(day_of("transaction_date") == (transacted_on or business_date))
+    return records.withColumn("recon_date", F.lit(business_date))
 
 
 def dated_logs(lines: DataFrame, virtual_account: str = WALLET_ACCOUNT) -> DataFrame:
@@ -54,6 +55,11 @@ def dated_logs(lines: DataFrame, virtual_account: str = WALLET_ACCOUNT) -> DataF
     return records.where(day_of("transaction_date") == F.col("file_day")).withColumnRenamed("file_day", "recon_date")
 
 
+def arrived_in_time() -> Column:
+    """Whether a dated row was in the warehouse when its day was first reconciled."""
+    return F.col("loaded_at") < morning_run_of("recon_date")
+
+
 @dataclass(frozen=True)
 class Books:
     """The three dated books, and the table that says whose wallet a ledger entry is in."""

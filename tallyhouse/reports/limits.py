@@ -174,7 +174,8 @@ LIMIT_FORMAT_SQL = f"SELECT * EXCLUDE (recon_date) FROM ({LIMIT_BY_DAY_SQL}) WHE
 LIMIT_MONTH_TO_DATE_SQL = f"""
 WITH {TYPED_CREDITS_SQL},
 days AS (
-    SELECT recon_date, transfer_type, max(transfer_amt) AS day_max, min(transfer_amt) AS day_min FROM typed GROUP BY ALL)
+    SELECT recon_date, transfer_type, max(transfer_amt) AS day_max, min(transfer_amt) AS day_min
+    FROM typed GROUP BY ALL)
 SELECT d.*, count(*) AS mtd_count, sum(transfer_amt) AS mtd_amount,
     max(transfer_amt) AS mtd_max, min(transfer_amt) AS mtd_min,
     first(transfer_unique_no ORDER BY transfer_amt DESC, transfer_unique_no NULLS FIRST) AS mtd_max_transfer,

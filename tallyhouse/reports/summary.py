@@ -84,7 +84,8 @@ debit_totals AS (
     SELECT recon_date, transaction_date AS debited_at, sum(amount) AS debit_amount
     FROM logs WHERE drcr_flag = 'D' GROUP BY ALL),
 credit_totals AS (
-    SELECT recon_date, txns_id AS narrative, sum(amount) AS credit_amount FROM logs WHERE drcr_flag = 'C' GROUP BY ALL)"""
+    SELECT recon_date, txns_id AS narrative, sum(amount) AS credit_amount
+    FROM logs WHERE drcr_flag = 'C' GROUP BY ALL)"""
 
 DEBIT_BY_TIMESTAMP_SQL = f"WITH {_TOTALS_SQL} SELECT * FROM debit_totals"
 CREDIT_BY_DAY_SQL = f"WITH {_TOTALS_SQL} SELECT * FROM credit_totals"
@@ -94,4 +95,5 @@ WITH {_TOTALS_SQL}
 SELECT recon_date, c.recon_date AS transaction_date, narrative, debit_amount, credit_amount
 FROM debit_totals FULL JOIN credit_totals c USING (recon_date)"""
 
-STATEMENT_SUMMARY_SQL = f"SELECT * EXCLUDE (recon_date) FROM ({SUMMARY_BY_DAY_SQL}) WHERE recon_date = '{BUSINESS_DATE}'"
+STATEMENT_SUMMARY_SQL = f"""
+SELECT * EXCLUDE (recon_date) FROM ({SUMMARY_BY_DAY_SQL}) WHERE recon_date = '{BUSINESS_DATE}'"""

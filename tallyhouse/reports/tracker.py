@@ -26,10 +26,20 @@ from tallyhouse.config import (
 from tallyhouse.functions.money import TOTAL, or_zero, total_or_null
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.joins import stack
-from tallyhouse.reports.books import BOOKS_SQL, DATED_LOGS_SQL, dated_credits, dated_entries, dated_logs, reconciled
+from tallyhouse.reports.books import (
+    BOOKS_SQL,
+    DATED_LOGS_SQL,
+    Books,
+    dated_credits,
+    dated_entries,
+    dated_log,
+    dated_logs,
+    reconciled,
+)
 from tallyhouse.sources.feeds import bank_credits, entries_of, read_gateway, read_ledger, read_statement_lines
 from tallyhouse.sources.tables import publish
-from tallyhouse.statements.ingest import read_day_lines
+from tallyhouse.statements.ingest import of_account, read_day_lines
+from tallyhouse.statements.records import good_records
 
 TRACKER_TABLE = "control_tracker"
 
@@ -137,13 +147,10 @@ def control_tracker(
     settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Set one day's ledger, gateway and statement totals side by side, replace the tracker table and return it."""
-    on_the_day = F.col("recon_date") == business_date
-    report = track(
-        dated_entries(read_ledger(spark, data_dir)).where(on_the_day),
-        dated_credits(read_gateway(spark, data_dir)).where(on_the_day),
-        dated_logs(read_day_lines(spark, data_dir, business_date, statement_dir), settings.virtual_account),
-        settings.complete_days_only,
-    )
+    books = Books.read(spark, data_dir).on(business_date)
+    records = good_records(read_day_lines(spark, data_dir, business_date, statement_dir))
+    log = dated_log(of_account(records, settings.virtual_account), business_date, settings.bank_credit_date)
+    report = track(books.entries, books.credits, log, settings.complete_days_only)
     return publish(report.drop("recon_date"), output_dir, TRACKER_TABLE, str(business_date))
 
 
@@ -232,7 +239,8 @@ WITH {BOOKS_SQL}, {DATED_LOGS_SQL}
 SELECT recon_date, ledger_amount, gateway_amount, bank_amount
 FROM (SELECT recon_date, sum(amount_transferred) AS ledger_amount FROM entries GROUP BY 1)
 FULL JOIN (SELECT recon_date, sum(transfer_amt) AS gateway_amount FROM credits GROUP BY 1) USING (recon_date)
-FULL JOIN (SELECT recon_date, sum(amount) AS bank_amount FROM logs WHERE drcr_flag = 'C' GROUP BY 1) USING (recon_date)"""
+FULL JOIN (SELECT recon_date, sum(amount) AS bank_amount FROM logs WHERE drcr_flag = 'C' GROUP BY 1)
+    USING (recon_date)"""
 
 TRACKER_MONTH_TO_DATE_SQL = f"""
 WITH days AS (SELECT recon_date, coalesce(COLUMNS('_amount'), 0) FROM ({NET_TOTALS_SQL}))

@@ -89,10 +89,11 @@ def _field_texts(records: DataFrame) -> DataFrame:
         WHEN line RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z' THEN regexp_extract_all(line || ',', r'({_FIELD}),', 1)
         END"""
     split = records.selectExpr("*", f"inline(array(struct({fields} AS fields)))")
+    raw = {name: f"get(fields, {index})" for index, name in enumerate(FILE_SCHEMA)}
     return split.selectExpr(
         *records.columns,
         "fields IS NOT NULL AS is_sound",
-        *(f"{_unquoted(f'get(fields, {index})')} AS {name}" for index, name in enumerate(FILE_SCHEMA) if name in FIELDS),
+        *(f"{_unquoted(raw[name])} AS {name}" for name in FIELDS),
     )
 
 

@@ -23,7 +23,8 @@ _RECHARGE = ("unique_identification_no", "retailer_wallet_id", "amount_transferr
 
 
 def _distinct_events(rows: DataFrame, columns: tuple[str, ...], lateness: timedelta) -> DataFrame:
-    return with_event_time(having(rows, *columns), columns[-1], lateness).select(*columns, "event_time").dropDuplicates()
+    events = with_event_time(having(rows, *columns), columns[-1], lateness)
+    return events.select(*columns, "event_time").dropDuplicates()
 
 
 def confirmed_pairs(
