@@ -74,7 +74,9 @@ def find_heavy_wallets(ledger: DataFrame, share: float = HEAVY_SHARE) -> DataFra
     """
     wallet = "retailer_wallet_id"
     entries = having(ledger, wallet).select(wallet)
-    candidates = entries.freqItems([wallet], share / 2).select(F.explode(f"{wallet}_freqItems").alias("candidate"))
+    # One sketch per core instead of one per file, as a single task has to merge them.
+    per_core = entries.coalesce(ledger.sparkSession.sparkContext.defaultParallelism)
+    candidates = per_core.freqItems([wallet], share / 2).select(F.explode(f"{wallet}_freqItems").alias("candidate"))
     marked = entries.join(F.broadcast(candidates), F.col(wallet) == F.col("candidate"), "left")
     counts = marked.groupBy("candidate").count().withColumn("total_entries", F.sum("count").over(Window.partitionBy()))
     heavy = having(counts, "candidate").where(F.col("count") > F.col("total_entries") * share)

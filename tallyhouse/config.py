@@ -42,6 +42,7 @@ class ReportSettings:
 
     Attributes:
         virtual_account: Only statement records of this account enter the statement log.
+        date_format: The pattern of the dates in the statement files, if it is not 'yyyy-MM-dd'.
         bank_label: The name printed as aggregator in the limit report.
         debits_per_day: Give the statement summary one debit total per day instead of one per timestamp.
         complete_days_only: Give no tracker row for a day without recharges or loans, or without one of the
@@ -51,6 +52,7 @@ class ReportSettings:
     """
 
     virtual_account: str = WALLET_ACCOUNT
+    date_format: str | None = None
     bank_label: str = "Partner bank"
     debits_per_day: bool = False
     complete_days_only: bool = True

@@ -68,8 +68,8 @@ def transfers_paid_in_bulk(leftovers: Leftovers, max_delay: timedelta = MAX_DELA
 
 
 def credits_paying_in_bulk(leftovers: Leftovers, max_delay: timedelta = MAX_DELAY) -> DataFrame:
-    """The open credits that `match_bulk` would list, found without forming its pairs. A credit may be repeated."""
-    paying = _fitting(_outermost(_requests(leftovers), "earliest", max_delay), leftovers.credits, max_delay)
+    """The open credits that `match_bulk` would list, found without forming its pairs. One may come a few times."""
+    paying = _fitting(_outermost(_requests(leftovers), "earliest", max_delay), leftovers.credits.distinct(), max_delay)
     return paying.select(*ITEM).withColumn("amount", F.col("amount").cast(AMOUNT))
 
 

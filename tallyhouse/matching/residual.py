@@ -30,7 +30,7 @@ from tallyhouse.functions.money import TOTAL
 from tallyhouse.functions.times import MICROSECOND, ticks
 from tallyhouse.matching.bulk import credits_paying_in_bulk
 from tallyhouse.matching.leftovers import ITEM, Leftovers, read_leftovers
-from tallyhouse.matching.waterfall import PairedMatches, explained_transfers, match_pairs
+from tallyhouse.matching.waterfall import loose_matches
 from tallyhouse.operators.joins import skew_join, stack
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.operators.running import row_numbers
@@ -55,20 +55,24 @@ class Item(NamedTuple):
     amount: int
 
 
-def remaining_items(leftovers: Leftovers, matches: PairedMatches) -> DataFrame:
+def remaining_items(leftovers: Leftovers) -> DataFrame:
     """The open transfers and distinct open credits that no rule has used, with a retailer, a time and money.
 
     A transfer notified with several amounts counts at the least, as the bulk rule has tried the greatest.
     """
+    credit = ["rrn_num", "client_id", "amount", "transaction_date"]
+    matches = materialize(loose_matches(leftovers).select("rule", "transfer_unique_no", *credit))
     transfers, credits = (having(rows, "client_id", "time").where("amount > 0") for rows in leftovers)
-    transfers = transfers.groupBy("reference").agg(F.min(F.struct("amount", "time", "client_id")).alias("least"))
-    explained = explained_transfers(leftovers, matches).toDF("reference", "rule")
-    transfers = transfers.join(explained, "reference", "anti").selectExpr("reference", "least.*", "'GATEWAY' AS side")
-
-    by_reference = stack(matches.normalized, matches.fuzzy).selectExpr("rrn_num AS reference").distinct()
-    by_time = matches.amount_time.select("rrn_num", "client_id", "amount", "transaction_date")
-    by_row = credits_paying_in_bulk(leftovers).union(by_time)
-    credits = skew_join(credits, by_reference, ["reference"], "anti").select(*ITEM).subtract(by_row)
+
+    transfers = (
+        skew_join(transfers, matches.selectExpr("transfer_unique_no AS reference").distinct(), ["reference"], "anti")
+        .groupBy("reference")
+        .agg(F.min(F.struct("amount", "time", "client_id")).alias("least"))
+        .selectExpr("reference", "least.*", "'GATEWAY' AS side")
+    )
+    by_reference = matches.where("rule IN ('NORMALIZED', 'FUZZY')").selectExpr("rrn_num AS reference")
+    by_row = credits_paying_in_bulk(leftovers).union(matches.where("rule = 'AMOUNT_TIME'").select(*credit))
+    credits = skew_join(credits, by_reference, ["reference"], "anti").select(*ITEM).distinct().subtract(by_row)
     return stack(transfers, credits.withColumn("side", F.lit("BANK")))
 
 
@@ -195,5 +199,4 @@ def _smallest_subsets(items: list[Item]) -> dict[int, list[Item]]:
 
 def residual_group_matching(spark: SparkSession, data_dir: str, max_span: timedelta = MAX_SPAN) -> DataFrame:
     """Clear the breaks that the waterfall leaves, by sets of a retailer's transfers and credits with equal totals."""
-    leftovers = read_leftovers(spark, data_dir)
-    return match_groups_by_total(remaining_items(leftovers, match_pairs(leftovers)), max_span)
+    return match_groups_by_total(remaining_items(read_leftovers(spark, data_dir)), max_span)

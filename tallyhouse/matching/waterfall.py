@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,34 +18,21 @@ from tallyhouse.sources.feeds import bank_credits, credited, having, read_bank,
 from tallyhouse.sources.tables import publish
 
 WATERFALL_TABLE = "match_waterfall"
+# The rules beyond the exact reference, most trusted first.
+LOOSE_RULES = ("NORMALIZED", "FUZZY", "BULK", "AMOUNT_TIME")
 _TRANSFER = "transfer_unique_no"
 
 
-class PairedMatches(NamedTuple):
-    """The pairs of one transfer and one credit that the rules beyond the exact reference vouch for."""
+def loose_matches(leftovers: Leftovers) -> DataFrame:
+    """What each rule beyond the exact reference vouches for, with its `rule` and that rule's own columns.
 
-    normalized: DataFrame
-    fuzzy: DataFrame
-    amount_time: DataFrame
-
-
-def match_pairs(leftovers: Leftovers) -> PairedMatches:
-    """Apply every one-to-one rule to the same leftovers, independently of the others and at the same time."""
+    All rules are applied to the same leftovers, independently of each other and at the same time.
+    """
     rules = [partial(rule, leftovers) for rule in (match_normalized, match_fuzzy, match_by_amount_and_time)]
     normalized, fuzzy, amount_time = run_together(leftovers.transfers.sparkSession, rules)
-    return PairedMatches(normalized.where("is_unique"), fuzzy.where("is_best"), amount_time)
-
-
-def explained_transfers(leftovers: Leftovers, pairs: PairedMatches) -> DataFrame:
-    """Each transfer that a looser rule explains, with the first `rule` that does."""
-    by_trust = {
-        "NORMALIZED": pairs.normalized,
-        "FUZZY": pairs.fuzzy,
-        "BULK": transfers_paid_in_bulk(leftovers).withColumnRenamed("reference", _TRANSFER),
-        "AMOUNT_TIME": pairs.amount_time,
-    }
-    ranked = stack(*(rows.select(_TRANSFER, F.lit(rank).alias("rank")) for rank, rows in enumerate(by_trust.values())))
-    return ranked.groupBy(_TRANSFER).agg(F.lit(list(by_trust))[F.min("rank")].alias("rule"))
+    bulk = transfers_paid_in_bulk(leftovers).selectExpr(f"reference AS {_TRANSFER}")
+    matches = normalized.where("is_unique"), fuzzy.where("is_best"), bulk, amount_time
+    return stack(*(rows.withColumn("rule", F.lit(rule)) for rule, rows in zip(LOOSE_RULES, matches, strict=True)))
 
 
 def assign_rules(gateway: DataFrame, bank: DataFrame) -> DataFrame:
@@ -68,8 +54,10 @@ def assign_rules(gateway: DataFrame, bank: DataFrame) -> DataFrame:
         )
         .where("at_gateway")
     )
-    leftovers = find_leftovers(gateway, bank)
-    return transfers.join(explained_transfers(leftovers, match_pairs(leftovers)), _TRANSFER, "left").selectExpr(
+    rules = F.lit(list(LOOSE_RULES))
+    first_rule = rules[F.min(F.array_position(rules, F.col("rule"))) - 1].alias("rule")
+    explained = loose_matches(find_leftovers(gateway, bank)).groupBy(_TRANSFER).agg(first_rule)
+    return transfers.join(explained, _TRANSFER, "left").selectExpr(
         _TRANSFER,
         "transfer_day",
         "amount",

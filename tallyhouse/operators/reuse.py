@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import session_settings
 from tallyhouse.sources.folders import scratch_folder
 
 Result = TypeVar("Result")
@@ -30,7 +31,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while a block runs several actions on them. Lost partitions are recomputed."""
-    rows.persist()
+    # Without this setting a cached result keeps all its shuffle partitions, however small they are.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

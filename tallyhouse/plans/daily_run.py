@@ -20,8 +20,9 @@ from tallyhouse.reports.summary import SUMMARY_BY_DAY_SQL, SUMMARY_TABLE, summar
 from tallyhouse.reports.three_way import RECON_BY_DAY_SQL, RECON_TABLE, reconcile
 from tallyhouse.reports.tracker import BANK_LESS_LEDGER, COMPLETE_TRACKER_DAYS_SQL, TRACKER_TABLE, track
 from tallyhouse.sources.folders import make_folder, matching_paths, output_folder
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.sources.tables import Table
-from tallyhouse.statements.ingest import LOG_TABLE, REJECTS_TABLE, STATEMENT_LOG_SQL, load_statement_log, read_day_lines
+from tallyhouse.statements.ingest import LOG_TABLE, REJECTS_TABLE, STATEMENT_LOG_SQL, load_statement_log
 
 # The column whose sum serves as each table's control total.
 REPORT_TOTALS = {
@@ -74,7 +75,7 @@ class DailyRun:
         def write_statement_tables() -> None:
             if self.tables[LOG_TABLE].label() != label:
                 log, rejects = self.tables[LOG_TABLE], self.tables[REJECTS_TABLE]
-                load_statement_log(self.statement_lines(day), log, rejects, label, self.settings.virtual_account)
+                load_statement_log(self.statement_lines(day), log, rejects, label, self.settings)
             run_together(self.spark, [partial(write, name) for name in after_log])
 
         steps = [partial(write, name) for name in due if name in (RECON_TABLE, LIMIT_TABLE)]
@@ -83,7 +84,7 @@ class DailyRun:
         run_together(self.spark, steps)
 
     def statement_lines(self, day: date) -> DataFrame:
-        return read_day_lines(self.spark, self.data_dir, day, self.statement_dir)
+        return read_lines(self.spark, self.data_dir, self.statement_dir, day)
 
     def business_date(self, name: str) -> date:
         """The date whose result a written table holds."""

@@ -40,7 +40,8 @@ def archive_run(job: DailyRun) -> None:
     for name, history in history_tables(job.spark, job.output_dir).items():
         day = job.business_date(name)
         history.replace_days(job.tables[name].read().withColumn("recon_date", F.lit(day)), [day])
-    append_statements(job.statement_lines(job.business_date(LOG_TABLE)), job.output_dir)
+    lines = job.statement_lines(job.business_date(LOG_TABLE))
+    append_statements(lines, job.output_dir, date_format=job.settings.date_format)
 
 
 def append_reports(
@@ -68,7 +69,7 @@ def append_reports(
         is_new = in_range_except(stored[name])
         histories[name].replace_days(reports[name](books.where(is_new), logs.where(is_new)))
 
-    logs = dated_logs(lines_of_days(lines, first_day, last_day), settings.virtual_account)
+    logs = dated_logs(lines_of_days(lines, first_day, last_day), settings)
     logs = logs.where(in_range_except(stored[SUMMARY_TABLE] & stored[TRACKER_TABLE]))
     with cached(logs.select("recon_date", "txns_id", "drcr_flag", "transaction_date", "amount")) as logs:
         run_together(lines.sparkSession, [partial(append, name, logs) for name in histories])

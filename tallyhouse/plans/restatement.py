@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import cached
 from tallyhouse.plans.backfill import RECON_BY_DAY_TABLE
@@ -23,9 +24,9 @@ from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.tables import DailyTable, Table
 
 
-def days_with_late_rows(books: Books) -> list[date]:
+def days_with_late_rows(books: Books, loaded_since: datetime = datetime.min) -> list[date]:
     """The days to restate. The list has one entry per calendar day at most."""
-    late = books.where(~arrived_in_time())
+    late = books.where(~arrived_in_time() & (F.col("loaded_at") >= moment(loaded_since)))
     days = stack(*(book.select("recon_date") for book in (reconciled(late.entries), late.credits, late.postings)))
     return sorted(row.recon_date for row in days.distinct().collect())
 
@@ -37,9 +38,12 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     return balance.selectExpr("if(weight > 0, 'ADDED', 'REMOVED') AS change", "abs(weight) AS copies", *after.columns)
 
 
-def restate(books: Books, table: DailyTable, changes: Table) -> None:
-    """Reconcile again only the days that have late rows: list what differs in `changes`, then replace those days."""
-    days = days_with_late_rows(books)
+def restate(books: Books, table: DailyTable, changes: Table, loaded_since: datetime = datetime.min) -> None:
+    """Reconcile again only the days that have late rows: list what differs in `changes`, then replace those days.
+
+    Pass the time of the last restatement as `loaded_since` to skip the days that it has already put right.
+    """
+    days = days_with_late_rows(books, loaded_since)
     day = F.col("recon_date")
     is_restated = day.between(days[0], days[-1]) & day.isin(*days) if days else F.lit(False)
     with cached(reconcile(books.where(is_restated))) as final:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import BUSINESS_DATE
-from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.folders import output_folder
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.sources.tables import KeyedTable, Table
 from tallyhouse.statements.history import claim_new_files
 from tallyhouse.statements.records import RECORDS_SQL, parse_records, sifted
@@ -42,13 +42,17 @@ def merge_statements(lines: DataFrame, folder: str, delivered_before: date | Non
 
 
 def statement_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    statement_dir: str | None = None,
+    cutoff: date = BUSINESS_DATE,
 ) -> DataFrame:
     """Merge overlapping statement files into a table that holds each bank posting once, and return it.
 
     Files delivered before `cutoff` are the first load. The rest are merged in, and that merge is repeated.
     """
-    lines, folder = read_statement_lines(spark, data_dir), output_folder(spark, output_dir)
+    lines, folder = read_lines(spark, data_dir, statement_dir), output_folder(spark, output_dir)
     merge_statements(lines, folder, delivered_before=cutoff)
     merge_statements(lines, folder)
     return merge_statements(lines, folder).read().drop("delivered_at", "line_no")

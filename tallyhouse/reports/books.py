@@ -12,11 +12,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import CREDITED, RECONCILED_COMMENTS, WALLET_ACCOUNT
+from tallyhouse.config import CREDITED, DEFAULT_SETTINGS, RECONCILED_COMMENTS, WALLET_ACCOUNT, ReportSettings
 from tallyhouse.functions.times import day_of, morning_run_of
 from tallyhouse.sources.feeds import credited, entries_of, having, read_bank, read_clients, read_gateway, read_ledger
-from tallyhouse.statements.ingest import of_account
-from tallyhouse.statements.records import RECORDS_SQL, good_records
+from tallyhouse.statements.ingest import log_records
+from tallyhouse.statements.records import RECORDS_SQL
 
 
 def _dated(rows: DataFrame, time: str) -> DataFrame:
@@ -49,9 +49,9 @@ def dated_log(log: DataFrame, business_date: date, transacted_on: date | None =
     return records.withColumn("recon_date", F.lit(business_date))
 
 
-def dated_logs(lines: DataFrame, virtual_account: str = WALLET_ACCOUNT) -> DataFrame:
+def dated_logs(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """`dated_log` of every day: a record counts only if it came in a file of its own day."""
-    records = of_account(good_records(lines), virtual_account)
+    records = log_records(lines, settings)
     return records.where(day_of("transaction_date") == F.col("file_day")).withColumnRenamed("file_day", "recon_date")
 
 

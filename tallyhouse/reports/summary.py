@@ -11,8 +11,8 @@ from tallyhouse.config import BUSINESS_DATE, CREDIT, DEBIT, DEFAULT_SETTINGS, Re
 from tallyhouse.functions.money import total_or_null
 from tallyhouse.reports.books import DATED_LOGS_SQL, dated_logs
 from tallyhouse.sources.feeds import bank_credits, read_statement_lines
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.sources.tables import publish
-from tallyhouse.statements.ingest import read_day_lines
 
 SUMMARY_TABLE = "statement_summary"
 
@@ -62,7 +62,7 @@ def statement_summary(
     settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Summarise one day's statement log, replace the summary table and return it."""
-    log = dated_logs(read_day_lines(spark, data_dir, business_date, statement_dir), settings.virtual_account)
+    log = dated_logs(read_lines(spark, data_dir, statement_dir, business_date), settings)
     report = summarise(log, settings.debits_per_day).drop("recon_date")
     return publish(report, output_dir, SUMMARY_TABLE, str(business_date))
 

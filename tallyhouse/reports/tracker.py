@@ -37,9 +37,9 @@ from tallyhouse.reports.books import (
     reconciled,
 )
 from tallyhouse.sources.feeds import bank_credits, entries_of, read_gateway, read_ledger, read_statement_lines
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.sources.tables import publish
-from tallyhouse.statements.ingest import of_account, read_day_lines
-from tallyhouse.statements.records import good_records
+from tallyhouse.statements.ingest import log_records
 
 TRACKER_TABLE = "control_tracker"
 
@@ -148,8 +148,8 @@ def control_tracker(
 ) -> DataFrame:
     """Set one day's ledger, gateway and statement totals side by side, replace the tracker table and return it."""
     books = Books.read(spark, data_dir).on(business_date)
-    records = good_records(read_day_lines(spark, data_dir, business_date, statement_dir))
-    log = dated_log(of_account(records, settings.virtual_account), business_date, settings.bank_credit_date)
+    records = log_records(read_lines(spark, data_dir, statement_dir, business_date), settings)
+    log = dated_log(records, business_date, settings.bank_credit_date)
     report = track(books.entries, books.credits, log, settings.complete_days_only)
     return publish(report.drop("recon_date"), output_dir, TRACKER_TABLE, str(business_date))
 

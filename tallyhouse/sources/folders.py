@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scratch_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
 def _on_file_system(spark: SparkSession, path: str):
@@ -53,21 +57,32 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder for intermediate results. It is removed again when this application ends."""
+    """Make a new folder for intermediate results. It lasts until its `scratch_scope`, or this application, ends."""
     folder = f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
     file_system, location = _on_file_system(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if scope := _scratch_scope.get(None):
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block has made once it ends, so that an endless job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job keeps its tables: `output_dir`, or a scratch folder for a trial run without one."""
     return output_dir.rstrip("/") if output_dir else scratch_folder(spark)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.sources.feeds import SCHEMAS, STATEMENT_LINES
+from tallyhouse.sources.feeds import SCHEMAS, STATEMENT_LINES, read_statement_lines
 from tallyhouse.sources.folders import absolute_path, matching_paths
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[Cc][Ss][Vv]"}
@@ -47,6 +47,16 @@ def lines_of_days(lines: DataFrame, first_day: date | None, last_day: date | Non
     return lines
 
 
+def read_lines(
+    spark: SparkSession, data_dir: str, statement_dir: str | None = None, day: date | None = None
+) -> DataFrame:
+    """The lines of one day or of all: from the CSV files under `statement_dir` if given, else from the lines table."""
+    if statement_dir:
+        return read_statement_files(spark, statement_dir, day)
+    lines = read_statement_lines(spark, data_dir)
+    return lines if day is None else lines_of_day(lines, day)
+
+
 def read_statement_files(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """The numbered lines of one day's files, or of all files. A day for which nothing came has no lines."""
     folder = root if day is None else f"{root}/{day_folder(day)}"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, signed_bank_amount
 from tallyhouse.operators.joins import ROWS_PER_TASK
 from tallyhouse.operators.running import with_previous
-from tallyhouse.sources.feeds import having, read_statement_lines
+from tallyhouse.sources.feeds import having
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.statements.records import RECORDS_SQL, good_records
 
 
@@ -38,9 +39,9 @@ def balance_gaps(records: DataFrame, lines_per_task: int = ROWS_PER_TASK) -> Dat
     ).where("gap <> 0")
 
 
-def statement_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_balance_check(spark: SparkSession, data_dir: str, statement_dir: str | None = None) -> DataFrame:
     """Find lost, repeated or altered statement lines by the gaps they leave in the running balance."""
-    return balance_gaps(good_records(read_statement_lines(spark, data_dir)))
+    return balance_gaps(good_records(read_lines(spark, data_dir, statement_dir)))
 
 
 STATEMENT_BALANCE_CHECK_SQL = f"""

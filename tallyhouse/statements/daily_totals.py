@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.config import CREDIT, DEBIT
 from tallyhouse.functions.money import signed_bank_amount, total, total_where
 from tallyhouse.functions.times import day_of
-from tallyhouse.sources.feeds import having, read_statement_lines
+from tallyhouse.sources.feeds import having
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.statements.records import RECORDS_SQL, good_records
 
 
@@ -31,9 +32,9 @@ def totals_per_account(records: DataFrame) -> DataFrame:
     )
 
 
-def statement_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_daily_totals(spark: SparkSession, data_dir: str, statement_dir: str | None = None) -> DataFrame:
     """Total the statement's debits and credits per day for every virtual account, not only the wallet's."""
-    return totals_per_account(good_records(read_statement_lines(spark, data_dir)))
+    return totals_per_account(good_records(read_lines(spark, data_dir, statement_dir)))
 
 
 STATEMENT_DAILY_TOTALS_SQL = f"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total_where
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.joins import stack
-from tallyhouse.sources.feeds import having, read_bank, read_statement_lines
+from tallyhouse.sources.feeds import having, read_bank
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.statements.records import RECORDS_SQL, good_records
 
 
@@ -41,9 +42,9 @@ def compare_feeds(records: DataFrame, bank: DataFrame) -> DataFrame:
     return having(compared.withColumn("finding", finding), "finding")
 
 
-def statement_feed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_feed_comparison(spark: SparkSession, data_dir: str, statement_dir: str | None = None) -> DataFrame:
     """List the postings on which the statement files and the separately loaded bank table disagree."""
-    return compare_feeds(good_records(read_statement_lines(spark, data_dir)), read_bank(spark, data_dir))
+    return compare_feeds(good_records(read_lines(spark, data_dir, statement_dir)), read_bank(spark, data_dir))
 
 
 STATEMENT_FEED_COMPARISON_SQL = f"""

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import morning_run_of
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.sources.feeds import read_statement_lines
-from tallyhouse.sources.statement_files import file_day
+from tallyhouse.sources.statement_files import file_day, read_lines
 from tallyhouse.statements.records import IS_RECORD, RECORDS_SQL, parse_lines
 
 
@@ -47,9 +46,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
     return audit.withColumn("status", F.when(F.col("files") == 0, "MISSING").when(is_late, "LATE").otherwise("ON_TIME"))
 
 
-def statement_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_file_audit(spark: SparkSession, data_dir: str, statement_dir: str | None = None) -> DataFrame:
     """Show for every bank account and day whether its statement file came, came on time and could be read."""
-    return audit_files(read_statement_lines(spark, data_dir))
+    return audit_files(read_lines(spark, data_dir, statement_dir))
 
 
 STATEMENT_FILE_AUDIT_SQL = f"""

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.config import BUSINESS_DATE
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.folders import output_folder
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.sources.tables import Table
-from tallyhouse.statements.records import LOG_COLUMNS, RECORDS_SQL, parse_records, sifted
+from tallyhouse.statements.records import LOG_COLUMNS, RECORDS_SQL, dates_written_as, parse_records, sifted
 
 HISTORY_COLUMNS = ("file_path", "file_day", *LOG_COLUMNS)
 
@@ -48,25 +48,31 @@ def claim_new_files(lines: DataFrame, target: Table, delivered_before: date | No
     return Claim(skew_join(lines, claimed, ["file_path"], "semi"), label)
 
 
-def append_statements(lines: DataFrame, folder: str, delivered_before: date | None = None) -> Table:
+def append_statements(
+    lines: DataFrame, folder: str, delivered_before: date | None = None, date_format: str | None = None
+) -> Table:
     """Add the good records of unseen files to the history in `folder`, and their bad records to its rejects."""
     history = Table(lines.sparkSession, f"{folder}/statement_history")
     if claim := claim_new_files(lines, history, delivered_before):
-        with sifted(parse_records(claim.lines)) as (good, bad):
+        with sifted(parse_records(claim.lines, dates_written_as(date_format))) as (good, bad):
             Table(history.spark, f"{history.path}_rejects").append(bad, claim.label)
             history.append(good.select(*HISTORY_COLUMNS), claim.label)
     return history
 
 
 def statement_history_append(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    statement_dir: str | None = None,
+    cutoff: date = BUSINESS_DATE,
 ) -> DataFrame:
     """Append every statement record, of all virtual accounts, to the history without loading a file twice.
 
     Files delivered before `cutoff` are the first load and the rest the second, which is then sent again as a
     retrying scheduler would. Returns the history.
     """
-    lines, folder = read_statement_lines(spark, data_dir), output_folder(spark, output_dir)
+    lines, folder = read_lines(spark, data_dir, statement_dir), output_folder(spark, output_dir)
     append_statements(lines, folder, delivered_before=cutoff)
     append_statements(lines, folder)
     return append_statements(lines, folder).read()

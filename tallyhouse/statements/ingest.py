@@ -7,36 +7,40 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import BUSINESS_DATE, WALLET_ACCOUNT
-from tallyhouse.sources.feeds import read_statement_lines
+from tallyhouse.config import BUSINESS_DATE, DEFAULT_SETTINGS, WALLET_ACCOUNT, ReportSettings
 from tallyhouse.sources.folders import output_folder
-from tallyhouse.sources.statement_files import lines_of_day, read_statement_files
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.sources.tables import Table
-from tallyhouse.statements.records import LOG_COLUMNS, RECORDS_SQL, good_records, parse_records, sifted
+from tallyhouse.statements.records import (
+    LOG_COLUMNS,
+    RECORDS_SQL,
+    dates_written_as,
+    good_records,
+    parse_records,
+    sifted,
+)
 
 LOG_TABLE = "statement_ingest"
 REJECTS_TABLE = "statement_rejects"
 
 
-def read_day_lines(spark: SparkSession, data_dir: str, day: date, statement_dir: str | None = None) -> DataFrame:
-    """A day's statement lines: from the CSV files under `statement_dir` if given, else from the lines table."""
-    if statement_dir:
-        return read_statement_files(spark, statement_dir, day)
-    return lines_of_day(read_statement_lines(spark, data_dir), day)
-
-
 def of_account(records: DataFrame, virtual_account: str = WALLET_ACCOUNT) -> DataFrame:
     """The records whose narration names exactly this virtual account."""
     return records.where(F.col("txns_id") == virtual_account)
 
 
+def log_records(lines: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The records of the given lines that belong in the statement log."""
+    return of_account(good_records(lines, settings.date_format), settings.virtual_account)
+
+
 def load_statement_log(
-    lines: DataFrame, log: Table, rejects: Table, label: str, virtual_account: str = WALLET_ACCOUNT
+    lines: DataFrame, log: Table, rejects: Table, label: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> None:
     """Replace `rejects` by the bad records of `lines`, then `log` by the account's good records."""
-    with sifted(parse_records(lines)) as (good, bad):
+    with sifted(parse_records(lines, dates_written_as(settings.date_format))) as (good, bad):
         rejects.replace(bad, label)
-        log.replace(of_account(good, virtual_account).select(*LOG_COLUMNS), label)
+        log.replace(of_account(good, settings.virtual_account).select(*LOG_COLUMNS), label)
 
 
 def statement_ingest(
@@ -45,7 +49,7 @@ def statement_ingest(
     business_date: date = BUSINESS_DATE,
     output_dir: str | None = None,
     statement_dir: str | None = None,
-    virtual_account: str = WALLET_ACCOUNT,
+    settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Replace the statement log by one day's good records of the wallet's virtual account, and return it.
 
@@ -54,14 +58,16 @@ def statement_ingest(
     """
     folder = output_folder(spark, output_dir)
     log, rejects = Table(spark, f"{folder}/{LOG_TABLE}"), Table(spark, f"{folder}/{REJECTS_TABLE}")
-    lines = read_day_lines(spark, data_dir, business_date, statement_dir)
-    load_statement_log(lines, log, rejects, str(business_date), virtual_account)
+    lines = read_lines(spark, data_dir, statement_dir, business_date)
+    load_statement_log(lines, log, rejects, str(business_date), settings)
     return log.read()
 
 
-def statement_log(spark: SparkSession, data_dir: str, virtual_account: str = WALLET_ACCOUNT) -> DataFrame:
+def statement_log(
+    spark: SparkSession, data_dir: str, statement_dir: str | None = None, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Give the statement log of every file day at once, each day as its own load would write it."""
-    records = of_account(good_records(read_statement_lines(spark, data_dir)), virtual_account)
+    records = log_records(read_lines(spark, data_dir, statement_dir), settings)
     return records.where("file_day IS NOT NULL").select("file_day", *LOG_COLUMNS)
 
 

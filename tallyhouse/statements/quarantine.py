@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.folders import output_folder
+from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.sources.tables import publish
 from tallyhouse.statements.records import RECORDS_SQL, TYPED_FIELDS_SQL, parse_records, rejected, sifted
 
@@ -26,9 +26,11 @@ RELEASED_COLUMNS = (
 )
 
 
-def statement_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def statement_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, statement_dir: str | None = None
+) -> DataFrame:
     """Check all statement files against the declared schema and quarantine each bad record with its reason."""
-    return publish(rejected(parse_records(read_statement_lines(spark, data_dir))), output_dir, QUARANTINE_TABLE)
+    return publish(rejected(parse_records(read_lines(spark, data_dir, statement_dir))), output_dir, QUARANTINE_TABLE)
 
 
 def _known_repairs() -> dict[str, Column]:
@@ -46,10 +48,13 @@ def repair_records(quarantine: DataFrame) -> DataFrame:
     return parse_records(quarantine.drop("reason"), _known_repairs())
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, statement_dir: str | None = None
+) -> DataFrame:
     """Repair quarantined records and release them for loading; those beyond repair stay in quarantine."""
     folder = output_folder(spark, output_dir)
-    with sifted(repair_records(statement_quarantine(spark, data_dir, folder))) as (repaired, beyond_repair):
+    quarantine = statement_quarantine(spark, data_dir, folder, statement_dir)
+    with sifted(repair_records(quarantine)) as (repaired, beyond_repair):
         released = publish(repaired.select(*RELEASED_COLUMNS), folder, RELEASED_TABLE)
         publish(beyond_repair, folder, QUARANTINE_TABLE, "replayed")
     return released

@@ -59,7 +59,7 @@ def parse_records(lines: DataFrame, repairs: Mapping[str, Column] | None = None)
     """One row per record: the columns of `lines`, `file_day`, the log columns, and `reason`, null if it is good.
 
     `reason` is 'quoting' or the name of the first invalid field. `repairs` maps a field's name to an expression
-    that rewrites its text before it is checked, for instance for a bank that writes its dates in another format.
+    that rewrites its text before it is checked.
     """
     return parse_lines(lines.where(IS_RECORD), repairs)
 
@@ -83,6 +83,21 @@ def parse_lines(lines: DataFrame, repairs: Mapping[str, Column] | None = None) -
     ).withColumn("file_day", file_day())
 
 
+def dates_written_as(date_format: str | None) -> dict[str, Column]:
+    """Repairs for a bank that writes its dates in another pattern without spaces, such as 'dd/MM/yyyy'.
+
+    The pattern has to be stated: guessed from the data, 06/08/2022 could be either of two days.
+    """
+
+    def rewritten(name: str) -> Column:
+        date_text = F.substring_index(name, " ", 1)
+        time_text = F.substr(name, F.length(date_text) + 1)
+        return F.coalesce(F.concat(F.try_to_date(date_text, date_format).cast("string"), time_text), name)
+
+    dated = [name for name, data_type in FILE_SCHEMA.items() if data_type in ("date", "timestamp_ntz")]
+    return {name: rewritten(name) for name in dated} if date_format else {}
+
+
 def _field_texts(records: DataFrame) -> DataFrame:
     fields = rf"""CASE
         WHEN NOT contains(line, '"') THEN split(line, ',', {len(FILE_SCHEMA) + 1})
@@ -124,9 +139,9 @@ def sifted(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         yield accepted(parsed), rejected(parsed)
 
 
-def good_records(lines: DataFrame) -> DataFrame:
+def good_records(lines: DataFrame, date_format: str | None = None) -> DataFrame:
     """The good records of the given lines."""
-    return accepted(parse_records(lines))
+    return accepted(parse_records(lines, dates_written_as(date_format)))
 
 
 def narration_split(spark: SparkSession, data_dir: str) -> DataFrame:

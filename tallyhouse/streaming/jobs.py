@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import HOUR, as_utc_instant
 from tallyhouse.session import session_settings
-from tallyhouse.sources.folders import is_on_local_disk
+from tallyhouse.sources.folders import is_on_local_disk, scratch_scope
 from tallyhouse.sources.tables import Table
 
 # How far out of `loaded_at` order files may land before a watermark drops rows that should have counted.
@@ -85,7 +85,7 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         # Spark turns adaptive execution off for stateful queries. The work on a finished batch can safely use it.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), scratch_scope():
             write(batch, label)
 
     defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if is_on_local_disk(spark, table.path) else {})

@@ -77,12 +77,13 @@ def start_bursts(
     """Record runs of a retailer's distinct transfers at most `gap` apart, such as a payment split to dodge a limit.
 
     A late transfer can lengthen a burst or unite two, so a burst is written once, when no such transfer can come.
+    Repeats are dropped by an aggregate, which unlike `dropDuplicates` combines them before they are shuffled.
     """
     transfer = ["client_id", "transfer_unique_no", "transfer_timestamp", "transfer_amt"]
     bursts = (
         with_event_time(having(credited(gateway), *transfer), "transfer_timestamp", lateness)
-        .select(*transfer, "event_time")
-        .dropDuplicates()
+        .groupBy(*transfer, "event_time")
+        .count()
         .groupBy("client_id", F.session_window("event_time", duration(gap)))
         .agg(
             F.min("transfer_timestamp").alias("burst_start"),

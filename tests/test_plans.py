@@ -88,6 +88,10 @@ def test_a_restatement_rewrites_only_days_with_late_rows(spark, tmp_path):
     assert rows_of(table.read(), "recon_date", "bank_amount") == bag((DAY, 3), (NEXT_DAY, 4))
     assert files_of(tmp_path / "days", NEXT_DAY) == untouched
 
+    untouched = files_of(tmp_path / "days", "*")
+    restate(books, table, changes, loaded_since=morning + timedelta(hours=1))
+    assert changes.read().isEmpty() and files_of(tmp_path / "days", "*") == untouched
+
 
 def test_histories_gain_new_days_and_keep_the_stored_ones(spark, tmp_path):
     histories = history_tables(spark, str(tmp_path))

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.sources.feeds import BANK, read_bank
-from tallyhouse.sources.folders import CHECKPOINT_SETTING, shared_folder
+from tallyhouse.sources.folders import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_folder
 from tallyhouse.sources.tables import KeyedTable, Table
 from tests.support import bag, frame, rows_of
 
@@ -75,6 +75,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_the_folders_made_within_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        within = scratch_folder(spark)
+    assert [Path(folder).exists() for folder in (before, within, scratch_folder(spark))] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

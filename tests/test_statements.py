@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.config import WALLET_ACCOUNT
+from tallyhouse.config import WALLET_ACCOUNT, ReportSettings
 from tallyhouse.session import session_settings
 from tallyhouse.sources.feeds import STATEMENT_LINES
 from tallyhouse.sources.statement_files import read_statement_files
@@ -88,6 +88,16 @@ def test_each_bad_record_names_its_first_fault(spark):
     assert rows_of(parsed, "line", "reason") == bag(*reasons.items())
 
 
+def test_dates_in_another_pattern_are_read_only_if_it_is_stated(spark, tmp_path):
+    day_first = record(transaction_date="06/08/2022 09:30:00", value_date="08/08/2022", date_post="")
+    data = write_feeds(tmp_path, lines=statement_file(day_first, record(value_date="31/02/2022")))
+    assert statement_ingest(spark, data).isEmpty()
+    log = statement_ingest(spark, data, settings=ReportSettings(date_format="dd/MM/yyyy"))
+    assert rows_of(log, "transaction_date", "value_date", "date_post") == bag(
+        (datetime(2022, 8, 6, 9, 30), date(2022, 8, 8), None)
+    )
+
+
 def test_narration_splits_into_four_pieces(spark):
     narrations = "a/b", "a//c/", "a/b/c/d/e", " a ", ""
     lines = lines_frame(spark, statement_file(*(record(narration=text) for text in narrations)))
