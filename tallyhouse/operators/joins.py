@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 200_000
 _SAMPLED_ROWS_PER_TASK = 100
 _MAX_HOT_KEYS = 1_000
-_SCATTER = "_scatter"
+SCATTER = "_scatter"
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -32,16 +32,17 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     key is null, which match nothing but would all hash to one partition. A side whose measured size is under
     Spark's threshold is still broadcast.
     """
-    left, right = (side.withColumn(_SCATTER, _null_scatter(on, side.columns)) for side in (left, right))
-    return left.join(right, [*on, _SCATTER], how).drop(_SCATTER)
+    left, right = (side.withColumn(SCATTER, null_scatter(on, side.columns)) for side in (left, right))
+    return left.join(right, [*on, SCATTER], how).drop(SCATTER)
 
 
-def _null_scatter(keys: Sequence[str], columns: Sequence[str]) -> Column:
+def null_scatter(keys: Sequence[str], columns: Sequence[str]) -> Column:
+    """An extra join key: a hash of `columns` where one of the `keys` is null, and otherwise 0."""
     has_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
-    return F.expr(f"CASE WHEN {has_null} THEN {_salt(columns)} ELSE 0 END")
+    return F.expr(f"CASE WHEN {has_null} THEN {salt_of(columns)} ELSE 0 END")
 
 
-def _salt(columns: Sequence[str]) -> str:
+def salt_of(columns: Sequence[str]) -> str:
     """A salt that depends only on the row's values, so that a retried task sends each row to the same place."""
     return "hash({})".format(", ".join(f"`{name}`" for name in columns))
 
@@ -59,88 +60,6 @@ def find_hot_keys(columns: Mapping[str, DataFrame], rows_per_task: int = ROWS_PE
     return {name: [row.value for row in hottest if row.name == name] for name in columns}
 
 
-def sum_by_others(rows: DataFrame, value: str) -> DataFrame:
-    """Sum the column `value` for each combination of all other columns."""
-    return rows.groupBy(*(name for name in rows.columns if name != value)).agg(F.sum(value).alias(value))
-
-
-def sum_for_join(rows: DataFrame, value: str, day: str, key: str, hot_keys: Sequence[str | None]) -> DataFrame:
-    """`sum_by_others`, for use as one side of `full_outer_join`.
-
-    Where a key is hot, rows are summed before they are shuffled. Otherwise few would combine, and a single
-    shuffle by the join's keys serves both the sum and the join.
-    """
-    if not hot_keys:
-        scatter = _null_scatter([key], [name for name in rows.columns if name != value])
-        rows = rows.withColumn(_SCATTER, scatter).repartition(day, key, _SCATTER)
-    return sum_by_others(rows, value)
-
-
-def full_outer_join(
-    left: DataFrame,
-    right: DataFrame,
-    day: str,
-    left_key: str,
-    right_key: str,
-    hot_keys: Sequence[str | None] = (),
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """Full outer join on `left_key = right_key` within each value of the date column `day`.
-
-    Adaptive execution cannot split a full outer join, so this one is salted. Null keys are scattered. Each of the
-    `hot_keys` is laid out as a grid: its left rows are dealt over the grid's rows and copied along its columns,
-    its right rows the other way, so every pair meets in exactly one cell. `day` is the only column that the two
-    sides may share.
-    """
-    left, right = _keyed(left, left_key), _keyed(right, right_key)
-    on = [day, "_key", _SCATTER]
-    hot_keys = [key for key in hot_keys if key is not None]
-    if not hot_keys:
-        return left.join(right, on, "full").drop("_key", _SCATTER)
-
-    grids = F.broadcast(_grids(left, right, day, hot_keys, rows_per_task))
-    left = _deal(left, grids, day, "_left", "_right")
-    right = _deal(right, grids, day, "_right", "_left")
-    joined = left.join(right, [*on, "_left_part", "_right_part"], "full")
-    # A cell can be empty on one side by chance. The rows opposite found their partners in other cells.
-    is_stray = "(_left_paired <=> true AND _right_paired IS NULL) OR (_right_paired <=> true AND _left_paired IS NULL)"
-    return joined.where(f"NOT ({is_stray})").drop(
-        "_key", _SCATTER, "_left_part", "_right_part", "_left_paired", "_right_paired"
-    )
-
-
-def _keyed(rows: DataFrame, key: str) -> DataFrame:
-    if _SCATTER not in rows.columns:
-        rows = rows.withColumn(_SCATTER, _null_scatter([key], rows.columns))
-    return rows.withColumn("_key", F.col(key))
-
-
-def _grids(left: DataFrame, right: DataFrame, day: str, hot_keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """The grid of each hot key and day, from exact counts. That is at most `len(hot_keys)` rows per calendar day."""
-    sides = stack(*(rows.select(day, "_key", F.lit(rows is left).alias("is_left")) for rows in (left, right)))
-    counts = (
-        sides.where(F.col("_key").isin(*hot_keys))
-        .groupBy(day, "_key")
-        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-    )
-    return counts.selectExpr(
-        day,
-        "_key",
-        f"int(greatest(ceil(lefts / {rows_per_task}), 1)) AS _left_parts",
-        f"int(greatest(ceil(rights / {rows_per_task}), 1)) AS _right_parts",
-        "lefts > 0 AND rights > 0 AS _paired",
-    )
-
-
-def _deal(rows: DataFrame, grids: DataFrame, day: str, own: str, other: str) -> DataFrame:
-    return rows.join(grids, [day, "_key"], "left").selectExpr(
-        *(f"`{name}`" for name in rows.columns),
-        f"pmod({_salt(rows.columns)}, coalesce({own}_parts, 1)) AS {own}_part",
-        f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
-        f"coalesce(_paired, false) AS {own}_paired",
-    )
-
-
 def repeat_rows(rows: DataFrame, copies: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Replace the positive count `copies` by one row for each `copy_no` from 1, sharing a large count among tasks."""
     chunks = rows.withColumn("_done", F.expr(f"explode(sequence(0, {copies} - 1, {rows_per_task}))"))

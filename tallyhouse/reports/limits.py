@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.config import BUSINESS_DATE, CREDITED, DEFAULT_SETTINGS, ReportSettings
+from tallyhouse.config import BUSINESS_DATE, CREDITED, DEFAULT_SETTINGS, TRANSFER_TYPES, ReportSettings
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.joins import repeat_rows, skew_join
@@ -38,9 +38,26 @@ def _extremes(*carried: str) -> list[Column]:
     ]
 
 
+def amount_ranges(credits: DataFrame) -> DataFrame:
+    """The greatest and the least amount per day and type."""
+    bounds = F.max("transfer_amt").alias("max_amount"), F.min("transfer_amt").alias("min_amount")
+    return typed_credits(credits).groupBy(*_DAY_AND_TYPE).agg(*bounds)
+
+
+def _contenders(credits: DataFrame) -> DataFrame:
+    """The typed credits without those that lie strictly inside the range of their day and type.
+
+    A second scan is far cheaper than shuffling every transfer. Ranges are taken for the four known types only, so
+    that the broadcast has at most four rows per calendar day; the rare other types all stay in.
+    """
+    ranges = amount_ranges(credits.where(F.col("transfer_type").isin(*TRANSFER_TYPES)))
+    ranged = typed_credits(credits).join(F.broadcast(ranges), list(_DAY_AND_TYPE), "left")
+    return ranged.where("(transfer_amt IN (min_amount, max_amount)) IS NOT FALSE")
+
+
 def extreme_pairs(credits: DataFrame) -> DataFrame:
     """Per day and type, the two transfers to name. `copies` is the product of their numbers of notifications."""
-    transfers = typed_credits(credits).groupBy(*_DAY_AND_TYPE, "transfer_amt", "transfer_unique_no").count()
+    transfers = _contenders(credits).groupBy(*_DAY_AND_TYPE, "transfer_amt", "transfer_unique_no").count()
     return (
         transfers.groupBy(*_DAY_AND_TYPE)
         .agg(*_extremes("count"))
@@ -85,12 +102,6 @@ def limits_to_date(credits: DataFrame) -> DataFrame:
     )
 
 
-def amount_ranges(credits: DataFrame) -> DataFrame:
-    """The greatest and the least amount per day and type."""
-    bounds = F.max("transfer_amt").alias("max_amount"), F.min("transfer_amt").alias("min_amount")
-    return typed_credits(credits).groupBy(*_DAY_AND_TYPE).agg(*bounds)
-
-
 def notifications_at(credits: DataFrame, bound: str) -> DataFrame:
     """Every notification at its day's and type's `max_amount` or `min_amount`, ties and repeats included."""
     keys = [*_DAY_AND_TYPE, "transfer_amt"]

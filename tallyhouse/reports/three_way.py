@@ -16,14 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import BUSINESS_DATE
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.joins import (
-    ROWS_PER_TASK,
-    find_hot_keys,
-    full_outer_join,
-    skew_join,
-    sum_by_others,
-    sum_for_join,
-)
+from tallyhouse.operators.joins import ROWS_PER_TASK, find_hot_keys, skew_join
+from tallyhouse.operators.outer_join import Side, full_outer_join, plan_grids
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.reports.books import BOOKS_SQL, Books, dated_credits, dated_entries, dated_postings, reconciled
 from tallyhouse.sources.feeds import read_bank, read_clients, read_gateway, read_ledger
@@ -64,19 +58,20 @@ def with_retailers(entries: DataFrame, clients: DataFrame) -> DataFrame:
     return skew_join(reconciled(entries).drop("comments", "transfer_date", "loaded_at"), owners, ["retailer_wallet_id"])
 
 
-def ledger_rows(entries: DataFrame, clients: DataFrame) -> DataFrame:
-    """The ledger's amounts by day, request and retailer. An entry counts once for every client row of its wallet."""
-    return with_retailers(entries, clients).selectExpr(
+def ledger_side(entries: DataFrame, clients: DataFrame) -> Side:
+    """The ledger per day, request and retailer. An entry counts once for every client row of its wallet."""
+    rows = with_retailers(entries, clients).selectExpr(
         "recon_date",
         f"unique_identification_no AS {LEDGER_REQUEST}",
         "retailer_id AS client_id",
         f"coalesce(amount_transferred, 0) * listings AS {LEDGER_AMOUNT}",
     )
+    return Side(rows, LEDGER_REQUEST, LEDGER_AMOUNT)
 
 
-def gateway_rows(credits: DataFrame) -> DataFrame:
-    """The gateway's amounts by day, request, transfer, client and type."""
-    return credits.selectExpr(
+def gateway_side(credits: DataFrame, key: str = GATEWAY_REQUEST) -> Side:
+    """The gateway per day, request, transfer, client and type."""
+    rows = credits.selectExpr(
         "recon_date",
         f"request_id AS {GATEWAY_REQUEST}",
         f"transfer_unique_no AS {GATEWAY_REFERENCE}",
@@ -85,13 +80,15 @@ def gateway_rows(credits: DataFrame) -> DataFrame:
         "transfer_type",
         f"coalesce(transfer_amt, 0) AS {GATEWAY_AMOUNT}",
     )
+    return Side(rows, key, GATEWAY_AMOUNT)
 
 
-def bank_rows(postings: DataFrame) -> DataFrame:
-    """The bank's amounts by day, reference and agent. Debits are added to credits, not netted against them."""
-    return postings.selectExpr(
+def bank_side(postings: DataFrame) -> Side:
+    """The bank per day, reference and agent. Debits are added to credits, not netted against them."""
+    rows = postings.selectExpr(
         "recon_date", f"rrn_num AS {BANK_REFERENCE}", "aggent_id", f"coalesce(amount, 0) AS {BANK_AMOUNT}"
     )
+    return Side(rows, BANK_REFERENCE, BANK_AMOUNT)
 
 
 def _as_totals(rows: DataFrame) -> DataFrame:
@@ -102,44 +99,38 @@ def _requests(books: Books) -> DataFrame:
     return reconciled(books.entries).select("unique_identification_no").union(books.credits.select("request_id"))
 
 
-def _pair_on_request(books: Books, hot: list[str | None], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    ledger = sum_for_join(ledger_rows(books.entries, books.clients), LEDGER_AMOUNT, "recon_date", LEDGER_REQUEST, hot)
-    gateway = sum_for_join(gateway_rows(books.credits), GATEWAY_AMOUNT, "recon_date", GATEWAY_REQUEST, hot)
-    return full_outer_join(ledger, gateway, "recon_date", LEDGER_REQUEST, GATEWAY_REQUEST, hot, rows_per_task)
+def _references(transfers: Side, bank: Side) -> DataFrame:
+    return transfers.rows.select(transfers.key).union(bank.rows.select(bank.key))
+
 
+def _join_books(books: Books, rows_per_task: int) -> DataFrame:
+    ledger, gateway = ledger_side(books.entries, books.clients), gateway_side(books.credits)
+    transfers, bank = gateway_side(books.credits, GATEWAY_REFERENCE), bank_side(books.postings)
+    hot = find_hot_keys({"request": _requests(books), "reference": _references(transfers, bank)}, rows_per_task)
 
-def _pair_on_reference(paired: DataFrame, books: Books, hot: list[str | None], rows_per_task: int) -> DataFrame:
-    bank = sum_for_join(bank_rows(books.postings), BANK_AMOUNT, "recon_date", BANK_REFERENCE, hot)
-    return full_outer_join(paired, bank, "recon_date", GATEWAY_REFERENCE, BANK_REFERENCE, hot, rows_per_task)
+    request_grids = plan_grids(ledger, gateway, hot["request"], rows_per_task)
+    paired = Side(full_outer_join(ledger, gateway, request_grids), GATEWAY_REFERENCE)
+    if request_grids is not None and not request_grids.where("left_parts > 1 AND is_paired").isEmpty():
+        # A transfer is repeated for each retailer that its request was booked to. That many make its reference hot.
+        transfers = paired = Side(materialize(paired.rows), GATEWAY_REFERENCE)
+        hot = find_hot_keys({"reference": _references(transfers, bank)}, rows_per_task)
+    return full_outer_join(paired, bank, plan_grids(transfers, bank, hot["reference"], rows_per_task))
 
 
 def pair_books(books: Books, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The reconciliation rows of every day in `books`, with `has_ledger`, `has_gateway` and `has_bank`."""
-    bank_references = books.postings.select("rrn_num")
-    references = books.credits.select("transfer_unique_no").union(bank_references)
-    hot = find_hot_keys({"request": _requests(books), "reference": references}, rows_per_task)
-
-    paired = _pair_on_request(books, hot["request"], rows_per_task)
-    if set(hot["request"]) - {None}:
-        # Pairing repeats the transfers of a hot request, which can make their references hot as well.
-        paired = materialize(paired)
-        hot = find_hot_keys({"reference": paired.select(GATEWAY_REFERENCE).union(bank_references)}, rows_per_task)
-
-    return (
-        _pair_on_reference(paired, books, hot["reference"], rows_per_task)
-        .selectExpr(
-            "recon_date",
-            *TEXT_COLUMNS,
-            *(f"cast(coalesce({amount}, 0) AS {TOTAL}) AS {amount}" for amount in SIDE_AMOUNTS),
-            f"{LEDGER_AMOUNT} IS NOT NULL AS has_ledger",
-            f"{GATEWAY_AMOUNT} IS NOT NULL AS has_gateway",
-            f"{BANK_AMOUNT} IS NOT NULL AS has_bank",
-        )
-        .selectExpr(
-            "*",
-            f"{LEDGER_AMOUNT} - {GATEWAY_AMOUNT} AS diff_ecollect_vs_ftr",
-            f"{BANK_AMOUNT} - {GATEWAY_AMOUNT} AS diff_ecollect_vs_bank",
-        )
+    rows = _join_books(books, rows_per_task).selectExpr(
+        "recon_date",
+        *TEXT_COLUMNS,
+        *(f"cast(coalesce({amount}, 0) AS {TOTAL}) AS {amount}" for amount in SIDE_AMOUNTS),
+        f"{LEDGER_AMOUNT} IS NOT NULL AS has_ledger",
+        f"{GATEWAY_AMOUNT} IS NOT NULL AS has_gateway",
+        f"{BANK_AMOUNT} IS NOT NULL AS has_bank",
+    )
+    return rows.selectExpr(
+        "*",
+        f"{LEDGER_AMOUNT} - {GATEWAY_AMOUNT} AS diff_ecollect_vs_ftr",
+        f"{BANK_AMOUNT} - {GATEWAY_AMOUNT} AS diff_ecollect_vs_bank",
     )
 
 
@@ -163,24 +154,25 @@ def ledger_client_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ledger side of every day's reconciliation."""
-    rows = ledger_rows(dated_entries(read_ledger(spark, data_dir)), read_clients(spark, data_dir))
-    return _as_totals(sum_by_others(rows, LEDGER_AMOUNT))
+    return _as_totals(ledger_side(dated_entries(read_ledger(spark, data_dir)), read_clients(spark, data_dir)).groups())
 
 
 def gateway_by_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the gateway side of every day's reconciliation."""
-    return _as_totals(sum_by_others(gateway_rows(dated_credits(read_gateway(spark, data_dir))), GATEWAY_AMOUNT))
+    return _as_totals(gateway_side(dated_credits(read_gateway(spark, data_dir))).groups())
 
 
 def bank_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the bank side of every day's reconciliation."""
-    return _as_totals(sum_by_others(bank_rows(dated_postings(read_bank(spark, data_dir))), BANK_AMOUNT))
+    return _as_totals(bank_side(dated_postings(read_bank(spark, data_dir))).groups())
 
 
 def recon_ledger_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair ledger and gateway alone for every day, as can be done before the bank reports. Absent sides are null."""
     books = Books.read(spark, data_dir)
-    return _as_totals(_pair_on_request(books, find_hot_keys({"request": _requests(books)})["request"]))
+    sides = ledger_side(books.entries, books.clients), gateway_side(books.credits)
+    hot_requests = find_hot_keys({"request": _requests(books)})["request"]
+    return _as_totals(full_outer_join(*sides, plan_grids(*sides, hot_requests)))
 
 
 # DuckDB table expressions over `entries`, `credits` and `postings`.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import (
@@ -64,28 +64,44 @@ _SUMMED_KINDS = {
 }
 
 
-def ledger_figures(entries: DataFrame) -> DataFrame:
-    """The tracker's ledger columns per day, from one pass over the ledger."""
-    kind, amount = F.col("comments"), F.col("amount_transferred")
-    counts = [F.count_if(kind.isin(*kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()]
-    sums = [total_or_null(F.when(kind.isin(*kinds), amount)).alias(name) for name, kinds in _SUMMED_KINDS.items()]
-    return entries_of(entries, *KNOWN_COMMENTS).groupBy("recon_date").agg(*counts, *sums)
+def _ledger_amounts(entries: DataFrame) -> DataFrame:
+    known = entries_of(entries, *KNOWN_COMMENTS)
+    return known.selectExpr("recon_date", "'ledger' AS book", "comments AS kind", "amount_transferred AS amount")
 
 
-def gateway_figures(credits: DataFrame) -> DataFrame:
-    """The tracker's gateway columns per day, and whether the day `has_every_type`, from one pass over the log."""
-    is_type = {name: F.col("transfer_type") == kind for kind, name in TYPE_TOTALS.items()}
-    amount = F.col("transfer_amt")
-    return credits.groupBy("recon_date").agg(
-        *(total_or_null(F.when(condition, amount)).alias(name) for name, condition in is_type.items()),
-        total_or_null(amount).alias(GATEWAY_NET),
-        (F.least(*map(F.count_if, is_type.values())) > 0).alias("has_every_type"),
-    )
+def _gateway_amounts(credits: DataFrame) -> DataFrame:
+    return credits.selectExpr("recon_date", "'gateway' AS book", "transfer_type AS kind", "transfer_amt AS amount")
+
+
+def _bank_amounts(log: DataFrame) -> DataFrame:
+    return bank_credits(log).selectExpr("recon_date", "'bank' AS book", "drcr_flag AS kind", "amount")
+
 
+def _figures(*amounts: DataFrame) -> DataFrame:
+    """The tracker's figures per day, and whether the day `has_every_type` of transfer.
 
-def bank_figures(log: DataFrame) -> DataFrame:
-    """The tracker's bank column per day."""
-    return bank_credits(log).groupBy("recon_date").agg(total_or_null("amount").alias(BANK_CREDITS))
+    One pass over the books keeps a single count and sum per kind of row. Only those subtotals are pivoted.
+    """
+    subtotals = stack(*amounts).groupBy("recon_date", "book", "kind")
+    subtotals = subtotals.agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
+
+    def is_of(book: str, *kinds: str) -> Column:
+        return (F.col("book") == book) & F.col("kind").isin(*kinds) if kinds else F.col("book") == book
+
+    def amount_of(book: str, *kinds: str) -> Column:
+        return total_or_null(F.when(is_of(book, *kinds), F.col("amount")))
+
+    def count_of(book: str, *kinds: str) -> Column:
+        return F.sum(F.when(is_of(book, *kinds), F.col("count")).otherwise(0))
+
+    return subtotals.groupBy("recon_date").agg(
+        *(count_of("ledger", *kinds).alias(name) for name, kinds in _COUNTED_KINDS.items()),
+        *(amount_of("ledger", *kinds).alias(name) for name, kinds in _SUMMED_KINDS.items()),
+        *(amount_of("gateway", kind).alias(name) for kind, name in TYPE_TOTALS.items()),
+        amount_of("gateway").alias(GATEWAY_NET),
+        amount_of("bank").alias(BANK_CREDITS),
+        (F.count_if(is_of("gateway", *TRANSFER_TYPES)) == len(TRANSFER_TYPES)).alias("has_every_type"),
+    )
 
 
 def track(entries: DataFrame, credits: DataFrame, log: DataFrame, complete_days_only: bool = True) -> DataFrame:
@@ -94,11 +110,10 @@ def track(entries: DataFrame, credits: DataFrame, log: DataFrame, complete_days_
     A sum without values is null, and so is a difference taken from it: a missing statement must not read as a
     shortfall. With `complete_days_only`, a day needs a recharge or a loan, and credits of all four transfer types.
     """
-    days = ledger_figures(entries).join(gateway_figures(credits), "recon_date", "full")
-    days = days.join(bank_figures(log), "recon_date", "full")
+    days = _figures(_ledger_amounts(entries), _gateway_amounts(credits), _bank_amounts(log))
     if complete_days_only:
         days = days.where(f"{ENTRY_COUNT} > 0 AND has_every_type")
-    return days.fillna(0, list(_COUNTED_KINDS)).selectExpr(
+    return days.selectExpr(
         "recon_date",
         "recon_date AS transaction_date",
         ENTRY_COUNT,
@@ -167,35 +182,43 @@ def tracker_month_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_to_date(net_totals(*feeds))
 
 
+def _ledger_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _figures(_ledger_amounts(dated_entries(read_ledger(spark, data_dir))))
+
+
+def _gateway_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _figures(_gateway_amounts(dated_credits(read_gateway(spark, data_dir))))
+
+
 def ledger_count_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the recharges and loans together, for the days that have any."""
-    entries = entries_of(dated_entries(read_ledger(spark, data_dir)), *_COUNTED_KINDS[ENTRY_COUNT])
-    return ledger_figures(entries).select("recon_date", ENTRY_COUNT)
+    return _ledger_figures(spark, data_dir).select("recon_date", ENTRY_COUNT).where(f"{ENTRY_COUNT} > 0")
 
 
 def ledger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's recharges and loans separately."""
-    return ledger_figures(dated_entries(read_ledger(spark, data_dir))).select("recon_date", RECHARGE_COUNT, LOAN_COUNT)
+    return _ledger_figures(spark, data_dir).select("recon_date", RECHARGE_COUNT, LOAN_COUNT)
 
 
 def ledger_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each day's two kinds of reversal and its reconciled entries."""
-    return ledger_figures(dated_entries(read_ledger(spark, data_dir))).select("recon_date", *_SUMMED_KINDS)
+    return _ledger_figures(spark, data_dir).select("recon_date", *_SUMMED_KINDS)
 
 
 def gateway_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each day's credited transfers, with one column per transfer type."""
-    return gateway_figures(dated_credits(read_gateway(spark, data_dir))).select("recon_date", *TYPE_TOTALS.values())
+    return _gateway_figures(spark, data_dir).select("recon_date", *TYPE_TOTALS.values())
 
 
 def gateway_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each day's credited transfers of any type."""
-    return gateway_figures(dated_credits(read_gateway(spark, data_dir))).select("recon_date", GATEWAY_NET)
+    return _gateway_figures(spark, data_dir).select("recon_date", GATEWAY_NET)
 
 
 def bank_credit_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the credits in each day's statement log."""
-    return bank_figures(dated_logs(read_statement_lines(spark, data_dir)))
+    log = dated_logs(read_statement_lines(spark, data_dir))
+    return _figures(_bank_amounts(log)).select("recon_date", BANK_CREDITS)
 
 
 _FIGURES_SQL = f"""{BOOKS_SQL}, {DATED_LOGS_SQL},

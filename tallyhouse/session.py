@@ -9,9 +9,13 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
+    # Joins rely on adaptive execution to split hot keys, and writes on it to size their files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Successive loads and micro-batches run the same plans, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

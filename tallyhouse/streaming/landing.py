@@ -11,7 +11,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.feeds import BANK, CLIENTS, GATEWAY, LEDGER, STATEMENT_LINES, read_clients, stream_feed
+from tallyhouse.sources.feeds import BANK, CLIENTS, GATEWAY, LEDGER, read_clients, stream_feed
 from tallyhouse.sources.statement_files import stream_statement_files
 from tallyhouse.streaming.alerts import start_alerts
 from tallyhouse.streaming.confirmations import start_confirmations
@@ -32,7 +32,7 @@ _JOBS_AND_INPUTS = {
     "bursts": (start_bursts, GATEWAY),
     "confirmations": (start_confirmations, GATEWAY, LEDGER, CLIENTS),
     "alerts": (start_alerts, GATEWAY, BANK),
-    "tracker": (start_tracker, LEDGER, GATEWAY, STATEMENT_LINES),
+    "tracker": (start_tracker, LEDGER, GATEWAY, STATEMENT_FILES),
     "recon_state": (start_recon_state, GATEWAY, BANK),
 }
 

@@ -19,7 +19,13 @@ from tallyhouse.streaming.jobs import LiveTable, start
 def start_tracker(
     ledger: DataFrame, gateway: DataFrame, lines: DataFrame, output_dir: str, every: timedelta | None = None
 ) -> LiveTable:
-    """Keep each day's three control totals and their differences. The state is one row per day."""
+    """Keep each day's three control totals and their differences. The state is one row per day.
+
+    `lines` is a stream of the lines table or of the statement files. Lines of files come without numbers, which
+    does no harm here: a header is no good record.
+    """
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(0))
     days = net_totals(ledger, gateway, lines).selectExpr(
         "recon_date",
         "ledger_amount AS ledger_net",

@@ -14,7 +14,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import find_hot_keys, full_outer_join, repeat_rows, skew_join
+from tallyhouse.operators.joins import find_hot_keys, repeat_rows, skew_join
+from tallyhouse.operators.outer_join import Side, full_outer_join, plan_grids
 from tallyhouse.operators.pairing import pair_by_time, settle_block
 from tallyhouse.operators.percentiles import exact_percentiles
 from tallyhouse.operators.running import asof_join, row_numbers, running_sums, with_next, with_previous
@@ -57,13 +58,14 @@ def test_a_join_to_own_totals_is_split_by_adaptive_execution(spark, skewed, larg
         assert rows_of(skew_join(skewed, totals, ["key"], how)) == rows_of(skewed.join(totals, "key", how))
 
 
-@pytest.mark.parametrize("hot_keys, rows_per_task", [([], 1), (["hot", "3", "absent", "right only", None], 2)])
-def test_a_salted_full_outer_join_equals_the_plain_one(skewed, hot_keys, rows_per_task):
-    left = skewed.where("id < 90").selectExpr("id % 4 AS day", "key AS a", "value AS x")
-    right = skewed.where("id < 45").selectExpr("id % 5 AS day", "if(id < 9, 'right only', key) AS b", "value AS y")
-    plain = left.join(right.withColumnRenamed("day", "other"), F.expr("day = other AND a = b"), "full")
-    salted = full_outer_join(left, right, "day", "a", "b", hot_keys, rows_per_task)
-    assert rows_of(salted) == rows_of(plain.selectExpr("coalesce(day, other)", "a", "x", "b", "y"))
+@pytest.mark.parametrize("hot_keys", [[], [None], ["hot", "3", "absent", "right only", None]])
+def test_a_salted_full_outer_join_equals_the_plain_one(skewed, hot_keys):
+    left = skewed.where("id < 190").selectExpr("id % 4 AS recon_date", "key AS a", "value AS x")
+    right = skewed.where("id < 95").selectExpr("id % 5 AS recon_date", "if(id < 9, 'right only', key) AS b", "id AS y")
+    plain = left.join(right.withColumnRenamed("recon_date", "other"), F.expr("recon_date = other AND a = b"), "full")
+    sides = Side(left, "a"), Side(right, "b")
+    salted = full_outer_join(*sides, plan_grids(*sides, hot_keys, rows_per_task=2))
+    assert rows_of(salted) == rows_of(plain.selectExpr("coalesce(recon_date, other)", "a", "x", "b", "y"))
 
 
 def test_a_large_repeat_count_is_shared_among_tasks(spark):

@@ -110,6 +110,18 @@ class TestThreeWay:
         data = write_feeds(tmp_path, gateway=[notification(hot)], bank=bank)
         assert largest_share(reconcile(Books.read(spark, data), rows_per_task=50)) < 0.25
 
+    def test_a_request_booked_to_very_many_retailers_is_spread_over_tasks(self, spark, tmp_path, large_data_plans):
+        wallets = [f"W{number}" for number in range(3000)]
+        data = write_feeds(
+            tmp_path,
+            clients=map(owner, wallets, wallets),
+            ledger=[entry(wallet=wallet) for wallet in wallets],
+            gateway=[notification()],
+            bank=[posting()],
+        )
+        report = reconcile(Books.read(spark, data), rows_per_task=50)
+        assert rows_of(report, *AMOUNTS) == {(100, 100, 100): 3000} and largest_share(report) < 0.25
+
     def test_each_book_is_scanned_once_with_the_day_pushed_down(self, spark, small_dir):
         plan = final_plan(reconcile(Books.read(spark, small_dir).on(DAY)))
         assert plan.count("FileScan") == 4
@@ -165,9 +177,19 @@ class TestLimits:
             *[("a", "b", 9, 1, "NEFT", *labels)] * 6,
         )
 
-    def test_the_log_is_scanned_once_and_ties_are_never_joined(self, spark, small_dir):
+    def test_many_ties_at_both_ends_are_never_paired(self, spark):
+        credits = spark.range(1_000_000).selectExpr(
+            f"DATE '{DAY}' AS recon_date",
+            "'UPI' AS transfer_type",
+            "string(id) AS transfer_unique_no",
+            "cast(id % 2 AS decimal(18,2)) AS transfer_amt",
+        )
+        named = rows_of(limit_report(credits), "max_unique_identification_no", "min_unique_identification_no")
+        assert named == bag(("1", "0"))
+
+    def test_only_the_ranges_of_amounts_are_joined_to_the_log(self, spark, small_dir, large_data_plans):
         plan = final_plan(limit_report(Books.read(spark, small_dir).credits))
-        assert plan.count("FileScan") == 1 and "Join" not in plan
+        assert plan.count("FileScan") == 2 and plan.count("Join") == plan.count("BroadcastHashJoin") == 1
 
 
 class TestTracker:

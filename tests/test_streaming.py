@@ -25,7 +25,6 @@ from tests.support import (
     posting,
     record,
     rows_of,
-    statement_file,
     statement_path,
     write_csv,
     write_feeds,
@@ -151,8 +150,8 @@ def test_an_alert_waits_for_both_feeds_is_raised_once_and_is_never_withdrawn(lan
 
 def test_a_row_updates_its_own_tracker_day_however_late_it_comes(landing):
     assert rows_of(landing.run("tracker", ledger=[entry()])) == bag((DAY, 100, None, None, None, None))
-    late_entry = entry(loaded=NOON + 9999 * HOUR)
-    tracker = landing.run("tracker", ledger=[late_entry], lines=statement_file(record(amount=250)))
+    write_csv(landing.folder / STATEMENT_FILES, statement_path(), record(amount=250))
+    tracker = landing.run("tracker", ledger=[entry(loaded=NOON + 9999 * HOUR)])
     assert rows_of(tracker) == bag((DAY, 200, None, 250, 50, None))
 
 
