@@ -9,7 +9,7 @@ from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.percentiles import exact_percentiles
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.sources.feeds import credited, distinct_values, having, read_gateway
+from tallyhouse.sources.feeds import credited, distinct_values, read_gateway
 
 MIN_TRANSFERS = 8
 MAX_DEVIATIONS = 10
@@ -24,7 +24,8 @@ def flag_outliers(
 
     Both medians are exact, and are taken over each retailer's counts per amount and not over its transfers.
     """
-    amounts = distinct_values(credited(gateway), *_TRANSFER).groupBy(*_CLIENT, "transfer_amt").count()
+    transfers = distinct_values(credited(gateway), *_TRANSFER)
+    amounts = transfers.groupBy(*_CLIENT, "transfer_amt").count()
     medians = exact_percentiles(amounts, _CLIENT, "transfer_amt", "count", {"median_amount": 50})
     medians = medians.where(F.col("population") >= min_transfers).withColumnRenamed("population", "client_transfers")
     centred = skew_join(amounts, medians, _CLIENT).selectExpr("*", "transfer_amt - median_amount AS excess")
@@ -35,17 +36,12 @@ def flag_outliers(
     outlying = skew_join(centred.where("excess > 0"), deviations.where("median_deviation > 0"), _CLIENT)
     outlying = outlying.where(F.col("excess") > F.col("median_deviation") * max_deviations)
 
-    transfers = having(credited(gateway), *_TRANSFER).select(*_TRANSFER)
-    return (
-        skew_join(transfers, outlying, [*_CLIENT, "transfer_amt"])
-        .selectExpr(
-            *_TRANSFER,
-            "client_transfers",
-            "median_amount",
-            f"cast(median_deviation AS {TOTAL}) AS median_deviation",
-            "double(excess) / double(median_deviation) AS score",
-        )
-        .distinct()
+    return skew_join(transfers, outlying, [*_CLIENT, "transfer_amt"]).selectExpr(
+        *_TRANSFER,
+        "client_transfers",
+        "median_amount",
+        f"cast(median_deviation AS {TOTAL}) AS median_deviation",
+        "double(excess) / double(median_deviation) AS score",
     )
 
 

@@ -26,6 +26,7 @@ def pair_reversals(ledger: DataFrame, lookback: timedelta = LOOKBACK) -> DataFra
     """
     comments = F.col("comments")
     entries = having(entries_of(ledger, *KNOWN_COMMENTS), "retailer_wallet_id", "amount_transferred", "transfer_date")
+    entries = entries.drop("loaded_at").distinct()
     clues = entries.select(
         F.when(comments.isin(LOAN, LOAN_REVERSAL), "LOAN").otherwise("RECHARGE").alias("kind"),
         "retailer_wallet_id",
@@ -35,7 +36,7 @@ def pair_reversals(ledger: DataFrame, lookback: timedelta = LOOKBACK) -> DataFra
         comments.isin(RECHARGE_REVERSAL, LOAN_REVERSAL).alias("is_reversal"),
     ).where("clue IS NOT NULL")
 
-    reversals = clues.where("is_reversal").distinct()
+    reversals = clues.where("is_reversal")
     originals = skew_join(clues.where("NOT is_reversal"), reversals.select(*_LOOKUP).distinct(), _LOOKUP, "semi")
     originals = originals.groupBy(*_LOOKUP, "time").agg(F.max("entry").alias("original"))
     involved = materialize(stack(reversals, originals))

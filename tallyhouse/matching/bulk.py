@@ -64,7 +64,7 @@ def match_bulk(leftovers: Leftovers, max_delay: timedelta = MAX_DELAY) -> DataFr
 def transfers_paid_in_bulk(leftovers: Leftovers, max_delay: timedelta = MAX_DELAY) -> DataFrame:
     """The open transfers of the requests that `match_bulk` would list, found without forming its pairs."""
     paid = _fitting(_requests(leftovers), _outermost(leftovers.credits, "time", max_delay), max_delay)
-    return skew_join(having(leftovers.transfers, "amount", "time"), paid.select(*_REQUEST), _REQUEST, "semi")
+    return skew_join(_members(leftovers), paid.select(*_REQUEST), _REQUEST, "semi")
 
 
 def credits_paying_in_bulk(leftovers: Leftovers, max_delay: timedelta = MAX_DELAY) -> DataFrame:

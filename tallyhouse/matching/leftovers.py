@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import skew_join, stack
+from tallyhouse.operators.joins import stack, with_totals
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.sources.feeds import bank_credits, credited, having, read_bank, read_gateway
 
@@ -31,9 +31,8 @@ def find_leftovers(gateway: DataFrame, bank: DataFrame) -> Leftovers:
     )
     credits = bank_credits(bank).selectExpr("rrn_num", "aggent_id", "amount", "transaction_date", "false")
     rows = stack(transfers.toDF(*ITEM, "is_transfer", "request_id"), credits.toDF(*ITEM, "is_transfer"))
-    references = rows.groupBy("reference").agg(F.expr("max(is_transfer) = min(is_transfer) AS in_one_book"))
-    marked = skew_join(rows, references.where("in_one_book"), ["reference"], "left")
-    open_rows = materialize(marked.where("in_one_book OR reference IS NULL"))
+    books = with_totals(rows, "reference", {"any_transfer": F.max("is_transfer"), "no_credit": F.min("is_transfer")})
+    open_rows = materialize(books.where("any_transfer = no_credit").select(rows.columns))
     return Leftovers(
         open_rows.where("is_transfer").select(*ITEM, "request_id"), open_rows.where("NOT is_transfer").select(*ITEM)
     )

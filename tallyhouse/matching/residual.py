@@ -65,14 +65,14 @@ def remaining_items(leftovers: Leftovers) -> DataFrame:
     transfers, credits = (having(rows, "client_id", "time").where("amount > 0") for rows in leftovers)
 
     transfers = (
-        skew_join(transfers, matches.selectExpr("transfer_unique_no AS reference").distinct(), ["reference"], "anti")
-        .groupBy("reference")
+        transfers.groupBy("reference")
         .agg(F.min(F.struct("amount", "time", "client_id")).alias("least"))
+        .join(matches.selectExpr("transfer_unique_no AS reference").distinct(), "reference", "anti")
         .selectExpr("reference", "least.*", "'GATEWAY' AS side")
     )
     by_reference = matches.where("rule IN ('NORMALIZED', 'FUZZY')").selectExpr("rrn_num AS reference")
     by_row = credits_paying_in_bulk(leftovers).union(matches.where("rule = 'AMOUNT_TIME'").select(*credit))
-    credits = skew_join(credits, by_reference, ["reference"], "anti").select(*ITEM).distinct().subtract(by_row)
+    credits = skew_join(credits.distinct(), by_reference, ["reference"], "anti").select(*ITEM).subtract(by_row)
     return stack(transfers, credits.withColumn("side", F.lit("BANK")))
 
 

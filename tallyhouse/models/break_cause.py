@@ -86,7 +86,7 @@ def gather_evidence(gateway: DataFrame, ledger: DataFrame, bank: DataFrame) -> D
     credits = bank_credits(bank).selectExpr(f"rrn_num AS {_TRANSFER}", "aggent_id", "amount", "transaction_date")
     slot = ticks("transaction_date", _NEARBY)
     strays = (
-        skew_join(credits, transfers.select(_TRANSFER), [_TRANSFER], "anti")
+        skew_join(credits.distinct(), transfers.select(_TRANSFER), [_TRANSFER], "anti")
         .select("aggent_id", F.explode(F.sequence(slot - 1, slot + 1)), "amount", F.lit(True))
         .distinct()
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 200_000
@@ -31,6 +31,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     Joining on one more column gives both sides a shuffle of their own. The same column scatters the rows whose
     key is null, which match nothing but would all hash to one partition. A side whose measured size is under
     Spark's threshold is still broadcast.
+
+    Spark judges skew by compressed bytes, and identical rows compress to almost nothing. Combine them first.
     """
     left, right = (side.withColumn(SCATTER, null_scatter(on, side.columns)) for side in (left, right))
     return left.join(right, [*on, SCATTER], how).drop(SCATTER)
@@ -60,6 +62,26 @@ def find_hot_keys(columns: Mapping[str, DataFrame], rows_per_task: int = ROWS_PE
     return {name: [row.value for row in hottest if row.name == name] for name in columns}
 
 
+def with_totals(
+    rows: DataFrame, key: str, totals: Mapping[str, Column], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Add, under each name of `totals`, that aggregate over all rows with the same `key`, null included.
+
+    Ordinary keys go through a window, which takes one shuffle where a join takes two. The rows of hot keys are not
+    shuffled at all: their totals, one row for each of the few keys that `find_hot_keys` lists, are broadcast.
+    """
+    over_key = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    hot_keys = find_hot_keys({key: rows.select(key)}, rows_per_task)[key]
+    if not hot_keys:
+        return rows.withColumns(over_key)
+
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot_keys if value is not None])
+    hot_rows = rows.where(is_hot)
+    hot_totals = hot_rows.groupBy(F.col(key).alias("_key")).agg(*(total.alias(name) for name, total in totals.items()))
+    hot_rows = hot_rows.join(F.broadcast(hot_totals), F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    return stack(rows.where(~is_hot).withColumns(over_key), hot_rows)
+
+
 def repeat_rows(rows: DataFrame, copies: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Replace the positive count `copies` by one row for each `copy_no` from 1, sharing a large count among tasks."""
     chunks = rows.withColumn("_done", F.expr(f"explode(sequence(0, {copies} - 1, {rows_per_task}))"))

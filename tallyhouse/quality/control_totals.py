@@ -20,23 +20,24 @@ from tallyhouse.sources.feeds import read_clients, read_ledger
 def tie_out(books: Books, report: DataFrame) -> DataFrame:
     """Per day and book, the source rows and total beside what the reconciliation `report` shows for them."""
     known_wallets = books.clients.selectExpr("ret_wallet_id AS retailer_wallet_id", "true AS is_known").distinct()
-    entries = reconciled(books.entries).selectExpr("recon_date", "retailer_wallet_id", "amount_transferred AS source")
+    wallets = reconciled(books.entries).groupBy("recon_date", "retailer_wallet_id")
+    wallets = wallets.agg(F.count("*").alias("count"), F.sum("amount_transferred").alias("source"))
     sources = stack(
-        skew_join(entries, known_wallets, ["retailer_wallet_id"], "left").selectExpr(
-            "recon_date", "'LEDGER' AS side", "source", "if(is_known, NULL, source) AS dropped"
+        skew_join(wallets, known_wallets, ["retailer_wallet_id"], "left").selectExpr(
+            "recon_date", "'LEDGER' AS side", "count", "source", "if(is_known, NULL, source) AS dropped"
         ),
-        books.credits.selectExpr("recon_date", "'GATEWAY' AS side", "transfer_amt AS source"),
-        books.postings.selectExpr("recon_date", "'BANK' AS side", "amount AS source"),
+        books.credits.selectExpr("recon_date", "'GATEWAY' AS side", "1 AS count", "transfer_amt AS source"),
+        books.postings.selectExpr("recon_date", "'BANK' AS side", "1 AS count", "amount AS source"),
     )
     reported = report.selectExpr(
         "recon_date",
         "stack(3, 'LEDGER', ftr_amount, 'GATEWAY', ecollect_detail_amt, 'BANK', bank_amount) AS (side, reported)",
     )
     return (
-        stack(sources.withColumn("is_source", F.lit(True)), reported)
+        stack(sources, reported)
         .groupBy("recon_date", "side")
         .agg(
-            F.count("is_source").alias("source_rows"),
+            F.sum("count").alias("source_rows"),
             *(total(name).alias(f"{name}_total") for name in ("source", "reported", "dropped")),
         )
         .where("source_rows > 0")

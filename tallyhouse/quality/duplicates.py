@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import with_totals
 from tallyhouse.sources.feeds import credited, having, read_gateway
 
-_TRANSFER = ["transfer_unique_no"]
+_TRANSFER = "transfer_unique_no"
 
 
 def find_duplicates(gateway: DataFrame) -> DataFrame:
@@ -18,22 +18,18 @@ def find_duplicates(gateway: DataFrame) -> DataFrame:
     Distinct counts multiply the rows they shuffle, so they are taken only after the few repeated transfers have
     been picked out.
     """
-    credits = having(credited(gateway), *_TRANSFER).select(*_TRANSFER, "request_id", "transfer_amt", "loaded_at")
-    repeated = credits.groupBy(*_TRANSFER).count().where("count > 1")
+    credits = having(credited(gateway), _TRANSFER).select(_TRANSFER, "request_id", "transfer_amt", "loaded_at")
+    repeated = with_totals(credits, _TRANSFER, {"count": F.count("*")}).where("count > 1")
     requests, amounts = F.count_distinct("request_id"), F.count_distinct("transfer_amt")
     kind = F.when(requests > 1, "SEVERAL_REQUESTS").when(amounts > 1, "AMOUNT_CONFLICT").otherwise("REPEAT")
-    return (
-        skew_join(credits, repeated, _TRANSFER, "semi")
-        .groupBy(*_TRANSFER)
-        .agg(
-            F.count("*").alias("notifications"),
-            requests.alias("requests"),
-            amounts.alias("amounts"),
-            kind.alias("kind"),
-            or_zero(F.sum("transfer_amt") - F.max("transfer_amt")).alias("overstated_amount"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+    return repeated.groupBy(_TRANSFER).agg(
+        F.count("*").alias("notifications"),
+        requests.alias("requests"),
+        amounts.alias("amounts"),
+        kind.alias("kind"),
+        or_zero(F.sum("transfer_amt") - F.max("transfer_amt")).alias("overstated_amount"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
 
 

@@ -46,25 +46,30 @@ SIDE_AMOUNTS = (GATEWAY_AMOUNT, LEDGER_AMOUNT, BANK_AMOUNT)
 AMOUNT_COLUMNS = (*SIDE_AMOUNTS, "diff_ecollect_vs_ftr", "diff_ecollect_vs_bank")
 RECON_COLUMNS = ("recon_date", *TEXT_COLUMNS, *AMOUNT_COLUMNS)
 IS_BALANCED = "diff_ecollect_vs_ftr = 0 AND diff_ecollect_vs_bank = 0"
+_ENTRY = ("recon_date", "unique_identification_no", "retailer_wallet_id")
 
 
-def with_retailers(entries: DataFrame, clients: DataFrame) -> DataFrame:
-    """Each reconciled entry once per retailer listed for its wallet, with the number of such `listings`.
+def with_retailers(entries: DataFrame, clients: DataFrame, combine: bool = True) -> DataFrame:
+    """The reconciled entries once per retailer listed for their wallet, with the number of such `listings`.
 
     Entries of unlisted wallets drop out. Repeated client rows are counted before the join, not multiplied by it.
+    With `combine`, the entries of one day, request and wallet are summed before it too.
     """
+    entries = reconciled(entries).selectExpr(*_ENTRY, "coalesce(amount_transferred, 0) AS amount")
+    if combine:
+        entries = entries.groupBy(*_ENTRY).agg(F.sum("amount").alias("amount"))
     wallet = F.col("ret_wallet_id").alias("retailer_wallet_id")
     owners = clients.groupBy(wallet, "retailer_id").agg(F.count("*").alias("listings"))
-    return skew_join(reconciled(entries).drop("comments", "transfer_date", "loaded_at"), owners, ["retailer_wallet_id"])
+    return skew_join(entries, owners, ["retailer_wallet_id"])
 
 
-def ledger_side(entries: DataFrame, clients: DataFrame) -> Side:
+def ledger_side(entries: DataFrame, clients: DataFrame, combine: bool = True) -> Side:
     """The ledger per day, request and retailer. An entry counts once for every client row of its wallet."""
-    rows = with_retailers(entries, clients).selectExpr(
+    rows = with_retailers(entries, clients, combine).selectExpr(
         "recon_date",
         f"unique_identification_no AS {LEDGER_REQUEST}",
         "retailer_id AS client_id",
-        f"coalesce(amount_transferred, 0) * listings AS {LEDGER_AMOUNT}",
+        f"amount * listings AS {LEDGER_AMOUNT}",
     )
     return Side(rows, LEDGER_REQUEST, LEDGER_AMOUNT)
 
@@ -99,15 +104,20 @@ def _requests(books: Books) -> DataFrame:
     return reconciled(books.entries).select("unique_identification_no").union(books.credits.select("request_id"))
 
 
+def _request_sides(books: Books, hot_requests: list[str | None]) -> tuple[Side, Side]:
+    """Ledger and gateway. Entries are worth combining only if a request is hot, as many copies of one would make it."""
+    return ledger_side(books.entries, books.clients, combine=bool(hot_requests)), gateway_side(books.credits)
+
+
 def _references(transfers: Side, bank: Side) -> DataFrame:
     return transfers.rows.select(transfers.key).union(bank.rows.select(bank.key))
 
 
 def _join_books(books: Books, rows_per_task: int) -> DataFrame:
-    ledger, gateway = ledger_side(books.entries, books.clients), gateway_side(books.credits)
     transfers, bank = gateway_side(books.credits, GATEWAY_REFERENCE), bank_side(books.postings)
     hot = find_hot_keys({"request": _requests(books), "reference": _references(transfers, bank)}, rows_per_task)
 
+    ledger, gateway = _request_sides(books, hot["request"])
     request_grids = plan_grids(ledger, gateway, hot["request"], rows_per_task)
     paired = Side(full_outer_join(ledger, gateway, request_grids), GATEWAY_REFERENCE)
     if request_grids is not None and not request_grids.where("left_parts > 1 AND is_paired").isEmpty():
@@ -148,7 +158,7 @@ def recon_three_way(
 
 
 def ledger_client_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show under which retailers, and how many times, each reconciled ledger entry is counted."""
+    """Show under which retailers, and how many times, each day's amount per request and wallet is counted."""
     return with_retailers(dated_entries(read_ledger(spark, data_dir)), read_clients(spark, data_dir))
 
 
@@ -170,8 +180,8 @@ def bank_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 def recon_ledger_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair ledger and gateway alone for every day, as can be done before the bank reports. Absent sides are null."""
     books = Books.read(spark, data_dir)
-    sides = ledger_side(books.entries, books.clients), gateway_side(books.credits)
     hot_requests = find_hot_keys({"request": _requests(books)})["request"]
+    sides = _request_sides(books, hot_requests)
     return _as_totals(full_outer_join(*sides, plan_grids(*sides, hot_requests)))
 
 
@@ -217,6 +227,9 @@ BANK_BY_REFERENCE_SQL = f"WITH {RECON_SQL} SELECT * FROM bank_groups"
 RECON_LEDGER_GATEWAY_SQL = f"WITH {RECON_SQL} SELECT * FROM on_request"
 
 LEDGER_CLIENT_JOIN_SQL = f"""
-WITH {BOOKS_SQL}, numbered AS (SELECT *, row_number() OVER () AS entry_no FROM entries)
-SELECT retailer_wallet_id, unique_identification_no, amount_transferred, recon_date, retailer_id, count(*) AS listings
-FROM numbered JOIN client_details ON retailer_wallet_id = ret_wallet_id GROUP BY entry_no, 1, 2, 3, 4, 5"""
+WITH {BOOKS_SQL},
+amounts AS (
+    SELECT retailer_wallet_id, recon_date, unique_identification_no, coalesce(sum(amount_transferred), 0) AS amount
+    FROM entries GROUP BY ALL)
+SELECT amounts.*, retailer_id, count(*) AS listings
+FROM amounts JOIN client_details ON retailer_wallet_id = ret_wallet_id GROUP BY ALL"""

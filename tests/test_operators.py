@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import find_hot_keys, repeat_rows, skew_join
+from tallyhouse.operators.joins import find_hot_keys, repeat_rows, skew_join, with_totals
 from tallyhouse.operators.outer_join import Side, full_outer_join, plan_grids
 from tallyhouse.operators.pairing import pair_by_time, settle_block
 from tallyhouse.operators.percentiles import exact_percentiles
@@ -33,7 +33,7 @@ def by_key(*also):
 @pytest.fixture
 def skewed(spark):
     """3000 rows, of which one key holds more than half and the null key a tenth. Some values are null."""
-    return spark.range(3000).selectExpr(
+    return spark.range(0, 3000, numPartitions=8).selectExpr(
         "id",
         "CASE WHEN id % 10 = 0 THEN NULL WHEN id % 3 > 0 THEN 'hot' ELSE string(id % 200) END AS key",
         "nullif(hash(id) % 7, 0) AS value",
@@ -68,6 +68,13 @@ def test_a_salted_full_outer_join_equals_the_plain_one(skewed, hot_keys):
     assert rows_of(salted) == rows_of(plain.selectExpr("coalesce(recon_date, other)", "a", "x", "b", "y"))
 
 
+@pytest.mark.parametrize("rows_per_task, max_share", [(200, 0.5), (1000, 0.5), (100_000, 1)])
+def test_totals_equal_a_plain_window_and_leave_hot_rows_in_place(skewed, large_data_plans, rows_per_task, max_share):
+    totalled = with_totals(skewed, "key", {"total": F.sum("value")}, rows_per_task)
+    assert rows_of(totalled) == rows_of(skewed.select("*", F.sum("value").over(Window.partitionBy("key"))))
+    assert largest_share(totalled) < max_share
+
+
 def test_a_large_repeat_count_is_shared_among_tasks(spark):
     repeated = repeat_rows(frame(spark, "name copies", [("a", 1), ("b", 1001)]), "copies", rows_per_task=10)
     assert rows_of(repeated) == bag(("a", 1), *(("b", number) for number in range(1, 1002)))
