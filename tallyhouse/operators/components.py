@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import ROWS_PER_TASK, skew_join
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.reuse import materialize
 
+EDGES_PER_TASK = 200_000
 
-def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label the nodes of an undirected graph, given as two string columns, as (`node`, `component`).
 
     A component is named after one of its own nodes. Nodes linked only to themselves are left out. Once

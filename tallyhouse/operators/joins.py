@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 200_000
+# The most rows of any one key that should meet in one task. A key with more is hot.
+ROWS_PER_TASK = 50_000
+SCATTER = "_scatter"
 _SAMPLED_ROWS_PER_TASK = 100
 _MAX_HOT_KEYS = 1_000
-SCATTER = "_scatter"
 
 
 def stack(*frames: DataFrame) -> DataFrame:

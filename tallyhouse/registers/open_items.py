@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.breaks.balances import BALANCES_SQL, daily_balances, movements
 from tallyhouse.config import BUSINESS_DATE
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import skew_join, stack
 from tallyhouse.sources.feeds import read_bank, read_gateway
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.tables import KeyedTable
@@ -31,6 +31,13 @@ def breaks_of(moves: DataFrame) -> DataFrame:
     )
 
 
+def _open_register(spark: SparkSession, folder: str) -> tuple[KeyedTable, date | None]:
+    """The register, and the last day that it has seen, which is its label."""
+    register = KeyedTable(spark, f"{folder}/open_items", _KEY)
+    label = register.label()
+    return register, None if label in (None, _NO_DAY) else date.fromisoformat(label)
+
+
 def _carried_forward(register: KeyedTable, moves: DataFrame) -> DataFrame:
     """The breaks that later `moves` change or open. An open break enters as one move of its last balance."""
     still_open = register.read().where("closed_on IS NULL")
@@ -48,11 +55,9 @@ def _carried_forward(register: KeyedTable, moves: DataFrame) -> DataFrame:
 def merge_days(moves: DataFrame, folder: str, through: date | None = None) -> KeyedTable:
     """Carry the register in `folder` from the last day it has seen `through` a later one, by default the latest.
 
-    The register is labelled with its last day. That day and all before it are final, as in a closed ledger, so
-    days that are sent again change nothing.
+    Days that are sent again change nothing. For rows that arrive after their day was merged, see `restate_references`.
     """
-    register = KeyedTable(moves.sparkSession, f"{folder}/open_items", _KEY)
-    seen = date.fromisoformat(register.label()) if register.exists() and register.label() != _NO_DAY else None
+    register, seen = _open_register(moves.sparkSession, folder)
     if seen:
         moves = moves.where(F.col("day") > seen)
     through = through or moves.agg(F.max("day")).first()[0]
@@ -64,6 +69,16 @@ def merge_days(moves: DataFrame, folder: str, through: date | None = None) -> Ke
     return register
 
 
+def restate_references(moves: DataFrame, late_moves: DataFrame, folder: str) -> KeyedTable:
+    """Rebuild, from all `moves`, the breaks of the references that have `late_moves` on days already merged."""
+    register, seen = _open_register(moves.sparkSession, folder)
+    if seen:
+        touched = late_moves.where(F.col("day") <= seen).select("reference").distinct()
+        rebuilt = breaks_of(skew_join(moves.where(F.col("day") <= seen), touched, ["reference"], "semi"))
+        register.replace(stack(register.read().join(touched, "reference", "anti"), rebuilt), str(seen))
+    return register
+
+
 def open_items_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = BUSINESS_DATE
 ) -> DataFrame:

@@ -14,17 +14,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scratch_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark.sparkContext._jvm, name)
+
+
 def _on_file_system(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path in its terms. PySpark has no file API of its own."""
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     file_system, location = _on_file_system(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    # One string crosses from the JVM, instead of several calls per path.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n") if paths else ""
+    return sorted(listing.splitlines())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

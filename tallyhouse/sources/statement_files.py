@@ -62,15 +62,23 @@ def read_statement_files(spark: SparkSession, root: str, day: date | None = None
     folder = root if day is None else f"{root}/{day_folder(day)}"
     if not matching_paths(spark, folder):
         return spark.createDataFrame([], SCHEMAS[STATEMENT_LINES])
-    return number_lines(_with_origin(spark.read.options(**_READ_OPTIONS).text(folder), root))
+    text = _with_origin(spark.read.options(**_READ_OPTIONS).text(folder), root)
+    # Two scans may deal the blocks to tasks differently, so the ids of the first have to be kept.
+    return _numbered(materialize(_with_ids(text)))
 
 
 def stream_statement_files(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """The lines of files as they arrive. A stream cannot count, so each micro-batch goes through `number_lines`."""
+    """The lines of files as they arrive. A stream cannot count, so each micro-batch goes through `number_batch`."""
     return _with_origin(spark.readStream.options(**{**_READ_OPTIONS, **options}).text(root), root)
 
 
+def number_batch(batch: DataFrame) -> DataFrame:
+    """Number the lines of a micro-batch. Its partitions are fixed, so each pass over it gives the same ids."""
+    return _numbered(_with_ids(batch))
+
+
 def _with_origin(text: DataFrame, root: str) -> DataFrame:
+    """Text lines with their file's decoded path below `root`, their block, and the time the file was written."""
     root_length = len(absolute_path(text.sparkSession, root).rstrip("/"))
     path = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
     return text.selectExpr(
@@ -82,13 +90,16 @@ def _with_origin(text: DataFrame, root: str) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number lines that are still in the order in which they were read.
+def _with_ids(text: DataFrame) -> DataFrame:
+    return text.withColumn("id", F.monotonically_increasing_id())
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Turn ids in reading order into line numbers, without bringing any file together in one task.
 
     A large file is read in blocks by many tasks. Ids are consecutive within a block, so a line's number is its
     id's distance from the block's first id, plus the lines in the file's earlier blocks.
     """
-    text = materialize(text.withColumn("id", F.monotonically_increasing_id()))
     blocks = text.groupBy("file_path", "block_start").agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
     shifts = materialize(blocks.select("file_path", "block_start", (last_line_no - F.col("last_id")).alias("shift")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import RECHARGE
-from tallyhouse.functions.times import ticks
+from tallyhouse.functions.times import SECOND, ticks
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.registers.wallet_owners import current_owners
 from tallyhouse.sources.feeds import credited, entries_of, having
@@ -20,11 +20,18 @@ MAX_DELAY = timedelta(minutes=60)
 
 _CREDIT = ("request_id", "transfer_unique_no", "transfer_amt", "transfer_timestamp")
 _RECHARGE = ("unique_identification_no", "retailer_wallet_id", "amount_transferred", "transfer_date")
+_SALTS = 64
+# A credit is stored for each slot that its delay touches, so longer slots mean less state.
+_DELAYS_PER_SLOT = 4
 
 
-def _distinct_events(rows: DataFrame, columns: tuple[str, ...], lateness: timedelta) -> DataFrame:
-    events = with_event_time(having(rows, *columns), columns[-1], lateness)
-    return events.select(*columns, "event_time").dropDuplicates()
+def _thinned(rows: DataFrame, columns: tuple[str, ...], lateness: timedelta) -> DataFrame:
+    """The rows that count, with at most `_SALTS` copies of each.
+
+    A stream drops duplicates only after its shuffle, so without the salt all copies of a row would go to one task.
+    """
+    events = with_event_time(having(rows, *columns), columns[-1], lateness).select(*columns, "event_time")
+    return events.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates().drop("salt")
 
 
 def confirmed_pairs(
@@ -35,17 +42,21 @@ def confirmed_pairs(
     The range on event time lets Spark forget both sides behind the watermark. The slot of time in the key spreads
     a hot request over tasks, and keeps a row from being compared with all of that request's state.
     """
-    slot = ticks("transfer_timestamp", max_delay)
-    credits = _distinct_events(credited(gateway), _CREDIT, lateness).withColumnRenamed("event_time", "credited_at")
-    credits = credits.withColumn("credit_slot", F.explode(F.array(slot, slot + 1)))
-    recharges = _distinct_events(entries_of(ledger, RECHARGE), _RECHARGE, lateness)
-    recharges = recharges.withColumn("recharge_slot", ticks("transfer_date", max_delay))
+    slot = max(max_delay * _DELAYS_PER_SLOT, SECOND)
+    credits = _thinned(credited(gateway), _CREDIT, lateness).withColumnRenamed("event_time", "credited_at")
+    credits = (
+        credits.withColumn("latest", F.col("transfer_timestamp") + F.lit(max_delay))
+        .withColumn("credit_slot", F.explode(F.sequence(ticks("transfer_timestamp", slot), ticks("latest", slot))))
+        .drop("latest")
+    )
+    recharges = _thinned(entries_of(ledger, RECHARGE), _RECHARGE, lateness)
+    recharges = recharges.withColumn("recharge_slot", ticks("transfer_date", slot))
     fits = F.expr(
         f"""request_id = unique_identification_no AND transfer_amt = amount_transferred AND credit_slot = recharge_slot
         AND event_time >= credited_at AND event_time <= credited_at + INTERVAL {duration(max_delay)}"""
     )
-    pairs = credits.join(recharges, fits).select(*_CREDIT, "retailer_wallet_id", "transfer_date")
-    return pairs.withColumnRenamed("transfer_amt", "amount")
+    pairs = credits.join(recharges, fits).select(*_CREDIT, "retailer_wallet_id", "transfer_date", "event_time")
+    return pairs.dropDuplicates().drop("event_time").withColumnRenamed("transfer_amt", "amount")
 
 
 def start_confirmations(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import WALLET_ACCOUNT
-from tallyhouse.sources.statement_files import number_lines
+from tallyhouse.sources.statement_files import number_batch
 from tallyhouse.sources.tables import Table
 from tallyhouse.statements.history import HISTORY_COLUMNS
 from tallyhouse.statements.ingest import of_account
@@ -28,7 +28,7 @@ def start_statement_log(
         return of_account(good, virtual_account).select(*HISTORY_COLUMNS)
 
     def write(batch: DataFrame, label: str) -> None:
-        with sifted(parse_records(number_lines(batch))) as (good, bad):
+        with sifted(parse_records(number_batch(batch))) as (good, bad):
             rejects.append(bad, label)
             log.append(log_rows(good), label)
 

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from tallyhouse.breaks.balances import movements
 from tallyhouse.registers.gateway_status import CURRENT_GATEWAY_STATUS_SQL, merge_notifications
-from tallyhouse.registers.open_items import merge_days
+from tallyhouse.registers.open_items import OPEN_ITEMS_SQL, merge_days, restate_references
 from tallyhouse.registers.postings import MERGED_POSTINGS_SQL, merge_statements
 from tallyhouse.registers.wallet_owners import merge_owners
 from tallyhouse.sources.feeds import CLIENTS, read_bank, read_gateway, read_statement_lines
@@ -72,3 +72,11 @@ def test_breaks_open_change_close_and_reopen_day_by_day(spark, tmp_path):
         ("slow", august(10), None, -5, -5),
         ("lost", august(7), None, -100, -100),
     )
+
+
+def test_restating_the_references_of_late_rows_equals_one_load(spark, awkward_dir, tmp_path):
+    feeds = read_gateway(spark, awkward_dir), read_bank(spark, awkward_dir)
+    early, late = (movements(*(feed.where(f"day(loaded_at) {test} 12") for feed in feeds)) for test in ("<>", "="))
+    merge_days(early, str(tmp_path), through=date(2099, 1, 1))
+    register = restate_references(movements(*feeds), late, str(tmp_path))
+    assert not late.isEmpty() and rows_of(register.read()) == rows_of(run_sql(OPEN_ITEMS_SQL, awkward_dir))

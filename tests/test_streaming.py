@@ -73,6 +73,17 @@ def test_each_statement_file_is_loaded_once_even_after_a_crash(landing):
     assert rows_of(landing.side_table("live_statement_log_rejects"), "line_no", "reason") == bag((3, "amount"))
 
 
+def test_files_read_in_many_blocks_keep_their_line_numbers(landing):
+    bad_lines = [f"{number},made-up fault" for number in range(2, 900)]
+    for account in "12":
+        write_csv(landing.folder / STATEMENT_FILES, statement_path(account=account), *bad_lines)
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+    with session_settings(landing.spark, small_blocks):
+        assert landing.run("statement_log").isEmpty()
+    rejects = rows_of(landing.side_table("live_statement_log_rejects"), "line_no", "line")
+    assert rejects == dict.fromkeys(enumerate(bad_lines, 2), 2)
+
+
 def test_a_retry_is_dropped_however_late_and_a_change_is_passed_on(landing):
     much_later, undated = NOON + 9999 * HOUR, notification(None, None, at=None)
     landing.run("dedup", gateway=[notification(loaded=NOON + HOUR), notification(), undated])
@@ -133,6 +144,13 @@ def test_a_recharge_is_confirmed_whichever_side_comes_first(landing):
     )
 
 
+def test_copies_in_many_files_and_batches_are_confirmed_once(landing):
+    for files in (2, 6):
+        for _ in range(files):
+            landing.deliver(gateway=[notification()] * 100, ledger=[entry()] * 100)
+        assert landing.run("confirmations").count() == 1
+
+
 def test_an_alert_waits_for_both_feeds_is_raised_once_and_is_never_withdrawn(landing):
     deadline, later = NOON + 48 * HOUR, NOON + 60 * HOUR
     landing.run("alerts", gateway=map(notification, ["in time", "overdue"]), bank=[posting("paid first")])
