@@ -10,6 +10,7 @@ from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.times import month_of
 from tallyhouse.reports.books import dated_credits
 from tallyhouse.reports.limits import typed_credits
+from tallyhouse.session import task_count
 from tallyhouse.sources.feeds import bank_credits, having, read_bank, read_gateway, read_ledger
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -75,7 +76,7 @@ def find_heavy_wallets(ledger: DataFrame, share: float = HEAVY_SHARE) -> DataFra
     wallet = "retailer_wallet_id"
     entries = having(ledger, wallet).select(wallet)
     # One sketch per core instead of one per file, as a single task has to merge them.
-    per_core = entries.coalesce(ledger.sparkSession.sparkContext.defaultParallelism)
+    per_core = entries.coalesce(task_count(ledger.sparkSession))
     candidates = per_core.freqItems([wallet], share / 2).select(F.explode(f"{wallet}_freqItems").alias("candidate"))
     marked = entries.join(F.broadcast(candidates), F.col(wallet) == F.col("candidate"), "left")
     counts = marked.groupBy("candidate").count().withColumn("total_entries", F.sum("count").over(Window.partitionBy()))

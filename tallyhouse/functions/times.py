@@ -24,6 +24,11 @@ def moment(value: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
+def day_literal(day: date) -> Column:
+    """A date literal. Unlike `lit` it takes any year, such as that of a placeholder date found in the data."""
+    return F.expr(f"DATE '{day}'")
+
+
 def day_of(time: str) -> Column:
     """The calendar date of a timestamp column. Comparisons on it reach the scan as timestamp ranges."""
     return F.col(time).cast("date")
@@ -58,7 +63,7 @@ def within_days(day: Column, first_day: date | None, last_day: date | None) -> C
     """Whether a date lies in an inclusive range. An end that is None is open; a null date is never inside."""
     inside = day.isNotNull()
     if first_day is not None:
-        inside &= day >= first_day
+        inside &= day >= day_literal(first_day)
     if last_day is not None:
-        inside &= day <= last_day
+        inside &= day <= day_literal(last_day)
     return inside

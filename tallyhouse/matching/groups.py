@@ -63,7 +63,7 @@ def match_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MATCH_GROUPS_SQL = f"""
 WITH RECURSIVE links AS (
-    SELECT request_id, transfer_unique_no, transfer_amt FROM ec_notify_request
+    SELECT DISTINCT request_id, transfer_unique_no, transfer_amt FROM ec_notify_request
     WHERE status = 'CREDITED' AND request_id IS NOT NULL AND transfer_unique_no IS NOT NULL),
 reached(origin, request_id) AS (
     SELECT request_id, request_id FROM links

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import CREDIT, CREDITED, DEBIT, RECHARGE, TRAINING_CUTOFF
-from tallyhouse.functions.times import moment, ticks
+from tallyhouse.functions.times import day_of, moment, ticks
+from tallyhouse.matching.cross_day import MAX_DAYS_LATE
 from tallyhouse.operators.joins import skew_join, stack
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.sources.feeds import (
@@ -29,8 +30,8 @@ from tallyhouse.sources.feeds import (
 )
 
 EVIDENCE = {
-    "bank_missing": "bank_credits = 0",
-    "bank_late": "settled_on > date(time)",
+    "bank_missing": "bank_credits = 0 AND NOT may_still_settle",
+    "bank_late": "settled_on > date(time) OR may_still_settle",
     "bank_short": "bank_amount < amount",
     "bank_over": "bank_amount > amount",
     "debited_back": "bank_debits > 0",
@@ -70,7 +71,9 @@ def _transfers(gateway: DataFrame, bank: DataFrame) -> DataFrame:
 def gather_evidence(gateway: DataFrame, ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """One row per credited transfer, with a boolean column for each piece of `EVIDENCE`.
 
-    A stray credit is one that no transfer claims, for the same retailer at about the same time.
+    A stray credit is one that no transfer claims, for the same retailer at about the same time. A transfer of the
+    last few days that has neither a credit nor a stray counts as late, not as missing: the bank has yet to report
+    the days on which it may settle.
     """
     transfers = materialize(_transfers(gateway, bank))
     recharges = entries_of(ledger, RECHARGE).selectExpr("unique_identification_no AS request_id", "amount_transferred")
@@ -95,6 +98,9 @@ def gather_evidence(gateway: DataFrame, ledger: DataFrame, bank: DataFrame) -> D
     for amount in ("amount", "request_amount"):
         place = ["client_id", "slot", amount]
         facts = skew_join(facts, strays.toDF(*place, f"stray_of_{amount}"), place, "left")
+    is_recent = F.date_add(day_of("time"), MAX_DAYS_LATE) > bank.agg(F.max("value_date")).scalar()
+    has_no_trace = F.expr("bank_credits = 0 AND stray_of_amount IS NULL AND stray_of_request_amount IS NULL")
+    facts = facts.withColumn("may_still_settle", (is_recent & has_no_trace).eqNullSafe(True))
     return facts.selectExpr(_TRANSFER, *(f"({test}) IS TRUE AS {name}" for name, test in EVIDENCE.items()))
 
 

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import task_count
+
 # The most rows of any one key that should meet in one task. A key with more is hot.
 ROWS_PER_TASK = 50_000
 SCATTER = "_scatter"
@@ -86,6 +88,6 @@ def with_totals(
 def repeat_rows(rows: DataFrame, copies: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Replace the positive count `copies` by one row for each `copy_no` from 1, sharing a large count among tasks."""
     chunks = rows.withColumn("_done", F.expr(f"explode(sequence(0, {copies} - 1, {rows_per_task}))"))
-    chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    chunks = chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
     copy_no = F.expr(f"explode(sequence(_done + 1, least({copies}, _done + {rows_per_task})))")
     return chunks.withColumn("copy_no", copy_no).drop(copies, "_done")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import BUSINESS_DATE, DEFAULT_SETTINGS, ReportSettings
 from tallyhouse.functions.money import total
-from tallyhouse.functions.times import within_days
+from tallyhouse.functions.times import day_literal, within_days
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import cached, run_together
 from tallyhouse.plans.daily_run import REPORT_TOTALS, REPORT_TOTALS_SQL, DailyRun
@@ -63,7 +63,7 @@ def append_reports(
 
     def in_range_except(days: Iterable[date]) -> Column:
         day = F.col("recon_date")
-        return within_days(day, first_day, last_day) & ~day.isin(*days)
+        return within_days(day, first_day, last_day) & ~day.isin(*map(day_literal, days))
 
     def append(name: str, logs: DataFrame) -> None:
         is_new = in_range_except(stored[name])

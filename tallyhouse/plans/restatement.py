@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import moment
+from tallyhouse.functions.times import day_literal, moment, within_days
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import cached
 from tallyhouse.plans.backfill import RECON_BY_DAY_TABLE
@@ -45,7 +45,7 @@ def restate(books: Books, table: DailyTable, changes: Table, loaded_since: datet
     """
     days = days_with_late_rows(books, loaded_since)
     day = F.col("recon_date")
-    is_restated = day.between(days[0], days[-1]) & day.isin(*days) if days else F.lit(False)
+    is_restated = within_days(day, days[0], days[-1]) & day.isin(*map(day_literal, days)) if days else F.lit(False)
     with cached(reconcile(books.where(is_restated))) as final:
         changes.replace(changed_rows(table.read().where(is_restated), final))
         table.replace_days(final)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.breaks.balances import BALANCES_SQL, daily_balances, movements
 from tallyhouse.config import BUSINESS_DATE
+from tallyhouse.functions.times import day_literal, within_days
 from tallyhouse.operators.joins import skew_join, stack
 from tallyhouse.sources.feeds import read_bank, read_gateway
 from tallyhouse.sources.folders import output_folder
@@ -59,9 +60,9 @@ def merge_days(moves: DataFrame, folder: str, through: date | None = None) -> Ke
     """
     register, seen = _open_register(moves.sparkSession, folder)
     if seen:
-        moves = moves.where(F.col("day") > seen)
+        moves = moves.where(F.col("day") > day_literal(seen))
     through = through or moves.agg(F.max("day")).first()[0]
-    moves = moves.where(F.col("day") <= F.lit(through))
+    moves = moves.where(within_days(F.col("day"), None, through))
     if not seen:
         register.replace(breaks_of(moves), str(through or _NO_DAY))
     elif through and through > seen:
@@ -73,8 +74,9 @@ def restate_references(moves: DataFrame, late_moves: DataFrame, folder: str) ->
     """Rebuild, from all `moves`, the breaks of the references that have `late_moves` on days already merged."""
     register, seen = _open_register(moves.sparkSession, folder)
     if seen:
-        touched = late_moves.where(F.col("day") <= seen).select("reference").distinct()
-        rebuilt = breaks_of(skew_join(moves.where(F.col("day") <= seen), touched, ["reference"], "semi"))
+        is_merged = F.col("day") <= day_literal(seen)
+        touched = late_moves.where(is_merged).select("reference").distinct()
+        rebuilt = breaks_of(skew_join(moves.where(is_merged), touched, ["reference"], "semi"))
         register.replace(stack(register.read().join(touched, "reference", "anti"), rebuilt), str(seen))
     return register
 

@@ -28,6 +28,11 @@ def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | No
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. Its present cores alone would say too few while it is still growing."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the previous ones back."""

@@ -18,8 +18,8 @@ from tests.support import HEADER, money, record, statement_file, statement_path
 _TICK = timedelta(microseconds=1)
 _DAYS = [date(2022, 8, 7), date(2022, 7, 30), date(2022, 7, 31), date(2022, 8, 1), date(2022, 8, 6), date(2022, 8, 10)]
 _CLOCK = ["10:00", "00:00", "06:00", "10:05", "10:10", "10:30", "10:30:00.000001", "11:00", "18:30", "23:59:59.999999"]
-# Before 1970, in an hour that daylight saving skips in the tests' time zone, and far ahead.
-_FAR_TIMES = [datetime(1969, 12, 31, 23, 59, 59), datetime(2022, 10, 2, 2, 30), datetime(2099, 1, 1)]
+# Placeholders at both ends of the calendar, a time before 1970, and one that the tests' time zone skips in spring.
+_FAR_TIMES = [datetime.min, datetime(9999, 12, 31), datetime(1969, 12, 31, 23, 59, 59), datetime(2022, 10, 2, 2, 30)]
 _DELAYS = [timedelta(hours=hours) + tick for hours, tick in product((0, -2, 1, 20, 24, 48, 120), (_TICK * 0, _TICK))]
 _ODD_TEXT = ["", " ", 'say "hi", ok', "a\nb", "a\r\nb", "a\rb", "\\", '"', "#1", "é", "￮", "😀", "null", "\t1 "]
 _REQUESTS = [f"R{number}" for number in range(90)] + _ODD_TEXT

@@ -3,9 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
+from decimal import Decimal
 from itertools import product
 
 
+def split_fields(line: str) -> list[str | None] | None:
+    """A line's fields, read character by character; None if a quote is misplaced or left open."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields.append("")
+            state = "start"
+        elif character == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif (character == '"') != (state == "closed"):
+            return None
+        else:
+            fields[-1] += character
+            state = "quoted" if state in ("quoted", "closed") else "bare"
+    return None if state == "quoted" else [text or None for text in fields]
+
+
+def typed_value(text: str, data_type: str):
+    """The value that the text of a field stands for. Raises ValueError if the text is not valid for its type."""
+
+    def is_digits(part: str, most: int) -> bool:
+        return part.isascii() and part.isdigit() and len(part) <= most
+
+    if data_type == "string":
+        return text
+    if data_type in ("date", "timestamp_ntz"):
+        text = f"{text} 00:00:00" if data_type == "date" and len(text) == 10 else text
+        time = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        if time.isoformat(" ") == text:
+            return time.date() if data_type == "date" else time
+    elif data_type == "bigint":
+        if is_digits(text, 18):
+            return int(text)
+    else:
+        whole, point, fraction = text.removeprefix("-").partition(".")
+        if is_digits(whole, 16) and (not point or is_digits(fraction, 2)):
+            return Decimal(text)
+    raise ValueError(text)
+
+
 def greedy_pairs(lefts: Iterable[tuple], rights: Iterable[tuple], max_gap) -> list[tuple]:
     """List all pairs of (key, time, id) events that fit, and take them closest first while both members are free."""
 

@@ -78,7 +78,7 @@ def test_totals_equal_a_plain_window_and_leave_hot_rows_in_place(skewed, large_d
 def test_a_large_repeat_count_is_shared_among_tasks(spark):
     repeated = repeat_rows(frame(spark, "name copies", [("a", 1), ("b", 1001)]), "copies", rows_per_task=10)
     assert rows_of(repeated) == bag(("a", 1), *(("b", number) for number in range(1, 1002)))
-    assert largest_share(repeated) <= 2 / spark.sparkContext.defaultParallelism
+    assert largest_share(repeated) <= 0.25
 
 
 def test_running_sums_equal_a_plain_window_and_spread_the_hot_key(skewed, large_data_plans):

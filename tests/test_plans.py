@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import csv
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 
+from tallyhouse.functions.money import TOTAL
 from tallyhouse.plans.backfill import RECON_BY_DAY_TABLE, recon_backfill
 from tallyhouse.plans.daily_run import RUN_DATE, TABLE_TOTALS, DailyRun
-from tallyhouse.plans.export import EXPORT_TABLE, break_export
+from tallyhouse.plans.export import EXPORT_TABLE, break_export, read_export, write_export
 from tallyhouse.plans.report_history import append_reports, history_tables
 from tallyhouse.plans.restatement import restate
 from tallyhouse.reports.books import Books, arrived_in_time
 from tallyhouse.reports.limits import LIMIT_FORMAT_SQL, LIMIT_TABLE
 from tallyhouse.reports.summary import STATEMENT_SUMMARY_SQL, SUMMARY_TABLE
-from tallyhouse.reports.three_way import RECON_TABLE, RECON_THREE_WAY_SQL, reconcile
+from tallyhouse.reports.three_way import AMOUNT_COLUMNS, RECON_TABLE, RECON_THREE_WAY_SQL, TEXT_COLUMNS, reconcile
 from tallyhouse.reports.tracker import CONTROL_TRACKER_SQL, TRACKER_TABLE
 from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.tables import DailyTable, Table
 from tallyhouse.statements.ingest import LOG_TABLE, STATEMENT_INGEST_SQL
-from tests.support import DAY, bag, crash_on_write, posting, rows_of, run_sql, write_feeds
+from tests.support import DAY, bag, crash_on_write, frame, posting, rows_of, run_sql, write_feeds
 
 NEXT_DAY = DAY + timedelta(days=1)
 SQL_OF_TABLE = {
@@ -114,3 +116,16 @@ def test_an_export_is_plain_csv_that_reads_back_without_loss(spark, tmp_path):
     with file.open(newline="", encoding="utf-8") as text:
         written = [(row["bank_rrn_num"], row["bank_amount"]) for row in csv.DictReader(text)]
     assert bag(*written) == bag(*((text, "0.10") for text in [*references, ""]))
+
+
+def test_any_short_text_survives_the_export_in_any_column(spark, tmp_path):
+    characters = ' \t\r\n\0",\\#a\ufeff\u2028'
+    texts = ["".join(text) for length in range(4) for text in product(characters, repeat=length)]
+    rows = frame(spark, "text", zip([*texts, None, "long " * 300_000])).selectExpr(
+        f"DATE '{DAY}' AS recon_date",
+        *(f"text AS {name}" for name in TEXT_COLUMNS),
+        *(f"cast(-1 AS {TOTAL}) AS {name}" for name in AMOUNT_COLUMNS),
+    )
+    write_export(rows, str(tmp_path))
+    written, read_back = rows_of(rows), rows_of(read_export(spark, str(tmp_path)))
+    assert [row[1][:9] for row in written - read_back] == [] and read_back.total() == written.total()

@@ -77,6 +77,6 @@ def test_breaks_open_change_close_and_reopen_day_by_day(spark, tmp_path):
 def test_restating_the_references_of_late_rows_equals_one_load(spark, awkward_dir, tmp_path):
     feeds = read_gateway(spark, awkward_dir), read_bank(spark, awkward_dir)
     early, late = (movements(*(feed.where(f"day(loaded_at) {test} 12") for feed in feeds)) for test in ("<>", "="))
-    merge_days(early, str(tmp_path), through=date(2099, 1, 1))
+    merge_days(early, str(tmp_path), through=date.max)
     register = restate_references(movements(*feeds), late, str(tmp_path))
     assert not late.isEmpty() and rows_of(register.read()) == rows_of(run_sql(OPEN_ITEMS_SQL, awkward_dir))

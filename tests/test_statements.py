@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -16,7 +17,8 @@ from tallyhouse.statements.file_audit import audit_files
 from tallyhouse.statements.history import append_statements
 from tallyhouse.statements.ingest import REJECTS_TABLE, statement_ingest
 from tallyhouse.statements.quarantine import QUARANTINE_TABLE, quarantine_replay
-from tallyhouse.statements.records import NARRATION_PIECES, good_records, parse_records
+from tallyhouse.statements.records import FIELDS, FILE_SCHEMA, NARRATION_PIECES, good_records, parse_records, rejected
+from tests import brute_force
 from tests.support import (
     DAY,
     HEADER,
@@ -88,6 +90,31 @@ def test_each_bad_record_names_its_first_fault(spark):
     assert rows_of(parsed, "line", "reason") == bag(*reasons.items())
 
 
+def test_parsing_agrees_with_a_plain_reader_on_randomly_damaged_lines(spark):
+    dice = random.Random(0)
+
+    def damaged(line):
+        for _ in range(dice.randint(1, 3)):
+            at, junk = dice.randrange(len(line)), dice.choice([*'0123456789,,"" .-:+TZe\\\t\r\0٣😀', "", '""'])
+            line = line[:at] + junk + line[at + dice.choice([0, 1, 1, 1, 9]) :]
+        return line
+
+    def verdict(line):
+        fields, values = brute_force.split_fields(line), dict.fromkeys(FILE_SCHEMA)
+        for name, text in zip(FILE_SCHEMA, fields or (), strict=False):
+            try:
+                values[name] = text and brute_force.typed_value(text, FILE_SCHEMA[name])
+            except ValueError:
+                return line, name
+        return (line, *(values[name] for name in FIELDS)) if fields else (line, "quoting")
+
+    sound = record(), record(narration='"a,""b"""', value_date="2024-02-29 23:59:59", amount='"-' + "9" * 16 + '"')
+    lines = [damaged(line) for line in sound * 10_000]
+    parsed = parse_records(lines_frame(spark, statement_file(*lines)))
+    good = rows_of(parsed.where("reason IS NULL"), "line", *FIELDS)
+    assert len(good) > 1000 and good + rows_of(rejected(parsed), "line", "reason") == bag(*map(verdict, lines))
+
+
 def test_dates_in_another_pattern_are_read_only_if_it_is_stated(spark, tmp_path):
     day_first = record(transaction_date="06/08/2022 09:30:00", value_date="08/08/2022", date_post="")
     data = write_feeds(tmp_path, lines=statement_file(day_first, record(value_date="31/02/2022")))
