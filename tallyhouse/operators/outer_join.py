@@ -49,8 +49,7 @@ def plan_grids(
         *(side.rows.select(DAY, side.key, F.xxhash64(*side.grain)).toDF(DAY, _KEY, end) for end, side in sides.items())
     )
     parts = (F.expr(f"int(1 + count(`{end}`) div {rows_per_task}) AS {end}_parts") for end in sides)
-    is_paired = F.expr("count(`left`) > 0 AND count(`right`) > 0 AS is_paired")
-    return materialize(groups.where(F.col(_KEY).isin(*hot_keys)).distinct().groupBy(DAY, _KEY).agg(*parts, is_paired))
+    return materialize(groups.where(F.col(_KEY).isin(*hot_keys)).distinct().groupBy(DAY, _KEY).agg(*parts))
 
 
 def full_outer_join(left: Side, right: Side, grids: DataFrame | None = None) -> DataFrame:
@@ -61,9 +60,9 @@ def full_outer_join(left: Side, right: Side, grids: DataFrame | None = None) ->
 
     cell = ["_left_part", "_right_part"]
     joined = _dealt(left, grids, "left", "right").join(_dealt(right, grids, "right", "left"), [*on, *cell], "full")
-    # A cell can be empty on one side by chance. The rows opposite found their partners in other cells.
-    is_stray = "(_left_paired <=> true AND _right_paired IS NULL) OR (_right_paired <=> true AND _left_paired IS NULL)"
-    return joined.where(f"NOT ({is_stray})").drop(_KEY, SCATTER, *cell, "_left_paired", "_right_paired")
+    # A row is copied only if it has partners, so a copy without one merely sits in a cell that is empty by chance.
+    is_stray = "(_left_copied <=> true AND _right_copied IS NULL) OR (_right_copied <=> true AND _left_copied IS NULL)"
+    return joined.where(f"NOT ({is_stray})").drop(_KEY, SCATTER, *cell, "_left_copied", "_right_copied")
 
 
 def _with_join_keys(rows: DataFrame, side: Side) -> DataFrame:
@@ -81,5 +80,5 @@ def _dealt(side: Side, grids: DataFrame, own: str, other: str) -> DataFrame:
         *(f"`{name}`" for name in groups.columns),
         f"pmod({salt_of(side.grain)}, coalesce({own}_parts, 1)) AS _{own}_part",
         f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS _{other}_part",
-        f"coalesce(is_paired, false) AS _{own}_paired",
+        f"coalesce({other}_parts, 1) > 1 AS _{own}_copied",
     )

@@ -1,13 +1,13 @@
 """One-to-one pairing of two sets of events by closeness in time.
 
 The result is that of the greedy rule "take the closest free pair first", but candidate pairs are never listed and
-no key is worked in one task:
+no task gets more than a fixed number of a key's instants:
 
-1. Events are counted per key and instant. Those of one instant are interchangeable until the last step.
-2. Each key's timeline is cut into overlapping blocks. The closest free pair is always two neighbours on the line,
-   so a block is settled with a heap of neighbours. Instants whose fate could depend on events beyond the block's
-   view are left undecided and go into a further pass. Nearly all are decided in the first.
-3. The numbers of pairs between instants are turned back into pairs of events, in the order of their ids.
+1. Each key's events are numbered along its timeline, and then only counted per instant.
+2. The timeline is cut into blocks. The closest free pair is always two neighbours on the line, so a block is
+   settled with a heap of neighbours. Instants whose fate could depend on another block are left undecided, and go
+   into a further pass with other cuts. A key that fits in one block is done in the first.
+3. The runs of paired numbers are turned back into pairs of events.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import sys
 from collections.abc import Sequence
 from datetime import timedelta
 from itertools import pairwise
+from math import inf
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -31,9 +33,24 @@ from tallyhouse.operators.running import row_numbers
 # Tasks get this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Sizes in multiples of the greatest gap. A margin of more than two lets every pass decide its closest pair.
-_BLOCK = 24
-_MARGIN = 3
+_SIDES = ("left", "right")
+
+
+class Instant(NamedTuple):
+    """The events of one moment. They are numbered from `first` on, the left ones before the right ones."""
+
+    at: int
+    first: int
+    lefts: int
+    rights: int
+
+
+class Run(NamedTuple):
+    """`pairs` consecutive left events, each paired with the corresponding one of as many right events."""
+
+    left_first: int
+    right_first: int
+    pairs: int
 
 
 def pair_by_time(
@@ -44,121 +61,116 @@ def pair_by_time(
     Repeated events count once. Pairs are taken by smallest gap, then left time, left id, right time and right id,
     with a null id first. Returns `keys`, `left_time`, `left_id`, `right_time` and `right_id`.
     """
-    events = stack(left.withColumn("side", F.lit("left")), right.withColumn("side", F.lit("right")))
-    events = materialize(events.distinct().withColumn("at", ticks("time")))
-    counts = events.groupBy(*keys, "at").agg(
-        F.expr("count_if(side = 'left') AS lefts"), F.expr("count_if(side = 'right') AS rights")
+    events = stack(left.withColumn("side", F.lit("left")), right.withColumn("side", F.lit("right"))).distinct()
+    events = materialize(row_numbers(events, keys, ["time", "side", "id"], "no", rows_per_task))
+    instants = events.groupBy(*keys, ticks("time").alias("at")).agg(
+        F.min("no").alias("first"), *(F.expr(f"count_if(side = '{side}') AS {side}s") for side in _SIDES)
     )
-    flows = _settle(counts, keys, max_gap // MICROSECOND)
-
-    turn = F.expr("abs(left_at - right_at)"), "left_at", "right_at"
-    for side in ("left", "right"):
-        turns = Window.partitionBy(*keys, f"{side}_at").orderBy(*turn)
-        flows = flows.withColumn(f"{side}_taken", F.sum("pairs").over(turns) - F.col("pairs"))
-    pairs = repeat_rows(flows, "pairs", rows_per_task)
-    ranked = row_numbers(events, [*keys, "at", "side"], ["id"], "rank", rows_per_task)
-    for side in ("left", "right"):
-        members = ranked.where(F.col("side") == side)
-        members = members.selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in ("at", "rank", "time", "id")))
-        pairs = pairs.withColumn(f"{side}_rank", F.expr(f"{side}_taken + copy_no"))
-        pairs = pairs.join(members, [*keys, f"{side}_at", f"{side}_rank"])
+    pairs = repeat_rows(_settle(instants, keys, max_gap // MICROSECOND, rows_per_task), "pairs", rows_per_task)
+    for side in _SIDES:
+        members = events.where(F.col("side") == side)
+        members = members.selectExpr(*keys, *(f"{name} AS {side}_{name}" for name in ("no", "time", "id")))
+        pairs = pairs.withColumn(f"{side}_no", F.expr(f"{side}_first + copy_no - 1"))
+        pairs = pairs.join(members, [*keys, f"{side}_no"])
     return pairs.select(*keys, "left_time", "left_id", "right_time", "right_id")
 
 
-def _settle(counts: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """The number of `pairs` between each `left_at` and `right_at`, given `lefts` and `rights` per instant."""
-    settled = None
+def _settle(instants: DataFrame, keys: Sequence[str], max_gap: int, block_size: int) -> DataFrame:
+    """All runs of pairs. The cuts move by half a block per pass, so none can keep the closest pair apart for good."""
+    instants, runs = instants.withColumn("position", F.col("first")), []
     while True:
-        outcome = materialize(_settle_blocks(counts, keys, max_gap))
-        flows = outcome.where("right_at IS NOT NULL").distinct()
-        settled = flows if settled is None else materialize(stack(settled, flows))
-        undecided = outcome.where("right_at IS NULL")
+        block = F.expr(f"(position + {len(runs) * (block_size // 2)}) div {block_size}")
+        outcome = materialize(_settle_blocks(instants.withColumn("block", block), keys, max_gap))
+        runs.append(_unpacked(outcome, keys, "outcome[0]", Run._fields))
+        undecided = _unpacked(outcome, keys, "outcome[1]", Instant._fields)
         if undecided.isEmpty():
-            return settled
-        counts = (
-            stack(
-                undecided.selectExpr(*keys, "left_at AS at", "pairs AS surplus", "true AS is_undecided"),
-                flows.selectExpr(*keys, "stack(2, left_at, -pairs, right_at, pairs) AS (at, surplus)"),
-            )
-            .groupBy(*keys, "at")
-            .agg(F.sum("surplus").alias("surplus"), F.max("is_undecided").alias("is_undecided"))
-            .where("is_undecided AND surplus <> 0")
-            .selectExpr(*keys, "at", "greatest(surplus, 0) AS lefts", "greatest(-surplus, 0) AS rights")
-        )
-
-
-def _settle_blocks(counts: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Run `settle_block` on every block. A block holds one entry per instant, so the clock bounds its size."""
-    length, margin = _BLOCK * max(max_gap, 1), _MARGIN * max(max_gap, 1)
-    first, last = (f"at + {shift} - pmod(at + {shift}, {length})" for shift in (-margin, margin))
-    blocks = (
-        counts.withColumn("start", F.expr(f"explode(sequence({first}, {last}, {length}L))"))
-        .groupBy(*keys, "start")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("at", "lefts", "rights"))).alias("instants"),
-            F.expr("max(lefts) > 0 AND max(rights) > 0 AS has_both_sides"),
-        )
-        .where("has_both_sides")
-    )
+            return stack(*runs)
+        instants = row_numbers(undecided, keys, ["at"], "position", block_size)
 
-    @F.arrow_udf("array<array<bigint>>")
-    def settle(starts: pa.Array, times: pa.Array, lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in (starts, times, lefts, rights)), strict=True)
-        outcomes = [settle_block(*block, range(start, start + length), margin, max_gap) for start, *block in rows]
-        return pa.array(outcomes, pa.list_(pa.list_(pa.int64())))
 
-    found = F.explode(settle("start", "instants.at", "instants.lefts", "instants.rights")).alias("found")
-    return blocks.select(*keys, found).selectExpr(
-        *keys, "found[0] AS left_at", "found[1] AS right_at", "found[2] AS pairs"
+def _unpacked(blocks: DataFrame, keys: Sequence[str], tuples: str, fields: Sequence[str]) -> DataFrame:
+    rows = blocks.selectExpr(*keys, f"explode({tuples}) AS tuple")
+    return rows.selectExpr(*keys, *(f"tuple[{index}] AS {name}" for index, name in enumerate(fields)))
+
+
+def _settle_blocks(instants: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    """The `outcome` of `settle_block` for every block of the keys that have events on both sides."""
+
+    @F.arrow_udf("array<array<array<bigint>>>")
+    def settle(blocks: pa.Array, neighbours: pa.Array) -> pa.Array:
+        rows = zip(blocks.to_pylist(), neighbours.to_pylist(), strict=True)
+        return pa.array([settle_block(*row, max_gap) for row in rows], pa.list_(pa.list_(pa.list_(pa.int64()))))
+
+    times = [F.when(F.col(f"{side}s") > 0, F.col("at")) for side in _SIDES]
+    ends = instants.groupBy(*keys, "block").agg(
+        F.array(*map(F.min, times)).alias("firsts"), F.array(*map(F.max, times)).alias("lasts")
     )
+    earlier, later = (
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("block"), F.desc("block"))
+    )
+    before = (F.max(F.col("lasts")[side]).over(earlier) for side in (0, 1))
+    after = (F.min(F.col("firsts")[side]).over(later) for side in (0, 1))
+    ends = ends.withColumn("outside", F.array(*before, *after)).where(
+        " AND ".join(f"coalesce(firsts[{side}], outside[{side}], outside[{side + 2}]) IS NOT NULL" for side in (0, 1))
+    )
+
+    in_order = F.sort_array(F.collect_list(F.array(*Instant._fields))).alias("instants")
+    blocks = instants.join(ends, [*keys, "block"]).groupBy(*keys, "block", "outside").agg(in_order)
+    return blocks.select(*keys, settle("instants", "outside").alias("outcome"))
 
 
 def settle_block(
-    times: list[int], lefts: list[int], rights: list[int], own: range, margin: int, max_gap: int
-) -> list[list[int | None]]:
-    """Greedily pair the sorted instants of one block, which are its `own` and those within `margin` of them.
+    instants: Sequence[Instant], outside: Sequence[int | None], max_gap: int
+) -> tuple[list[Run], list[Instant]]:
+    """Greedily pair one block's sorted instants. Returns the runs that are certain, and the undecided events.
 
-    Returns [left time, right time, pairs] for what is certain, and [time, None, lefts - rights] for each own instant
-    that is undecided. Unknown events of both sides may stand just beyond either end of the view. When the turn of a
-    pair with such an event comes, the instant in view becomes undecided, and is from then on treated as unknown.
+    `outside` has the times of the last left and right event before the block, and of the first two after it. When
+    the turn of a pair with such an event comes, the block cannot know whether that event is still free. Its own
+    instant is then undecided, and from there on counts as outside too.
     """
-    found = [[time, time, min(counts)] for time, *counts in zip(times, lefts, rights, strict=True) if min(counts)]
-    surplus = [left - right for left, right in zip(lefts, rights, strict=True)]
-    head, tail = -1, len(times)
-    free = {index: abs(count) for index, count in enumerate(surplus) if count}
-    after = dict(pairwise([head, *free, tail]))
-    before = {late: early for early, late in after.items()}
-    nearest_unknown = {head: [own.start - margin] * 2, tail: [own.stop + margin] * 2}
-    turns: list[tuple[int, ...]] = []
-
-    def queue(early: int, late: int) -> None:
-        index, other = (late, early) if early == head else (early, late)
-        if index == tail or (other in free and surplus[index] * surplus[other] > 0):
-            return
-        is_left = surplus[index] > 0
-        ends = times[index], times[other] if other in free else nearest_unknown[other][not is_left]
-        if abs(ends[0] - ends[1]) <= max_gap:
-            heapq.heappush(turns, (abs(ends[0] - ends[1]), *(ends if is_left else ends[::-1]), index, other))
-
-    def retire(index: int) -> None:
-        del free[index]
-        after[before[index]], before[after[index]] = after[index], before[index]
-        queue(before[index], after[index])
-
-    for early, late in after.items():
-        queue(early, late)
+    runs, undecided = [], []
+    free, next_no, is_left = {}, {}, {}
+    for at, first, lefts, rights in instants:
+        if lefts and rights:
+            runs.append(Run(first, first + lefts, min(lefts, rights)))
+        if lefts != rights:
+            free[at], is_left[at] = abs(lefts - rights), lefts > rights
+            next_no[at] = first + (rights if is_left[at] else 2 * lefts)
+
+    later = dict(pairwise([-inf, *free, inf]))
+    earlier = {late: early for early, late in later.items()}
+    nearest_outside = dict(zip([(-inf, True), (-inf, False), (inf, True), (inf, False)], outside, strict=True))
+    turns: list[tuple] = []
+
+    def queue(early: float, late: float) -> None:
+        at, other = (late, early) if early == -inf else (early, late)
+        if at in free and is_left[at] != is_left.get(other):
+            partner = other if other in free else nearest_outside[other, not is_left[at]]
+            if partner is not None and abs(at - partner) <= max_gap:
+                left, right = (at, partner) if is_left[at] else (partner, at)
+                heapq.heappush(turns, (abs(at - partner), left, right, at, other))
+
+    def retire(at: int) -> None:
+        del free[at]
+        later[earlier[at]], earlier[later[at]] = later[at], earlier[at]
+        queue(earlier[at], later[at])
+
+    for neighbours in later.items():
+        queue(*neighbours)
     while turns:
-        _, left_time, right_time, index, other = heapq.heappop(turns)
-        if index in free and other in free:
-            pairs = min(free[index], free[other])
-            found.append([left_time, right_time, pairs])
-            for end in (index, other):
+        _, left, right, at, other = heapq.heappop(turns)
+        if at in free and other in free:
+            pairs = min(free[left], free[right])
+            runs.append(Run(next_no[left], next_no[right], pairs))
+            for end in (left, right):
+                next_no[end] += pairs
                 free[end] -= pairs
                 if not free[end]:
                     retire(end)
-        elif index in free and other in nearest_unknown:
-            nearest_unknown[other][surplus[index] > 0] = times[index]
-            if times[index] in own:
-                found.append([times[index], None, surplus[index]])
-            retire(index)
-    return found
+        elif at in free and other in (-inf, inf):
+            nearest_outside[other, is_left[at]] = at
+            lefts = free[at] if is_left[at] else 0
+            undecided.append(Instant(at, next_no[at], lefts, free[at] - lefts))
+            retire(at)
+    return runs, undecided

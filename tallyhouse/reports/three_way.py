@@ -120,7 +120,7 @@ def _join_books(books: Books, rows_per_task: int) -> DataFrame:
     ledger, gateway = _request_sides(books, hot["request"])
     request_grids = plan_grids(ledger, gateway, hot["request"], rows_per_task)
     paired = Side(full_outer_join(ledger, gateway, request_grids), GATEWAY_REFERENCE)
-    if request_grids is not None and not request_grids.where("left_parts > 1 AND is_paired").isEmpty():
+    if request_grids is not None and not request_grids.where("left_parts > 1").isEmpty():
         # A transfer is repeated for each retailer that its request was booked to. That many make its reference hot.
         transfers = paired = Side(materialize(paired.rows), GATEWAY_REFERENCE)
         hot = find_hot_keys({"reference": _references(transfers, bank)}, rows_per_task)

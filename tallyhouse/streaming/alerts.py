@@ -119,7 +119,7 @@ def start_alerts(
 
 
 def close_alerts(spark: SparkSession, output_dir: str, patience: timedelta = PATIENCE) -> Table:
-    """Judge the waiting transfers by the faster feed's clock, and return the alert table.
+    """Check the waiting transfers against the faster feed's clock, and return the alert table.
 
     Call this while the job is stopped and has read all that has arrived, for instance at the close of a day.
     """

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import chain
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import find_hot_keys, repeat_rows, skew_join, with_totals
 from tallyhouse.operators.outer_join import Side, full_outer_join, plan_grids
-from tallyhouse.operators.pairing import pair_by_time, settle_block
+from tallyhouse.operators.pairing import Instant, pair_by_time, settle_block
 from tallyhouse.operators.percentiles import exact_percentiles
 from tallyhouse.operators.running import asof_join, row_numbers, running_sums, with_next, with_previous
 from tallyhouse.session import session_settings
@@ -146,7 +147,7 @@ def assert_pairs_greedily(spark, lefts, rights, max_gap, rows_per_task):
     assert expected and rows_of(pairs) == bag(*((*left, *right[1:]) for left, right in expected))
 
 
-@pytest.mark.parametrize("minutes, rows_per_task", [(3, 5), (400, 1000), (3000, 1000)])
+@pytest.mark.parametrize("minutes, rows_per_task", [(3, 5), (400, 1000), (400, 60), (3000, 1000), (3000, 60)])
 def test_pairing_equals_the_greedy_rule(spark, minutes, rows_per_task):
     dice = random.Random(minutes)
     lefts, rights = (
@@ -156,23 +157,35 @@ def test_pairing_equals_the_greedy_rule(spark, minutes, rows_per_task):
     assert_pairs_greedily(spark, lefts, rights, 3 * MINUTE, rows_per_task)
 
 
-def test_pairing_follows_a_chain_of_decisions_across_blocks(spark):
+@pytest.mark.parametrize("rows_per_task", [1000, 40])
+def test_pairing_follows_a_chain_of_decisions_across_blocks(spark, rows_per_task):
     """Gaps shrink along the line, so each pair is decided only by the one after it."""
     times = [NOON + timedelta(seconds=sum(range(200, 200 - step, -1))) for step in range(71)]
     lefts, rights = ([("key", time, "id") for time in times[side::2]] for side in (0, 1))
-    assert_pairs_greedily(spark, lefts, rights, timedelta(seconds=200), 1000)
+    assert_pairs_greedily(spark, lefts, rights, timedelta(seconds=200), rows_per_task)
 
 
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.integers(-25, 45), st.sampled_from([(1, 0), (0, 1), (2, 0), (0, 3), (1, 2), (1, 1)])))
+def test_pairing_works_outwards_when_whole_blocks_hold_one_side(spark):
+    events = [("key", NOON + timedelta(microseconds=number), "id") for number in range(35)]
+    assert_pairs_greedily(spark, events[:19], events[19:], MINUTE, rows_per_task=20)
+
+
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(st.dictionaries(st.integers(-8, 24), st.sampled_from([(1, 0), (0, 1), (2, 0), (0, 3), (1, 2), (3, 1), (1, 1)])))
 def test_a_block_is_certain_only_of_what_the_whole_line_would_give(counts):
-    max_gap, margin, own = 4, 12, range(20)
-    sides = ([(0, time, copy) for time in counts for copy in range(counts[time][side])] for side in (0, 1))
-    truth = Counter((left[1], right[1]) for left, right in brute_force.greedy_pairs(*sides, max_gap))
-
-    seen = sorted(time for time in counts if own.start - margin <= time < own.stop + margin)
-    found = settle_block(seen, *([counts[time][side] for time in seen] for side in (0, 1)), own, margin, max_gap)
-    certain = {(left, right): pairs for left, right, pairs in found if right is not None}
-    decided = set(own) - {time for time, right, _ in found if right is None}
-    assert all(truth[times] == pairs for times, pairs in certain.items())
-    assert all(times in certain for times in truth if not decided.isdisjoint(times))
+    max_gap, block = 5, range(16)
+    instants = [Instant(at, 10 * at, *counts[at]) for at in sorted(counts)]
+
+    def events(some_instants):
+        lefts = [(0, at, first + copy) for at, first, size, _ in some_instants for copy in range(size)]
+        return lefts, [(0, at, first + skip + copy) for at, first, skip, size in some_instants for copy in range(size)]
+
+    sides = events(instants)
+    before = [max((at for _, at, _ in side if at < block.start), default=None) for side in sides]
+    after = [min((at for _, at, _ in side if at >= block.stop), default=None) for side in sides]
+    runs, undecided = settle_block([instant for instant in instants if instant.at in block], before + after, max_gap)
+
+    certain = {(left + copy, right + copy) for left, right, pairs in runs for copy in range(pairs)}
+    decided = {event for event in chain(*sides) if event[1] in block}.difference(*events(undecided))
+    truth = brute_force.greedy_pairs(*sides, max_gap)
+    assert certain == {(left[2], right[2]) for left, right in truth if left in decided or right in decided}
