@@ -1 +1 @@
-"""Column expressions shared by the jobs: money, time and text."""
+"""Column expressions shared by the jobs: money, time, text and its signatures."""

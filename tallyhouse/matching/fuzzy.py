@@ -1,85 +1,59 @@
 """Mistyped references: same retailer and amount, close in time, and at most two edits apart.
 
 A busy retailer has many open rows of one popular amount, so retailer and amount alone would pair too many. Such
-crowded groups are joined on signatures of the reference as well. Cut a transfer's reference into six segments: two
-edits can touch only two of them, so the other four appear unchanged in the bank's text, shifted by what the edits
-added or removed. Each way of leaving two segments out is one signature. No match can be missed, and the number of
-signatures does not depend on the length of the text.
+crowded groups are joined on signatures of the reference as well, which cannot miss a match.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.signatures import MAX_EDITS, signatures_of_mistyped, signatures_of_original
 from tallyhouse.functions.times import MICROSECOND, ticks
 from tallyhouse.matching.leftovers import ITEM, LEFTOVERS_SQL, Leftovers, read_leftovers
 from tallyhouse.operators.joins import skew_join, stack
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.sources.feeds import having
 
-MAX_EDITS = 2
 MAX_TIME_APART = timedelta(hours=24)
 # Where one book has no more rows than this in a group, comparing with each of them is cheaper than signatures.
-DIRECT_COMPARISONS = 32
+DIRECT_COMPARISONS = 256
 
 _BLOCK = ["client_id", "amount", "period"]
-_SEGMENTS = 6
-_UNCHANGED = [(0, 0)]
-_LENGTH_CHANGES = [
-    pair for pair in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if sum(map(abs, pair)) <= MAX_EDITS
-]
-
-
-def _signatures(length_changes: list[tuple[int, int]]) -> Column:
-    """The signatures of `reference`, supposing that edits changed the lengths of segments i and j by di and dj."""
-    shapes = ", ".join(
-        f"named_struct('i', {i}, 'j', {j}, 'di', {di}, 'dj', {dj})"
-        for (i, j), (di, dj) in product(combinations(range(_SEGMENTS), 2), length_changes)
-    )
-    original_length = "(length(reference) - s.di - s.dj)"
-
-    def kept(first: str, end: str, shift: str) -> str:
-        start, stop = (f"int(({segment}) * {original_length} div {_SEGMENTS})" for segment in (first, end))
-        return f"substr(reference, 1 + {start} + {shift}, {stop} - {start})"
-
-    pieces = kept("0", "s.i", "0"), kept("s.i + 1", "s.j", "s.di"), kept("s.j + 1", str(_SEGMENTS), "s.di + s.dj")
-    signature = f"xxhash64({original_length}, s.i, s.j, concat({', '.join(pieces)}))"
-    return F.expr(f"array_distinct(transform(array({shapes}), s -> {signature}))")
 
 
-def _blocks(rows: DataFrame, span: int, reach: int) -> DataFrame:
-    """The complete rows with their `period` of time, each repeated for the `reach` periods on either side."""
-    periods = F.expr(f"explode(sequence(at div {span} - {reach}, at div {span} + {reach}))")
+def _blocks(rows: DataFrame, period_length: int, reach: int) -> DataFrame:
+    """The complete rows, once for each `period` of time that lies within `reach` microseconds of their own."""
+    periods = F.expr(f"explode(sequence((at - {reach}) div {period_length}, (at + {reach}) div {period_length}))")
     return having(rows, *ITEM).withColumn("at", ticks("time")).withColumn("period", periods)
 
 
 def _fitting_pairs(leftovers: Leftovers, max_time_apart: timedelta, direct_comparisons: int) -> DataFrame:
     span = max_time_apart // MICROSECOND
-    period_length = max(span, 1)
-    transfers, credits = _blocks(leftovers.transfers, period_length, 1), _blocks(leftovers.credits, period_length, 0)
+    half_period = max(span, 1)
+    transfers = _blocks(leftovers.transfers, 2 * half_period, reach=span)
+    credits = _blocks(leftovers.credits, 2 * half_period, reach=0)
     crowds = (
         stack(transfers.withColumn("is_transfer", F.lit(True)), credits)
         .groupBy(*_BLOCK)
-        .agg(F.expr("least(count(is_transfer), count(*) - count(is_transfer)) AS smaller_side"))
-        .where(F.col("smaller_side") > direct_comparisons)
+        .agg(F.expr(f"least(count(is_transfer), count_if(is_transfer IS NULL)) > {direct_comparisons} AS is_crowded"))
+        .where("is_crowded")
     )
 
-    def signed(rows: DataFrame, length_changes: list[tuple[int, int]], name: str) -> DataFrame:
-        # A period is no longer than the allowed distance, so a reference's first and last time there decide.
-        sightings = rows.groupBy(*_BLOCK, "reference", F.expr(f"at div {period_length} AS own_period")).agg(
+    def signed(rows: DataFrame, signatures: Column, name: str) -> DataFrame:
+        # Half a period is no longer than the allowed distance, so a reference's first and last time there decide.
+        sightings = rows.groupBy(*_BLOCK, "reference", F.expr(f"at div {half_period} AS half")).agg(
             F.expr(f"struct(reference, min(at) AS first, max(at) AS last) AS {name}")
         )
-        signatures = F.when(F.col("smaller_side").isNotNull(), _signatures(length_changes))
-        signature = F.explode(F.coalesce(signatures, F.expr("array(0L)"))).alias("signature")
-        return skew_join(sightings, crowds, _BLOCK, "left").select(*_BLOCK, signature, name)
+        signature = F.explode(F.when(F.col("is_crowded"), signatures).otherwise(F.expr("array(0L)")))
+        return skew_join(sightings, crowds, _BLOCK, "left").select(*_BLOCK, signature.alias("signature"), name)
 
     return (
-        signed(transfers, _UNCHANGED, "t")
-        .join(signed(credits, _LENGTH_CHANGES, "c"), [*_BLOCK, "signature"])
+        signed(transfers, signatures_of_original("reference"), "t")
+        .join(signed(credits, signatures_of_mistyped("reference"), "c"), [*_BLOCK, "signature"])
         .where(f"t.first - c.last <= {span} AND c.first - t.last <= {span}")
         .selectExpr(
             "t.reference AS transfer_unique_no",

@@ -65,17 +65,15 @@ def full_outer_join(left: Side, right: Side, grids: DataFrame | None = None) ->
     return joined.where(f"NOT ({is_stray})").drop(_KEY, SCATTER, *cell, "_left_copied", "_right_copied")
 
 
-def _with_join_keys(rows: DataFrame, side: Side) -> DataFrame:
-    return rows.withColumns({_KEY: F.col(side.key), SCATTER: null_scatter([side.key], side.grain)})
-
-
 def _clustered(side: Side) -> DataFrame:
     """Without hot keys few rows would combine before a shuffle, so a single one serves both the sum and the join."""
-    return side._replace(rows=_with_join_keys(side.rows, side).repartition(DAY, _KEY, SCATTER)).groups()
+    rows = side.rows.withColumn(SCATTER, null_scatter([side.key], side.grain)).repartition(DAY, side.key, SCATTER)
+    return side._replace(rows=rows).groups().withColumn(_KEY, F.col(side.key))
 
 
 def _dealt(side: Side, grids: DataFrame, own: str, other: str) -> DataFrame:
-    groups = _with_join_keys(side.groups(), side)
+    """The side's groups, summed before any shuffle, each in one part of its own and copied to all of the other's."""
+    groups = side.groups().withColumns({_KEY: F.col(side.key), SCATTER: null_scatter([side.key], side.grain)})
     return groups.join(F.broadcast(grids), [DAY, _KEY], "left").selectExpr(
         *(f"`{name}`" for name in groups.columns),
         f"pmod({salt_of(side.grain)}, coalesce({own}_parts, 1)) AS _{own}_part",

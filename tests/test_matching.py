@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import string
 from collections import defaultdict
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.signatures import SHORT_TEXT, signatures_of_mistyped, signatures_of_original
 from tallyhouse.matching.amount_time import MAX_GAP, amount_time_matching
 from tallyhouse.matching.bulk import BULK_CREDIT_MATCHES_SQL, bulk_credit_matches, credits_paying_in_bulk
 from tallyhouse.matching.cross_day import cross_day_matches
@@ -104,13 +107,34 @@ def test_signatures_miss_no_mistyped_reference_of_any_length(spark, tmp_path):
             text = text[:at] + dice.choice(["", "0", "é", "😀"]) + text[at + dice.randint(0, 1) :]
         return text
 
-    references = ["".join(dice.choices("01é", k=dice.randrange(20))) for _ in range(400)]
+    references = ["".join(dice.choices("01é", k=dice.randrange(SHORT_TEXT + 16))) for _ in range(600)]
     data = write_feeds(tmp_path, gateway=map(notification, references), bank=map(posting, map(mistyped, references)))
     expected = rows_of(run_sql(FUZZY_REFERENCE_MATCHES_SQL, data))
     assert len(expected) > 200
     assert rows_of(match_fuzzy(read_leftovers(spark, data), direct_comparisons=0)) == expected
 
 
+@pytest.mark.parametrize("length", [0, 1, 2, 5, SHORT_TEXT, SHORT_TEXT + 1, SHORT_TEXT + 7])
+def test_every_text_within_two_edits_shares_a_signature(spark, length):
+    def edited(texts):
+        edits = product(texts, range(length + 2), [("", 1), ("😀", 0), ("😀", 1)])
+        return {text[:at] + added + text[at + removed :] for text, at, (added, removed) in edits}
+
+    original = string.ascii_letters[:length]
+    texts = frame(spark, "original mistyped", ((original, text) for text in edited(edited([original]))))
+    shares = F.arrays_overlap(signatures_of_original("original"), signatures_of_mistyped("mistyped"))
+    assert texts.where(~shares).collect() == []
+
+
+def test_signatures_tell_references_with_a_long_common_prefix_apart(spark):
+    references = spark.range(2000).selectExpr("id", "'BANK0000220807' || lpad(pmod(hash(id), 1000000), 6, '0') AS text")
+    originals, mistyped = (
+        references.select(F.col("id").alias(name), F.explode(signatures("text")).alias("signature"))
+        for name, signatures in {"a": signatures_of_original, "b": signatures_of_mistyped}.items()
+    )
+    assert originals.join(mistyped, "signature").select("a", "b").distinct().count() < 0.02 * 2000**2
+
+
 def test_a_bulk_credit_follows_the_first_transfer_within_the_hour(spark, tmp_path):
     offsets = {"early": -TICK, "at once": 0 * TICK, None: 60 * MINUTE, "late": 60 * MINUTE + TICK}
     data = write_feeds(
