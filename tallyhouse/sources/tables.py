@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tallyhouse.operators.joins import repeat_rows, stack
 from tallyhouse.sources.folders import matching_paths, output_folder, path_exists
 
 _REPLACE = "replace"
@@ -58,8 +59,15 @@ class Table:
         self._write(rows, _APPEND, label)
 
     def append_missing(self, rows: DataFrame) -> None:
-        """Add those of `rows` that the table does not hold yet, so that sending them again adds nothing."""
-        self.append(rows.exceptAll(self.read()) if self.exists() else rows, uuid.uuid4().hex)
+        """Add those of `rows` that the table does not hold yet, so that sending them again adds nothing.
+
+        Copies are counted and then shared among tasks. `exceptAll` would write all copies of a row from one.
+        """
+        if self.exists():
+            both = stack(rows.withColumn("_copies", F.lit(1)), self.read().withColumn("_copies", F.lit(-1)))
+            missing = both.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
+            rows = repeat_rows(missing, "_copies").select(rows.columns)
+        self.append(rows, uuid.uuid4().hex)
 
     def label(self) -> str | None:
         """The label of the last finished write, or None if the table has never been written."""

@@ -19,6 +19,7 @@ from tallyhouse.breaks import amounts, balances, beneficiaries, bridge, by_reque
 from tallyhouse.breaks import summary as break_summary
 from tallyhouse.cli import batch_jobs
 from tallyhouse.matching import bulk, cross_day, fifo, fuzzy, groups, normalized
+from tallyhouse.operators.joins import ROWS_PER_TASK
 from tallyhouse.plans import backfill, daily_run, export, report_history, restatement
 from tallyhouse.quality import comments, completeness, control_totals, day_boundary, duplicates, validation
 from tallyhouse.registers import gateway_status, open_items, postings, wallet_owners
@@ -33,7 +34,8 @@ from tallyhouse.statements import (
     quarantine,
     records,
 )
-from tests.support import assert_matches_sql
+from tests.awkward import awkward_feeds
+from tests.support import assert_matches_sql, entry, notification, posting, write_feeds
 
 SQL_OF_JOB = {
     audit_sample.audit_sample: audit_sample.AUDIT_SAMPLE_SQL,
@@ -137,5 +139,22 @@ def test_job_matches_its_sql(spark, data_dirs, job):
     assert_matches_sql(spark, job, SQL_OF_JOB[job], data_dirs)
 
 
+@pytest.fixture(scope="module")
+def copies_dir(tmp_path_factory):
+    """The awkward feeds, with so many copies of one row in each book that their keys count as hot."""
+    feeds, copies = awkward_feeds(seed=2), 2 * ROWS_PER_TASK
+    feeds["ledger"] += [entry("copied")] * copies
+    feeds["gateway"] += [notification("copied", request="copied")] * copies
+    feeds["bank"] += [posting("copied"), posting(None)] * copies
+    return write_feeds(tmp_path_factory.mktemp("copies"), **feeds)
+
+
+@pytest.mark.parametrize(
+    "job", [three_way.recon_three_way, duplicates.duplicate_notifications, normalized.normalized_reference_matches]
+)
+def test_job_matches_its_sql_when_it_takes_the_way_for_hot_keys(spark, copies_dir, job):
+    assert_matches_sql(spark, job, SQL_OF_JOB[job], [copies_dir])
+
+
 def test_no_job_is_left_untested():
     assert {job.__name__ for job in batch_jobs() if job not in SQL_OF_JOB} == JOBS_WITHOUT_SQL
