@@ -22,7 +22,7 @@ EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two string columns, as (`node`, `component`).
+    """Label the nodes of an undirected graph, given as two columns of one type, as (`node`, `component`).
 
     A component is named after one of its own nodes. Nodes linked only to themselves are left out. Once
     contraction has left no more than `edges_per_task` edges, one task finishes them.
@@ -85,4 +85,4 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
                 root = root[root]
         yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], names=["node", "component"])
 
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)

@@ -11,21 +11,32 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import session_settings
-from tallyhouse.sources.folders import scratch_folder
+from tallyhouse.sources.folders import ScratchFolder
 
 Result = TypeVar("Result")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the cluster's shared folder and read them back.
+class Materialized:
+    """Rows written to the cluster's shared folder, with the given options for the Parquet writer, and read back.
 
     This cuts the lineage, fixes the rows, and gives the planner their measured size, so that it broadcasts them
     only if they really are small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, rows: DataFrame, **options: str) -> None:
+        spark = rows.sparkSession
+        self._folder = ScratchFolder(spark)
+        rows.write.options(**options).mode("append").parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def release(self) -> None:
+        """Free the disk once nothing will read the rows again."""
+        self._folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows as `Materialized`, for callers that need them until their job ends."""
+    return Materialized(rows).rows
 
 
 @contextmanager

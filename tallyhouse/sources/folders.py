@@ -49,6 +49,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to programs that do not know the cluster's default file system."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _on_file_system(spark, path)
     file_system.mkdirs(location)
@@ -69,16 +75,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class ScratchFolder:
+    """A new folder for intermediate results. It lasts at most until its `scratch_scope`, or this application, ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
+        self._file_system, self._location = _on_file_system(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        if scope := _scratch_scope.get(None):
+            scope.callback(self.remove)
+        else:
+            self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder for intermediate results. It lasts until its `scratch_scope`, or this application, ends."""
-    folder = f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
-    file_system, location = _on_file_system(spark, folder)
-    file_system.mkdirs(location)
-    if scope := _scratch_scope.get(None):
-        scope.callback(file_system.delete, location, True)
-    else:
-        file_system.deleteOnExit(location)
-    return folder
+    return ScratchFolder(spark).path
 
 
 @contextmanager
