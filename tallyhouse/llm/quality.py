@@ -41,6 +41,7 @@ _BYTE_CLASSES = (
 # Bytes of no listed class, mostly symbols, are class 0.
 _CLASS_OF = bytes(next((no for no, kind in enumerate(_BYTE_CLASSES, 1) if byte in kind), 0) for byte in range(256))
 _RAMPS = 8
+_MAX_GRADIENT = 0.5
 _ENTRIES_PER_TASK = 2_000_000
 _MIN_TASKS, _MIN_STEPS, _EXAMPLES_PER_STEP = 4, 60, 32
 
@@ -106,7 +107,7 @@ def fit_quality_model(
 
     model = QualityModel(np.zeros((features, 1 + factors), np.float32), tuple(metadata))
     if size := examples.rows.agg(F.sum(F.length("entries"))).first()[0]:
-        model.parameters[:, 1:] = np.random.default_rng(seed).normal(0, 0.02, (features, factors))
+        model.parameters[:, 1:] = np.random.default_rng(seed).normal(0, 0.05, (features, factors))
         tasks = max(_MIN_TASKS, math.ceil(size / _ENTRY.itemsize / _ENTRIES_PER_TASK))
         shares = examples.rows.repartition(tasks).sortWithinPartitions("doc_id")
         for epoch in range(epochs):
@@ -204,7 +205,6 @@ def _descend(
     offsets = to_bytes(examples["entries"])[1] // _ENTRY.itemsize
     steps = max(_MIN_STEPS, math.ceil(len(examples) / _EXAMPLES_PER_STEP))
     learner = replace(model, parameters=model.parameters.copy())
-    width = learner.parameters.shape[1]
 
     for chosen in np.resize(np.random.default_rng(seed).permutation(len(examples)), (steps, _EXAMPLES_PER_STEP)):
         lengths = offsets[chosen + 1] - offsets[chosen]
@@ -213,18 +213,21 @@ def _descend(
         own, value = learner.parameters[step["feature"]], step["value"][:, None]
         slope = value * np.column_stack([np.ones_like(value), summed[doc] - own[:, 1:] * value])
         gradient = (_sigmoid(logits) - labels[chosen])[doc, None] * slope + penalty * own
-        cells = step["feature"][:, None] * np.int64(width) + np.arange(width)
-        np.add.at(learner.parameters.ravel(), cells.ravel(), gradient.ravel() * (-learning_rate / len(chosen)))
+        present, place = np.unique(step["feature"], return_inverse=True)
+        gradient = np.column_stack([np.bincount(place, column) for column in gradient.T]) / len(chosen)
+        # Factors multiply each other, so one long step could make the next longer still. Steps are clipped.
+        learner.parameters[present] -= learning_rate * gradient / max(1, np.linalg.norm(gradient) / _MAX_GRADIENT)
 
     touched = np.unique(entries["feature"])
     change = learner.parameters[touched] - model.parameters[touched]
-    yield {"feature": touched, "change": pa.FixedSizeListArray.from_arrays(change.ravel(), width)}
+    yield {"feature": touched, "change": pa.FixedSizeListArray.from_arrays(change.ravel(), change.shape[1])}
 
 
 def _averaged(model: QualityModel, changes: DataFrame) -> QualityModel:
     """Apply the mean of the tasks' changes. Every task that had examples has touched the constant feature."""
     sums = (F.sum(F.col("change")[column]) for column in range(model.parameters.shape[1]))
-    feature, tasks, *totals = (column.to_numpy() for column in changes.groupBy("feature").agg(F.count("*"), *sums).toArrow())
+    per_feature = changes.groupBy("feature").agg(F.count("*"), *sums).toArrow()
+    feature, tasks, *totals = (column.to_numpy() for column in per_feature.columns)
     parameters = model.parameters.copy()
     parameters[feature] += np.column_stack(totals) / tasks.max()
     return replace(model, parameters=parameters)
