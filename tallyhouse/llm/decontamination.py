@@ -101,7 +101,8 @@ def _parts(benchmark: DataFrame, bytes_per_scan: int) -> list[DataFrame]:
     order = items.columns
     summed = running_sums(with_range_slices(items.distinct(), order), [], order, F.col(RANGE_SLICE), {"end": size})
     parted = stage(summed.withColumn("part", F.expr(f"(end - 1) DIV {bytes_per_scan}"))).rows
-    return [parted.where(F.col("part") == part).select(*order) for (part,) in parted.select("part").distinct().collect()]
+    parts = sorted(row.part for row in parted.select("part").distinct().collect())
+    return [parted.where(F.col("part") == part).select(*order) for part in parts]
 
 
 def _index(items: pa.Table, window: int) -> dict:

@@ -108,7 +108,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     sequence = ["step_id", "rank", "sequence_id", "tier"]
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    return pieces.groupBy(*sequence).agg(parts).select(*sequence, ids.alias("ids"), F.col("parts.length").alias("lengths"))
+    gathered = pieces.groupBy(*sequence).agg(parts)
+    return gathered.select(*sequence, ids.alias("ids"), F.col("parts.length").alias("lengths"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str = DEFAULT_VOCABULARY) -> DataFrame:
@@ -118,7 +119,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: str = DEFAULT_
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Put `ids_crc32` in the place of `ids`, which moves to the end."""
-    return pieces.select(*(F.crc32(name).alias("ids_crc32") if name == "ids" else name for name in pieces.columns), "ids")
+    columns = (F.crc32(name).alias("ids_crc32") if name == "ids" else name for name in pieces.columns)
+    return pieces.select(*columns, "ids")
 
 
 def _windows(tokenizer: SharedTokenizer, end_id: int, longest: int, batches: Batches) -> Iterator[Columns]:

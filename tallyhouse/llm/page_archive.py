@@ -35,7 +35,8 @@ def archive_pages(
     """
     date = F.lit(f"{(captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%S.%fZ}")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    pages = pages.select("page_id", _uri(F.col("url")).alias("uri"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    pages = pages.select("page_id", _uri(F.col("url")).alias("uri"), payload.alias("payload"))
+    pages = pages.withColumn("sha1", F.sha1("payload"))
     pages = skew_join(pages, _originals(pages.where(F.length("payload") >= revisit_from)), ["sha1"], "left")
 
     is_revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
@@ -84,7 +85,8 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
         F.max("payload_bytes").alias("payload_bytes"), F.max("page_id").alias("refers_to")
     )
     revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "named_digest")
-    revisits = skew_join(revisits, originals.withColumn("named_digest", F.col("payload_digest")), ["named_digest"], "left")
+    originals = originals.withColumn("named_digest", F.col("payload_digest"))
+    revisits = skew_join(revisits, originals, ["named_digest"], "left")
     return stack(responses, revisits).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -82,7 +82,7 @@ class _Chunking:
 def count_tokens(
     docs: DataFrame, vocabulary: str = DEFAULT_VOCABULARY, chunk_bytes: int = 32_768, overlap_bytes: int = 128
 ) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `n_bytes` in UTF-8, and `n_tokens` as if the whole text were encoded at once.
+    """One row per row of `docs`: `doc_id`, `n_bytes` in UTF-8, and `n_tokens` of the whole text.
 
     A null text is empty, ids may be null or repeat, and other columns are ignored. Texts of up to `chunk_bytes`
     are counted where they lie. Longer ones are shuffled in chunks that reach `overlap_bytes` into each neighbour,

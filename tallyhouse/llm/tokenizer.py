@@ -168,7 +168,9 @@ def _encoder_for(config: dict) -> type[Encoder]:
         raise ValueError("Only deterministic BPE vocabularies can be encoded in parts.")
     is_plain_byte_level = (
         not config.get("normalizer")
-        and (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split["add_prefix_space"]
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and set(tokenizers.pre_tokenizers.ByteLevel.alphabet()) <= model["vocab"].keys()
         and all(

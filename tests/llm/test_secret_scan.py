@@ -38,8 +38,8 @@ def by_the_patterns(doc_id: int | None, text: str | None) -> tuple:
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32],
     }
-    ordered = sorted((start, no, f"{kind}:{start}:{end}") for no, kind in enumerate(spans) for start, end in spans[kind])
-    listed = ",".join(span for *_, span in ordered)
+    ordered = sorted((start, no, kind, end) for no, kind in enumerate(spans) for start, end in spans[kind])
+    listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in ordered)
     return doc_id, *map(len, spans.values()), hashlib.sha256(listed.encode()).hexdigest(), listed, 0
 
 

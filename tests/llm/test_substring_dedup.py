@@ -44,7 +44,8 @@ def test_the_sample_gives_the_rows_of_the_sql(spark, sample_dir):
 
 def test_odd_rows_and_passages_at_every_alignment(spark):
     passage = prose(1, 70).split()
-    rows = [(no, f"{prose(no, no % 7)} {' '.join(passage[no % 30 :][: 18 + no % 5])}\n{prose(-no - 99, 3)}") for no in range(60)]
+    excerpts = (" ".join(passage[no % 30 :][: 18 + no % 5]) for no in range(60))
+    rows = [(no, f"{prose(no, no % 7)} {excerpt}\n{prose(-no - 99, 3)}") for no, excerpt in enumerate(excerpts)]
     rows += [*odd_documents(), (None, " ".join(passage)), (999, prose(904, 30_000))]
     result = remove_repeated_passages(documents(spark, rows[::-1]), keep_layout=False)
     assert rows_of(result.drop("spans")) == by_brute_force(rows, 20)

@@ -50,7 +50,8 @@ def records_in(folder: Path) -> list[tuple[dict[str, str], bytes]]:
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("warc") / "with space"
-    archive_pages(with_clashing_columns(table(spark, SCHEMA, [page for page, *_ in PAGES])), str(folder), chunk_bytes=777)
+    pages = with_clashing_columns(table(spark, SCHEMA, [page for page, *_ in PAGES]))
+    archive_pages(pages, str(folder), chunk_bytes=777)
     return folder
 
 

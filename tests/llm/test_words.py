@@ -38,8 +38,8 @@ def test_spans_are_cut_from_the_original_texts(texts, random):
     words = Words(pa.array(texts, pa.string()))
     at = np.array([word for word in range(words.first[-1]) if random.random() < 0.5], np.int64)
     _, *spans = merge_spans(words.text_of(at), at, at + 1)
-    results = (words.span_lists(*spans), words.texts_without(*spans), words.joined_without(*spans))
-    for text, first, listed, cut, joined in zip(texts, words.first, *(one.to_pylist() for one in results), strict=False):
+    results = (view(*spans).to_pylist() for view in (words.span_lists, words.texts_without, words.joined_without))
+    for text, first, listed, cut, joined in zip(texts, words.first[:-1], *results, strict=True):
         found, expected = list(re.finditer(r"[^ \t\n]+", text or "")), text or ""
         for span in reversed(listed):
             expected = expected[: found[span["start"]].start()] + expected[found[span["end"] - 1].end() :]
@@ -49,7 +49,8 @@ def test_spans_are_cut_from_the_original_texts(texts, random):
 
 def test_slices_may_overlap_and_run_backwards():
     data = np.frombuffer(b"abcdef", np.uint8)
-    assert byte_slices(data, np.array([4, 0, 1, 3]), np.array([6, 5, 3, 3])).to_pylist() == [b"ef", b"abcde", b"bc", b""]
+    slices = byte_slices(data, np.array([4, 0, 1, 3]), np.array([6, 5, 3, 3]))
+    assert slices.to_pylist() == [b"ef", b"abcde", b"bc", b""]
 
 
 def test_an_oversized_element_is_a_portion_by_itself():
