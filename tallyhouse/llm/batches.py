@@ -28,8 +28,15 @@ _STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-# A staged row may hold megabytes, so the writer has to look at its buffers after every one.
-_STAGING_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+_STAGING_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # A staged row may hold megabytes. The writer has to watch its buffers, and gains nothing by indexing such values.
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 
 
 def stage(rows: DataFrame) -> Materialized:

@@ -1,23 +1,15 @@
-"""Score texts by a hierarchical Pitman-Yor language model of the corpus (Teh, ACL 2006).
+"""Score texts by a hierarchical Pitman-Yor language model of the corpus.
 
-Every word has a restaurant, whose customers are the tokens that follow it. Each of their tables sends one customer
-to the parent restaurant that all of them share, and the parent draws its dishes evenly from the vocabulary and one
-unknown word. The seating is sampled by Gibbs, and a token's probability is the mean over the last samples.
-
-A sweep runs in parallel because dishes are independent once each restaurant has drawn an auxiliary gamma variable
-and the parent its word probabilities. So word pairs are sharded by their own hash, which spreads the restaurants
-of frequent words over all shards, and words by theirs. A pair seen once always has one table and is left out of the
-sweeps. Nothing that grows with the corpus is broadcast or collected: tasks ask the shards for what they need.
-
-Words and pairs are known by 64-bit hashes. Among four billion distinct words, about one pair would be confused.
+A token's probability, given the one before it, is the mean of the predictions of several sampled seatings. The
+model is too large to broadcast, so documents are encoded in blocks, and each block asks the model's shards about
+its distinct words and pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,212 +17,98 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binaries, from_binaries, mix, offsets_of, runs, to_bytes
+from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.batches import Batches, Columns, by_text_size, map_batches, restage, stage
 from tallyhouse.llm.corpus import in_fold, read_documents
-from tallyhouse.llm.seating import TableSampler, strength_evidence
-from tallyhouse.llm.shards import PACKETS, in_order_asked, meet, packets
-from tallyhouse.llm.words import Words
+from tallyhouse.llm.franchise import BLOCK_BYTES, Franchise, Sample, pair_key, sample_seatings, tokens_of
+from tallyhouse.llm.shards import PACKETS, Answer, as_records, dictionary, loaded, look_up, meet, single_rows, stored
 from tallyhouse.operators.joins import stack
 
-# The end of a text is a token, and also the context of a text's first token.
-_END = np.uint64(0)
-_PARENT_STRENGTH = 1.0
-_STRENGTHS = np.geomspace(0.01, 100_000, 43)
-_BLOCK_BYTES = 10 << 20
 _MIN_SHARDS = 8
-
-_PAIR = np.dtype([("context", "<u8"), ("word", "<u8"), ("count", "<i8")])
-# What a word gains: occurrences, tables in its own restaurant, and customers for its dish in the parent.
-_GAIN = np.dtype([("word", "<u8"), ("count", "<i8"), ("tables", "<i8"), ("customers", "<i8")])
-_DRAW = np.dtype([("auxiliary", "<f4"), ("probability", "<f4")])
-_TOTALS = ("tokens", "vocabulary", "customers", "parent_tables")
-_WORD_SHARDS = f"shard long, words binary, evidence array<double>, {', '.join(f'{name} long' for name in _TOTALS)}"
-_PAIR_SHARDS = "shard long, sender long, singles binary, dishes binary, records binary"
 _BLOCKS = "doc_ids array<long>, lengths binary, vocabulary binary, tokens binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-Answer = Callable[[np.ndarray], np.ndarray]
-
-
-@dataclass(frozen=True)
-class Sample:
-    """The totals of one seating: training tokens, distinct ones, the parent's customers and tables, and the strength."""
-
-    tokens: int
-    vocabulary: int
-    customers: int
-    parent_tables: int
-    strength: float
-
 
 @dataclass(frozen=True)
-class _Franchise:
-    """The work of single shards. Seatings are arrays with a column for each kept sample, the newest first."""
+class _Scorer:
+    """The work of single model shards and blocks of documents. A weight is customers less discounted tables."""
 
-    shards: int
-    discount: float
-    samples: int
-    seed: int
-
-    @property
-    def dish_type(self) -> np.dtype:
-        return np.dtype([*_PAIR.descr, ("tables", "<i8", (self.samples,))])
+    franchise: Franchise
+    samples: tuple[Sample, ...]
 
     @property
     def word_type(self) -> np.dtype:
-        seatings = [(name, "<i8", (self.samples,)) for name in ("tables", "customers", "parent_tables")]
-        return np.dtype([("word", "<u8"), ("count", "<i8"), *seatings])
+        return np.dtype([("count", "<i8"), ("tables", "<f4", (len(self.samples),)), *self.pair_type.descr])
 
     @property
-    def word_facts_type(self) -> np.dtype:
-        return np.dtype([("count", "<i8"), *((name, "<f4", (self.samples,)) for name in ("tables", "in_parent"))])
-
-    @property
-    def pair_facts_type(self) -> np.dtype:
-        return np.dtype([("weight", "<f4", (self.samples,))])
-
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys % np.uint64(self.shards)).view(np.int64)
-
-    def random(self, purpose: bytes, sweep: int, shard: int = 0) -> np.random.Generator:
-        """Draws that depend only on what they are for, so that a task that is run again repeats them."""
-        return np.random.default_rng([self.seed, sweep, shard, *purpose])
-
-    def unseated(self, sample: Sample) -> float:
-        """The weight that the parent's new tables give to any one word."""
-        return (_PARENT_STRENGTH + self.discount * sample.parent_tables) / (sample.vocabulary + 1)
-
-    def send_pairs(self, pass_no: int, passes: int, batches: Batches) -> Iterator[Columns]:
-        for batch in by_text_size(batches, _BLOCK_BYTES):
-            tokens, _ = _tokens(batch["text"])
-            keys = _pair_key(np.roll(tokens, 1), tokens)
-            due = np.flatnonzero(self.shard_of(keys) % passes == pass_no)
-            due = due[np.argsort(keys[due])]
-            starts, counts = runs(keys[due])
-            at = due[starts]
-            yield packets(_records(_PAIR, context=tokens[at - 1], word=tokens[at], count=counts), self.shard_of(keys[at]))
-
-    def open_restaurants(self, shard: int, _: pa.Table, counted: Batches) -> Iterator[Columns]:
-        """Add up a shard's pairs, seat each at one table, and tell the words."""
-        pairs = _added_up(counted, _PAIR, _key_of_pairs)
-        repeated = pairs[pairs["count"] > 1]
-        dishes = _records(self.dish_type, **{name: repeated[name] for name in _PAIR.names}, tables=1)
-        yield {"shard": [shard], "singles": _blob(_key_of_pairs(pairs[pairs["count"] == 1])), "dishes": _blob(dishes)}
-        yield self._gains(pairs, pairs["count"], 1)
-
-    def ask_for_draws(self, batches: Batches) -> Iterator[Columns]:
-        for row in _single_rows(batches):
-            _, words = _words_of(from_binaries(row["dishes"], self.dish_type))
-            yield packets(words, self.shard_of(words), row["shard"][0].as_py())
-
-    def draws(self, sample: Sample, sweep: int, shard: int, state: pa.Table) -> Answer:
-        """Draw each restaurant's auxiliary variable, and each word's probability from the parent's posterior.
-
-        The mass of the parent's new tables and the normaliser are sums over the vocabulary, taken at their means.
-        """
-        words, random = from_binaries(state["words"], self.word_type), self.random(b"draws", sweep, shard)
-        seated = random.standard_gamma(words["customers"][:, 0] - self.discount * words["parent_tables"][:, 0])
-        drawn = _records(
-            _DRAW,
-            auxiliary=random.standard_gamma(sample.strength / self.discount + words["tables"][:, 0]),
-            probability=(seated + self.unseated(sample)) / (_PARENT_STRENGTH + sample.customers),
-        )
-        return _dictionary(words["word"], drawn)
-
-    def reseat(self, sweep: int, shard: int, state: pa.Table, answers: Batches) -> Iterator[Columns]:
-        dishes = from_binaries(state["dishes"], self.dish_type).copy()
-        (context, word), words = _words_of(dishes)
-        drawn = self._received(list(answers), "records", _DRAW, words)
-        rate = self.discount * drawn["auxiliary"][context].astype(np.float64) * drawn["probability"][word]
-        tables = TableSampler(self.discount).draw(dishes["count"], rate, self.random(b"dishes", sweep, shard))
-        change = tables - dishes["tables"][:, 0]
-        _push(dishes["tables"], tables)
-        yield {"shard": [shard], "dishes": _blob(dishes)}
-        yield self._gains(dishes[change != 0], 0, change[change != 0])
-
-    def reseat_parent(self, rate: float, sweep: int, shard: int, state: pa.Table, gained: Batches) -> Iterator[Columns]:
-        gains = _added_up(gained, _GAIN, _key_of_gains)
-        words = from_binaries(state["words"], self.word_type).copy() if sweep else _records(self.word_type, word=gains["word"])
-        at = np.searchsorted(words["word"], gains["word"])
-        words["count"][at] += gains["count"]
-        for name in ("tables", "customers"):
-            _push(words[name], words[name][:, 0])
-            words[name][at, 0] += gains[name]
-        customers = words["customers"][:, 0]
-        tables = TableSampler(self.discount).draw(customers, rate, self.random(b"parent", sweep, shard))
-        _push(words["parent_tables"], tables)
+    def pair_type(self) -> np.dtype:
+        return np.dtype([("weight", "<f4", (len(self.samples),))])
+
+    def ask_about_words(self, blocks: Batches) -> Iterator[Columns]:
+        return (self.franchise.ask(*loaded(block, "vocabulary"), block) for block in single_rows(blocks))
+
+    def ask_about_pairs(self, blocks: Batches) -> Iterator[Columns]:
+        return (self.franchise.ask(_Block(block).pair_keys, block) for block in single_rows(blocks))
+
+    def word_facts(self, _: int, shard: pa.Table) -> Answer:
+        if not len(shard):
+            return lambda keys: np.zeros(len(keys), self.word_type)
+        words, count = loaded(shard, "words", "count")
+        weight = _per_sample(shard, "customers") - self.franchise.discount * _per_sample(shard, "parent_tables")
+        facts = as_records(self.word_type, count=count, tables=_per_sample(shard, "tables"), weight=weight)
+        return dictionary(words, facts)
+
+    def pair_facts(self, _: int, shard: pa.Table) -> Answer:
+        if not len(shard):
+            return lambda keys: np.zeros(len(keys), self.pair_type)
+        singles, dishes, count = loaded(shard, "singles", "dishes", "count")
+        facts = np.empty(len(singles) + len(dishes), self.pair_type)
+        facts["weight"][: len(singles)] = 1 - self.franchise.discount
+        facts["weight"][len(singles) :] = count[:, None] - self.franchise.discount * _per_sample(shard, "tables")
+        return dictionary(np.append(singles, dishes), facts)
+
+    def score(self, _: int, row: pa.Table, answers: Batches) -> Iterator[Columns]:
+        block, answers = _Block(row), list(answers)
+        words = self.franchise.received(answers, "word_facts", self.word_type, block.words)
+        weights = self.franchise.received(answers, "pair_facts", self.pair_type, block.pair_keys)["weight"]
+
+        discount, probability, customers = self.franchise.discount, 0, words["count"].take(block.context)
+        for no, sample in enumerate(self.samples):
+            tables, in_parent = (words[name][:, no].astype(np.float64) for name in ("tables", "weight"))
+            predicted = (sample.strength + discount * tables).take(block.context)
+            predicted *= sample.in_parent(in_parent, discount).take(block.word)
+            predicted += weights[:, no]
+            predicted /= sample.strength + customers
+            probability += predicted
+        smoothed = np.log10((words["count"] + 1) / (self.samples[0].tokens + self.samples[0].vocabulary + 1))
+
+        (lengths,) = loaded(row, "lengths")
+        starts = offsets_of(lengths)[:-1]
         yield {
-            "shard": [shard],
-            "words": _blob(words),
-            "evidence": [strength_evidence(words["count"], words["tables"][:, 0], self.discount, _STRENGTHS)],
-            "tokens": [words["count"].sum()],
-            "vocabulary": [len(words)],
-            "customers": [customers.sum()],
-            "parent_tables": [tables.sum()],
-        }
-
-    def ask_about(self, keys_of: Callable[[pa.RecordBatch], np.ndarray], blocks: Batches) -> Iterator[Columns]:
-        for block in _single_rows(blocks):
-            keys = keys_of(block)
-            yield packets(keys, self.shard_of(keys), block["shard"][0].as_py())
-
-    def word_facts(self, _: int, state: pa.Table) -> Answer:
-        words = from_binaries(state["words"], self.word_type)
-        in_parent = words["customers"] - self.discount * words["parent_tables"]
-        facts = _records(self.word_facts_type, count=words["count"], tables=words["tables"], in_parent=in_parent)
-        return _dictionary(words["word"], facts)
-
-    def pair_facts(self, _: int, state: pa.Table) -> Answer:
-        singles, dishes = from_binaries(state["singles"], np.uint64), from_binaries(state["dishes"], self.dish_type)
-        facts = np.empty(len(singles) + len(dishes), self.pair_facts_type)
-        facts["weight"][: len(singles)] = 1 - self.discount
-        facts["weight"][len(singles) :] = dishes["count"][:, None] - self.discount * dishes["tables"]
-        return _dictionary(np.append(singles, _key_of_pairs(dishes)), facts)
-
-    def score_block(self, samples: Sequence[Sample], _: int, block: pa.Table, answers: Batches) -> Iterator[Columns]:
-        answers = list(answers)
-        pair_of_token, context, word, pair_keys = _block_pairs(block)
-        words = self._received(answers, "word_facts", self.word_facts_type, _block_words(block))
-        weights = self._received(answers, "pair_facts", self.pair_facts_type, pair_keys)["weight"]
-
-        probability, in_context = np.zeros(len(word)), words["count"][context]
-        for no, sample in enumerate(samples):
-            tables, seated = (words[name][:, no].astype(np.float64) for name in ("tables", "in_parent"))
-            in_parent = (seated + self.unseated(sample)) / (_PARENT_STRENGTH + sample.customers)
-            new_table = sample.strength + self.discount * tables
-            probability += (weights[:, no] + new_table[context] * in_parent[word]) / (sample.strength + in_context)
-        smoothed = np.log10((words["count"] + 1) / (samples[0].tokens + samples[0].vocabulary + 1))
-        per_pair = {
-            "n_known": np.minimum(words["count"], 1)[word],
-            "base_score": smoothed[word],
-            "score": np.log10(probability / len(samples)),
-        }
-        lengths = from_binaries(block["lengths"], np.int64)
-        yield {
-            "doc_id": block["doc_ids"].combine_chunks().flatten(),
+            "doc_id": row["doc_ids"].combine_chunks().flatten(),
             "n_tokens": lengths,
-            **{name: np.add.reduceat(values[pair_of_token], offsets_of(lengths)[:-1]) for name, values in per_pair.items()},
+            "n_known": np.add.reduceat((words["count"] > 0).take(block.tokens), starts, dtype=np.int64),
+            "base_score": np.add.reduceat(smoothed.take(block.tokens), starts),
+            "score": np.add.reduceat(np.log10(probability / len(self.samples)).take(block.pair_of_token), starts),
         }
 
-    def _gains(self, pairs: np.ndarray, count: np.ndarray | int, tables: np.ndarray | int) -> Columns:
-        """A new table counts for its restaurant's word, and is a customer for its dish's word in the parent."""
-        (context, word), words = _words_of(pairs)
-        gains = _records(_GAIN, word=words)
-        for name, at, amounts in (("count", word, count), ("tables", context, tables), ("customers", word, tables)):
-            np.add.at(gains[name], at, amounts)
-        return packets(gains, self.shard_of(words))
 
-    def _received(self, answers: list[pa.RecordBatch], column: str, dtype: np.dtype, keys: np.ndarray) -> np.ndarray:
-        records = from_binaries(pa.chunked_array([batch[column] for batch in answers], pa.binary()), dtype)
-        return in_order_asked(records, self.shard_of(keys))
+class _Block:
+    """The `tokens` of a block as places in its distinct `words`, and its distinct pairs of `context` and `word`."""
+
+    def __init__(self, row: pa.RecordBatch | pa.Table) -> None:
+        self.words, self.tokens = loaded(row, "vocabulary", "tokens")
+        self.pair_of_token, pairs = pd.factorize(np.roll(self.tokens, 1) * len(self.words) + self.tokens)
+        self.context = pairs // len(self.words)
+        self.word = pairs - self.context * len(self.words)
+        self.pair_keys = pair_key(self.words.take(self.context), self.words.take(self.word))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model. Its shards lie in the cluster's shared folder and last as long as the application."""
 
-    franchise: _Franchise
+    franchise: Franchise
     samples: tuple[Sample, ...]
     words: DataFrame
     pairs: DataFrame
@@ -250,15 +128,15 @@ class LanguageModel:
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
     def _score_at_once(self, docs: DataFrame) -> DataFrame:
-        franchise = self.franchise
+        scorer = _Scorer(self.franchise, self.samples)
         blocks = stage(map_batches(docs, _encode_blocks, _BLOCKS).withColumn("shard", F.monotonically_increasing_id()))
-        asked_words = map_batches(blocks.rows.drop("tokens"), partial(franchise.ask_about, _block_words), PACKETS)
-        asked_pairs = map_batches(blocks.rows, partial(franchise.ask_about, _block_pair_keys), PACKETS)
+        asked_words = map_batches(blocks.rows.select("shard", "vocabulary"), scorer.ask_about_words, PACKETS)
+        asked_pairs = map_batches(blocks.rows.select("shard", "vocabulary", "tokens"), scorer.ask_about_pairs, PACKETS)
         answers = stack(
-            _look_up(self.words, asked_words, franchise.word_facts).withColumnRenamed("records", "word_facts"),
-            _look_up(self.pairs, asked_pairs, franchise.pair_facts).withColumnRenamed("records", "pair_facts"),
+            look_up(self.words, asked_words, scorer.word_facts).withColumnRenamed("records", "word_facts"),
+            look_up(self.pairs, asked_pairs, scorer.pair_facts).withColumnRenamed("records", "pair_facts"),
         )
-        return restage(blocks, meet(blocks.rows, answers, partial(franchise.score_block, self.samples), _SCORES)).rows
+        return restage(blocks, meet(blocks.rows, answers, scorer.score, _SCORES)).rows
 
 
 def fit_language_model(
@@ -274,165 +152,40 @@ def fit_language_model(
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per row. The
     contexts' common strength is sampled along with the seating. Pairs are counted in `passes`, each of which needs
-    that fraction of the shuffle space, and there is a shard for every `bytes_per_shard` of text.
+    that fraction of the shuffle space, and there is a shard for every `bytes_per_shard` of text. A model of no rows
+    knows only the unknown word, and gives every text the probability 1.
     """
     if not 0 < discount < 1 or samples < 1 or burn_in < 0:
         raise ValueError("The discount must lie between 0 and 1, and at least one sample must be kept.")
     texts = docs.select(F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    franchise = _Franchise(max(_MIN_SHARDS, math.ceil(size / bytes_per_shard)), discount, samples, seed)
-    nothing = docs.sparkSession.range(0).toDF("shard")
-
-    sent = (map_batches(texts, partial(franchise.send_pairs, pass_no, passes), PACKETS) for pass_no in range(passes))
-    counted = [stage(meet(nothing, pairs, franchise.open_restaurants, _PAIR_SHARDS)) for pairs in sent]
-    seated = stack(*(part.rows for part in counted))
-    singles = stage(_holding(seated, "singles")).rows
-    words = stage(meet(nothing, _gains_in(seated), partial(franchise.reseat_parent, discount, 0), _WORD_SHARDS))
-
-    history, superseded = [_sample(words.rows, franchise, 0)], counted
-    for sweep in range(1, burn_in + samples + 1):
-        last, dishes = history[0], _holding(seated, "dishes")
-        asked = map_batches(dishes, franchise.ask_for_draws, PACKETS)
-        drawn = _look_up(_holding(words.rows, "words"), asked, partial(franchise.draws, last, sweep))
-        reseated = stage(meet(dishes, drawn, partial(franchise.reseat, sweep), _PAIR_SHARDS))
-        for part in superseded:
-            part.release()
-        seated, superseded = reseated.rows, [reseated]
-
-        auxiliary = franchise.random(b"auxiliary", sweep).gamma(_PARENT_STRENGTH / discount + last.parent_tables)
-        reseat = partial(franchise.reseat_parent, discount * auxiliary / (last.vocabulary + 1), sweep)
-        words = restage(words, meet(_holding(words.rows, "words"), _gains_in(seated), reseat, _WORD_SHARDS))
-        history.insert(0, _sample(words.rows, franchise, sweep))
-    pairs = stack(singles, _holding(seated, "dishes"))
-    return LanguageModel(franchise, tuple(history[:samples]), _holding(words.rows, "words"), pairs)
+    franchise = Franchise(max(_MIN_SHARDS, math.ceil(size / bytes_per_shard)), discount, seed)
+    return LanguageModel(franchise, *sample_seatings(texts, franchise, burn_in, samples, passes))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the language model on six sevenths of the documents, and give every document's log probability."""
     docs, is_held_out = read_documents(spark, data_dir), in_fold(2, 7)
     model = fit_language_model(docs.where(~is_held_out))
-    train_tokens = F.lit(model.samples[0].tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
-        "doc_id", is_held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
-    )
-
-
-def _holding(shards: DataFrame, column: str) -> DataFrame:
-    return shards.where(F.col(column).isNotNull()).select("shard", column)
-
-
-def _gains_in(pair_shards: DataFrame) -> DataFrame:
-    return pair_shards.where("records IS NOT NULL").select("shard", "sender", "records")
-
-
-def _sample(words: DataFrame, franchise: _Franchise, sweep: int) -> Sample:
-    """Total a seating, and draw the strength from its posterior on a logarithmic grid."""
-    evidence = F.aggregate(
-        F.collect_list("evidence"),
-        F.array_repeat(F.lit(0.0), len(_STRENGTHS)),
-        lambda so_far, more: F.zip_with(so_far, more, lambda a, b: a + b),
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.samples[0].tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
     )
-    sums = [*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _TOTALS), evidence.alias("evidence")]
-    *totals, evidence = words.groupBy(F.col("shard") % math.isqrt(franchise.shards)).agg(*sums).agg(*sums).first()
-    noise = franchise.random(b"strength", sweep).gumbel(size=len(_STRENGTHS))
-    return Sample(*totals, float(_STRENGTHS[np.argmax(evidence + noise)]))
-
-
-def _look_up(table: DataFrame, requests: DataFrame, open_shard: Callable[[int, pa.Table], Answer]) -> DataFrame:
-    """Answer packets of keys from the shards of `table`, with packets addressed to their senders."""
 
-    def receive(shard: int, state: pa.Table, asked: Batches) -> Iterator[Columns]:
-        answer = open_shard(shard, state)
-        for batch in asked:
-            keys, offsets = to_bytes(batch["records"])
-            records = binaries(answer(keys.view(np.uint64)), offsets // 8)
-            yield {"shard": batch["sender"], "sender": batch["shard"], "records": records}
 
-    return meet(table, requests, receive, PACKETS)
-
-
-def _dictionary(keys: np.ndarray, values: np.ndarray) -> Answer:
-    """Look values up by their distinct keys. An unknown key gives zeros."""
-    index, values = pd.Index(keys), np.append(values, np.zeros(1, values.dtype))
-    return lambda asked: values.take(index.get_indexer(asked))
-
-
-def _records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
-    records = np.zeros(len(next(iter(fields.values()))), dtype)
-    for name, values in fields.items():
-        records[name] = values
-    return records
-
-
-def _blob(records: np.ndarray) -> pa.Array:
-    return binaries(records, np.array([0, len(records)]))
-
-
-def _push(seatings: np.ndarray, newest: np.ndarray) -> None:
-    seatings[:] = np.column_stack([newest, seatings[:, :-1]])
-
-
-def _single_rows(batches: Batches) -> Batches:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-
-
-def _added_up(messages: Batches, dtype: np.dtype, key_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """One record per key, sorted, with the sums of the signed fields. Only the totals and one batch are held."""
-    totals = np.empty(0, dtype)
-    for batch in messages:
-        records = np.append(totals, from_binaries(batch["records"], dtype))
-        keys = key_of(records)
-        order = np.argsort(keys)
-        starts, _ = runs(keys[order])
-        totals = records.take(order[starts])
-        for name in (name for name in dtype.names if dtype[name].kind == "i"):
-            totals[name] = np.add.reduceat(records[name][order], starts)
-    return totals
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens, and how many each text has. The context of each is the one before it, cyclically."""
-    words = Words(texts, fold_case=True)
-    return np.insert(words.hashes(), words.first[1:], _END), words.counts + 1
-
-
-def _pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(context * np.uint64(0x9E3779B97F4A7C15) + word)
-
-
-def _key_of_pairs(pairs: np.ndarray) -> np.ndarray:
-    return _pair_key(pairs["context"], pairs["word"])
-
-
-def _key_of_gains(gains: np.ndarray) -> np.ndarray:
-    return gains["word"].copy()
-
-
-def _words_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the pairs' contexts and of their words, and the distinct words that these stand for."""
-    numbers, words = pd.factorize(np.append(pairs["context"], pairs["word"]))
-    return numbers.reshape(2, -1), words
+def _per_sample(shard: pa.Table, name: str) -> np.ndarray:
+    return np.column_stack(loaded(shard.select(["sample", name]).sort_by("sample"), name))
 
 
 def _encode_blocks(batches: Batches) -> Iterator[Columns]:
-    for batch in by_text_size(batches, _BLOCK_BYTES):
-        hashes, lengths = _tokens(batch["text"])
+    for batch in by_text_size(batches, BLOCK_BYTES):
+        hashes, lengths = tokens_of(batch)
         tokens, vocabulary = pd.factorize(hashes)
-        arrays = {"lengths": lengths, "vocabulary": vocabulary, "tokens": tokens.astype(np.uint32)}
-        yield {"doc_ids": [batch["doc_id"].to_pylist()], **{name: _blob(array) for name, array in arrays.items()}}
-
-
-def _block_words(block: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return from_binaries(block["vocabulary"], np.uint64)
-
-
-def _block_pairs(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each token's pair, and of the distinct pairs their context's and word's numbers and their keys."""
-    words, tokens = _block_words(block), from_binaries(block["tokens"], np.uint32).astype(np.int64)
-    pair_of_token, pairs = pd.factorize(np.roll(tokens, 1) * len(words) + tokens)
-    context, word = np.divmod(pairs, len(words))
-    return pair_of_token, context, word, _pair_key(words[context], words[word])
-
-
-def _block_pair_keys(block: pa.RecordBatch) -> np.ndarray:
-    return _block_pairs(block)[-1]
+        arrays = stored(lengths=lengths, vocabulary=vocabulary, tokens=tokens)
+        yield {"doc_ids": [batch["doc_id"].to_pylist()], **arrays}

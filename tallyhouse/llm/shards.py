@@ -6,20 +6,49 @@ then shuffles and sorts thousands of rows where it would otherwise handle millio
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import binaries, runs
+from tallyhouse.llm.arrays import binaries, from_binaries, runs, to_bytes
 from tallyhouse.llm.batches import Batches, Columns, map_batches
 from tallyhouse.operators.joins import stack
 
 PACKETS = "shard long, sender long, records binary"
 
+# Gives one record for each of an array of 64-bit keys.
+Answer = Callable[[np.ndarray], np.ndarray]
+
+
+def stored(shard: int | None = None, **arrays: np.ndarray) -> Columns:
+    """One row of a shard's state, with a binary column per array. Counts and indices take the narrowest type."""
+    row = {"shard": [shard]}
+    for name, values in arrays.items():
+        file = io.BytesIO()
+        np.save(file, _narrowed(values) if values.dtype.kind == "i" else values)
+        row[name] = [file.getvalue()]
+    return row
+
+
+def loaded(state: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """The arrays that were `stored` under the names, in the order of the names and then of the rows."""
+    arrays = (np.load(io.BytesIO(value)) for name in names for value in state[name].drop_null().to_pylist())
+    return [values.astype(np.int64) if values.dtype.kind == "i" else values for values in arrays]
+
+
+def as_records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
+    """A structured array as long as the first of the fields. Those that are not given are zero."""
+    records = np.zeros(len(next(iter(fields.values()))), dtype)
+    for name, values in fields.items():
+        records[name] = values
+    return records
+
 
 def packets(records: np.ndarray, shard: np.ndarray, sender: int = 0) -> Columns:
     """Rows of `PACKETS` that take each of the `records` to its `shard`, in their present order."""
@@ -58,9 +87,52 @@ def meet(
     return map_batches(together, each_shard, schema)
 
 
+def look_up(table: DataFrame, requests: DataFrame, open_shard: Callable[[int, pa.Table], Answer]) -> DataFrame:
+    """Answer packets of keys from the shards of `table`, with packets addressed to their senders."""
+
+    def receive(shard: int, state: pa.Table, asked: Batches) -> Iterator[Columns]:
+        answer = open_shard(shard, state)
+        for batch in asked:
+            keys, offsets = to_bytes(batch["records"])
+            records = binaries(answer(keys.view(np.uint64)), offsets // 8)
+            yield {"shard": batch["sender"], "sender": batch["shard"], "records": records}
+
+    return meet(table, requests, receive, PACKETS)
+
+
+def dictionary(keys: np.ndarray, values: np.ndarray) -> Answer:
+    """Look records up by their distinct keys. An unknown key gives zeros."""
+    index, values = pd.Index(keys), np.append(values, np.zeros(1, values.dtype))
+    return lambda asked: values.take(index.get_indexer(asked))
+
+
+def added_up(messages: Batches, dtype: np.dtype, key_of: Answer, *summed: str) -> dict[str, np.ndarray]:
+    """The fields of one record per key, with the totals of those `summed`. Only these and one batch are held."""
+    totals = {name: np.empty(0, np.int64 if name in summed else dtype[name]) for name in dtype.names}
+    keys = np.empty(0, np.uint64)
+    for batch in messages:
+        records = from_binaries(batch["records"], dtype)
+        keys = np.append(keys, key_of(records))
+        order = np.argsort(keys)
+        starts, _ = runs(keys[order])
+        keys = keys[order[starts]]
+        for name, so_far in totals.items():
+            values = np.append(so_far, records[name])
+            totals[name] = np.add.reduceat(values[order], starts) if name in summed else values[order[starts]]
+    return totals
+
+
+def single_rows(batches: Batches) -> Batches:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(-1 - counts.max(initial=0)))
+
+
 def _by_shard(shard: np.ndarray) -> np.ndarray:
     # NumPy sorts narrow integers by radix.
-    return np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    return np.argsort(_narrowed(shard), kind="stable")
 
 
 def _uniform_parts(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:

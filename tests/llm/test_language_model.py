@@ -11,11 +11,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import from_binaries
+from tallyhouse.llm.franchise import pair_key
 from tallyhouse.llm.language_model import LanguageModel, fit_language_model, language_model_scores
 from tallyhouse.llm.seating import TableSampler, strength_evidence
+from tallyhouse.llm.shards import loaded
 from tallyhouse.llm.words import Words
 from tests.llm.support import documents, odd_documents, sample_rows, small_batches, words_of
 
@@ -79,26 +82,39 @@ def test_the_evidence_peaks_near_the_strength_that_seated_the_customers():
     assert strengths[strength_evidence(np.full(len(tables), 100), tables, 0.5, strengths).argmax()] == 10
 
 
+def seatings_by_key(shards: DataFrame, keys: str, name: str) -> dict[int, np.ndarray]:
+    """For each key of the shards, its values of one array in all samples."""
+    rows, values = shards.toArrow().sort_by("sample"), {}
+    for shard in rows["shard"].unique():
+        own, *samples = loaded(rows.filter(pc.field("shard") == shard), keys, name)
+        values.update(zip(own.tolist(), np.column_stack(samples), strict=True))
+    return values
+
+
 def test_scores_are_the_mean_predictions_of_consistent_seatings(spark, model):
     pairs = Counter(pair for _, text in TRAINING for pair in pairwise([END, *tokens_of(text)]))
-    names = sorted({word for _, word in pairs} - {END})
-    name_of = {0: END, **dict(zip(Words(pa.array(names)).hashes().tolist(), names, strict=True))}
-    dishes = from_binaries(model.pairs.toArrow()["dishes"], model.franchise.dish_type)
-    words = {name_of[row["word"]]: row for row in from_binaries(model.words.toArrow()["words"], model.franchise.word_type)}
-    tables = {pair: np.ones(2) for pair in pairs} | {(name_of[u], name_of[w]): t for u, w, _, t in dishes}
+    counts = Counter(word for _, word in pairs.elements())
+    words = sorted(counts)
+    key_of = dict(zip(words, [0, *Words(pa.array(words)).hashes().tolist()], strict=True))
+    pair_keys = pair_key(*np.array([[key_of[word] for word in pair] for pair in pairs], np.uint64).T).tolist()
+    dishes = seatings_by_key(model.pairs, "dishes", "tables")
+    tables = {pair: dishes.get(key, np.ones(2)) for pair, key in zip(pairs, pair_keys, strict=True)}
     own_tables, sent = Counter(), Counter()
     for (context, word), seated in tables.items():
         assert 1 <= seated.min() <= seated.max() <= pairs[context, word]
         own_tables[context], sent[word] = own_tables[context] + seated, sent[word] + seated
-    assert any((seated > 1).any() for seated in tables.values())
-    assert all((row["tables"] == own_tables[word]).all() and (row["customers"] == sent[word]).all() for word, row in words.items())
+    assert len(dishes) == sum(count > 1 for count in pairs.values())
+    assert any(first != second for first, second in dishes.values())
+    for name, expected in (("tables", own_tables), ("customers", sent)):
+        found = seatings_by_key(model.words, "words", name)
+        assert all((found[key_of[word]] == expected[word]).all() for word in words)
 
-    strength, counts = np.array([sample.strength for sample in model.samples]), Counter(w for _, w in pairs.elements())
-    unseated = (1 + 0.8 * sum(row["parent_tables"] for row in words.values())) / (len(words) + 1)
-    all_sent = sum(sent.values())
+    parent_tables, all_sent = seatings_by_key(model.words, "words", "parent_tables"), sum(sent.values())
+    strength = np.array([sample.strength for sample in model.samples])
+    unseated = (1 + 0.8 * sum(parent_tables.values())) / (len(words) + 1)
 
     def probability(context: str, word: str) -> float:
-        in_parent = (sent[word] - 0.8 * (words[word]["parent_tables"] if word in words else 0) + unseated) / (1 + all_sent)
+        in_parent = (sent[word] - 0.8 * parent_tables.get(key_of.get(word), 0) + unseated) / (1 + all_sent)
         own = pairs[context, word] - 0.8 * tables.get((context, word), 0)
         return np.mean((own + (strength + 0.8 * own_tables[context]) * in_parent) / (strength + counts[context]))
 
