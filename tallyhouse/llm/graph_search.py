@@ -18,7 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binaries, from_binaries, lists, offsets_of, owners, place_in_run, portions, runs
+from tallyhouse.llm.arrays import (
+    binaries,
+    from_binaries,
+    lists,
+    offsets_of,
+    opens_run,
+    owners,
+    place_in_run,
+    portions,
+    runs,
+)
 from tallyhouse.llm.batches import Batches, Columns, map_batches, numbers, stage
 from tallyhouse.llm.corpus import read_embeddings
 from tallyhouse.llm.neighbour_graph import (
@@ -31,15 +41,18 @@ from tallyhouse.llm.neighbour_graph import (
     unpacked_vectors,
     usable_vectors,
 )
-from tallyhouse.llm.shards import PACKETS, meet, packets
+from tallyhouse.llm.shards import PACKETS, as_records, meet, packets
 from tallyhouse.operators.joins import skew_join, stack
 
 _QUERIES_PER_BLOCK = 64
 _ENTRY_NODES = 32
-_PAIRS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE, _PAIRS_IN_CACHE = 1 << 16, 1 << 9
+_MET = [("query", "<i8"), ("node", "<i8"), ("score", "<f8")]
+_ENTRY = np.dtype([*_MET, ("is_open", bool)])
 # A finished search has a `shortlist` of nodes, and an open one has the other columns.
 _SEARCHES = """
-    shard long, query long, vector binary, beam binary, floor double, wanted array<long>, shortlist array<long>"""
+    shard long, query long, vector binary, beam binary, open_links binary, floor double, wanted array<long>,
+    shortlist array<long>"""
 _REQUESTS = "shard long, sender long, vector binary, floor double, wanted array<long>"
 
 
@@ -47,6 +60,7 @@ _REQUESTS = "shard long, sender long, vector binary, floor double, wanted array<
 class _Walk:
     """The work of single graph shards and blocks of queries."""
 
+    size: int
     dimension: int
     width: int
     nodes_per_shard: int
@@ -54,9 +68,12 @@ class _Walk:
     shortlist: int
 
     @property
-    def entry_type(self) -> np.dtype:
-        """A node in a query's beam. Its links are wiped once they have been followed."""
-        return np.dtype([("query", "<i8"), ("node", "<i8"), ("score", "<f8"), ("links", "<i8", (self.width,))])
+    def node_type(self) -> np.dtype:
+        return np.min_scalar_type(-1 - self.size)
+
+    @property
+    def answer_type(self) -> np.dtype:
+        return np.dtype([*_MET, ("links", self.node_type, (self.width,))])
 
     def start(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -71,9 +88,7 @@ class _Walk:
     def ask(self, searches: Batches) -> Iterator[Columns]:
         """Split each query's sorted `wanted` nodes by shard."""
         for batch in searches:
-            lengths = pc.list_value_length(batch["wanted"]).to_numpy()
-            for part in portions(lengths, _PAIRS_AT_ONCE):
-                row, node = part.start + owners(lengths[part]), batch["wanted"][part].flatten().to_numpy()
+            for row, node in _wanted_pairs(batch):
                 starts, sizes = runs(row, node // self.nodes_per_shard)
                 yield {
                     "shard": node[starts] // self.nodes_per_shard,
@@ -84,63 +99,74 @@ class _Walk:
 
     def answer(self, shard: int, nodes: pa.Table, requests: Batches) -> Iterator[Columns]:
         nodes = nodes.sort_by("node")
-        vectors, links = unpacked_vectors(nodes["vector"], self.dimension), padded(nodes["links"], self.width, NO_NODE)
+        vectors = unpacked_vectors(nodes["vector"], self.dimension)
+        links = padded(nodes["links"], self.width, NO_NODE).astype(self.node_type)
         for batch in requests:
-            asking, (query, floor) = unpacked_vectors(batch["vector"], self.dimension), numbers(batch, "sender", "floor")
-            lengths = pc.list_value_length(batch["wanted"]).to_numpy()
-            for part in portions(lengths, _PAIRS_AT_ONCE):
-                row, node = part.start + owners(lengths[part]), batch["wanted"][part].flatten().to_numpy()
+            asking = unpacked_vectors(batch["vector"], self.dimension)
+            query, floor = numbers(batch, "sender", "floor")
+            for row, node in _wanted_pairs(batch):
                 place = node - shard * self.nodes_per_shard
-                score = np.einsum("ij,ij->i", asking[row], vectors[place])
+                parts = (slice(start, start + _PAIRS_IN_CACHE) for start in range(0, len(row), _PAIRS_IN_CACHE))
+                score = np.concatenate([np.einsum("ij,ij->i", asking[row[at]], vectors[place[at]]) for at in parts])
                 good = np.flatnonzero(score >= floor[row])
-                fields = [query[row[good]], node[good], score[good], links[place[good]]]
-                yield packets(np.rec.fromarrays(fields, self.entry_type), fields[0] // _QUERIES_PER_BLOCK)
+                met = {"query": query[row[good]], "node": node[good], "score": score[good], "links": links[place[good]]}
+                yield packets(as_records(self.answer_type, **met), met["query"] // _QUERIES_PER_BLOCK)
 
     def advance(self, follow: int, block: int, searches: pa.Table, answers: Batches) -> Iterator[Columns]:
         """Take answers into the beams of a block, and want the links of each beam's `follow` best open nodes."""
         searches = searches.sort_by("query")
-        query, beam = searches["query"].to_numpy(), from_binaries(searches["beam"], self.entry_type).copy()
-        for batch in answers:
-            beam = np.append(beam, from_binaries(batch["records"], self.entry_type))
-            beam = beam.take(best_per_owner(beam["query"], beam["node"], beam["score"], self.beam))
+        query, (beam, links) = searches["query"].to_numpy(), self._merged(searches, answers)
         row, place = np.searchsorted(query, beam["query"]), place_in_run(beam["query"])
         floor = np.full(len(query), -np.inf)
         floor[row[place == self.beam - 1]] = beam["score"][place == self.beam - 1]
 
-        span = max(beam["links"].max(), beam["node"].max()) + 1
-        leads = row[:, None] * span + beam["links"]
-        is_lead = beam["links"] != NO_NODE
-        is_lead[is_lead] = ~np.isin(leads[is_lead], row * span + beam["node"])
-        followed = np.flatnonzero(is_lead.any(axis=1))
-        followed = followed[place_in_run(row[followed]) < follow]
-        asker, wanted = np.divmod(np.unique(leads[followed][is_lead[followed]]), span)
-        is_lead[followed] = False
-        beam["links"][~is_lead] = NO_NODE
-
-        is_open = np.bincount(asker, minlength=len(query)) > 0
+        is_lead = links != NO_NODE
+        entry = np.nonzero(is_lead)[0]
+        leads = row[entry] * self.size + links[is_lead]
+        is_new = ~np.isin(leads, row * self.size + beam["node"])
+        beam["is_open"] = np.bincount(entry[is_new], minlength=len(beam)) > 0
+        beam["is_open"][beam["is_open"]] = place_in_run(row[beam["is_open"]]) >= follow
+        leads = np.sort(leads[is_new & ~beam["is_open"][entry]])
+        asker, wanted = np.divmod(leads[opens_run(leads)], self.size)
+
+        goes_on = np.bincount(asker, minlength=len(query)) > 0
+        open_links = np.bincount(row[beam["is_open"]], minlength=len(query)) * self.width
         state = {
             "shard": pa.array(np.full(len(query), block)),
             "query": searches["query"],
             "vector": searches["vector"],
             "beam": binaries(beam, offsets_of(np.bincount(row))),
+            "open_links": binaries(links[beam["is_open"]], offsets_of(open_links)),
             "floor": pa.array(floor),
             "wanted": lists(wanted, asker, len(query)),
         }
-        yield {name: values.filter(is_open) for name, values in state.items()}
+        yield {name: values.filter(goes_on) for name, values in state.items()}
         shortlists = lists(beam["node"][place < self.shortlist], row[place < self.shortlist], len(query))
-        yield {"query": query[~is_open], "shortlist": shortlists.filter(~is_open)}
+        yield {"query": query[~goes_on], "shortlist": shortlists.filter(~goes_on)}
+
+    def _merged(self, searches: pa.Table, answers: Batches) -> tuple[np.ndarray, np.ndarray]:
+        """The beams with the answers taken in, and the links of their nodes. Those that were followed have none."""
+        beam = from_binaries(searches["beam"], _ENTRY).copy()
+        links = np.full((len(beam), self.width), NO_NODE, self.node_type)
+        links[beam["is_open"]] = from_binaries(searches["open_links"], self.node_type).reshape(-1, self.width)
+        for batch in answers:
+            met = from_binaries(batch["records"], self.answer_type)
+            beam = np.append(beam, as_records(_ENTRY, **{name: met[name] for name, _ in _MET}))
+            best = best_per_owner(beam["query"], beam["node"], beam["score"], self.beam)
+            beam, links = beam.take(best), np.vstack([links, met["links"]])[best]
+        return beam, links
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, results: int = 20, beam: int = 128) -> DataFrame:
+def search(graph: NeighbourGraph, queries: DataFrame, results: int = 20, beam: int = 256) -> DataFrame:
     """The best `results` vectors found for each of the `usable_vectors` of `queries`, less those with its own id.
 
     Rows are `query_id`, `rank` from 1, `vec_id` and `score`, the inner product of the original vectors in double
     precision. Ties go to the smaller id. Queries that share an id are answered one by one. A wider `beam` finds more
-    of the true nearest, and in a graph of no more nodes than that it finds them all.
+    of the true nearest, and in a graph of no more nodes than that it finds them all. Choose it by `measure_recall`.
     """
     if not 0 < results < min(beam, graph.ids_per_node):
         raise ValueError("results must be positive, and less than both the beam and the graph's ids_per_node.")
-    walk = _Walk(graph.dimension, graph.width, graph.nodes_per_shard, beam, 2 * results)
+    walk = _Walk(graph.size, graph.dimension, graph.width, graph.nodes_per_shard, beam, 2 * results)
     queries = stage(_with_entry_nodes(usable_vectors(queries), graph)).rows
     searches, finished, superseded = map_batches(queries, walk.start, _SEARCHES), [], []
     for hop in count():
@@ -148,24 +174,53 @@ def search(graph: NeighbourGraph, queries: DataFrame, results: int = 20, beam: i
         answers = meet(graph.links, requests, walk.answer, PACKETS)
         # The first hops follow few nodes, as most of an early beam is about to be displaced.
         advance = partial(walk.advance, min(beam, 4 ** (hop + 1)))
-        state = stage(meet(searches.select("shard", "query", "vector", "beam"), answers, advance, _SEARCHES))
+        state = stage(meet(searches.drop("floor", "wanted", "shortlist"), answers, advance, _SEARCHES))
         while superseded:
             superseded.pop().release()
         still_open, done = state.rows.agg(F.count("shard"), F.count("shortlist")).first()
-        if done or not still_open:
-            finished.append(state.rows.where("shortlist IS NOT NULL").select("query", F.explode("shortlist").alias("node")))
-        else:
-            superseded.append(state)
+        (superseded if still_open and not done else finished).append(state)
         if not still_open:
-            return _ranked(stack(*finished), queries, graph.nodes, results)
+            shortlisted = stack(*(part.rows.select("query", F.explode("shortlist").alias("node")) for part in finished))
+            return _ranked(shortlisted, queries, graph.nodes, results)
         searches = state.rows.where("shard IS NOT NULL")
 
 
+def measure_recall(
+    found: DataFrame, queries: DataFrame, vectors: DataFrame, results: int = 20, sample: int = 200
+) -> float:
+    """The share of the true best `results` that `found` lists, by comparing `sample` queries with all vectors."""
+    asked = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
+    query_id, dimension = asked["vec_id"].to_numpy(), pc.max(pc.list_value_length(asked["embedding"])).as_py() or 1
+    asking = padded(asked["embedding"], dimension, 0)
+
+    def best_in_batch(batches: Batches) -> Iterator[Columns]:
+        for batch in (batch.sort_by("vec_id") for batch in batches):
+            scores = asking @ padded(batch["embedding"], dimension, 0).T
+            best = np.argsort(-scores, kind="stable")[:, : results + 1]
+            yield {
+                "query_id": np.repeat(query_id, best.shape[1]),
+                "vec_id": batch["vec_id"].take(best.ravel()),
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+
+    candidates = map_batches(usable_vectors(vectors), best_in_batch, "query_id long, vec_id long, score double")
+    exact = _best(candidates, "query_id", results).select("query_id", "vec_id")
+    listed = exact.join(found, exact.columns, "left").agg(F.avg(F.col("rank").isNotNull().cast("int"))).first()[0]
+    return 1.0 if listed is None else listed
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20, results: int = 20) -> DataFrame:
     """Find the nearest embeddings, by inner product, of those whose id is divisible by `query_every`."""
     vectors = read_embeddings(spark, data_dir)
     graph = build_neighbour_graph(vectors, ids_per_node=results + 1)
-    return search(graph, vectors.where(F.col("vec_id") % query_every == 0), results, beam=max(128, 4 * results))
+    return search(graph, vectors.where(F.col("vec_id") % query_every == 0), results)
+
+
+def _wanted_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and their `wanted` nodes, a bounded number at a time."""
+    lengths = pc.list_value_length(batch["wanted"]).to_numpy()
+    for part in portions(lengths, _PAIRS_AT_ONCE):
+        yield part.start + owners(lengths[part]), batch["wanted"][part].flatten().to_numpy()
 
 
 def _with_entry_nodes(queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
@@ -182,6 +237,10 @@ def _ranked(shortlisted: DataFrame, queries: DataFrame, nodes: DataFrame, result
     asking = queries.selectExpr("query", "vec_id AS query_id", "embedding AS asked")
     product = "aggregate(zip_with(asked, embedding, (a, b) -> coalesce(a * b, 0)), 0D, (sum, term) -> sum + term)"
     scored = shortlisted.join(nodes, "node").join(asking, "query").withColumn("score", F.expr(product))
-    found = scored.select("query", "query_id", "score", F.explode("vec_ids").alias("vec_id")).where("vec_id <> query_id")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= results).select("query_id", "rank", "vec_id", "score")
+    found = scored.select("query", "query_id", "score", F.explode("vec_ids").alias("vec_id"))
+    return _best(found, "query", results).select("query_id", "rank", "vec_id", "score")
+
+
+def _best(candidates: DataFrame, query: str, results: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(query).orderBy(F.desc("score"), "vec_id"))
+    return candidates.where("vec_id <> query_id").withColumn("rank", rank).where(F.col("rank") <= results)

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binaries, from_binaries, mix, opens_run, owners, place_in_run, ranges
 from tallyhouse.llm.batches import Batches, Columns, map_batches, numbers, restage, stage
-from tallyhouse.llm.shards import PACKETS, meet, packets
-from tallyhouse.operators.joins import skew_join, stack
+from tallyhouse.llm.shards import PACKETS, as_records, meet, packets
+from tallyhouse.operators.joins import stack
 from tallyhouse.operators.running import RANGE_SLICE, running_sums, with_range_slices
 
 NO_NODE = -1
 
+_FIRST_PROPOSALS = 3
 _EDGE = np.dtype([("node", "<i8"), ("neighbour", "<i8"), ("score", "<f8")])
 _LISTS = "shard long, node long, vector binary, neighbours array<long>, scores array<double>, fresh array<boolean>"
 
@@ -58,7 +59,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def build_neighbour_graph(
     vectors: DataFrame,
-    degree: int = 24,
+    degree: int = 32,
     tolerance: float = 0.05,
     max_iterations: int = 20,
     ids_per_node: int = 101,
@@ -74,7 +75,7 @@ def build_neighbour_graph(
     start = partial(_random_lists, size, dimension, degree, nodes_per_shard)
     lists = stage(map_batches(nodes.select("node", "embedding"), start, _LISTS))
     for iteration in range(max_iterations):
-        compare = partial(_local_joins, dimension, nodes_per_shard)
+        compare = partial(_local_joins, dimension, nodes_per_shard, iteration == 0)
         proposals = map_batches(_neighbourhoods(lists.rows, degree, iteration), compare, PACKETS)
         lists = restage(lists, meet(lists.rows.drop("fresh"), proposals, partial(_accept, degree), _LISTS))
         replaced = lists.rows.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
@@ -184,7 +185,7 @@ def _whole_hubs(batches: Batches) -> Iterator[pa.Table]:
     yield from unfinished
 
 
-def _local_joins(dimension: int, nodes_per_shard: int, batches: Batches) -> Iterator[Columns]:
+def _local_joins(dimension: int, nodes_per_shard: int, is_random: bool, batches: Batches) -> Iterator[Columns]:
     """Propose two members of a hub to each other if one of them is new there and their score beats the worst kept."""
     for rows in _whole_hubs(batches):
         hub, member, is_fresh, floor = numbers(rows, "hub", "member", "is_fresh", "floor")
@@ -196,10 +197,14 @@ def _local_joins(dimension: int, nodes_per_shard: int, batches: Batches) -> Iter
 
         vectors, is_fresh = unpacked_vectors(rows["vector"], dimension)[row], is_fresh[row]
         scores = vectors @ vectors.transpose(0, 2, 1)
-        is_wanted = scores > np.where(row >= 0, floor[row], np.inf)[:, :, None]
-        is_wanted &= (is_fresh[:, :, None] | is_fresh[:, None]) & (row >= 0)[:, None] & ~np.eye(row.shape[1], dtype=bool)
+        np.copyto(scores, -np.inf, where=(row < 0)[:, None] | np.eye(row.shape[1], dtype=bool))
+        floor = floor[row]
+        if is_random:
+            # There is no score to beat yet. A node hears from so many hubs that the best few of each fill its list.
+            floor = np.nextafter(np.sort(scores)[:, :, -min(_FIRST_PROPOSALS, row.shape[1])], -np.inf)
+        is_wanted = (scores > np.where(row < 0, np.inf, floor)[:, :, None]) & (is_fresh[:, :, None] | is_fresh[:, None])
         at, one, other = np.nonzero(is_wanted)
-        edges = np.rec.fromarrays([member[row[at, one]], member[row[at, other]], scores[is_wanted]], _EDGE)
+        edges = as_records(_EDGE, node=member[row[at, one]], neighbour=member[row[at, other]], score=scores[is_wanted])
         yield packets(edges, edges["node"] // nodes_per_shard)
 
 
@@ -207,8 +212,8 @@ def _accept(degree: int, shard: int, lists: pa.Table, proposals: Batches) -> Ite
     """Merge a stream of proposals into the lists of one shard's nodes."""
     lists = lists.sort_by("node")
     node = lists["node"].to_numpy()
-    flat = (pc.list_flatten(lists[name]).to_numpy() for name in ("neighbours", "scores"))
-    edges = np.rec.fromarrays([np.repeat(node, degree), *flat], _EDGE)
+    neighbour, score = (pc.list_flatten(lists[name]).to_numpy() for name in ("neighbours", "scores"))
+    edges = as_records(_EDGE, node=np.repeat(node, degree), neighbour=neighbour, score=score)
     edges = edges[edges["score"] > -np.inf]
     is_fresh, floor = np.zeros(len(edges), bool), np.full(len(node), -np.inf)
     for batch in proposals:

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from tallyhouse.llm.graph_search import nearest_neighbours, search
+from tallyhouse.llm.graph_search import measure_recall, nearest_neighbours, search
 from tallyhouse.llm.neighbour_graph import NeighbourGraph, build_neighbour_graph
 from tests.llm.support import sample_rows, table, with_clashing_columns
 
@@ -20,7 +20,7 @@ def by_brute_force(queries: list[tuple], vectors: list[tuple], results: int = 20
     for query_id, query in queries:
         scores = (matrix * query).sum(axis=1)
         best = [at for at in np.lexsort((ids, -scores)) if ids[at] != query_id][:results]
-        rows += [(query_id, rank, int(ids[at]), pytest.approx(scores[at], rel=1e-12)) for rank, at in enumerate(best, 1)]
+        rows += [(query_id, rank, ids[at], pytest.approx(scores[at], rel=1e-12)) for rank, at in enumerate(best, 1)]
     return rows
 
 
@@ -57,20 +57,24 @@ def test_descent_finds_most_true_neighbours_with_bounded_lists(graph):
     scores = matrix @ matrix.T
     np.fill_diagonal(scores, -np.inf)
     assert len(links) == graph.size == 2801 and max(map(len, links)) <= graph.width
-    assert np.mean([np.isin(best, own).mean() for best, own in zip(np.argsort(-scores)[:, :16], links, strict=True)]) > 0.8
+    assert np.mean(list(map(np.isin, np.argsort(-scores)[:, :16], links))) > 0.8
 
 
 def test_recall_under_skew_for_indexed_and_new_queries(spark, graph):
     vectors = skewed_vectors()
     indexed, new = vectors[::20], list(enumerate(np.random.default_rng(1).normal(size=(60, 16)).tolist(), 10**6))
-    found = search(graph, table(spark, SCHEMA, [*indexed, *new])).collect()
+    result = search(graph, table(spark, SCHEMA, [*indexed, *new]), beam=128)
+    found = result.collect()
     assert len(found) == 20 * (len(indexed) + len(new))
     for queries in (indexed, new):
         assert recall(found, by_brute_force(queries, vectors)) >= 0.95
+    measured = measure_recall(result.where("rank > 5"), table(spark, SCHEMA, new), table(spark, SCHEMA, vectors))
+    assert measured == pytest.approx(recall([row for row in found if row.rank > 5], by_brute_force(new, vectors)), 0.01)
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(9, [1.0, 0.0]), (3, [1.0, 0.0]), (5, [1.0, 7.0]), (4, [-2.0, 0.0]), (-20, [1e30, -1e30]), (6, [0.5, 0.0])]
+    usable = [(9, [1.0, 0.0]), (3, [1.0, 0.0]), (5, [1.0, 7.0]), (4, [-2.0, 0.0])]
+    usable += [(-20, [1e30, -1e30]), (6, [0.5, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [*usable[:-1], (6, [0.5]), usable[0], (None, [1.0, 1.0]), *enumerate(unusable, 100)]
     vectors = with_clashing_columns(table(spark, SCHEMA, rows))
