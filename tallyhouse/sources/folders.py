@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -38,6 +39,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal_pattern(path: str) -> str:
+    """A glob that matches just this path. Spark's readers take every path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    file_system, location = _on_file_system(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     file_system, _ = _on_file_system(spark, path)
     return file_system.getUri().getScheme() == "file"
@@ -75,21 +86,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder:
+class OwnFolder:
+    """A folder that did not exist until this object made it. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _on_file_system(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
+class ScratchFolder(OwnFolder):
     """A new folder for intermediate results. It lasts at most until its `scratch_scope`, or this application, ends."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self.path = f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}"
-        self._file_system, self._location = _on_file_system(spark, self.path)
-        self._file_system.mkdirs(self._location)
+        super().__init__(spark, f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}")
         if scope := _scratch_scope.get(None):
             scope.callback(self.remove)
         else:
             self._file_system.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
-
 
 def scratch_folder(spark: SparkSession) -> str:
     return ScratchFolder(spark).path

@@ -5,9 +5,10 @@ Each takes one writer at a time, and lets a failed or repeated write be run agai
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhouse.operators.joins import repeat_rows, stack
-from tallyhouse.sources.folders import matching_paths, output_folder, path_exists
+from tallyhouse.sources.folders import OwnFolder, bytes_in, matching_paths, output_folder, path_exists
 
 _REPLACE = "replace"
 _APPEND = "append"
 _MERGE = "merge"
+# Followed by a number. Such a write stands for all the writes after that one.
+_SINCE = "since"
 _WRITE_NO = "_write_no"
 
 
@@ -40,15 +43,24 @@ class Table:
     Spark's overwrite deletes a folder before it computes the new rows, so a crash leaves nothing to read and a
     job cannot rewrite the table it reads. Here each write goes to a folder of its own, `<number>-<mode>-<label>`,
     and counts only once Spark has put `_SUCCESS` there. The table is its last replacing write and the writes after
-    it. Nothing is ever deleted: earlier versions stay as an audit trail.
+    it. A table that is given its `schema` reads as empty until it is first written.
 
-    A table that is given its `schema` reads as empty until it is first written.
+    Once there are `MAX_WRITES` of those, the newest are folded into one. An older write is taken in only if it is at
+    most twice as large as all the newer, so small changes never cause a large base to be rewritten.
+
+    A version that this object wrote is removed when it has been superseded for `RETENTION`, which keeps the folder
+    of an endless job bounded. What earlier runs wrote is never deleted; see `superseded_folders`.
     """
 
+    MAX_WRITES = 32
+    RETENTION = timedelta(hours=1)
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
         self._schema = schema
+        self._own_folders: dict[int, OwnFolder] = {}
+        self._superseded_at: dict[int, float] = {}
 
     def replace(self, rows: DataFrame, label: str = "load") -> None:
         """Make `rows` the whole content, even if there are none."""
@@ -81,9 +93,13 @@ class Table:
         return self._scan(self.folders())
 
     def folders(self) -> list[str]:
-        """The folders that hold the content. All others below the table's path may be archived."""
+        """The folders that hold the content."""
         return [write.path for write in self._current_writes()]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions and of failed writes. They may be archived while no job is writing."""
+        return sorted({write.path for write in self._all_writes()}.difference(self.folders()))
+
     def compact(self) -> None:
         """Rewrite the content as a single write, so that readers no longer open every earlier one."""
         self.replace(self.read(), self.label())
@@ -95,15 +111,17 @@ class Table:
 
     def _current_writes(self) -> Iterator[_Write]:
         """The finished writes that count, newest first."""
-        newer_label = None
+        newer_label, folded_since = None, float("inf")
         for write in self._all_writes():
             was_retried = write.mode == _APPEND and write.label == newer_label
-            if was_retried or not path_exists(self.spark, f"{write.path}/_SUCCESS"):
+            if was_retried or write.number > folded_since or not path_exists(self.spark, f"{write.path}/_SUCCESS"):
                 continue
             yield write
             if write.mode == _REPLACE:
                 return
             newer_label = write.label
+            if write.mode.startswith(_SINCE):
+                newer_label, folded_since = None, int(write.mode.removeprefix(_SINCE))
 
     def _all_writes(self) -> list[_Write]:
         writes = []
@@ -113,12 +131,39 @@ class Table:
         return sorted(writes, reverse=True)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+        writes = list(self._current_writes())
+        self._expire(writes)
+        if len(writes) >= self.MAX_WRITES and (mode == _MERGE or mode == _APPEND and label != writes[0].label):
+            self._fold(writes)
+        self._store(rows, mode, label)
+
+    def _fold(self, writes: list[_Write]) -> None:
+        sizes, count = [bytes_in(self.spark, write.path) for write in writes], 2
+        while count < len(writes) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        if count == len(writes):
+            self._store(self.read().hint("rebalance"), _REPLACE, writes[0].label)
+        else:
+            rows = self._net_effect([write.path for write in writes[:count]])
+            self._store(rows.hint("rebalance"), f"{_SINCE}{writes[count].number}", writes[0].label)
+
+    def _expire(self, current: list[_Write]) -> None:
+        now = time.monotonic()
+        for number in self._own_folders.keys() - {write.number for write in current}:
+            if now - self._superseded_at.setdefault(number, now) >= self.RETENTION.total_seconds():
+                self._own_folders.pop(number).remove()
+                del self._superseded_at[number]
+
+    def _store(self, rows: DataFrame, mode: str, label: str) -> None:
         number = 1 + max((write.number for write in self._all_writes()), default=0)
+        folder = self._own_folders[number] = OwnFolder(self.spark, f"{self.path}/{number:08d}-{mode}-{label}")
         rows = self._stored_form(rows, number)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:08d}-{mode}-{label}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path, "append")
         self._schema = rows.schema
 
+    def _net_effect(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders)
+
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
         return rows
 
@@ -126,38 +171,44 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key. A merge writes only the rows it touches; readers get the newest of each key.
 
-    After `MAX_WRITES` merges the table is compacted, which bounds the versions that a reader has to sort out.
+    Each stored row has the number of its write, which is negative if the row says that its key was removed.
     """
 
-    MAX_WRITES = 64
-
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None):
         super().__init__(spark, path, schema and StructType([*schema, StructField(_WRITE_NO, IntegerType())]))
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, label: str = "load") -> None:
-        """Update the keys that exist and insert the others. `rows` must hold each key at most once."""
+    def upsert(self, rows: DataFrame, label: str = "load", instead_of: DataFrame | None = None) -> None:
+        """Update the keys that exist and insert the others. `rows` must hold each key at most once.
+
+        The keys of `instead_of` that `rows` lacks are removed.
+        """
+        if instead_of is not None:
+            removed = instead_of.select(*self.key).subtract(rows.select(*self.key))
+            rows = stack(rows, removed.withColumn(_WRITE_NO, F.lit(-1)))
         self._write(rows, _MERGE, label)
-        if len(self.folders()) > self.MAX_WRITES:
-            self.compact()
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those that occur in `keys`."""
-        folders = self.folders()
-        versions = self._scan(folders)
-        if keys is not None:
-            versions = versions.join(keys.select(*self.key).distinct(), self.key, "semi")
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE_NO))
-            versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return versions.drop("_age", _WRITE_NO)
+        """The current row of every key, or of those that agree with a row of `keys` in the key columns that it has."""
+        return self._net_effect(self.folders(), keys).where(F.col(_WRITE_NO) > 0).drop(_WRITE_NO)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """`rows` together with the stored rows of the same keys: all that a merge has to combine."""
         return rows.unionByName(self.read(keys=rows)) if self.exists() else rows
 
+    def _net_effect(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        versions = self._scan(folders)
+        if keys is not None:
+            known = [name for name in self.key if name in keys.columns]
+            versions = versions.join(keys.select(*known).distinct(), known, "semi")
+        if len(folders) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.abs(_WRITE_NO).desc())
+            versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return versions.drop("_age")
+
     def _stored_form(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn(_WRITE_NO, F.lit(number))
+        is_removal = F.col(_WRITE_NO) < 0 if _WRITE_NO in rows.columns else F.lit(False)
+        return rows.withColumn(_WRITE_NO, F.when(is_removal, -number).otherwise(number))
 
 
 class DailyTable:
