@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.reuse import materialize
 from tallyhouse.session import task_count
 
 # The most rows of any one key that should meet in one task. A key with more is hot.
 ROWS_PER_TASK = 50_000
 SCATTER = "_scatter"
 _SAMPLED_ROWS_PER_TASK = 100
-_MAX_HOT_KEYS = 1_000
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -52,17 +52,20 @@ def salt_of(columns: Sequence[str]) -> str:
     return "hash({})".format(", ".join(f"`{name}`" for name in columns))
 
 
-def find_hot_keys(columns: Mapping[str, DataFrame], rows_per_task: int = ROWS_PER_TASK) -> dict[str, list]:
-    """For each named one-column DataFrame, the values, None included, that probably fill more than one task.
+def find_hot_keys(*keys: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> dict[str, DataFrame]:
+    """For each column name that has any, all its `value`s, null included, that probably fill more than one task.
 
-    The answer comes from one pass that counts a sample, and lists only the hottest values. It steers how work is
-    spread, never what it returns: a value that is not listed is handled in the ordinary way.
+    Columns of the same name count together, and all have one type. The answer comes from one pass over each
+    DataFrame that counts a sample. It steers how work is spread, never what it returns.
     """
-    values = stack(*(rows.toDF("value").selectExpr("value", f"'{name}' AS name") for name, rows in columns.items()))
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    counts = values.sample(fraction, seed=0).groupBy("name", "value").count()
-    hottest = counts.where(f"count > {fraction * rows_per_task}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return {name: [row.value for row in hottest if row.name == name] for name in columns}
+    values = stack(*(rows.sample(fraction, seed=0).unpivot([], rows.columns, "name", "value") for rows in keys))
+    hot = values.groupBy("name", "value").count().where(f"count > {fraction * rows_per_task}")
+    if hot.isEmpty():
+        return {}
+    hot = materialize(hot)
+    names = (row.name for row in hot.select("name").distinct().collect())
+    return {name: hot.where(F.col("name") == name).select("value") for name in names}
 
 
 def with_totals(
@@ -70,19 +73,24 @@ def with_totals(
 ) -> DataFrame:
     """Add, under each name of `totals`, that aggregate over all rows with the same `key`, null included.
 
-    Ordinary keys go through a window, which takes one shuffle where a join takes two. The rows of hot keys are not
-    shuffled at all: their totals, one row for each of the few keys that `find_hot_keys` lists, are broadcast.
+    Ordinary keys go through a window, which takes one shuffle where a join takes two. The rows of hot keys are
+    joined to their totals instead, and stay where they are if those are counted and found few enough to broadcast.
     """
     over_key = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
-    hot_keys = find_hot_keys({key: rows.select(key)}, rows_per_task)[key]
-    if not hot_keys:
+    hot = find_hot_keys(rows.select(key), rows_per_task=rows_per_task)
+    if not hot:
         return rows.withColumns(over_key)
 
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot_keys if value is not None])
-    hot_rows = rows.where(is_hot)
-    hot_totals = hot_rows.groupBy(F.col(key).alias("_key")).agg(*(total.alias(name) for name, total in totals.items()))
-    hot_rows = hot_rows.join(F.broadcast(hot_totals), F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
-    return stack(rows.where(~is_hot).withColumns(over_key), hot_rows)
+    # Within an array, a null key equals itself.
+    rows, hot_keys = rows.withColumn("_key", F.array(key)), hot[key].select(F.array("value").alias("_key"))
+    is_few = hot_keys.count() <= ROWS_PER_TASK
+
+    def joined(side: DataFrame, how: str) -> DataFrame:
+        return skew_join(rows, F.broadcast(side) if is_few else side, ["_key"], how)
+
+    hot_rows, others = joined(hot_keys, "semi"), joined(hot_keys, "anti")
+    hot_totals = hot_rows.groupBy("_key").agg(*(total.alias(name) for name, total in totals.items()))
+    return stack(others.withColumns(over_key), joined(hot_totals, "inner")).drop("_key")
 
 
 def repeat_rows(rows: DataFrame, copies: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

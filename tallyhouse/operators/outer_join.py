@@ -7,13 +7,12 @@ its columns, and its right rows the other way, so that every pair meets in exact
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import ROWS_PER_TASK, SCATTER, null_scatter, salt_of, stack
+from tallyhouse.operators.joins import ROWS_PER_TASK, SCATTER, null_scatter, salt_of, skew_join, stack
 from tallyhouse.operators.reuse import materialize
 
 DAY = "recon_date"
@@ -36,20 +35,21 @@ class Side(NamedTuple):
 
 
 def plan_grids(
-    left: Side, right: Side, hot_keys: Sequence[str | None], rows_per_task: int = ROWS_PER_TASK
+    left: Side, right: Side, hot_keys: DataFrame | None, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame | None:
     """Into how many `left_parts` and `right_parts` to cut each hot key on each day; None if no key is hot.
 
-    That is at most `len(hot_keys)` rows per calendar day, which is why the join may broadcast them.
+    The grids are materialized, so Spark broadcasts them if their measured size allows it and shuffles them if not.
     """
-    if not hot_keys:
+    if hot_keys is None:
         return None
     sides = {"left": left, "right": right}
     groups = stack(
         *(side.rows.select(DAY, side.key, F.xxhash64(*side.grain)).toDF(DAY, _KEY, end) for end, side in sides.items())
     )
     parts = (F.expr(f"int(1 + count(`{end}`) div {rows_per_task}) AS {end}_parts") for end in sides)
-    return materialize(groups.where(F.col(_KEY).isin(*hot_keys)).distinct().groupBy(DAY, _KEY).agg(*parts))
+    hot_groups = skew_join(groups, hot_keys.toDF(_KEY), [_KEY], "semi").distinct()
+    return materialize(hot_groups.groupBy(DAY, _KEY).agg(*parts))
 
 
 def full_outer_join(left: Side, right: Side, grids: DataFrame | None = None) -> DataFrame:
@@ -73,10 +73,11 @@ def _clustered(side: Side) -> DataFrame:
 
 def _dealt(side: Side, grids: DataFrame, own: str, other: str) -> DataFrame:
     """The side's groups, summed before any shuffle, each in one part of its own and copied to all of the other's."""
-    groups = side.groups().withColumns({_KEY: F.col(side.key), SCATTER: null_scatter([side.key], side.grain)})
-    return groups.join(F.broadcast(grids), [DAY, _KEY], "left").selectExpr(
+    groups = side.groups().withColumn(_KEY, F.col(side.key))
+    cells = skew_join(groups, grids, [DAY, _KEY], "left").selectExpr(
         *(f"`{name}`" for name in groups.columns),
         f"pmod({salt_of(side.grain)}, coalesce({own}_parts, 1)) AS _{own}_part",
         f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS _{other}_part",
         f"coalesce({other}_parts, 1) > 1 AS _{own}_copied",
     )
+    return cells.withColumn(SCATTER, null_scatter([side.key], side.grain))

@@ -56,7 +56,7 @@ def row_numbers(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Number each key's rows from 1 along `order`. The rows are sliced only if a sample shows a hot key."""
-    if not find_hot_keys({name: rows.select(F.xxhash64(*keys))}, rows_per_task)[name]:
+    if not find_hot_keys(rows.select(F.xxhash64(*keys).alias("key")), rows_per_task=rows_per_task):
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
     sliced = with_range_slices(rows, [*keys, *order])
     return running_sums(sliced, keys, order, F.col(RANGE_SLICE), {name: F.lit(1)}).drop(RANGE_SLICE)

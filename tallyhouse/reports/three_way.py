@@ -100,31 +100,32 @@ def _as_totals(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast(TOTAL) for name in SIDE_AMOUNTS if name in rows.columns})
 
 
-def _requests(books: Books) -> DataFrame:
-    return reconciled(books.entries).select("unique_identification_no").union(books.credits.select("request_id"))
+def _booked_requests(books: Books) -> DataFrame:
+    return reconciled(books.entries).selectExpr("unique_identification_no AS request")
 
 
-def _request_sides(books: Books, hot_requests: list[str | None]) -> tuple[Side, Side]:
+def _request_sides(books: Books, hot_requests: DataFrame | None) -> tuple[Side, Side]:
     """Ledger and gateway. Entries are worth combining only if a request is hot, as many copies of one would make it."""
-    return ledger_side(books.entries, books.clients, combine=bool(hot_requests)), gateway_side(books.credits)
+    return ledger_side(books.entries, books.clients, combine=hot_requests is not None), gateway_side(books.credits)
 
 
-def _references(transfers: Side, bank: Side) -> DataFrame:
-    return transfers.rows.select(transfers.key).union(bank.rows.select(bank.key))
+def _references(side: Side) -> DataFrame:
+    return side.rows.select(F.col(side.key).alias("reference"))
 
 
 def _join_books(books: Books, rows_per_task: int) -> DataFrame:
     transfers, bank = gateway_side(books.credits, GATEWAY_REFERENCE), bank_side(books.postings)
-    hot = find_hot_keys({"request": _requests(books), "reference": _references(transfers, bank)}, rows_per_task)
+    notified = books.credits.selectExpr("request_id AS request", "transfer_unique_no AS reference")
+    hot = find_hot_keys(_booked_requests(books), notified, _references(bank), rows_per_task=rows_per_task)
 
-    ledger, gateway = _request_sides(books, hot["request"])
-    request_grids = plan_grids(ledger, gateway, hot["request"], rows_per_task)
+    ledger, gateway = _request_sides(books, hot.get("request"))
+    request_grids = plan_grids(ledger, gateway, hot.get("request"), rows_per_task)
     paired = Side(full_outer_join(ledger, gateway, request_grids), GATEWAY_REFERENCE)
     if request_grids is not None and not request_grids.where("left_parts > 1").isEmpty():
         # A transfer is repeated for each retailer that its request was booked to. That many make its reference hot.
         transfers = paired = Side(materialize(paired.rows), GATEWAY_REFERENCE)
-        hot = find_hot_keys({"reference": _references(transfers, bank)}, rows_per_task)
-    return full_outer_join(paired, bank, plan_grids(transfers, bank, hot["reference"], rows_per_task))
+        hot = find_hot_keys(_references(transfers), _references(bank), rows_per_task=rows_per_task)
+    return full_outer_join(paired, bank, plan_grids(transfers, bank, hot.get("reference"), rows_per_task))
 
 
 def pair_books(books: Books, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -180,9 +181,9 @@ def bank_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 def recon_ledger_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair ledger and gateway alone for every day, as can be done before the bank reports. Absent sides are null."""
     books = Books.read(spark, data_dir)
-    hot_requests = find_hot_keys({"request": _requests(books)})["request"]
-    sides = _request_sides(books, hot_requests)
-    return _as_totals(full_outer_join(*sides, plan_grids(*sides, hot_requests)))
+    hot = find_hot_keys(_booked_requests(books), books.credits.selectExpr("request_id AS request"))
+    sides = _request_sides(books, hot.get("request"))
+    return _as_totals(full_outer_join(*sides, plan_grids(*sides, hot.get("request"))))
 
 
 # DuckDB table expressions over `entries`, `credits` and `postings`.

@@ -189,6 +189,23 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the outline of the first plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    before = last_id()
+    yield plans
+    for number in range(before + 1, last_id() + 1):
+        outline = store.execution(number).get().physicalPlanDescription().partition("\n\n")[0]
+        plans.append(outline.rpartition("== Initial Plan ==")[2])
+
+
 def largest_share(result: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = Counter(row[0] for row in result.selectExpr("spark_partition_id()", "*").collect())

@@ -42,8 +42,15 @@ def skewed(spark):
 
 
 def test_hot_keys_are_found_from_a_sample(skewed):
-    hot = find_hot_keys({"keys": skewed.select("key"), "ids": skewed.selectExpr("string(id)")}, rows_per_task=200)
-    assert hot == {"keys": ["hot", None], "ids": []}
+    hot = find_hot_keys(skewed.selectExpr("key", "string(id) AS id"), rows_per_task=200)
+    assert {name: rows_of(values) for name, values in hot.items()} == {"key": bag(("hot",), (None,))}
+
+
+def test_any_number_of_hot_keys_is_spread(spark):
+    rows = spark.range(1500 * 20).selectExpr("0 AS recon_date", "string(id % 1500) AS key", "id")
+    hot = find_hot_keys(rows.select("key"), rows_per_task=5)["key"]
+    grids = plan_grids(Side(rows, "key"), Side(rows.limit(0), "key"), hot, rows_per_task=5)
+    assert rows_of(grids, "left_parts", "right_parts") == {(5, 1): 1500}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -60,7 +67,8 @@ def test_a_join_to_own_totals_is_split_by_adaptive_execution(spark, skewed, larg
 
 
 @pytest.mark.parametrize("hot_keys", [[], [None], ["hot", "3", "absent", "right only", None]])
-def test_a_salted_full_outer_join_equals_the_plain_one(skewed, hot_keys):
+def test_a_salted_full_outer_join_equals_the_plain_one(spark, skewed, hot_keys):
+    hot_keys = spark.createDataFrame(list(zip(hot_keys)), "value string") if hot_keys else None
     left = skewed.where("id < 190").selectExpr("id % 4 AS recon_date", "key AS a", "value AS x")
     right = skewed.where("id < 95").selectExpr("id % 5 AS recon_date", "if(id < 9, 'right only', key) AS b", "id AS y")
     plain = left.join(right.withColumnRenamed("recon_date", "other"), F.expr("recon_date = other AND a = b"), "full")

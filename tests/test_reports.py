@@ -25,6 +25,7 @@ from tests.support import (
     NOON,
     bag,
     entry,
+    executed_plans,
     final_plan,
     largest_share,
     notification,
@@ -122,6 +123,11 @@ class TestThreeWay:
         report = reconcile(Books.read(spark, data), rows_per_task=50)
         assert rows_of(report, *AMOUNTS) == {(100, 100, 100): 3000} and largest_share(report) < 0.25
 
+    def test_all_jobs_together_scan_each_book_once_for_hot_keys_and_once_for_its_rows(self, spark, small_dir):
+        with executed_plans(spark) as plans:
+            reconcile(Books.read(spark, small_dir).on(DAY)).collect()
+        assert [plan.count("Scan parquet") for plan in plans] == [3, 4]
+
     def test_each_book_is_scanned_once_with_the_day_pushed_down(self, spark, small_dir):
         plan = final_plan(reconcile(Books.read(spark, small_dir).on(DAY)))
         assert plan.count("FileScan") == 4
