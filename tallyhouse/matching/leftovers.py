@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import stack, with_totals
+from tallyhouse.operators.joins import skew_join, stack
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.sources.feeds import bank_credits, credited, having, read_bank, read_gateway
 
@@ -24,15 +24,34 @@ class Leftovers(NamedTuple):
     credits: DataFrame
 
 
-def find_leftovers(gateway: DataFrame, bank: DataFrame) -> Leftovers:
-    """The credited notifications and bank credits whose reference the other book lacks, computed once."""
-    transfers = having(credited(gateway), "transfer_unique_no").selectExpr(
-        "transfer_unique_no", "client_id", "transfer_amt", "transfer_timestamp", "true", "request_id"
+def summarise_references(gateway: DataFrame, bank: DataFrame) -> DataFrame:
+    """One row per `reference` of a credited notification or a bank credit, with what either book says of it.
+
+    This is the only shuffle of whole books that matching needs, and hot references combine before it.
+    """
+    return (
+        _rows(gateway, bank)
+        .groupBy("reference")
+        .agg(
+            F.expr("bool_or(is_transfer) AS at_gateway"),
+            F.expr("bool_or(NOT is_transfer) AS at_bank"),
+            F.expr("date(min(time) FILTER (WHERE is_transfer)) AS transfer_day"),
+            F.expr("max(amount) FILTER (WHERE is_transfer) AS amount"),
+            # A set of dates, so the calendar bounds its size.
+            F.collect_set("value_date").alias("settled_days"),
+        )
     )
-    credits = bank_credits(bank).selectExpr("rrn_num", "aggent_id", "amount", "transaction_date", "false")
-    rows = stack(transfers.toDF(*ITEM, "is_transfer", "request_id"), credits.toDF(*ITEM, "is_transfer"))
-    books = with_totals(rows, "reference", {"any_transfer": F.max("is_transfer"), "no_credit": F.min("is_transfer")})
-    open_rows = materialize(books.where("any_transfer = no_credit").select(rows.columns))
+
+
+def find_leftovers(gateway: DataFrame, bank: DataFrame, references: DataFrame | None = None) -> Leftovers:
+    """The credited notifications and bank credits whose reference the other book lacks, computed once.
+
+    A caller that has the result of `summarise_references` already passes it as `references`.
+    """
+    references = summarise_references(gateway, bank) if references is None else references
+    one_sided = materialize(references.where("at_gateway <> at_bank").selectExpr("reference", "true AS is_open"))
+    rows = skew_join(_rows(gateway, bank).drop("value_date"), one_sided, ["reference"], "left")
+    open_rows = materialize(rows.where("is_open OR reference IS NULL"))
     return Leftovers(
         open_rows.where("is_transfer").select(*ITEM, "request_id"), open_rows.where("NOT is_transfer").select(*ITEM)
     )
@@ -42,6 +61,14 @@ def read_leftovers(spark: SparkSession, data_dir: str) -> Leftovers:
     return find_leftovers(read_gateway(spark, data_dir), read_bank(spark, data_dir))
 
 
+def _rows(gateway: DataFrame, bank: DataFrame) -> DataFrame:
+    transfers = having(credited(gateway), "transfer_unique_no").selectExpr(
+        "transfer_unique_no", "client_id", "transfer_amt", "transfer_timestamp", "true", "request_id"
+    )
+    credits = bank_credits(bank).selectExpr("rrn_num", "aggent_id", "amount", "transaction_date", "false", "value_date")
+    return stack(transfers.toDF(*ITEM, "is_transfer", "request_id"), credits.toDF(*ITEM, "is_transfer", "value_date"))
+
+
 LEFTOVERS_SQL = """
 credited AS (SELECT * FROM ec_notify_request WHERE status = 'CREDITED' AND transfer_unique_no IS NOT NULL),
 bank_credits AS (SELECT * FROM ra_bank_statement WHERE drcr_flag = 'C'),

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.matching.amount_time import match_by_amount_and_time
 from tallyhouse.matching.bulk import transfers_paid_in_bulk
 from tallyhouse.matching.fuzzy import match_fuzzy
-from tallyhouse.matching.leftovers import Leftovers, find_leftovers
+from tallyhouse.matching.leftovers import Leftovers, find_leftovers, summarise_references
 from tallyhouse.matching.normalized import match_normalized
 from tallyhouse.operators.joins import stack
-from tallyhouse.operators.reuse import run_together
-from tallyhouse.sources.feeds import bank_credits, credited, having, read_bank, read_gateway
+from tallyhouse.operators.reuse import materialize, run_together
+from tallyhouse.sources.feeds import read_bank, read_gateway
+from tallyhouse.sources.folders import output_folder, scratch_scope
 from tallyhouse.sources.tables import publish
 
 WATERFALL_TABLE = "match_waterfall"
@@ -37,26 +38,11 @@ def loose_matches(leftovers: Leftovers) -> DataFrame:
 
 def assign_rules(gateway: DataFrame, bank: DataFrame) -> DataFrame:
     """One row per credited transfer, with the first rule that explains it or 'UNMATCHED'."""
-    rows = stack(
-        credited(gateway).selectExpr(_TRANSFER, "transfer_timestamp", "transfer_amt", "false AS is_bank"),
-        bank_credits(bank).selectExpr(f"rrn_num AS {_TRANSFER}", "value_date", "true AS is_bank"),
-    )
-    transfers = (
-        having(rows, _TRANSFER)
-        .groupBy(_TRANSFER)
-        .agg(
-            F.expr("date(min(transfer_timestamp)) AS transfer_day"),
-            F.max("transfer_amt").alias("amount"),
-            # A set of dates, so the calendar bounds its size.
-            F.collect_set("value_date").alias("settled_days"),
-            F.expr("bool_or(is_bank) AS at_bank"),
-            F.expr("bool_or(NOT is_bank) AS at_gateway"),
-        )
-        .where("at_gateway")
-    )
+    references = materialize(summarise_references(gateway, bank))
+    transfers = references.where("at_gateway").withColumnRenamed("reference", _TRANSFER)
     rules = F.lit(list(LOOSE_RULES))
     first_rule = rules[F.min(F.array_position(rules, F.col("rule"))) - 1].alias("rule")
-    explained = loose_matches(find_leftovers(gateway, bank)).groupBy(_TRANSFER).agg(first_rule)
+    explained = loose_matches(find_leftovers(gateway, bank, references)).groupBy(_TRANSFER).agg(first_rule)
     return transfers.join(explained, _TRANSFER, "left").selectExpr(
         _TRANSFER,
         "transfer_day",
@@ -68,4 +54,6 @@ def assign_rules(gateway: DataFrame, bank: DataFrame) -> DataFrame:
 
 def match_waterfall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all matching rules in order of trust, and record for each credited transfer the first that explains it."""
-    return publish(assign_rules(read_gateway(spark, data_dir), read_bank(spark, data_dir)), output_dir, WATERFALL_TABLE)
+    folder = output_folder(spark, output_dir)
+    with scratch_scope():
+        return publish(assign_rules(read_gateway(spark, data_dir), read_bank(spark, data_dir)), folder, WATERFALL_TABLE)

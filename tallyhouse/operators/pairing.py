@@ -1,7 +1,8 @@
 """One-to-one pairing of two sets of events by closeness in time.
 
 The result is that of the greedy rule "take the closest free pair first", but candidate pairs are never listed and
-no task gets more than a fixed number of a key's instants:
+no task gets more than a fixed number of a key's instants. Most keys have at most one event on either side, and one
+aggregate settles them. For the others:
 
 1. Each key's events are numbered along its timeline, and then only counted per instant.
 2. The timeline is cut into blocks. The closest free pair is always two neighbours on the line, so a block is
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROSECOND, ticks
-from tallyhouse.operators.joins import ROWS_PER_TASK, repeat_rows, stack
+from tallyhouse.operators.joins import ROWS_PER_TASK, repeat_rows, skew_join, stack
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.operators.running import row_numbers
 
@@ -61,7 +62,25 @@ def pair_by_time(
     Repeated events count once. Pairs are taken by smallest gap, then left time, left id, right time and right id,
     with a null id first. Returns `keys`, `left_time`, `left_id`, `right_time` and `right_id`.
     """
-    events = stack(left.withColumn("side", F.lit("left")), right.withColumn("side", F.lit("right"))).distinct()
+    events = stack(left.withColumn("side", F.lit("left")), right.withColumn("side", F.lit("right")))
+    ends = (
+        F.expr(f"{end}(struct(time, id)) FILTER (WHERE side = '{side}') AS {side}_{end}")
+        for side in _SIDES
+        for end in ("min", "max")
+    )
+    per_key = materialize(events.groupBy(*keys).agg(*ends).dropna())
+    is_simple = F.expr("left_min = left_max AND right_min = right_max")
+    simple = per_key.where(is_simple & (F.expr("abs(left_min.time - right_min.time)") <= F.lit(max_gap))).selectExpr(
+        *keys, *(f"{side}_min.{name} AS {side}_{name}" for side in _SIDES for name in ("time", "id"))
+    )
+    contested = per_key.where(~is_simple).select(*keys)
+    if contested.isEmpty():
+        return simple
+    events = skew_join(events, contested, keys, "semi").distinct()
+    return stack(simple, _pair_contested(events, keys, max_gap, rows_per_task))
+
+
+def _pair_contested(events: DataFrame, keys: Sequence[str], max_gap: timedelta, rows_per_task: int) -> DataFrame:
     events = materialize(row_numbers(events, keys, ["time", "side", "id"], "no", rows_per_task))
     instants = events.groupBy(*keys, ticks("time").alias("at")).agg(
         F.min("no").alias("first"), *(F.expr(f"count_if(side = '{side}') AS {side}s") for side in _SIDES)

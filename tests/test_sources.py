@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyhouse.matching.waterfall import match_waterfall
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.sources.feeds import BANK, read_bank
 from tallyhouse.sources.folders import CHECKPOINT_SETTING, scratch_folder, scratch_scope, shared_folder
@@ -63,6 +65,32 @@ def test_a_keyed_table_gives_the_newest_row_of_each_key_across_compactions(spark
     assert len(table.folders()) == 2
 
 
+def test_small_writes_neither_pile_up_nor_rewrite_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "MAX_WRITES", 4)
+    monkeypatch.setattr(Table, "RETENTION", timedelta(0))
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    base = table.folders()
+    table.upsert(table.read().limit(0), instead_of=spark.range(5, 6))
+    for number in range(30):
+        table.upsert(frame(spark, "id value", [(number % 3, number)]))
+        assert table.folders()[-1:] == base and len(list(tmp_path.iterdir())) <= 6
+    assert rows_of(table.read().where("id IN (0, 1, 2, 5)")) == bag((0, 27), (1, 28), (2, 29))
+
+
+def test_folding_appends_keeps_retries_apart_and_removes_nothing_of_earlier_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "MAX_WRITES", 3)
+    monkeypatch.setattr(Table, "RETENTION", timedelta(0))
+    for _ in range(2):
+        Table(spark, str(tmp_path)).replace(spark.range(-50_000, 0))
+    table = Table(spark, str(tmp_path))
+    (earlier,) = table.superseded_folders()
+    for number in sorted([*range(7)] * 2):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch{number}")
+    assert numbers(table) == list(range(-50_000, 7))
+    assert len(table.folders()) <= 3 and earlier in table.superseded_folders()
+
+
 def test_feeds_can_be_catalog_tables(spark, small_dir):
     postings = read_bank(spark, small_dir)
     spark.sql("CREATE DATABASE feeds")
@@ -82,6 +110,13 @@ def test_a_scratch_scope_removes_only_the_folders_made_within_it(spark):
     assert [Path(folder).exists() for folder in (before, within, scratch_folder(spark))] == [True, False, True]
 
 
+def test_a_job_frees_its_scratch_once_it_has_published(spark, small_dir, tmp_path):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    assert not match_waterfall(spark, small_dir, str(tmp_path)).isEmpty()
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
