@@ -1,64 +1,50 @@
 """Many-to-many matches among what all other rules leave: sets of transfers and of credits with equal totals.
 
-A retailer's remaining items are read in time order, credits positive and transfers negative, and a group is a set
-of them that nets to zero. Two searches take turns, over ever wider spans of time, and no item is used twice:
+Some subset of a few dozen amounts adds up to almost any total, so an equal total alone proves nothing. The items of
+a group must also belong together. There are three kinds, taken in this order, and no item is used twice:
 
-* 'STRETCH': all open items between two points in time. These are found exactly and at any size, where the running
-  balance returns to an earlier value.
-* 'COMBINATION': any subset of the items open within an hour or less, leaving unrelated ones in between. Every
-  subset is tried. A crowded span is left to the other search, because some subset of a few dozen amounts adds up
-  to almost any total, which then proves nothing.
+* 'REQUEST': all open transfers of one request, and one credit, with any number of unrelated items between them.
+* 'SPLIT_CREDIT': the same, but against all the open credits that share a reference.
+* 'STRETCH': all of a retailer's open items between two points in time.
 
-Equal totals are weaker evidence than a reference, so groups are proposals. `span_seconds` and the sizes of the two
-sets help to rank them.
+Each kind is searched in full, for quiet and busy retailers alike. Groups are proposals: `rivals` counts the
+alternatives that competed with one, and `span_seconds` and the sizes of its two sets help to rank it.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import defaultdict, deque
-from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL
+from tallyhouse.functions.money import total, total_where
 from tallyhouse.functions.times import MICROSECOND, ticks
 from tallyhouse.matching.bulk import credits_paying_in_bulk
 from tallyhouse.matching.leftovers import ITEM, Leftovers, read_leftovers
 from tallyhouse.matching.waterfall import loose_matches
-from tallyhouse.operators.joins import skew_join, stack
+from tallyhouse.operators.joins import ROWS_PER_TASK, repeat_rows, skew_join, stack
+from tallyhouse.operators.pairing import pair_by_time
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.operators.running import row_numbers
+from tallyhouse.operators.running import RANGE_SLICE, running_sums, with_previous, with_range_slices
 from tallyhouse.sources.feeds import having
 
-# Tasks get this module's functions with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_SPAN = timedelta(hours=24)
-COMBINATION_SPANS = (timedelta(minutes=1), timedelta(minutes=10), timedelta(hours=1))
-# With more open items than this in a span, an equal total among their subsets is to be expected by chance.
-CROWDED = 20
-ITEMS_PER_TILE = 50_000
-_ORDER = ("time", "side", "reference", "amount")
-
-
-class Item(NamedTuple):
-    """An open item within its tile: its position, its time in microseconds, and its signed amount in hundredths."""
+ITEMS_PER_BLOCK = 1_000
 
-    position: int
-    time: int
-    amount: int
+_CLIENT = ["client_id"]
+_ITEM = [*_CLIENT, "item_no"]
+_GROUP = [*_CLIENT, "group_no"]
+_ORDER = ["time", "side", "reference", "amount"]
+_IS_TRANSFER = "side = 'GATEWAY'"
+# What the credits that stand against a request have in common.
+_CREDIT_SETS = {"REQUEST": "string(item_no)", "SPLIT_CREDIT": "nullif(reference, '')"}
 
 
 def remaining_items(leftovers: Leftovers) -> DataFrame:
     """The open transfers and distinct open credits that no rule has used, with a retailer, a time and money.
 
-    A transfer notified with several amounts counts at the least, as the bulk rule has tried the greatest.
+    A transfer that was notified several times counts at its greatest amount and its earliest time.
     """
     credit = ["rrn_num", "client_id", "amount", "transaction_date"]
     matches = materialize(loose_matches(leftovers).select("rule", "transfer_unique_no", *credit))
@@ -66,9 +52,9 @@ def remaining_items(leftovers: Leftovers) -> DataFrame:
 
     transfers = (
         transfers.groupBy("reference")
-        .agg(F.min(F.struct("amount", "time", "client_id")).alias("least"))
+        .agg(F.max(F.struct("amount", "client_id", "request_id")).alias("greatest"), F.min("time").alias("time"))
         .join(matches.selectExpr("transfer_unique_no AS reference").distinct(), "reference", "anti")
-        .selectExpr("reference", "least.*", "'GATEWAY' AS side")
+        .selectExpr("reference", "greatest.*", "time", "'GATEWAY' AS side")
     )
     by_reference = matches.where("rule IN ('NORMALIZED', 'FUZZY')").selectExpr("rrn_num AS reference")
     by_row = credits_paying_in_bulk(leftovers).union(matches.where("rule = 'AMOUNT_TIME'").select(*credit))
@@ -77,126 +63,115 @@ def remaining_items(leftovers: Leftovers) -> DataFrame:
 
 
 def match_groups_by_total(
-    items: DataFrame, max_span: timedelta = MAX_SPAN, items_per_tile: int = ITEMS_PER_TILE
+    items: DataFrame, max_span: timedelta = MAX_SPAN, items_per_block: int = ITEMS_PER_BLOCK
 ) -> DataFrame:
     """One row per member of a balanced group. Groups are told apart by `client_id` and `group_no`.
 
-    Each retailer's timeline is searched in tiles of twice the span and at most `items_per_tile` items. What stays
-    open is searched again with the tiles moved by half, which brings together what their borders had parted.
+    A stretch lasts at most `max_span`. So does each set of the other kinds, and the two begin within `max_span` of
+    each other. Taking a group out makes its neighbours consecutive, and the search goes on until no stretch is left.
+    """
+    sliced = with_range_slices(materialize(items), [*_CLIENT, *_ORDER])
+    items = materialize(running_sums(sliced, _CLIENT, _ORDER, F.col(RANGE_SLICE), {"item_no": F.lit(1)}))
+    still_open, found = items, []
+    for kind, credit_set in _CREDIT_SETS.items():
+        found.append(materialize(_requests_paid(still_open, credit_set, max_span)).withColumn("found_as", F.lit(kind)))
+        still_open = still_open.join(found[-1], _ITEM, "anti")
+
+    # The shortest stretches go first. After them the outermost do, which ends the search however deeply they nest.
+    take_by = "last"
+    while not (stretches := _balanced_stretches(still_open := _with_balances(still_open), max_span)).isEmpty():
+        members = _members_of(_without_overlaps(stretches, take_by, items_per_block), still_open)
+        found.append(materialize(members).withColumn("found_as", F.lit("STRETCH")))
+        changed = skew_join(still_open, stretches.select(*_CLIENT).distinct(), _CLIENT, "semi")
+        still_open, take_by = changed.join(found[-1], _ITEM, "anti"), "first"
+    return _described(items.join(stack(*found), _ITEM))
+
+
+def residual_group_matching(spark: SparkSession, data_dir: str, max_span: timedelta = MAX_SPAN) -> DataFrame:
+    """Clear the breaks that the waterfall leaves, by sets of a retailer's transfers and credits with equal totals."""
+    return match_groups_by_total(remaining_items(read_leftovers(spark, data_dir)), max_span)
+
+
+def _requests_paid(items: DataFrame, credit_set: str, max_span: timedelta) -> DataFrame:
+    """Pair requests one to one with sets of credits of the same total, closest in time first, and list the items.
+
+    The `rivals` are the other sets of that retailer and total that begin within one to two spans of the request.
     """
-    items = row_numbers(materialize(items), ["client_id"], _ORDER, "item_no")
-    items = items.select("client_id", "item_no", ticks("time").alias("at"), *_ORDER)
-
-    span = max_span // MICROSECOND
-    first = materialize(_search_tiles(items, span, items_per_tile, shift=0))
-    second = _search_tiles(first.where("group_no IS NULL").select(items.columns), span, items_per_tile, shift=1)
-    members = having(stack(first, second), "group_no")
-
-    group = Window.partitionBy("client_id", "group_no")
-    is_transfer = F.col("side") == "GATEWAY"
-    return members.select(
-        "client_id",
-        "group_no",
-        "found_as",
-        "side",
-        "reference",
-        F.col("time").alias("occurred_at"),
-        "amount",
-        F.count_if(is_transfer).over(group).alias("transfers"),
-        F.count_if(~is_transfer).over(group).alias("credits"),
-        F.sum(F.when(is_transfer, F.col("amount"))).over(group).cast(TOTAL).alias("group_total"),
-        F.floor((F.max("at").over(group) - F.min("at").over(group)) / 1e6).alias("span_seconds"),
+    own_set, payment = [*_CLIENT, "side", "set"], [*_CLIENT, "total"]
+    items = items.withColumn("set", F.expr(f"if({_IS_TRANSFER}, coalesce(request_id, reference), {credit_set})"))
+    sets = materialize(
+        having(items, "set")
+        .groupBy(*own_set)
+        .agg(total("amount").alias("total"), F.min("item_no").alias("id"), F.min("time").alias("time"), F.max("time"))
+        .where(F.col("max(time)") <= F.col("time") + F.lit(max_span))
+        .select(*own_set, "total", "id", "time", ticks("time", max(max_span, MICROSECOND)).alias("slot"))
+    )
+    sides = (sets.where(test).select(*payment, "time", "id") for test in (_IS_TRANSFER, f"NOT {_IS_TRANSFER}"))
+    pairs = pair_by_time(*sides, payment, max_span).withColumn("slot", ticks("left_time", max(max_span, MICROSECOND)))
+    nearby = sets.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))")).groupBy(*payment, "slot").count()
+    paired = skew_join(pairs, nearby, [*payment, "slot"]).selectExpr(
+        *_CLIENT, "left_id AS group_no", "count - 2 AS rivals", "explode(array(left_id, right_id)) AS id"
     )
+    groups = sets.join(paired, [*_CLIENT, "id"]).select(*own_set, "group_no", "rivals")
+    return skew_join(items, groups, own_set).select(*_ITEM, "group_no", "rivals")
+
 
+def _with_balances(items: DataFrame) -> DataFrame:
+    """Number the items that are still open, and give the `balance` of credits less transfers after each."""
+    items = items.withColumn("signed", F.expr(f"if({_IS_TRANSFER}, -amount, amount)"))
+    sums = {"position": F.lit(1), "balance": F.col("signed")}
+    return materialize(running_sums(items, _CLIENT, ["item_no"], F.col(RANGE_SLICE), sums))
+
+
+def _balanced_stretches(items: DataFrame, max_span: timedelta) -> DataFrame:
+    """The `first` and `last` position of each run that leaves a balance and first returns to it within the span."""
+    before, after = "(balance - signed AS level, 2 * position AS mark)", "(balance AS level, 2 * position + 1 AS mark)"
+    marks = items.selectExpr(*_CLIENT, "struct(position, time, item_no) AS item", f"inline(array({before}, {after}))")
+    marks = with_previous(marks, [*_CLIENT, "level"], ["mark"], F.expr(f"mark div {ROWS_PER_TASK}"), "item", "start")
+    returns = marks.where((F.col("mark") % 2 == 1) & (F.col("item.time") <= F.col("start.time") + F.lit(max_span)))
+    return materialize(
+        returns.selectExpr(*_CLIENT, "start.position AS first", "item.position AS last", "start.item_no AS group_no")
+    )
 
-def _search_tiles(items: DataFrame, span: int, items_per_tile: int, shift: int) -> DataFrame:
-    """All `items`, with the `group_no` and `found_as` of those that a search within their tile has grouped."""
 
-    @F.arrow_udf("array<struct<first: int, found_as: string>>")
-    def search(times: pa.Array, amounts: pa.Array) -> pa.Array:
-        verdicts = [_verdicts(*tile, span) for tile in zip(times.to_pylist(), amounts.to_pylist(), strict=True)]
-        return pa.array(verdicts, pa.list_(pa.struct({"first": pa.int32(), "found_as": pa.string()})))
+def _without_overlaps(stretches: DataFrame, take_by: str, items_per_block: int) -> DataFrame:
+    """Take stretches in the order of one of their ends, skipping as its `rivals` those that overlap one taken.
 
-    hundredths = F.expr("bigint(amount * if(side = 'BANK', 100, -100)) AS hundredths")
-    tiles = items.groupBy(
-        "client_id",
-        F.expr(f"(at + {shift * span}) div {2 * span}"),
-        F.expr(f"(item_no + {shift * items_per_tile // 2}) div {items_per_tile}"),
-    ).agg(F.sort_array(F.collect_list(F.struct("item_no", "at", *_ORDER, hundredths))).alias("item"))
+    Blocks decide on their own. One that may overlap a stretch of an earlier block waits for the next search.
+    """
+    block = [*_CLIENT, "block"]
+    stretches = stretches.withColumn("block", F.expr(f"`{take_by}` div {items_per_block}"))
+    earlier = Window.partitionBy(*_CLIENT).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    reaches = stretches.groupBy(*block).agg(F.max("last").alias("last"))
+    reaches = reaches.select(*block, F.coalesce(F.max("last").over(earlier), F.lit(0)).alias("reach"))
+    in_order = f"sort_array(collect_list(struct(`{take_by}` AS turn, `first`, `last`, group_no))) AS candidates"
+    taken = """aggregate(sequence(0, size(candidates) - 1), CAST(array() AS array<int>), (taken, next) ->
+        if(candidates[next].first > coalesce(get(candidates, try_element_at(taken, -1)).last, reach),
+           array_append(taken, next), taken))"""
     return (
-        tiles.withColumn("verdict", search("item.at", "item.hundredths"))
-        .selectExpr("client_id", "item[0].item_no AS tile_start", "inline(arrays_zip(item, verdict))")
-        .selectExpr("client_id", "item.*", "tile_start + verdict.first AS group_no", "verdict.found_as")
+        stretches.groupBy(*block)
+        .agg(F.expr(in_order))
+        .join(reaches, block)
+        .withColumn("taken", F.expr(taken))
+        .selectExpr("*", "posexplode(taken) AS (turn, at)")
+        .withColumn("own", F.expr("candidates[at]"))
+        .withColumn("rivals", F.expr("coalesce(get(taken, turn + 1), size(candidates)) - at - 1L"))
+        .selectExpr(*_CLIENT, "own.first", "own.last - own.first + 1 AS length", "own.group_no", "rivals")
     )
 
 
-def _verdicts(times: list[int], amounts: list[int], max_span: int) -> list[tuple[int, str] | None]:
-    """For each item of a tile, the position of its group's first member and the search that found the group."""
-    verdicts: list[tuple[int, str] | None] = [None] * len(times)
-    if not min(amounts) < 0 < max(amounts):
-        return verdicts
-    items = list(map(Item, range(len(times)), times, amounts))
-    searches = {"STRETCH": balanced_stretches, "COMBINATION": balanced_combinations}
-    turns = [(kind, min(span // MICROSECOND, max_span)) for span in COMBINATION_SPANS for kind in searches]
-    for kind, span in [*turns, ("STRETCH", max_span)]:
-        for group in searches[kind]([item for item in items if verdicts[item.position] is None], span):
-            for member in group:
-                verdicts[member.position] = group[0].position, kind
-    return verdicts
-
-
-def balanced_stretches(items: Sequence[Item], span: int) -> Iterator[list[Item]]:
-    """Runs of consecutive items within `span` that net to zero. Taking one out makes its neighbours consecutive."""
-    unused: list[Item] = []
-    balances = [0]
-    depths_at = defaultdict(list, {0: [0]})
-    for item in items:
-        balance = balances[-1] + item.amount
-        start = depths_at[balance][-1] if depths_at[balance] else None
-        if start is not None and item.time - unused[start].time <= span:
-            yield [*unused[start:], item]
-            while len(unused) > start:
-                unused.pop()
-                depths_at[balances.pop()].pop()
-        else:
-            unused.append(item)
-            balances.append(balance)
-            depths_at[balance].append(len(unused))
-
-
-def balanced_combinations(items: Sequence[Item], span: int) -> Iterator[list[Item]]:
-    """Each item together with the fewest unused items of the `span` before it that bring it to zero."""
-    near: deque[Item] = deque()
-    for item in items:
-        while near and item.time - near[0].time > span:
-            near.popleft()
-        partners = _fewest_summing_to(-item.amount, list(near)) if len(near) <= CROWDED else []
-        if partners:
-            yield [*partners, item]
-            near = deque(other for other in near if other not in partners)
-        else:
-            near.append(item)
-
-
-def _fewest_summing_to(target: int, items: list[Item]) -> list[Item]:
-    """A smallest subset with the given total, the most recent of several, or none. Two halves' sums are met."""
-    if all(item.amount * target < 0 for item in items):
-        return []
-    evens, odds = _smallest_subsets(items[::2]), _smallest_subsets(items[1::2])
-    found = (members + odds[target - subtotal] for subtotal, members in evens.items() if target - subtotal in odds)
-    return sorted(min(found, key=lambda members: (len(members), -min(members).position), default=[]))
-
-
-def _smallest_subsets(items: list[Item]) -> dict[int, list[Item]]:
-    subsets: dict[int, list[Item]] = {0: []}
-    for item in items:
-        for subtotal, members in list(subsets.items()):
-            rival = subsets.get(subtotal + item.amount)
-            if rival is None or len(rival) > len(members):
-                subsets[subtotal + item.amount] = [*members, item]
-    return subsets
+def _members_of(stretches: DataFrame, items: DataFrame) -> DataFrame:
+    places = repeat_rows(stretches, "length").withColumn("position", F.col("first") + F.col("copy_no") - 1)
+    return places.join(items, [*_CLIENT, "position"]).select(*_ITEM, "group_no", "rivals")
 
 
-def residual_group_matching(spark: SparkSession, data_dir: str, max_span: timedelta = MAX_SPAN) -> DataFrame:
-    """Clear the breaks that the waterfall leaves, by sets of a retailer's transfers and credits with equal totals."""
-    return match_groups_by_total(remaining_items(read_leftovers(spark, data_dir)), max_span)
+def _described(members: DataFrame) -> DataFrame:
+    is_transfer = F.expr(_IS_TRANSFER)
+    groups = members.groupBy(*_GROUP).agg(
+        F.count_if(is_transfer).alias("transfers"),
+        F.count_if(~is_transfer).alias("credits"),
+        total_where(is_transfer, "amount").alias("group_total"),
+        F.floor((F.max(ticks("time")) - F.min(ticks("time"))) / 1e6).alias("span_seconds"),
+    )
+    members = members.selectExpr(*_GROUP, "found_as", "side", "reference", "time AS occurred_at", "amount", "rivals")
+    return skew_join(members, groups, _GROUP)

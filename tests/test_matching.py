@@ -9,8 +9,6 @@ from datetime import date, timedelta
 from itertools import combinations, product
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.signatures import SHORT_TEXT, signatures_of_mistyped, signatures_of_original
@@ -22,13 +20,7 @@ from tallyhouse.matching.fuzzy import FUZZY_REFERENCE_MATCHES_SQL, fuzzy_referen
 from tallyhouse.matching.groups import match_groups
 from tallyhouse.matching.leftovers import LEFTOVERS_SQL, read_leftovers
 from tallyhouse.matching.normalized import NORMALIZED_REFERENCE_MATCHES_SQL, normalized_reference_matches
-from tallyhouse.matching.residual import (
-    Item,
-    balanced_combinations,
-    balanced_stretches,
-    match_groups_by_total,
-    residual_group_matching,
-)
+from tallyhouse.matching.residual import match_groups_by_total, residual_group_matching
 from tallyhouse.matching.waterfall import match_waterfall
 from tests import brute_force
 from tests.support import (
@@ -218,45 +210,57 @@ class TestEqualTotals:
         assert all(sums[group, "GATEWAY"] == sums[group, "BANK"] == group[-1] for group in members)
         return {frozenset(references) for references in members.values()}
 
-    def test_sets_are_found_among_unrelated_items_that_no_other_rule_took(self, spark, tmp_path):
-        amounts = {"first": 100, "unrelated": 777, "second": 200, "paired": 40}
-        credits = {"1000": 120, "2222": 555, "3333": 180, "4444": 40}
-        data = write_feeds(
-            tmp_path,
-            gateway=[notification(name, amount, request=name) for name, amount in amounts.items()],
-            bank=[posting(*credit, at=NOON + MINUTE) for credit in credits.items()] + [posting("B's", 777, agent="B")],
-        )
-        assert self.groups(residual_group_matching(spark, data)) == {frozenset({"first", "second", "1000", "3333"})}
-
-    @pytest.mark.parametrize("size, items_per_tile", [(500, 10_000), (3, 14)])
-    def test_groups_of_any_size_are_found_across_tile_borders(self, spark, size, items_per_tile):
-        items, planted = [], set()
-        for number, unit in enumerate((7, 1009, 100_003, 10_000_019, 1_000_000_007)):
-            group = [("GATEWAY", f"{number}-{part}", unit) for part in range(size)]
-            group.append(("BANK", str(number), unit * size))
-            planted.add(frozenset(reference for _, reference, _ in group))
-            for side, reference, amount in group:
-                items.append(("A", NOON + len(items) * timedelta(seconds=1), side, reference, money(amount)))
-        rows = frame(spark, "client_id time side reference amount", items)
-        assert self.groups(match_groups_by_total(rows, items_per_tile=items_per_tile)) == planted
+    def test_sets_are_found_hours_apart_among_any_number_of_unrelated_items(self, spark, tmp_path):
+        gateway, bank, planted, later = [], [], set(), NOON + timedelta(hours=2)
+        for unrelated in (0, 19, 200, 5000):
+            client = f"C{unrelated}"
+            for request, transfers, credits in (("one", (100, 200), (300,)), ("two", (150, 250), (120, 280))):
+                request, reference = client + request, f"credit of {request} {client}"
+                for amount, time in zip(transfers, (NOON, NOON + 90 * MINUTE), strict=True):
+                    gateway.append(notification(f"{client}-{amount}", amount, request=request, client=client, at=time))
+                bank += [posting(reference, amount, agent=client, at=later + amount * MINUTE / 9) for amount in credits]
+                planted.add(frozenset({reference, *(f"{client}-{amount}" for amount in transfers)}))
+            for number in range(unrelated):
+                name, time = f"{client}-unrelated-{number}", NOON + timedelta(seconds=1 + number)
+                gateway.append(notification(name, 1000 + number, request=name, client=client, at=time))
+            bank.append(posting(None, 555, agent=client, at=later + 20 * MINUTE))
+        bank.append(posting("another retailer's", 1000, agent="B"))
+        assert self.groups(residual_group_matching(spark, write_feeds(tmp_path, gateway=gateway, bank=bank))) == planted
+
+    @staticmethod
+    def items(spark, rows):
+        """Items from (retailer, second, reference, signed amount), each transfer with a request of its own."""
+        items = [
+            (client, NOON + timedelta(seconds=at), "BANK" if amount > 0 else "GATEWAY", name, name, money(abs(amount)))
+            for client, at, name, amount in rows
+        ]
+        return frame(spark, "client_id time side reference request_id amount", items)
+
+    def test_groups_of_any_size_are_found_across_every_block_border(self, spark):
+        rows, planted = [], set()
+        for size in (*range(2, 12), 500):
+            group = {**{f"{size}-{part}": -1009 for part in range(size)}, str(size): 1009 * size}
+            planted.add(frozenset(group))
+            rows += [("A", at, *item) for at, item in enumerate(group.items(), 1000 * size)]
+        found = match_groups_by_total(self.items(spark, rows), timedelta(seconds=500), items_per_block=7)
+        assert self.groups(found) == planted
+
+    def test_no_stretch_is_left_behind_however_they_overlap_or_nest(self, spark):
+        dice, span = random.Random(0), 12
+        amounts = {str(client): dice.choices([-5, -2, 3, 4], k=60) for client in range(8)}
+        amounts["nested"] = [-1, -2, -10, -20, -100, -200, 300, 30, 3]
+        rows = [(client, at, f"{client}-{at}", own[at]) for client, own in amounts.items() for at in range(len(own))]
+        found = match_groups_by_total(self.items(spark, rows), timedelta(seconds=span), items_per_block=25).toArrow()
+        used = set().union(*self.groups(found))
+        assert max(found["span_seconds"].to_pylist()) <= span and any(found["rivals"].to_pylist())
+        for client in amounts:
+            rest = [row for row in rows if row[0] == client and row[2] not in used]
+            runs = (rest[start:stop] for start, stop in combinations(range(len(rest) + 1), 2))
+            assert not any(run[-1][1] - run[0][1] <= span and not sum(row[3] for row in run) for run in runs)
+
+    def test_the_closest_credit_is_taken_and_its_rivals_are_counted(self, spark):
+        found = match_groups_by_total(self.items(spark, [("A", 0, "far", 7), ("A", 5, "T", -7), ("A", 6, "near", 7)]))
+        assert rows_of(found, "reference", "rivals") == bag(("T", 1), ("near", 1))
 
     def test_groups_balance_on_any_data(self, spark, data_dirs):
         assert any([self.groups(result) for result in results_on(spark, residual_group_matching, data_dirs).values()])
-
-    @pytest.mark.parametrize("search", [balanced_stretches, balanced_combinations])
-    @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-    @given(amounts=st.lists(st.integers(-9, 9).filter(bool), max_size=10), span=st.integers(0, 10))
-    def test_a_search_leaves_no_set_of_its_kind_behind(self, search, amounts, span):
-        items = [Item(position, position, amount) for position, amount in enumerate(amounts)]
-
-        def is_group(members):
-            return sum(item.amount for item in members) == 0 and members[-1].time - members[0].time <= span
-
-        found = list(search(items, span))
-        rest = [item for item in items if not any(item in group for group in found)]
-        assert all(map(is_group, found)) and sum(map(len, found)) + len(rest) == len(items)
-        if search is balanced_stretches:
-            candidates = (rest[start:stop] for start, stop in combinations(range(len(rest) + 1), 2))
-        else:
-            candidates = (members for size in range(2, len(rest) + 1) for members in combinations(rest, size))
-        assert not any(map(is_group, candidates))
