@@ -16,12 +16,10 @@ from tallyhouse.sources.feeds import having, read_bank, read_gateway
 
 
 def movements(gateway: DataFrame, bank: DataFrame) -> DataFrame:
-    """What moves a reference's balance, as (`reference`, `day`, `amount`): net bank money less gateway credits."""
-    columns = "reference", "day", "amount"
-    moves = stack(
-        bank.select("rrn_num", "value_date", signed_bank_amount()).toDF(*columns),
-        dated_credits(gateway).selectExpr("transfer_unique_no", "recon_date", "-transfer_amt").toDF(*columns),
-    )
+    """What moves a reference's balance, by `day` and with its `loaded_at`: net bank money less gateway credits."""
+    posted = bank.select("rrn_num", "value_date", signed_bank_amount(), "loaded_at")
+    notified = dated_credits(gateway).selectExpr("transfer_unique_no", "recon_date", "-transfer_amt", "loaded_at")
+    moves = stack(*(book.toDF("reference", "day", "amount", "loaded_at") for book in (posted, notified)))
     return having(moves, "day", "amount").where(is_filled("reference"))
 
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.breaks.balances import BALANCES_SQL, daily_balances, movements
 from tallyhouse.config import BUSINESS_DATE
-from tallyhouse.functions.times import day_literal, within_days
+from tallyhouse.functions.money import TOTAL, total
+from tallyhouse.functions.times import day_literal, moment
 from tallyhouse.operators.joins import skew_join, stack
+from tallyhouse.operators.reuse import materialize
 from tallyhouse.sources.feeds import read_bank, read_gateway
-from tallyhouse.sources.folders import output_folder
-from tallyhouse.sources.tables import KeyedTable
+from tallyhouse.sources.folders import output_folder, scratch_scope
+from tallyhouse.sources.tables import KeyedTable, Table
 
 _KEY = ["reference", "opened_on"]
-_NO_DAY = "empty"
+_ARRIVAL = ["reference", "day", "loaded_at"]
+_JOURNAL = f"reference string, day date, loaded_at timestamp_ntz, amount {TOTAL}"
 
 
 def breaks_of(moves: DataFrame) -> DataFrame:
@@ -32,52 +35,27 @@ def breaks_of(moves: DataFrame) -> DataFrame:
     )
 
 
-def _open_register(spark: SparkSession, folder: str) -> tuple[KeyedTable, date | None]:
-    """The register, and the last day that it has seen, which is its label."""
-    register = KeyedTable(spark, f"{folder}/open_items", _KEY)
-    label = register.label()
-    return register, None if label in (None, _NO_DAY) else date.fromisoformat(label)
+def merge_movements(moves: DataFrame, folder: str) -> KeyedTable:
+    """Merge a load of `movements` into the register in `folder`: insert, update, close and withdraw breaks.
 
-
-def _carried_forward(register: KeyedTable, moves: DataFrame) -> DataFrame:
-    """The breaks that later `moves` change or open. An open break enters as one move of its last balance."""
-    still_open = register.read().where("closed_on IS NULL")
-    brought_forward = still_open.selectExpr("reference", "opened_on AS day", "last_balance AS amount")
-    before = still_open.selectExpr(*_KEY, "opening_balance AS first_balance", "last_balance AS former_balance")
-    return (
-        breaks_of(stack(brought_forward, moves))
-        .join(before, _KEY, "left")
-        .where("closed_on IS NOT NULL OR NOT last_balance <=> former_balance")
-        .withColumn("opening_balance", F.coalesce("first_balance", "opening_balance"))
-        .drop("first_balance", "former_balance")
-    )
-
-
-def merge_days(moves: DataFrame, folder: str, through: date | None = None) -> KeyedTable:
-    """Carry the register in `folder` from the last day it has seen `through` a later one, by default the latest.
-
-    Days that are sent again change nothing. For rows that arrive after their day was merged, see `restate_references`.
+    A journal beside the register holds what has been merged, by reference, day and `loaded_at`. Only the references
+    for which a load differs from it are worked out again. So loads may overlap, repeat, come in any order and bring
+    rows of any date, as long as the rows that reached the warehouse at one instant stay together.
     """
-    register, seen = _open_register(moves.sparkSession, folder)
-    if seen:
-        moves = moves.where(F.col("day") > day_literal(seen))
-    through = through or moves.agg(F.max("day")).first()[0]
-    moves = moves.where(within_days(F.col("day"), None, through))
-    if not seen:
-        register.replace(breaks_of(moves), str(through or _NO_DAY))
-    elif through and through > seen:
-        register.upsert(_carried_forward(register, moves), str(through))
-    return register
-
-
-def restate_references(moves: DataFrame, late_moves: DataFrame, folder: str) -> KeyedTable:
-    """Rebuild, from all `moves`, the breaks of the references that have `late_moves` on days already merged."""
-    register, seen = _open_register(moves.sparkSession, folder)
-    if seen:
-        is_merged = F.col("day") <= day_literal(seen)
-        touched = late_moves.where(is_merged).select("reference").distinct()
-        rebuilt = breaks_of(skew_join(moves.where(is_merged), touched, ["reference"], "semi"))
-        register.replace(stack(register.read().join(touched, "reference", "anti"), rebuilt), str(seen))
+    register = KeyedTable(moves.sparkSession, f"{folder}/open_items", _KEY)
+    journal = Table(register.spark, f"{register.path}_journal", _JOURNAL)
+    merged = journal.read().where(F.col("loaded_at") >= moment(moves.agg(F.min("loaded_at")).first()[0] or date.max))
+    both = stack(moves.withColumn("is_sent", F.lit(True)), merged.withColumn("amount", -F.col("amount")))
+    differences = both.groupBy(*_ARRIVAL).agg(total("amount").alias("amount"), F.max("is_sent").alias("is_sent"))
+    with scratch_scope():
+        news = materialize(differences.where("is_sent AND amount <> 0").drop("is_sent"))
+        if register.exists() and news.isEmpty():
+            return register
+        touched, label = news.select("reference").distinct(), str(int(journal.label() or 0) + 1)
+        rebuilt = materialize(breaks_of(stack(skew_join(journal.read(), touched, ["reference"], "semi"), news)))
+        # The journal comes last, so a load that dies in between is still news when it is sent again.
+        register.upsert(rebuilt, label, instead_of=register.read(keys=touched) if register.exists() else None)
+        journal.append(news, label)
     return register
 
 
@@ -90,9 +68,10 @@ def open_items_merge(
     """
     folder = output_folder(spark, output_dir)
     moves = movements(read_gateway(spark, data_dir), read_bank(spark, data_dir))
-    merge_days(moves, folder, through=cutoff - timedelta(days=1))
-    merge_days(moves, folder)
-    return merge_days(moves, folder).read()
+    is_early = F.col("day") < day_literal(cutoff)
+    for in_load in (is_early, ~is_early, ~is_early):
+        register = merge_movements(moves.where(in_load), folder)
+    return register.read()
 
 
 OPEN_ITEMS_SQL = f"""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from itertools import pairwise
 
 from tallyhouse.breaks.balances import movements
 from tallyhouse.registers.gateway_status import CURRENT_GATEWAY_STATUS_SQL, merge_notifications
-from tallyhouse.registers.open_items import OPEN_ITEMS_SQL, merge_days, restate_references
+from tallyhouse.registers.open_items import OPEN_ITEMS_SQL, merge_movements, open_items_merge
 from tallyhouse.registers.postings import MERGED_POSTINGS_SQL, merge_statements
 from tallyhouse.registers.wallet_owners import merge_owners
 from tallyhouse.sources.feeds import CLIENTS, read_bank, read_gateway, read_statement_lines
@@ -66,7 +67,7 @@ def test_breaks_open_change_close_and_reopen_day_by_day(spark, tmp_path):
     )
     moves = movements(read_gateway(spark, data), read_bank(spark, data))
     for day in (6, 7, 8, 8, 7, 9, 10):
-        register = merge_days(moves, str(tmp_path), through=august(day))
+        register = merge_movements(moves.where(moves.day == august(day)), str(tmp_path))
     assert rows_of(register.read()) == bag(
         ("slow", august(7), august(9), -100, -40),
         ("slow", august(10), None, -5, -5),
@@ -74,9 +75,22 @@ def test_breaks_open_change_close_and_reopen_day_by_day(spark, tmp_path):
     )
 
 
-def test_restating_the_references_of_late_rows_equals_one_load(spark, awkward_dir, tmp_path):
-    feeds = read_gateway(spark, awkward_dir), read_bank(spark, awkward_dir)
-    early, late = (movements(*(feed.where(f"day(loaded_at) {test} 12") for feed in feeds)) for test in ("<>", "="))
-    merge_days(early, str(tmp_path), through=date.max)
-    register = restate_references(movements(*feeds), late, str(tmp_path))
-    assert not late.isEmpty() and rows_of(register.read()) == rows_of(run_sql(OPEN_ITEMS_SQL, awkward_dir))
+def test_merging_rows_as_they_arrive_equals_one_load_even_after_a_crash(spark, sample_dir, tmp_path):
+    moves = movements(read_gateway(spark, sample_dir), read_bank(spark, sample_dir))
+    mornings = ["2022-07-01", "2022-08-08", "2022-08-09", "2022-08-10", "2022-09-01"]
+    for since, until in pairwise(mornings):
+        load = moves.where(f"loaded_at >= '{since} 06:00' AND loaded_at < '{until} 06:00'")
+        if since == "2022-08-09":
+            with crash_on_write("open_items_journal"):
+                merge_movements(load, str(tmp_path))
+        register = merge_movements(load, str(tmp_path))
+    assert rows_of(register.read()) == rows_of(run_sql(OPEN_ITEMS_SQL, sample_dir))
+
+
+def test_a_row_dated_far_ahead_stops_nothing_and_a_late_row_withdraws_a_break(spark, tmp_path):
+    far_ahead, next_day = datetime(2099, 1, 1), date(2022, 8, 8)
+    gateway, bank = [notification("slow"), notification("late")], [posting("odd", day=far_ahead.date(), at=far_ahead)]
+    open_items_merge(spark, write_feeds(tmp_path / "first", gateway=gateway, bank=bank), str(tmp_path))
+    bank += [posting("slow", day=next_day), posting("late", loaded=datetime(2022, 8, 20))]
+    register = open_items_merge(spark, write_feeds(tmp_path / "second", gateway=gateway, bank=bank), str(tmp_path))
+    assert rows_of(register, "reference", "closed_on") == bag(("odd", None), ("slow", next_day))
