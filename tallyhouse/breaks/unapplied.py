@@ -1,56 +1,98 @@
-"""Money that the bank holds for transfers that the gateway has never called credited.
+"""Money that the bank holds for transfers that the gateway left pending or failed, and that reached no wallet.
 
-Such a transfer reaches no wallet. The daily reconciliation shows it as a bank-only row, among the bank's other
-business; the gateway's pending and failed notifications tell which retailer is owed the money.
+The daily reconciliation shows such money as a bank-only row, among the bank's other business. Whoever acts on this
+list pays the retailer, so it errs on the safe side: statuses and ledger comments count in any case and spacing, and
+every recharge of the request that its credited transfers do not explain counts as money passed on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import CREDITED
-from tallyhouse.functions.money import signed_bank_amount, total
-from tallyhouse.functions.text import is_filled
-from tallyhouse.sources.feeds import read_bank, read_gateway
+from tallyhouse.config import CREDIT, CREDITED, RECHARGE, RECHARGE_REVERSAL
+from tallyhouse.functions.money import TOTAL, signed_bank_amount, total
+from tallyhouse.functions.text import is_filled, letters_and_digits
+from tallyhouse.operators.joins import skew_join, stack
+from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.running import RANGE_SLICE, running_sums, with_range_slices
+from tallyhouse.sources.feeds import read_bank, read_gateway, read_ledger
 
+OPEN_STATUSES = ("PENDING", "FAILED")
 _TRANSFER = "transfer_unique_no"
+_REQUEST = ["request_id"]
 
 
-def find_unapplied(gateway: DataFrame, bank: DataFrame) -> DataFrame:
-    """One row per notified but never credited transfer whose bank credits exceed its debits.
+def find_unapplied(gateway: DataFrame, bank: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per transfer whose last status is pending or failed, and that has an `unapplied_amount`.
 
-    Request, retailer and status come from the transfer's latest notification.
+    That is the `held_amount`, its bank credits less debits, less its share of the request's unexplained recharges,
+    which go to the transfers in the order of their numbers. It is `held_since` its first credit.
     """
-    uncredited = (
-        gateway.where(is_filled(_TRANSFER))
-        .groupBy(_TRANSFER)
-        .agg(
-            F.max(F.struct("loaded_at", "status", "request_id", "client_id")).alias("last"),
-            F.count_if(F.col("status") == CREDITED).alias("credits"),
-        )
-        .where("credits = 0")
-        .selectExpr(_TRANSFER, "last.request_id", "last.client_id", "last.status AS gateway_status")
-    )
+    transfers = materialize(_last_words(gateway))
+    first_credit = F.min(F.when(F.col("drcr_flag") == CREDIT, F.col("value_date")))
     held = bank.groupBy(F.col("rrn_num").alias(_TRANSFER)).agg(
-        total(signed_bank_amount()).alias("held_amount"), F.min("value_date").alias("held_since")
+        total(signed_bank_amount()).alias("held_amount"), first_credit.alias("held_since")
     )
-    return uncredited.join(held.where("held_amount > 0"), _TRANSFER)
+    waiting = transfers.where(F.col("gateway_status").isin(*OPEN_STATUSES)).drop("transfer_amt")
+    waiting = waiting.join(held.where("held_amount > 0"), _TRANSFER)
+
+    rows = materialize(skew_join(waiting, _unexplained_recharges(transfers, ledger), _REQUEST, "left"))
+    rows = with_range_slices(rows, [*_REQUEST, _TRANSFER])
+    rows = running_sums(rows, _REQUEST, [_TRANSFER], F.col(RANGE_SLICE), {"held_so_far": F.col("held_amount")})
+    unapplied = f"cast(least(held_amount, held_so_far - coalesce(unexplained, 0)) AS {TOTAL}) AS unapplied_amount"
+    return rows.selectExpr(*waiting.columns, unapplied).where("unapplied_amount > 0")
 
 
 def unapplied_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find money that reached the bank for a transfer that the gateway left pending or failed."""
-    return find_unapplied(read_gateway(spark, data_dir), read_bank(spark, data_dir))
+    """Find money that reached the bank for a pending or failed transfer, and was never passed on to a wallet."""
+    return find_unapplied(*(read(spark, data_dir) for read in (read_gateway, read_bank, read_ledger)))
+
+
+def _plain(text: Column | str) -> Column:
+    return F.upper(letters_and_digits(text))
+
+
+def _last_words(gateway: DataFrame) -> DataFrame:
+    """Each transfer's latest notification that has a status. At one instant, a credit has the last word."""
+    status = _plain("status").alias("gateway_status")
+    word = F.struct("loaded_at", status == CREDITED, status, "request_id", "client_id", "transfer_amt")
+    latest = gateway.where(is_filled(_TRANSFER) & is_filled("status")).groupBy(_TRANSFER).agg(F.max(word).alias("last"))
+    return latest.select(_TRANSFER, "last.request_id", "last.client_id", "last.gateway_status", "last.transfer_amt")
+
+
+def _unexplained_recharges(transfers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per request, by how much its recharges, net of reversals, exceed its credited transfers."""
+    signs = F.create_map(_plain(F.lit(RECHARGE)), F.lit(1), _plain(F.lit(RECHARGE_REVERSAL)), F.lit(-1))
+    recharged = ledger.select("unique_identification_no", signs[_plain("comments")] * F.col("amount_transferred"))
+    explained = transfers.where(F.col("gateway_status") == CREDITED).selectExpr(*_REQUEST, "-transfer_amt")
+    amounts = stack(*(rows.toDF(*_REQUEST, "amount") for rows in (recharged, explained))).dropna()
+    return amounts.groupBy(*_REQUEST).agg(total("amount").alias("unexplained")).where("unexplained > 0")
 
 
-UNAPPLIED_RECEIPTS_SQL = """
+UNAPPLIED_RECEIPTS_SQL = f"""
 WITH last_words AS (
-    SELECT * FROM ec_notify_request
-    ANTI JOIN (SELECT transfer_unique_no FROM ec_notify_request WHERE status = 'CREDITED') USING (transfer_unique_no)
+    SELECT *, upper(regexp_replace(status, '[^A-Za-z0-9]', '', 'g')) AS gateway_status FROM ec_notify_request
+    WHERE transfer_unique_no <> '' AND status <> ''
     QUALIFY 1 = row_number() OVER (
         PARTITION BY transfer_unique_no
-        ORDER BY loaded_at DESC, status DESC NULLS LAST, request_id DESC NULLS LAST, client_id DESC NULLS LAST))
-SELECT transfer_unique_no, request_id, client_id, status AS gateway_status,
-    sum(CASE drcr_flag WHEN 'C' THEN amount WHEN 'D' THEN -amount END) AS held_amount, min(value_date) AS held_since
-FROM last_words JOIN ra_bank_statement ON rrn_num = transfer_unique_no AND rrn_num <> ''
-GROUP BY ALL HAVING held_amount > 0"""
+        ORDER BY loaded_at DESC, gateway_status = 'CREDITED' DESC, gateway_status DESC, request_id DESC NULLS LAST,
+            client_id DESC NULLS LAST, transfer_amt DESC NULLS LAST)),
+recharges AS (
+    SELECT unique_identification_no AS request_id, sum(
+        CASE upper(regexp_replace(comments, '[^A-Za-z0-9]', '', 'g'))
+        WHEN 'WALLETRECHARGEBYECOLLECTION' THEN amount_transferred
+        WHEN 'WALLETRECHARGEBYECOLLECTIONREVERSAL' THEN -amount_transferred END) AS recharged
+    FROM cme_wallet GROUP BY 1),
+credits AS (
+    SELECT request_id, sum(transfer_amt) AS credited FROM last_words WHERE gateway_status = 'CREDITED' GROUP BY 1),
+waiting AS (
+    SELECT transfer_unique_no, request_id, client_id, gateway_status,
+        sum(CASE drcr_flag WHEN 'C' THEN amount WHEN 'D' THEN -amount END) AS held_amount,
+        min(value_date) FILTER (drcr_flag = 'C') AS held_since
+    FROM last_words JOIN ra_bank_statement ON rrn_num = transfer_unique_no
+    WHERE gateway_status IN {OPEN_STATUSES} GROUP BY ALL HAVING held_amount > 0)
+SELECT waiting.*, least(held_amount, sum(held_amount) OVER (PARTITION BY request_id ORDER BY transfer_unique_no)
+    - greatest(coalesce(recharged, 0) - coalesce(credited, 0), 0)) AS unapplied_amount
+FROM waiting LEFT JOIN recharges USING (request_id) LEFT JOIN credits USING (request_id)
+QUALIFY unapplied_amount > 0"""

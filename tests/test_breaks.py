@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tallyhouse.breaks.amounts import amount_breaks
+from tallyhouse.breaks.audit_trail import request_audit_trail
 from tallyhouse.breaks.balances import open_break_ageing
 from tallyhouse.breaks.bridge import tracker_difference_bridge
 from tallyhouse.breaks.by_request import recon_by_request, unfunded_recharges
@@ -70,7 +71,44 @@ def test_money_held_for_an_uncredited_transfer_is_listed(spark, tmp_path):
         gateway=[notification(transfer, status=status) for transfer, status in statuses],
         bank=[*map(posting, ["stuck", "sent back", "fine", "other business"]), posting("sent back", flag="D")],
     )
-    assert rows_of(unapplied_receipts(spark, data)) == bag(("stuck", "R1", "A", "PENDING", 100, DAY))
+    assert rows_of(unapplied_receipts(spark, data)) == bag(("stuck", "R1", "A", "PENDING", 100, DAY, 100))
+
+
+def test_money_that_reached_a_wallet_is_not_unapplied(spark, tmp_path):
+    statuses = {"recharged": "FAILED", "credited": "credited ", "unknown": None, "open": "pending", "undone": "FAILED"}
+    shared = {"a": "CREDITED", "b": "PENDING", "c": "PENDING"}
+    data = write_feeds(
+        tmp_path,
+        gateway=[
+            *(notification(name, request=name, status=status) for name, status in statuses.items()),
+            *(notification(name, request="shared", status=status) for name, status in shared.items()),
+        ],
+        bank=[*map(posting, [*statuses, *shared]), posting("open", 1, flag="D", day=DAY - timedelta(9))],
+        ledger=[
+            entry("recharged", comment=RECHARGE.lower()),
+            *(entry("undone", comment=comment) for comment in (RECHARGE, RECHARGE_REVERSAL)),
+            entry("shared", 230),
+        ],
+    )
+    assert rows_of(unapplied_receipts(spark, data), "transfer_unique_no", "held_since", "unapplied_amount") == bag(
+        ("open", DAY, 99), ("undone", DAY, 100), ("c", DAY, 70)
+    )
+
+
+def test_a_trail_lists_the_evidence_of_a_request_as_it_arrived(spark, tmp_path):
+    later = NOON + timedelta(hours=1)
+    data = write_feeds(
+        tmp_path,
+        gateway=[notification(), notification(), notification(request="R2"), notification(request="")],
+        ledger=[entry(loaded=later), entry("never notified")],
+        bank=[posting(loaded=later), posting("other")],
+        lines=statement_file(record(), record(amount="made-up fault")),
+    )
+    assert rows_of(request_audit_trail(spark, data), "request_id", "step_no", "source", "line_no", "copies") == bag(
+        *[("R1", 1, "GATEWAY", None, 2), ("R1", 2, "BANK", None, 1), ("R1", 3, "LEDGER", None, 1)],
+        ("R1", 4, "STATEMENT", 2, 1),
+        *[("R2", 1, "GATEWAY", None, 1), ("R2", 2, "BANK", None, 1), ("R2", 3, "STATEMENT", 2, 1)],
+    )
 
 
 def test_differing_amounts_are_sorted_by_kind(spark, tmp_path):
