@@ -26,6 +26,9 @@ UNKNOWN_MOBILE = "0000000000"
 # The virtual account that wallet top-ups are paid into.
 WALLET_ACCOUNT = "100000001"
 
+# The folder, within a day's, that the bank delivers statements to.
+STATEMENT_FOLDER = "EmailReports/Account Statement"
+
 # A day's data is due for the morning run at 06:00 on the next day.
 MORNING_RUN = timedelta(days=1, hours=6)
 
@@ -49,6 +52,9 @@ class ReportSettings:
             four transfer types. When false, every day with any activity gets a row.
         bank_credit_date: For the tracker of a single day, total the log's credits that were transacted on this
             date instead of the business date, as when the bank has sent one day's statement in another's file.
+        statement_folder: Read only the statement files in this folder within the day's.
+        bank_account: Read only this bank account's statement file.
+        require_statement: Fail, before any table changes, if no statement has come for the day.
     """
 
     virtual_account: str = WALLET_ACCOUNT
@@ -57,6 +63,9 @@ class ReportSettings:
     debits_per_day: bool = False
     complete_days_only: bool = True
     bank_credit_date: date | None = None
+    statement_folder: str | None = None
+    bank_account: str | None = None
+    require_statement: bool = False
 
 
 DEFAULT_SETTINGS = ReportSettings()

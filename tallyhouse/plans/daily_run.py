@@ -19,7 +19,7 @@ from tallyhouse.reports.limits import LIMIT_BY_DAY_SQL, LIMIT_TABLE, limit_repor
 from tallyhouse.reports.summary import SUMMARY_BY_DAY_SQL, SUMMARY_TABLE, summarise
 from tallyhouse.reports.three_way import RECON_BY_DAY_SQL, RECON_TABLE, reconcile
 from tallyhouse.reports.tracker import BANK_LESS_LEDGER, COMPLETE_TRACKER_DAYS_SQL, TRACKER_TABLE, track
-from tallyhouse.sources.folders import make_folder, matching_paths, output_folder
+from tallyhouse.sources.folders import make_folder, matching_paths, output_folder, scratch_scope
 from tallyhouse.sources.statement_files import read_lines
 from tallyhouse.sources.tables import Table
 from tallyhouse.statements.ingest import LOG_TABLE, REJECTS_TABLE, STATEMENT_LOG_SQL, load_statement_log
@@ -60,13 +60,16 @@ class DailyRun:
     def __post_init__(self) -> None:
         self.tables = {name: Table(self.spark, f"{self.output_dir}/{name}") for name in (*TABLE_TOTALS, REJECTS_TABLE)}
 
+    @scratch_scope()
     def run(self, run_date: date, resume: bool = False, only: Collection[str] = tuple(TABLE_TOTALS)) -> None:
         """Replace the tables, or `only` some of them, by the results for the day before `run_date`.
 
         With `resume`, the last run is continued if it was for the same date, and the tables it finished are kept.
-        Summary and tracker wait for the statement log of the same run; the other reports start at once.
+        Summary and tracker wait for the statement log of the same run; the other reports start at once. If the
+        settings require a statement and there is none, `MissingStatement` is raised before anything is written.
         """
         day = business_date_of(run_date)
+        lines = read_lines(self.spark, self.data_dir, self.statement_dir, day, self.settings)
         label = self._start(day, resume)
         write = partial(self._write_report, Books.read(self.spark, self.data_dir).on(day), day, label)
         due = [name for name in only if self.tables[name].label() != label]
@@ -75,7 +78,7 @@ class DailyRun:
         def write_statement_tables() -> None:
             if self.tables[LOG_TABLE].label() != label:
                 log, rejects = self.tables[LOG_TABLE], self.tables[REJECTS_TABLE]
-                load_statement_log(self.statement_lines(day), log, rejects, label, self.settings)
+                load_statement_log(lines, log, rejects, label, self.settings)
             run_together(self.spark, [partial(write, name) for name in after_log])
 
         steps = [partial(write, name) for name in due if name in (RECON_TABLE, LIMIT_TABLE)]
@@ -83,9 +86,6 @@ class DailyRun:
             steps.append(write_statement_tables)
         run_together(self.spark, steps)
 
-    def statement_lines(self, day: date) -> DataFrame:
-        return read_lines(self.spark, self.data_dir, self.statement_dir, day)
-
     def business_date(self, name: str) -> date:
         """The date whose result a written table holds."""
         return date.fromisoformat(self.tables[name].label().partition("_")[0])
@@ -94,6 +94,17 @@ class DailyRun:
         """Each written table's business date, row count and control total, as the tables stand now."""
         return stack(*(self._status_of(name) for name in TABLE_TOTALS if self.tables[name].exists()))
 
+    def publish(self, folder: str) -> None:
+        """Replace the plain Parquet folders `<folder>/<table>`, which hold only the current rows, for other tools."""
+        copies = {f"{folder}/{name}": self.tables[name].read().write.mode("overwrite") for name in TABLE_TOTALS}
+        run_together(self.spark, [partial(writer.parquet, path) for path, writer in copies.items()])
+        make_folder(self.spark, f"{self.output_dir}/publications/{self.tables[LOG_TABLE].label()}")
+
+    def published_date(self) -> date | None:
+        """The business date of the last run that was published, if any was."""
+        _, day = self._last_entry("publications")
+        return day and date.fromisoformat(day)
+
     def copy_to_catalog(self, database: str) -> None:
         """Replace the tables of the same names in a database of Spark's catalog, for readers that use SQL."""
         for name in TABLE_TOTALS:
@@ -124,14 +135,17 @@ class DailyRun:
 
     def _start(self, day: date, resume: bool) -> str:
         """Record the start of a run and return its label, or that of the run being resumed."""
-        folder = f"{self.output_dir}/runs"
-        runs = [path.rpartition("/")[2].split("_") for path in matching_paths(self.spark, f"{folder}/*_*")]
-        number, last_day = max(((int(number), run_day) for run_day, number in runs), default=(0, None))
+        number, last_day = self._last_entry("runs")
         if not (resume and last_day == str(day)):
             number += 1
-            make_folder(self.spark, f"{folder}/{day}_{number}")
+            make_folder(self.spark, f"{self.output_dir}/runs/{day}_{number}")
         return f"{day}_{number}"
 
+    def _last_entry(self, log: str) -> tuple[int, str | None]:
+        """The number and date of the latest run among those that have a folder in `log`."""
+        labels = (path.rpartition("/")[2] for path in matching_paths(self.spark, f"{self.output_dir}/{log}/*_*"))
+        return max(((int(number), day) for day, number in (label.split("_") for label in labels)), default=(0, None))
+
 
 def daily_run(
     spark: SparkSession,
@@ -179,7 +193,7 @@ REPORT_TOTALS_SQL = " UNION ALL ".join(
     for name, column in REPORT_TOTALS.items()
 )
 
-_TABLE_TOTALS_SQL = f"""
+TABLE_TOTALS_SQL = f"""
 totals AS (
     {REPORT_TOTALS_SQL}
     UNION ALL SELECT '{LOG_TABLE}', file_day, count(*), coalesce(sum(amount), 0) FROM ({STATEMENT_LOG_SQL}) GROUP BY 2),
@@ -190,11 +204,11 @@ SELECT held.*, coalesce(row_count, 0) AS row_count, coalesce(amount_total, 0) AS
 FROM held LEFT JOIN totals ON totals.table_name = held.table_name AND recon_date = business_date"""
 
 DAILY_RUN_SQL = f"""
-WITH {_TABLE_TOTALS_SQL}, held AS (SELECT table_name, DATE '{RUN_DATE}' - 1 AS business_date FROM names)
+WITH {TABLE_TOTALS_SQL}, held AS (SELECT table_name, DATE '{RUN_DATE}' - 1 AS business_date FROM names)
 {_HELD_TOTALS_SQL}"""
 
 DAILY_RUN_RESTART_SQL = f"""
-WITH {_TABLE_TOTALS_SQL},
+WITH {TABLE_TOTALS_SQL},
 held AS (
     SELECT attempt, table_name, DATE '{MONTH_START_RUN_DATE}'
         - if(attempt = 2 OR table_name IN ('{LOG_TABLE}', '{RECON_TABLE}'), 1, 2) AS business_date

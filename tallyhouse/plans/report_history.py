@@ -22,7 +22,7 @@ from tallyhouse.reports.three_way import RECON_TABLE, reconcile
 from tallyhouse.reports.tracker import TRACKER_TABLE, track
 from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.folders import output_folder
-from tallyhouse.sources.statement_files import lines_of_days
+from tallyhouse.sources.statement_files import lines_of_days, statement_source
 from tallyhouse.sources.tables import DailyTable
 from tallyhouse.statements.history import append_statements
 from tallyhouse.statements.ingest import LOG_TABLE
@@ -33,15 +33,16 @@ def history_tables(spark: SparkSession, folder: str) -> dict[str, DailyTable]:
 
 
 def archive_run(job: DailyRun) -> None:
-    """Add a finished run to the histories beside its tables: its four reports, and all records of its statement.
+    """Add a finished run to the histories beside its tables: its four reports, and all statement records so far.
 
-    A day that is run and archived again replaces its own reports, and adds only statement files that are new.
+    A day that is run and archived again replaces its own reports. Of the statement files of that day and all before
+    it, those that the history lacks are added, so a file that comes late is picked up by the next run.
     """
     for name, history in history_tables(job.spark, job.output_dir).items():
         day = job.business_date(name)
         history.replace_days(job.tables[name].read().withColumn("recon_date", F.lit(day)), [day])
-    lines = job.statement_lines(job.business_date(LOG_TABLE))
-    append_statements(lines, job.output_dir, date_format=job.settings.date_format)
+    source, day = statement_source(job.spark, job.data_dir, job.statement_dir), job.business_date(LOG_TABLE)
+    append_statements(source, job.output_dir, date_format=job.settings.date_format, last_file_day=day)
 
 
 def append_reports(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import BUSINESS_DATE
-from tallyhouse.sources.folders import output_folder
-from tallyhouse.sources.statement_files import read_lines
+from tallyhouse.sources.folders import output_folder, scratch_scope
+from tallyhouse.sources.statement_files import StatementSource, statement_source
 from tallyhouse.sources.tables import KeyedTable, Table
 from tallyhouse.statements.history import claim_new_files
 from tallyhouse.statements.records import RECORDS_SQL, parse_records, sifted
@@ -19,13 +19,16 @@ _PRECEDENCE = ("delivered_at", "file_path", "line_no")
 _VALUES = ("transaction_date", "value_date", "narration", "drcr_flag", "amount", "running_balance")
 
 
-def merge_statements(lines: DataFrame, folder: str, delivered_before: date | None = None) -> KeyedTable:
+@scratch_scope()
+def merge_statements(
+    source: StatementSource | DataFrame, folder: str, delivered_before: date | None = None
+) -> KeyedTable:
     """Merge unseen files into the postings in `folder`. The record delivered last wins; `copies` counts them all.
 
     Bad records are set aside, and so are records without account or bank reference, with the reason 'key'.
     """
-    postings = KeyedTable(lines.sparkSession, f"{folder}/statement_postings", _KEY)
-    claim = claim_new_files(lines, postings, delivered_before)
+    postings = KeyedTable(source.sparkSession, f"{folder}/statement_postings", _KEY)
+    claim = claim_new_files(source, postings, delivered_before)
     if claim is None:
         return postings
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in _KEY))
@@ -52,10 +55,10 @@ def statement_merge(
 
     Files delivered before `cutoff` are the first load. The rest are merged in, and that merge is repeated.
     """
-    lines, folder = read_lines(spark, data_dir, statement_dir), output_folder(spark, output_dir)
-    merge_statements(lines, folder, delivered_before=cutoff)
-    merge_statements(lines, folder)
-    return merge_statements(lines, folder).read().drop("delivered_at", "line_no")
+    source, folder = statement_source(spark, data_dir, statement_dir), output_folder(spark, output_dir)
+    merge_statements(source, folder, delivered_before=cutoff)
+    merge_statements(source, folder)
+    return merge_statements(source, folder).read().drop("delivered_at", "line_no")
 
 
 MERGED_POSTINGS_SQL = f"""

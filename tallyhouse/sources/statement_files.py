@@ -12,14 +12,55 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.config import DEFAULT_SETTINGS, STATEMENT_FOLDER, ReportSettings
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.sources.feeds import SCHEMAS, STATEMENT_LINES, read_statement_lines
-from tallyhouse.sources.folders import absolute_path, matching_paths
+from tallyhouse.sources.folders import absolute_path, literal_pattern, matching_paths
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[Cc][Ss][Vv]"}
 
 
+class MissingStatement(FileNotFoundError):
+    """The statement that a run requires has not come."""
+
+
+class StatementLines:
+    """Statement files that are rows of a table. `files` lists them with the time their last line was delivered."""
+
+    def __init__(self, lines: DataFrame) -> None:
+        self.sparkSession, self._lines = lines.sparkSession, lines
+        self.files = materialize(lines.groupBy("file_path").agg(F.max("delivered_at").alias("delivered_at")))
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of some files. The range of their paths is pushed into the scan."""
+        in_range = F.col("file_path").between(*files.agg(F.min("file_path"), F.max("file_path")).first())
+        return skew_join(self._lines.where(in_range), files.select("file_path"), ["file_path"], "semi")
+
+
+class StatementTree:
+    """Statement files in their folders. `files` comes from the listing alone, and only files asked for are opened."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.sparkSession, self._root = spark, root
+        listing = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(root)
+        self.files = _with_origin(listing.withColumn("value", F.lit("")), root).select("file_path", "delivered_at")
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        paths = [f"{self._root}/{literal_pattern(row.file_path)}" for row in files.select("file_path").collect()]
+        return _read_numbered(files.sparkSession, self._root, paths)
+
+
+StatementSource = StatementLines | StatementTree
+
+
+def statement_source(spark: SparkSession, data_dir: str, statement_dir: str | None = None) -> StatementSource:
+    """The CSV files under `statement_dir` if given, else the lines table."""
+    if statement_dir:
+        return StatementTree(spark, statement_dir)
+    return StatementLines(read_statement_lines(spark, data_dir))
+
+
 def day_folder(day: date) -> str:
     """The folder of a day's files, relative to the root. Year, month and day all come from that one date."""
     return f"{day:%Y/%m/%d}/"
@@ -33,11 +74,6 @@ def file_day() -> Column:
     )
 
 
-def lines_of_day(lines: DataFrame, day: date) -> DataFrame:
-    """The lines of one day's files. The test on the path is pushed into the scan."""
-    return lines.where(F.col("file_path").startswith(day_folder(day)))
-
-
 def lines_of_days(lines: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
     """The lines whose path sorts within a range of day folders. An end that is None is open."""
     if first_day is not None:
@@ -47,24 +83,44 @@ def lines_of_days(lines: DataFrame, first_day: date | None, last_day: date | Non
     return lines
 
 
+def statement_path(day: date, settings: ReportSettings = DEFAULT_SETTINGS) -> str:
+    """Where a day's statement is expected below the root: one account's file, or a folder, which ends in a slash."""
+    if settings.bank_account:
+        name = f"BS_{day:%Y%m%d}_{settings.bank_account}"
+        return f"{day_folder(day)}{settings.statement_folder or STATEMENT_FOLDER}/{name}/{name}.CSV"
+    return day_folder(day) + (f"{settings.statement_folder}/" if settings.statement_folder else "")
+
+
 def read_lines(
-    spark: SparkSession, data_dir: str, statement_dir: str | None = None, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    statement_dir: str | None = None,
+    day: date | None = None,
+    settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The lines of one day or of all: from the CSV files under `statement_dir` if given, else from the lines table."""
+    """The lines of one day or of all: from the CSV files under `statement_dir` if given, else from the lines table.
+
+    For a single day, `settings` may choose a folder or a bank account, and may require that something has come.
+    """
+    path = "" if day is None else statement_path(day, settings)
     if statement_dir:
-        return read_statement_files(spark, statement_dir, day)
-    lines = read_statement_lines(spark, data_dir)
-    return lines if day is None else lines_of_day(lines, day)
+        lines = read_statement_files(spark, statement_dir, day, settings)
+    elif day is None:
+        return read_statement_lines(spark, data_dir)
+    else:
+        is_chosen = F.col("file_path").startswith(path) if path.endswith("/") else F.col("file_path") == path
+        lines = read_statement_lines(spark, data_dir).where(is_chosen)
+    if settings.require_statement and lines.isEmpty():
+        raise MissingStatement(f"No statement at {path} in {statement_dir or STATEMENT_LINES}.")
+    return lines
 
 
-def read_statement_files(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+def read_statement_files(
+    spark: SparkSession, root: str, day: date | None = None, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The numbered lines of one day's files, or of all files. A day for which nothing came has no lines."""
-    folder = root if day is None else f"{root}/{day_folder(day)}"
-    if not matching_paths(spark, folder):
-        return spark.createDataFrame([], SCHEMAS[STATEMENT_LINES])
-    text = _with_origin(spark.read.options(**_READ_OPTIONS).text(folder), root)
-    # Two scans may deal the blocks to tasks differently, so the ids of the first have to be kept.
-    return _numbered(materialize(_with_ids(text)))
+    path = root if day is None else f"{root}/{literal_pattern(statement_path(day, settings))}"
+    return _read_numbered(spark, root, [path] if matching_paths(spark, path) else [])
 
 
 def stream_statement_files(spark: SparkSession, root: str, **options: str) -> DataFrame:
@@ -77,6 +133,14 @@ def number_batch(batch: DataFrame) -> DataFrame:
     return _numbered(_with_ids(batch))
 
 
+def _read_numbered(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS[STATEMENT_LINES])
+    text = _with_origin(spark.read.options(**_READ_OPTIONS).text(paths), root)
+    # Two scans may deal the blocks to tasks differently, so the ids of the first have to be kept.
+    return _numbered(materialize(_with_ids(text)))
+
+
 def _with_origin(text: DataFrame, root: str) -> DataFrame:
     """Text lines with their file's decoded path below `root`, their block, and the time the file was written."""
     root_length = len(absolute_path(text.sparkSession, root).rstrip("/"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import BUSINESS_DATE
 from tallyhouse.functions.times import moment
-from tallyhouse.operators.joins import skew_join
-from tallyhouse.sources.folders import output_folder
-from tallyhouse.sources.statement_files import read_lines
+from tallyhouse.sources.folders import output_folder, scratch_scope
+from tallyhouse.sources.statement_files import StatementLines, StatementSource, day_folder, statement_source
 from tallyhouse.sources.tables import Table
 from tallyhouse.statements.records import LOG_COLUMNS, RECORDS_SQL, dates_written_as, parse_records, sifted
 
@@ -26,16 +25,24 @@ class Claim(NamedTuple):
     label: str
 
 
-def claim_new_files(lines: DataFrame, target: Table, delivered_before: date | None = None) -> Claim | None:
-    """Pick out the files that `target` has not loaded yet; None if it is up to date.
+def claim_new_files(
+    source: StatementSource | DataFrame,
+    target: Table,
+    delivered_before: date | None = None,
+    last_file_day: date | None = None,
+) -> Claim | None:
+    """Pick out the files that `target` has not loaded yet, and read only those; None if it is up to date.
 
     A small table beside the target lists its files. A load enters its files there under the next load number, and
     then writes the target under the same number. If it dies in between, the next load gets that number again and
-    takes its place. A file counts as delivered when its last line is.
+    takes its place.
     """
     label = str(int(target.label() or 0) + 1)
     listing = Table(target.spark, f"{target.path}_files", "file_path string, load string")
-    files = lines.groupBy("file_path").agg(F.max("delivered_at").alias("delivered_at"))
+    source = StatementLines(source) if isinstance(source, DataFrame) else source
+    files = source.files
+    if last_file_day is not None:
+        files = files.where(F.col("file_path") < day_folder(last_file_day + timedelta(days=1)))
     if delivered_before is not None:
         files = files.where(F.col("delivered_at") < moment(delivered_before))
     if target.exists():
@@ -45,18 +52,23 @@ def claim_new_files(lines: DataFrame, target: Table, delivered_before: date | No
     claimed = listing.read().where(F.col("load") == label)
     if target.exists() and claimed.isEmpty():
         return None
-    return Claim(skew_join(lines, claimed, ["file_path"], "semi"), label)
+    return Claim(source.lines_of(claimed), label)
 
 
 def append_statements(
-    lines: DataFrame, folder: str, delivered_before: date | None = None, date_format: str | None = None
+    source: StatementSource | DataFrame,
+    folder: str,
+    delivered_before: date | None = None,
+    date_format: str | None = None,
+    last_file_day: date | None = None,
 ) -> Table:
     """Add the good records of unseen files to the history in `folder`, and their bad records to its rejects."""
-    history = Table(lines.sparkSession, f"{folder}/statement_history")
-    if claim := claim_new_files(lines, history, delivered_before):
-        with sifted(parse_records(claim.lines, dates_written_as(date_format))) as (good, bad):
-            Table(history.spark, f"{history.path}_rejects").append(bad, claim.label)
-            history.append(good.select(*HISTORY_COLUMNS), claim.label)
+    history = Table(source.sparkSession, f"{folder}/statement_history")
+    with scratch_scope():
+        if claim := claim_new_files(source, history, delivered_before, last_file_day):
+            with sifted(parse_records(claim.lines, dates_written_as(date_format))) as (good, bad):
+                Table(history.spark, f"{history.path}_rejects").append(bad, claim.label)
+                history.append(good.select(*HISTORY_COLUMNS), claim.label)
     return history
 
 
@@ -72,10 +84,10 @@ def statement_history_append(
     Files delivered before `cutoff` are the first load and the rest the second, which is then sent again as a
     retrying scheduler would. Returns the history.
     """
-    lines, folder = read_lines(spark, data_dir, statement_dir), output_folder(spark, output_dir)
-    append_statements(lines, folder, delivered_before=cutoff)
-    append_statements(lines, folder)
-    return append_statements(lines, folder).read()
+    source, folder = statement_source(spark, data_dir, statement_dir), output_folder(spark, output_dir)
+    append_statements(source, folder, delivered_before=cutoff)
+    append_statements(source, folder)
+    return append_statements(source, folder).read()
 
 
 STATEMENT_HISTORY_SQL = f"WITH {RECORDS_SQL} SELECT {', '.join(HISTORY_COLUMNS)} FROM good_records"

@@ -58,7 +58,7 @@ def statement_ingest(
     """
     folder = output_folder(spark, output_dir)
     log, rejects = Table(spark, f"{folder}/{LOG_TABLE}"), Table(spark, f"{folder}/{REJECTS_TABLE}")
-    lines = read_lines(spark, data_dir, statement_dir, business_date)
+    lines = read_lines(spark, data_dir, statement_dir, business_date, settings)
     load_statement_log(lines, log, rejects, str(business_date), settings)
     return log.read()
 
