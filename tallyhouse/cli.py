@@ -1,4 +1,4 @@
-"""The command line: the morning run, the streaming jobs, and every batch job under its own name.
+"""The command line: the morning run, single loads, the streaming jobs, and every batch job under its own name.
 
 A batch job is a public function of `(spark, data_dir, ...)` in one of `JOB_PACKAGES`. Its other parameters become
 options and its docstring becomes the help text, so a new job needs no change here.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import DEFAULT_SETTINGS, ReportSettings
 from tallyhouse.plans.daily_run import DailyRun
+from tallyhouse.plans.loads import load
 from tallyhouse.plans.report_history import archive_run
 from tallyhouse.session import build_session
 from tallyhouse.streaming.landing import StreamName, start_stream
@@ -36,12 +37,13 @@ def run(
     resume: bool = False,
     keep_history: bool = False,
     database: str | None = None,
+    publish_dir: str | None = None,
     settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Do the morning run: load yesterday's statement and replace the four reports.
 
-    `run_date` is today in UTC unless given. With `keep_history` the day is also added to the history tables, and
-    with `database` the five tables are also copied to Spark's catalog.
+    `run_date` is today in UTC unless given. With `keep_history` the day is also added to the history tables.
+    The five tables are also copied to Spark's catalog with `database`, and to plain Parquet with `publish_dir`.
     """
     job = DailyRun(spark, data_dir, output_dir, statement_dir, settings)
     job.run(run_date or datetime.now(timezone.utc).date(), resume)
@@ -49,6 +51,8 @@ def run(
         archive_run(job)
     if database:
         job.copy_to_catalog(database)
+    if publish_dir:
+        job.publish(publish_dir)
     return job.status()
 
 
@@ -59,9 +63,15 @@ def stream(
     output_dir: str,
     every: timedelta | None = None,
     max_batch_bytes: int | None = None,
+    close: bool = True,
 ) -> DataFrame:
-    """Run a streaming job `every` so often, or without that option once, on what has arrived since it last ran."""
-    return start_stream(spark, job, landing_dir, output_dir, every, max_batch_bytes).wait().read()
+    """Run a streaming job `every` so often, or without that option once, on what has arrived since it last ran.
+
+    With `close`, a run that ends also writes the alerts and bursts that were only waiting for later data.
+    """
+    live = start_stream(spark, job, landing_dir, output_dir, every, max_batch_bytes)
+    table = live.wait()
+    return (live.close() if close else table).read()
 
 
 def batch_jobs() -> Iterator[Callable[..., DataFrame]]:
@@ -109,7 +119,7 @@ def _arguments_for(function: Callable, options: dict[str, object]) -> dict[str,
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Reconcile wallet ledger, gateway and bank.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (run, stream, *batch_jobs()):
+    for function in (run, load, stream, *batch_jobs()):
         description = inspect.getdoc(function)
         command = commands.add_parser(function.__name__, help=description.partition("\n")[0], description=description)
         _add_options(command, function)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import day_literal, moment, within_days
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import cached
-from tallyhouse.plans.backfill import RECON_BY_DAY_TABLE
 from tallyhouse.reports.books import (
     CREDITED_NOTIFICATIONS_SQL,
     DATED_POSTINGS_SQL,
@@ -52,9 +51,12 @@ def restate(books: Books, table: DailyTable, changes: Table, loaded_since: datet
 
 
 def recon_late_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each day as its morning run saw it, restate the days with late rows, and return the changed rows."""
-    folder = output_folder(spark, output_dir)
-    table, changes = DailyTable(spark, f"{folder}/{RECON_BY_DAY_TABLE}"), Table(spark, f"{folder}/recon_changes")
+    """Store each day as its morning run saw it, restate the days with late rows, and return the changed rows.
+
+    This replay keeps tables of its own. To restate a backfill in place, use the single load `recon_by_day`.
+    """
+    folder = f"{output_folder(spark, output_dir)}/restatement"
+    table, changes = DailyTable(spark, f"{folder}/recon_by_day"), Table(spark, f"{folder}/recon_changes")
     books = Books.read(spark, data_dir)
     table.replace_days(reconcile(books.where(arrived_in_time())), table.days())
     restate(books, table, changes)

@@ -5,7 +5,8 @@ its notification by any time and a retry must never raise a second alert. The tr
 kept in a small table of their own, so that each batch checks their deadlines without a pass over the whole state.
 
 Time is told by `loaded_at`. A deadline has passed when both feeds are beyond it, so a feed that is read later than
-the other causes no false alerts.
+the other causes no false alerts. But a feed that has gone silent is an outage, and must not hold alerts back: a live
+job waits for it only for a grace period, and closing the job waits no longer at all.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.jobs import LiveTable, start
 
 PATIENCE = timedelta(hours=48)
+GRACE = timedelta(hours=6)
 ALERT_SCHEMA = f"transfer_unique_no string, notified_at timestamp_ntz, deadline timestamp_ntz, amount {AMOUNT}"
 _TRANSFER = "transfer_unique_no"
 _CLOCKS = ("gateway_clock", "bank_clock")
@@ -75,6 +77,19 @@ def _faster(clocks: Sequence[datetime | None]) -> datetime:
     return max(clock or datetime.min for clock in clocks)
 
 
+def _clocks_of(references: DataFrame) -> Row:
+    return references.agg(*(F.max(clock).alias(clock) for clock in _CLOCKS)).first()
+
+
+def _unless_silent(waiting: Table, grace: timedelta, clocks: Row) -> datetime:
+    """The slower clock. If that has not moved in this batch, it counts as no more than `grace` behind the faster."""
+    slower, faster = _slower(clocks), _faster(clocks)
+    if faster - slower <= grace:
+        return slower
+    before = _slower(_clocks_of(waiting.read())) if waiting.exists() else datetime.min
+    return faster - grace if slower == before else slower
+
+
 def _check_deadlines(
     waiting: Table,
     alerts: Table,
@@ -86,7 +101,7 @@ def _check_deadlines(
     """Move the overdue transfers from `waiting` and `news` to `alerts`. `now` picks one of the feeds' clocks."""
     known = ([waiting.read()] if waiting.exists() else []) + ([] if news is None else [news])
     with cached(_combined(stack(*known), "bool_or(is_waiting)")) as references:
-        clocks = references.agg(*(F.max(clock).alias(clock) for clock in _CLOCKS)).first()
+        clocks = _clocks_of(references)
         unsettled = (
             having(references.where("is_waiting"), _TRANSFER)
             .withColumn("deadline", F.col("notice.loaded_at") + F.lit(patience))
@@ -108,14 +123,20 @@ def start_alerts(
     output_dir: str,
     every: timedelta | None = None,
     patience: timedelta = PATIENCE,
+    grace: timedelta | None = GRACE,
 ) -> LiveTable:
-    """Append one alert for each transfer whose bank credit is not loaded within `patience` of its notification."""
+    """Append one alert for each transfer whose bank credit is not loaded within `patience` of its notification.
+
+    A job that runs `every` so often also alerts once one feed is `grace` past the deadline while the other is silent.
+    """
+    close = partial(close_alerts, gateway.sparkSession, output_dir, patience)
     waiting, alerts = _tables(gateway.sparkSession, output_dir)
     if (alerts.label() or "").endswith(_CLOSING):
         # A closing that died between its two writes is finished first.
-        close_alerts(gateway.sparkSession, output_dir, patience)
-    write = partial(_check_deadlines, waiting, alerts, patience, _slower)
-    return LiveTable(alerts, start(_sightings(gateway, bank), "update", waiting, write, every).queries)
+        close()
+    now = _slower if every is None or grace is None else partial(_unless_silent, waiting, grace)
+    write = partial(_check_deadlines, waiting, alerts, patience, now)
+    return LiveTable(alerts, start(_sightings(gateway, bank), "update", waiting, write, every).queries, close)
 
 
 def close_alerts(spark: SparkSession, output_dir: str, patience: timedelta = PATIENCE) -> Table:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import HOUR, as_utc_instant
+from tallyhouse.operators.reuse import materialize
 from tallyhouse.session import session_settings
-from tallyhouse.sources.folders import is_on_local_disk, scratch_scope
+from tallyhouse.sources.folders import is_on_local_disk, matching_paths, scratch_scope
 from tallyhouse.sources.tables import Table
 
 # How far out of `loaded_at` order files may land before a watermark drops rows that should have counted.
@@ -37,10 +38,22 @@ _LOCAL_DISK_DEFAULTS = {
 
 
 class LiveTable(NamedTuple):
-    """A table, and the running queries that keep it and its side tables current."""
+    """A table, and the running queries that keep it and its side tables current.
+
+    A job that holds rows back until later data confirms them has a step to `release` them once it has stopped.
+    """
 
     table: Table
     queries: tuple[StreamingQuery, ...]
+    release: Callable[[], object] | None = None
+
+    def close(self) -> Table:
+        """Work off what has arrived, stop, and write what was held back. The job can be started again afterwards."""
+        self.catch_up()
+        self.stop()
+        if self.release:
+            self.release()
+        return self.table
 
     def catch_up(self) -> Table:
         """Block until everything that has arrived is in the table. The queries keep running."""
@@ -88,8 +101,7 @@ def start(
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), scratch_scope():
             write(batch, label)
 
-    defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if is_on_local_disk(spark, table.path) else {})
-    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    settings = _settings_for(table)
     settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(emits_on_watermark).lower()
     trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
@@ -97,6 +109,21 @@ def start(
         return LiveTable(table, (writer.option("checkpointLocation", f"{table.path}_checkpoint").start(),))
 
 
+def last_state(table: Table, operator: int, *columns: str) -> DataFrame | None:
+    """Expressions on the `key` and `value` of an operator, counted from the query's end; None before any batch."""
+    checkpoint = f"{table.path}_checkpoint"
+    if not matching_paths(table.spark, f"{checkpoint}/commits/[0-9]*"):
+        return None
+    with session_settings(table.spark, _settings_for(table)):
+        state = table.spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        return materialize(state.selectExpr(*columns))
+
+
+def _settings_for(table: Table) -> dict[str, str]:
+    defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if is_on_local_disk(table.spark, table.path) else {})
+    return {name: value for name, value in defaults.items() if table.spark.conf.get(name, None) is None}
+
+
 def duration(span: timedelta) -> str:
     """A span of time as Spark's windows, watermarks and triggers take it."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"

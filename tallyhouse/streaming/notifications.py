@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.functions.times import hour_of
+from tallyhouse.functions.times import as_utc_instant, hour_of
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.running import asof_join
 from tallyhouse.sources.feeds import credited, having
 from tallyhouse.sources.tables import KeyedTable, Table
-from tallyhouse.streaming.jobs import LiveTable, arrived_within, duration, start, with_event_time
+from tallyhouse.streaming.jobs import LiveTable, arrived_within, duration, last_state, start, with_event_time
 
 LATENESS = timedelta(hours=24)
 BURST_GAP = timedelta(minutes=5)
@@ -78,6 +82,9 @@ def start_bursts(
 
     A late transfer can lengthen a burst or unite two, so a burst is written once, when no such transfer can come.
     Repeats are dropped by an aggregate, which unlike `dropDuplicates` combines them before they are shuffled.
+
+    Closing the job writes the bursts that are still open as they stand. If it is started again, each takes the place
+    of those that it has grown from.
     """
     transfer = ["client_id", "transfer_unique_no", "transfer_timestamp", "transfer_amt"]
     bursts = (
@@ -94,5 +101,42 @@ def start_bursts(
         .where(F.col("transfers") >= min_transfers)
         .drop("session_window")
     )
-    table = Table(gateway.sparkSession, f"{output_dir}/bursts", bursts.schema)
-    return start(bursts, "append", table, table.append, every, emits_on_watermark=True)
+    table = KeyedTable(gateway.sparkSession, f"{output_dir}/bursts", ["client_id", "burst_start"], bursts.schema)
+    released = Table(table.spark, f"{table.path}_released")
+    live = start(bursts, "append", table, partial(_write_bursts, table, released), every, emits_on_watermark=True)
+    return live._replace(release=partial(_release_bursts, table, released, gap, min_transfers))
+
+
+def _write_bursts(table: KeyedTable, released: Table, bursts: DataFrame, label: str) -> None:
+    """Store bursts instead of those, from the last closing, that begin within them."""
+    outgrown = None
+    if released.exists():
+        bursts = materialize(bursts)
+        earlier = asof_join(released.read().select(*table.key), bursts, ["client_id"], "burst_start", "burst_end")
+        outgrown = earlier.where("burst_start <= burst_end")
+    table.upsert(bursts, label, instead_of=outgrown)
+
+
+def _release_bursts(table: KeyedTable, released: Table, gap: timedelta, min_transfers: int) -> None:
+    """Finish the open bursts in the query's state with the transfers that it still holds, which all come after them."""
+    sessions = last_state(table, 0, "key.client_id", "value.min", "value.max", "value.count", "value.sum")
+    if sessions is None:
+        return
+    times = (f"key.transfer_timestamp AS {end}" for end in ("min", "max"))
+    transfers = last_state(table, 1, "key.client_id", *times, "1L AS count", "key.transfer_amt AS sum")
+    bursts = materialize(
+        stack(sessions, transfers)
+        .groupBy("client_id", F.session_window(as_utc_instant("max"), duration(gap)))
+        .agg(
+            F.min("min").alias("burst_start"),
+            F.max("max").alias("burst_end"),
+            F.sum("count").alias("transfers"),
+            total("sum").alias("amount"),
+        )
+        .where(F.col("transfers") >= min_transfers)
+        .drop("session_window")
+    )
+    # Until the table has these bursts in the place of the earlier ones, both must be known as released.
+    released.append(bursts, "closing")
+    _write_bursts(table, released, bursts, "closing")
+    released.replace(bursts)

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import build_parser, main
+from tallyhouse.sources.statement_files import MissingStatement
 from tallyhouse.sources.tables import Table
-from tests.support import bag, posting, record, rows_of, statement_path, write_csv, write_feeds
+from tests.support import (
+    bag,
+    notification,
+    owner,
+    posting,
+    record,
+    rows_of,
+    statement_file,
+    statement_path,
+    write_csv,
+    write_feeds,
+)
 
 
 def test_a_run_on_the_first_of_the_month_reads_last_months_folder(spark, tmp_path, capsys):
@@ -34,6 +47,55 @@ def test_a_run_on_the_first_of_the_month_reads_last_months_folder(spark, tmp_pat
     assert rows_of(Table(spark, f"{output}/statement_history").read(), "txns_id") == bag(("42",), ("43",))
 
 
+def test_the_history_picks_up_a_late_file_and_opens_no_file_twice(spark, tmp_path):
+    root, data, days = tmp_path / "statements", write_feeds(tmp_path / "data"), (date(2022, 8, 4), date(2022, 8, 7))
+    options = [f"--data-dir={data}", f"--statement-dir={root}", f"--output-dir={tmp_path}"]
+    write_csv(root, statement_path(days[1]), record())
+    main(["load", "statement_history", *options], spark)
+
+    # A checksum that is made up for the test, so that any further read of the loaded file fails.
+    loaded = root / statement_path(days[1])
+    loaded.with_name(f".{loaded.name}.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    write_csv(root, statement_path(days[0], account="[late]*"), record())
+    main(["run", "--keep-history", "--run-date=2022-08-09", *options], spark)
+    assert rows_of(Table(spark, f"{tmp_path}/statement_history").read(), "file_day") == bag(*zip(days))
+
+
+def test_a_run_can_choose_its_statement_insist_on_it_and_publish_plain_tables(spark, tmp_path):
+    root, published = tmp_path / "statements", tmp_path / "published"
+    for account in ("1", "2"):
+        write_csv(root, statement_path(account=account), record(urn=account))
+    write_csv(root, "2022/08/07/Other/report.csv", record(urn="other"))
+    command = ["run", f"--data-dir={write_feeds(tmp_path / 'data')}", f"--statement-dir={root}", "--require-statement"]
+    command += [f"--output-dir={tmp_path}", f"--publish-dir={published}"]
+    for choice, urn in [("--statement-folder=Other", "other"), ("--bank-account=2", "2")]:
+        main([*command, choice, "--run-date=2022-08-08"], spark)
+        assert rows_of(pq.read_table(published / "statement_ingest"), "urn") == bag((urn,))
+
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(MissingStatement, match=statement_path(date(2022, 8, 8), account="2")):
+        main([*command, "--bank-account=2", "--run-date=2022-08-09"], spark)
+    assert set(tmp_path.rglob("*")) == before
+    assert "max_amount" in pq.read_table(published / "limit_format").column_names
+
+
+@pytest.mark.parametrize("table", ["statement_postings", "gateway_status", "wallet_owners", "open_items"])
+def test_a_single_load_takes_only_what_has_arrived_since(spark, tmp_path, table):
+    gateway = [notification("known"), notification("new", loaded=datetime(2022, 8, 9))]
+    data = write_feeds(tmp_path / "data", gateway=gateway, clients=[owner()], lines=statement_file(record()))
+    options = [f"--data-dir={data}", f"--output-dir={tmp_path}", f"--save-to={tmp_path}/result"]
+    main(["load", table, "--loaded-since=2022-08-08", *options], spark)
+    assert len(pq.read_table(tmp_path / "result")) == 1
+
+
+def test_a_backfill_is_restated_in_place(spark, tmp_path):
+    bank = [posting(), posting(amount=5, loaded=datetime(2022, 8, 20))]
+    for command, postings in (["recon_backfill"], bank[:1]), (["load", "recon_by_day"], bank):
+        data = write_feeds(tmp_path / command[0], bank=postings)
+        main([*command, f"--data-dir={data}", f"--output-dir={tmp_path}"], spark)
+    assert rows_of(pq.read_table(tmp_path / "recon_by_day"), "bank_amount") == bag((105,))
+
+
 def test_any_job_can_save_its_result(spark, tmp_path):
     data = write_feeds(tmp_path, bank=[posting(), posting(amount=30, flag="D")])
     main(["bank_returns", "--data-dir", data, "--save-to", f"{tmp_path}/result"], spark)

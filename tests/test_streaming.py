@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.cli import stream
 from tallyhouse.session import session_settings
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.alerts import close_alerts
@@ -44,13 +45,18 @@ class Landing:
 
     def deliver(self, **feeds):
         for name, rows in feeds.items():
-            pq.write_table(arrow_feed(FEEDS[name], rows), self.folder / FEEDS[name] / f"{uuid.uuid4()}.parquet")
+            pq.write_table(arrow_feed(FEEDS[name], rows), self.folder / "incoming")
+            (self.folder / "incoming").rename(self.folder / FEEDS[name] / f"{uuid.uuid4()}.parquet")
 
     def run(self, job, **feeds):
         """Deliver rows, let the job work them off and stop, and return its table's content."""
         self.deliver(**feeds)
         return start_stream(self.spark, job, str(self.folder), self.output).wait().read()
 
+    def run_and_close(self, job, **feeds):
+        self.deliver(**feeds)
+        return stream(self.spark, job, str(self.folder), self.output)
+
     def side_table(self, name):
         return Table(self.spark, f"{self.output}/{name}").read()
 
@@ -128,6 +134,19 @@ def test_a_late_transfer_unites_two_bursts_before_either_is_written(landing):
     assert rows_of(landing.run("bursts", gateway=transfers(9999))) == bag(("A", NOON, NOON + 14 * MINUTE, 7, 700))
 
 
+def test_closing_releases_open_bursts_and_a_restart_doubles_none(landing):
+    def transfers(*minutes):
+        return [notification(str(n), at=NOON + n * MINUTE) for n in minutes]
+
+    def spans(bursts):
+        return rows_of(bursts.selectExpr("minute(burst_start)", "minute(burst_end)", "transfers"))
+
+    assert spans(landing.run_and_close("bursts", gateway=transfers(1, 2, 3, 12, 13, 14))) == bag((1, 3, 3), (12, 14, 3))
+    # The last transfer moves the watermark into the burst, which the state then holds in two parts.
+    assert spans(landing.run_and_close("bursts", gateway=transfers(8, 25 * 60 + 10))) == bag((1, 14, 7))
+    assert spans(landing.run("bursts", gateway=transfers(15, 9999))) == bag((1, 15, 8))
+
+
 def test_a_recharge_is_confirmed_whichever_side_comes_first(landing):
     def recharge(delay, request="R1", wallet="W1"):
         return entry(request, wallet=wallet, at=NOON + delay)
@@ -166,6 +185,18 @@ def test_an_alert_waits_for_both_feeds_is_raised_once_and_is_never_withdrawn(lan
         assert rows_of(closed.read()) == bag(overdue, ("last", later, later + 48 * HOUR, 100))
 
 
+def test_a_silent_bank_delays_alerts_only_by_the_grace(landing):
+    live = start_stream(landing.spark, "alerts", str(landing.folder), landing.output, every=timedelta(seconds=0.1))
+    try:
+        for hours, alerted in [(0, 0), (54, 0), (55, 1)]:
+            landing.deliver(gateway=[notification(str(hours), at=NOON + hours * HOUR)])
+            assert live.catch_up().read().count() == alerted
+    finally:
+        live.stop()
+    closed = landing.run_and_close("alerts", gateway=[notification("last", at=NOON + 103 * HOUR)])
+    assert rows_of(closed, "transfer_unique_no") == bag(("0",), ("54",))
+
+
 def test_a_row_updates_its_own_tracker_day_however_late_it_comes(landing):
     assert rows_of(landing.run("tracker", ledger=[entry()])) == bag((DAY, 100, None, None, None, None))
     write_csv(landing.folder / STATEMENT_FILES, statement_path(), record(amount=250))
