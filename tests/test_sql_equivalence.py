@@ -15,12 +15,23 @@ from tallyhouse.analytics import (
     rollup,
     velocity,
 )
-from tallyhouse.breaks import amounts, balances, beneficiaries, bridge, by_request, returns, reversals, unapplied
+from tallyhouse.breaks import (
+    amounts,
+    audit_trail,
+    balances,
+    beneficiaries,
+    bridge,
+    by_request,
+    returns,
+    reversals,
+    unapplied,
+)
 from tallyhouse.breaks import summary as break_summary
 from tallyhouse.cli import batch_jobs
 from tallyhouse.matching import bulk, cross_day, fifo, fuzzy, groups, normalized
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import ROWS_PER_TASK
-from tallyhouse.plans import backfill, daily_run, export, report_history, restatement
+from tallyhouse.plans import backfill, daily_run, export, month_end, publication, report_history, restatement
 from tallyhouse.quality import comments, completeness, control_totals, day_boundary, duplicates, validation
 from tallyhouse.registers import gateway_status, open_items, postings, wallet_owners
 from tallyhouse.reports import books, limits, summary, three_way, tracker
@@ -50,6 +61,7 @@ SQL_OF_JOB = {
     rollup.collection_rollup: rollup.COLLECTION_ROLLUP_SQL,
     velocity.client_velocity: velocity.CLIENT_VELOCITY_SQL,
     amounts.amount_breaks: amounts.AMOUNT_BREAKS_SQL,
+    audit_trail.request_audit_trail: audit_trail.REQUEST_AUDIT_TRAIL_SQL,
     balances.open_break_ageing: balances.OPEN_BREAK_AGEING_SQL,
     beneficiaries.beneficiary_mismatch: beneficiaries.BENEFICIARY_MISMATCH_SQL,
     bridge.tracker_difference_bridge: bridge.TRACKER_DIFFERENCE_BRIDGE_SQL,
@@ -69,6 +81,8 @@ SQL_OF_JOB = {
     daily_run.daily_run: daily_run.DAILY_RUN_SQL,
     daily_run.daily_run_restart: daily_run.DAILY_RUN_RESTART_SQL,
     export.break_export: export.UNBALANCED_ROWS_SQL,
+    month_end.month_end_close: month_end.MONTHLY_BALANCES_SQL,
+    publication.scheduled_publication: publication.SCHEDULED_PUBLICATION_SQL,
     report_history.report_history_append: report_history.REPORT_HISTORY_TOTALS_SQL,
     restatement.recon_late_restatement: restatement.RECON_LATE_RESTATEMENT_SQL,
     comments.comment_variants: comments.COMMENT_VARIANTS_SQL,
@@ -156,5 +170,11 @@ def test_job_matches_its_sql_when_it_takes_the_way_for_hot_keys(spark, copies_di
     assert_matches_sql(spark, job, SQL_OF_JOB[job], [copies_dir])
 
 
+@pytest.mark.parametrize("job", [groups.match_groups, rings.payer_rings])
+def test_job_matches_its_sql_when_its_whole_graph_is_contracted(spark, sample_dir, job, monkeypatch):
+    monkeypatch.setattr(connected_components, "__defaults__", (0,))
+    assert_matches_sql(spark, job, SQL_OF_JOB[job], [sample_dir])
+
+
 def test_no_job_is_left_untested():
     assert {job.__name__ for job in batch_jobs() if job not in SQL_OF_JOB} == JOBS_WITHOUT_SQL
