@@ -22,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 # Output rows, given column by column. A column of the schema that is left out is null.
 Columns = dict[str, pa.Array | np.ndarray | Sequence]
 Kernel = Callable[[Batches], Iterable[Columns]]
+GroupKernel = Callable[[int, Batches], Iterable[Columns]]
 
 _STAGING_SETTINGS = {
     # Once its rows are in the shared folder, a step's shuffle files only take up the executors' disks.
@@ -70,6 +71,17 @@ def map_batches(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     return rows.mapInArrow(lambda batches: (_record_batch(made, arrow_schema) for made in kernel(batches)), fields)
 
 
+def map_groups(rows: DataFrame, key: str, kernel: GroupKernel, schema: str) -> DataFrame:
+    """`applyInArrow` for a kernel that reads each group as a stream. A task without rows never starts Python."""
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def apply(keys: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        return (_record_batch(made, arrow_schema) for made in kernel(keys[0].as_py(), iter(batches)))
+
+    return rows.groupBy(key).applyInArrow(apply, fields)
+
+
 def with_text_columns(rows: DataFrame, kernel: Kernel, schema: str, **inputs: Column) -> DataFrame:
     """Add, or replace, the columns of `schema`, which `kernel` computes row for row from `text` and `inputs`.
 

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import binaries, from_binaries, runs, to_bytes
-from tallyhouse.llm.batches import Batches, Columns, map_batches
+from tallyhouse.llm.batches import Batches, Columns, map_groups
 from tallyhouse.operators.joins import stack
 
 PACKETS = "shard long, sender long, records binary"
@@ -74,17 +73,18 @@ def meet(
     their `sender`, a column that `state` must not have.
     """
 
-    def each_shard(batches: Batches) -> Iterator[Columns]:
-        for shard, group in groupby(_uniform_parts(batches), itemgetter(0)):
-            parts, held, waiting = map(itemgetter(1), group), [], []
-            for part in parts:
-                (held if part["sender"].null_count else waiting).append(part)
-                if waiting:
-                    break
-            yield from receive(shard, pa.Table.from_batches(held, part.schema), chain(waiting, parts))
+    def one_shard(shard: int, batches: Batches) -> Iterable[Columns]:
+        held = []
+        for batch in batches:
+            state_rows = batch["sender"].null_count
+            held.append(batch[:state_rows])
+            if state_rows < len(batch):
+                batches = chain([batch[state_rows:]], batches)
+                break
+        return receive(shard, pa.Table.from_batches(held), _in_sender_order(batches))
 
     together = stack(state, messages).repartition("shard").sortWithinPartitions("shard", "sender")
-    return map_batches(together, each_shard, schema)
+    return map_groups(together, "shard", one_shard, schema)
 
 
 def look_up(table: DataFrame, requests: DataFrame, open_shard: Callable[[int, pa.Table], Answer]) -> DataFrame:
@@ -135,9 +135,12 @@ def _by_shard(shard: np.ndarray) -> np.ndarray:
     return np.argsort(_narrowed(shard), kind="stable")
 
 
-def _uniform_parts(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut batches into parts that hold either state or messages, of one shard."""
-    for batch in batches:
-        shard = batch["shard"].to_numpy()
-        for start, length in zip(*runs(shard, batch["sender"].is_null().to_numpy(zero_copy_only=False)), strict=True):
-            yield int(shard[start]), batch.slice(start, length)
+def _in_sender_order(messages: Batches) -> Batches:
+    """Spark groups sorted rows without moving them. Answers would be misread if it ever did, so that is checked."""
+    last = 0
+    for batch in messages:
+        senders = np.append(last, batch["sender"].fill_null(-1))
+        if (np.diff(senders) < 0).any():
+            raise RuntimeError("Messages reached their shard out of order.")
+        last = senders[-1]
+        yield batch
