@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -54,6 +55,22 @@ def place_in_run(*columns: np.ndarray) -> np.ndarray:
     return ranges(0, runs(*columns)[1])
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's place among the distinct values, and those. The values are hashes, or integers from 0."""
+    if values.dtype.kind == "u":
+        return pd.factorize(values, size_hint=len(values) // 4)
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)) << bits < 2**63:
+        # NumPy sorts numbers several times faster than it sorts positions by them.
+        order = np.sort(values << bits | np.arange(len(values))) & (1 << bits) - 1
+    else:
+        order = np.argsort(values)
+    in_order, places = values.take(order), np.empty(len(values), np.int32)
+    opens = opens_run(in_order)
+    places[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return places, in_order[opens]
+
+
 def merge_spans(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unite each owner's half-open spans that overlap or touch. Spans of a later owner lie after an earlier one's."""
     order = np.argsort(starts, kind="stable")

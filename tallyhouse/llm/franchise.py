@@ -15,18 +15,17 @@ Words and pairs are known by 64-bit hashes. Among four billion distinct words, a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import from_binaries, mix, runs
+from tallyhouse.llm.arrays import from_binaries, mix, numbered, runs
 from tallyhouse.llm.batches import Batches, Columns, by_text_size, map_batches, stage
 from tallyhouse.llm.seating import TableSampler, strength_evidence
 from tallyhouse.llm.shards import (
@@ -122,11 +121,11 @@ class Franchise:
         """Add up a shard's pairs, and tell the words about them and their first tables."""
         pairs = added_up(sent, _PAIR, lambda records: pair_key(records["context"], records["word"]), "count")
         keys, count = pair_key(pairs["context"], pairs["word"]), pairs["count"]
-        places, words = pd.factorize(np.append(pairs["context"], pairs["word"]))
+        places, words = numbered(np.append(pairs["context"], pairs["word"]))
         places = places.reshape(2, -1)
-        yield self._tell_words(_FIRST_TABLES, words, places, tables=np.ones(len(keys), np.uint32), count=count)
+        yield self._tell_words(_FIRST_TABLES, words, places, tables=np.ones(len(keys)), count=count)
 
-        places, vocabulary = pd.factorize(words[places[:, count > 1].ravel()])
+        places, vocabulary = numbered(words[places[:, count > 1].ravel()])
         arrays = (keys[count == 1], keys[count > 1], vocabulary, *places.reshape(2, -1), count[count > 1])
         yield stored(shard, **dict(zip(_PAIR_ARRAYS, arrays, strict=True)))
 
@@ -172,10 +171,10 @@ class Franchise:
     def _tell_words(
         self, dtype: np.dtype, words: np.ndarray, places: tuple, tables: np.ndarray, **per_dish: np.ndarray
     ) -> Columns:
-        news, (context, word) = as_records(dtype, word=words), places
-        np.add.at(news["tables"], context, tables)
+        context, word = places
+        news = as_records(dtype, word=words, tables=np.bincount(context, tables, len(words)))
         for name, amounts in {"customers": tables, **per_dish}.items():
-            np.add.at(news[name], word, amounts)
+            news[name] = np.bincount(word, amounts, len(words))
         news = news.compress((news["tables"] | news["customers"]) > 0)
         return packets(news, self.shard_of(news["word"]))
 
@@ -199,12 +198,12 @@ def sample_seatings(
     its `singles`, its other `dishes` and the `count` of those, and for each `sample` a row with their `tables`.
     """
     pairs, words = _count(texts, franchise, passes)
-    asked = map_batches(pairs.select("shard", "vocabulary"), franchise.ask_for_draws, PACKETS)
-    dishes, fixed = pairs.drop("singles", "dishes"), words.select("shard", *_WORD_ARRAYS)
-    seating, last, kept = words, _totalled(words, franchise, 0), []
+    asked = stage(map_batches(pairs.rows.select("shard", "vocabulary"), franchise.ask_for_draws, PACKETS))
+    dishes, fixed = pairs.rows.drop("singles", "dishes"), words.rows.select("shard", *_WORD_ARRAYS)
+    seating, last, kept = words.rows, _totalled(words.rows, franchise, 0), []
     for sweep in range(1, burn_in + samples + 1):
         draws = partial(franchise.draws, last, sweep)
-        drawn = look_up(seating.select("shard", "words", *_SEATING_ARRAYS), asked, draws)
+        drawn = look_up(seating.select("shard", "words", *_SEATING_ARRAYS), asked.rows, draws)
         reseated = stage(meet(dishes, drawn, partial(franchise.reseat, sweep), f"{PACKETS}, tables binary"))
         reseat_parent = partial(franchise.reseat_parent, last, sweep)
         parent = stage(meet(fixed, _news_in(reseated), reseat_parent, _word_schema("words")))
@@ -213,12 +212,14 @@ def sample_seatings(
         if len(kept) > samples:
             for superseded in kept.pop(0)[1:]:
                 superseded.release()
+    asked.release()
 
-    words, pairs = [words.select("shard", "words", "count")], [pairs.select("shard", "singles", "dishes", "count")]
-    for no, (_, parent, reseated) in enumerate(kept):
-        words.append(parent.rows.select("shard", F.lit(no).alias("sample"), *_SEATING_ARRAYS))
-        pairs.append(reseated.rows.where("sender IS NULL").select("shard", F.lit(no).alias("sample"), "tables"))
-    return tuple(totals for totals, *_ in kept), stack(*words), stack(*pairs)
+    totals, word_seatings, pair_seatings = zip(*kept, strict=True)
+    return (
+        totals,
+        _with_samples(words, ["words", "count"], word_seatings, _SEATING_ARRAYS),
+        _with_samples(pairs, ["singles", "dishes", "count"], pair_seatings, ["tables"]),
+    )
 
 
 def tokens_of(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -235,7 +236,7 @@ def pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def _count(texts: DataFrame, franchise: Franchise, passes: int) -> tuple[DataFrame, DataFrame]:
+def _count(texts: DataFrame, franchise: Franchise, passes: int) -> tuple[Materialized, Materialized]:
     """The shards of pairs and of words, the latter with their first seating."""
     nothing, schema = texts.sparkSession.range(0).toDF("shard"), f"{PACKETS}, {_binary_columns(*_PAIR_ARRAYS)}"
     sent = (map_batches(texts, partial(franchise.send_pairs, pass_no, passes), PACKETS) for pass_no in range(passes))
@@ -244,7 +245,18 @@ def _count(texts: DataFrame, franchise: Franchise, passes: int) -> tuple[DataFra
     pairs = stage(stack(*(part.rows for part in counted)).where("sender IS NULL").select("shard", *_PAIR_ARRAYS))
     for part in counted:
         part.release()
-    return pairs.rows, words.rows
+    return pairs, words
+
+
+def _with_samples(
+    counts: Materialized, counted: Sequence[str], seatings: Sequence[Materialized], sampled: Sequence[str]
+) -> DataFrame:
+    """Put the arrays that scoring needs into one table, and release those that only the sweeps did."""
+    parts = [seating.rows.select("shard", F.lit(no).alias("sample"), *sampled) for no, seating in enumerate(seatings)]
+    table = stage(stack(counts.rows.select("shard", *counted), *(part.dropna() for part in parts)))
+    for source in (counts, *seatings):
+        source.release()
+    return table.rows
 
 
 def _binary_columns(*names: str) -> str:

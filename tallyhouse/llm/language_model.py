@@ -12,12 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of
+from tallyhouse.llm.arrays import numbered, offsets_of
 from tallyhouse.llm.batches import Batches, Columns, by_text_size, map_batches, restage, stage
 from tallyhouse.llm.corpus import in_fold, read_documents
 from tallyhouse.llm.franchise import BLOCK_BYTES, Franchise, Sample, pair_key, sample_seatings, tokens_of
@@ -98,7 +97,7 @@ class _Block:
 
     def __init__(self, row: pa.RecordBatch | pa.Table) -> None:
         self.words, self.tokens = loaded(row, "vocabulary", "tokens")
-        self.pair_of_token, pairs = pd.factorize(np.roll(self.tokens, 1) * len(self.words) + self.tokens)
+        self.pair_of_token, pairs = numbered(np.roll(self.tokens, 1) * len(self.words) + self.tokens)
         self.context = pairs // len(self.words)
         self.word = pairs - self.context * len(self.words)
         self.pair_keys = pair_key(self.words.take(self.context), self.words.take(self.word))
@@ -186,6 +185,6 @@ def _per_sample(shard: pa.Table, name: str) -> np.ndarray:
 def _encode_blocks(batches: Batches) -> Iterator[Columns]:
     for batch in by_text_size(batches, BLOCK_BYTES):
         hashes, lengths = tokens_of(batch)
-        tokens, vocabulary = pd.factorize(hashes)
+        tokens, vocabulary = numbered(hashes)
         arrays = stored(lengths=lengths, vocabulary=vocabulary, tokens=tokens)
         yield {"doc_ids": [batch["doc_id"].to_pylist()], **arrays}

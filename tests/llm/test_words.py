@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.arrays import byte_slices, from_binaries, merge_spans, portions
+from tallyhouse.llm.arrays import byte_slices, from_binaries, merge_spans, numbered, portions
 from tallyhouse.llm.shards import in_order_asked, packets
 from tallyhouse.llm.words import WindowHashes, Words
 from tests.llm.support import words_of
@@ -53,6 +53,13 @@ def test_slices_may_overlap_and_run_backwards():
     assert slices.to_pylist() == [b"ef", b"abcde", b"bc", b""]
 
 
+@quickly
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**63 - 1)), st.sampled_from([np.int64, np.uint64]))
+def test_values_are_numbered_by_their_distinct_ones(values, dtype):
+    places, distinct = numbered(np.array(values, dtype))
+    assert distinct[places].tolist() == values and len(distinct) == len(set(values))
+
+
 def test_an_oversized_element_is_a_portion_by_itself():
     assert list(portions(np.array([2, 2, 9, 0, 4, 1]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
