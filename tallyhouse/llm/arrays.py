@@ -9,13 +9,20 @@ import pandas as pd
 import pyarrow as pa
 
 
+def cached_slices(length: int, size: int = 1 << 16) -> Iterator[slice]:
+    """Slices over which a chain of array operations keeps its temporaries small, and in the processor's cache."""
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(factor)
-    return values ^ (values >> np.uint64(31))
+    for part in (values[rows] for rows in cached_slices(len(values))):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            part ^= part >> np.uint64(shift)
+            part *= np.uint64(factor)
+        part ^= part >> np.uint64(31)
+    return values
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -62,13 +69,16 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits = len(values).bit_length()
     if int(values.max(initial=0)) << bits < 2**63:
         # NumPy sorts numbers several times faster than it sorts positions by them.
-        order = np.sort(values << bits | np.arange(len(values))) & (1 << bits) - 1
+        order = values << bits
+        order |= np.arange(len(values), dtype=np.int32)
+        order.sort()
+        order &= (1 << bits) - 1
     else:
         order = np.argsort(values)
-    in_order, places = values.take(order), np.empty(len(values), np.int32)
-    opens = opens_run(in_order)
+    order, places = order.astype(np.int32), np.empty(len(values), np.int32)
+    opens = opens_run(values[order])
     places[order] = np.cumsum(opens, dtype=np.int32) - 1
-    return places, in_order[opens]
+    return places, values[order[opens]]
 
 
 def merge_spans(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

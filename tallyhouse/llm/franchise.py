@@ -92,7 +92,7 @@ class Franchise:
     seed: int
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys % np.uint64(self.shards)).view(np.int64)
+        return (keys % np.uint64(self.shards)).astype(np.int32)
 
     def ask(self, keys: np.ndarray, asker: pa.RecordBatch) -> Columns:
         return packets(keys, self.shard_of(keys), asker["shard"][0].as_py())
@@ -107,20 +107,21 @@ class Franchise:
 
     def send_pairs(self, pass_no: int, passes: int, batches: Batches) -> Iterator[Columns]:
         is_due = np.arange(self.shards) % passes == pass_no
-        for batch in by_text_size(batches, BLOCK_BYTES):
-            tokens, _ = tokens_of(batch)
+
+        def due_pairs(docs: pa.RecordBatch) -> np.ndarray:
+            tokens, _ = tokens_of(docs)
             keys = pair_key(np.roll(tokens, 1), tokens)
             due = np.flatnonzero(is_due[self.shard_of(keys)])
-            due = due[np.argsort(keys[due])]
-            starts, counts = runs(keys[due])
-            at = due[starts]
-            pairs = as_records(_PAIR, context=tokens[at - 1], word=tokens[at], count=counts)
-            yield packets(pairs, self.shard_of(keys[at]))
+            return as_records(_PAIR, context=tokens[due - 1], word=tokens[due], count=1)
+
+        for batch in by_text_size(batches, BLOCK_BYTES):
+            pairs = _combined(np.concatenate([due_pairs(part) for part in by_text_size([batch], _CACHED_BYTES)]))
+            yield packets(pairs, self.shard_of(_key_of(pairs)))
 
     def count_pairs(self, shard: int, _: pa.Table, sent: Batches) -> Iterator[Columns]:
         """Add up a shard's pairs, and tell the words about them and their first tables."""
-        pairs = added_up(sent, _PAIR, lambda records: pair_key(records["context"], records["word"]), "count")
-        keys, count = pair_key(pairs["context"], pairs["word"]), pairs["count"]
+        pairs = added_up(sent, _PAIR, _key_of, "count")
+        keys, count = _key_of(pairs), pairs["count"]
         places, words = numbered(np.append(pairs["context"], pairs["word"]))
         places = places.reshape(2, -1)
         yield self._tell_words(_FIRST_TABLES, words, places, tables=np.ones(len(keys)), count=count)
@@ -236,6 +237,19 @@ def pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
+def _key_of(pairs: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
+    return pair_key(pairs["context"], pairs["word"])
+
+
+def _combined(occurrences: np.ndarray) -> np.ndarray:
+    keys = _key_of(occurrences)
+    order = np.argsort(keys)
+    starts, counts = runs(keys[order])
+    pairs = occurrences.take(order[starts])
+    pairs["count"] = counts
+    return pairs
+
+
 def _count(texts: DataFrame, franchise: Franchise, passes: int) -> tuple[Materialized, Materialized]:
     """The shards of pairs and of words, the latter with their first seating."""
     nothing, schema = texts.sparkSession.range(0).toDF("shard"), f"{PACKETS}, {_binary_columns(*_PAIR_ARRAYS)}"

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import numbered, offsets_of
+from tallyhouse.llm.arrays import cached_slices, numbered, offsets_of, portions
 from tallyhouse.llm.batches import Batches, Columns, by_text_size, map_batches, restage, stage
 from tallyhouse.llm.corpus import in_fold, read_documents
 from tallyhouse.llm.franchise import BLOCK_BYTES, Franchise, Sample, pair_key, sample_seatings, tokens_of
@@ -24,6 +24,7 @@ from tallyhouse.llm.shards import PACKETS, Answer, as_records, dictionary, loade
 from tallyhouse.operators.joins import stack
 
 _MIN_SHARDS = 8
+_TOKENS_AT_ONCE = 1 << 17
 _BLOCKS = "doc_ids array<long>, lengths binary, vocabulary binary, tokens binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -47,7 +48,7 @@ class _Scorer:
         return (self.franchise.ask(*loaded(block, "vocabulary"), block) for block in single_rows(blocks))
 
     def ask_about_pairs(self, blocks: Batches) -> Iterator[Columns]:
-        return (self.franchise.ask(_Block(block).pair_keys, block) for block in single_rows(blocks))
+        return (self.franchise.ask(_Block(block).pair_keys(), block) for block in single_rows(blocks))
 
     def word_facts(self, _: int, shard: pa.Table) -> Answer:
         if not len(shard):
@@ -67,40 +68,55 @@ class _Scorer:
         return dictionary(np.append(singles, dishes), facts)
 
     def score(self, _: int, row: pa.Table, answers: Batches) -> Iterator[Columns]:
-        block, answers = _Block(row), list(answers)
-        words = self.franchise.received(answers, "word_facts", self.word_type, block.words)
-        weights = self.franchise.received(answers, "pair_facts", self.pair_type, block.pair_keys)["weight"]
-
-        discount, probability, customers = self.franchise.discount, 0, words["count"].take(block.context)
-        for no, sample in enumerate(self.samples):
-            tables, in_parent = (words[name][:, no].astype(np.float64) for name in ("tables", "weight"))
-            predicted = (sample.strength + discount * tables).take(block.context)
-            predicted *= sample.in_parent(in_parent, discount).take(block.word)
-            predicted += weights[:, no]
-            predicted /= sample.strength + customers
-            probability += predicted
-        smoothed = np.log10((words["count"] + 1) / (self.samples[0].tokens + self.samples[0].vocabulary + 1))
-
+        block = _Block(row)
+        counts, probability = self._predicted(block, list(answers))
+        smoothed = np.log10((counts + 1) / (self.samples[0].tokens + self.samples[0].vocabulary + 1))
         (lengths,) = loaded(row, "lengths")
-        starts = offsets_of(lengths)[:-1]
-        yield {
-            "doc_id": row["doc_ids"].combine_chunks().flatten(),
-            "n_tokens": lengths,
-            "n_known": np.add.reduceat((words["count"] > 0).take(block.tokens), starts, dtype=np.int64),
-            "base_score": np.add.reduceat(smoothed.take(block.tokens), starts),
-            "score": np.add.reduceat(np.log10(probability / len(self.samples)).take(block.pair_of_token), starts),
-        }
+        offsets, doc_ids = offsets_of(lengths), row["doc_ids"].combine_chunks().flatten()
+        for docs in portions(lengths, _TOKENS_AT_ONCE):
+            pair = block.pair_of_token[offsets[docs.start] : offsets[docs.stop]]
+            (_, word), starts = block.words_of(pair), offsets[docs] - offsets[docs.start]
+            yield {
+                "doc_id": doc_ids[docs],
+                "n_tokens": lengths[docs],
+                "n_known": np.add.reduceat(counts[word] > 0, starts, dtype=np.int64),
+                "base_score": np.add.reduceat(smoothed[word], starts),
+                "score": np.add.reduceat(np.log10(probability[pair]), starts),
+            }
+
+    def _predicted(self, block: _Block, answers: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        """The training count of each of a block's words, and the mean probability of each of its pairs."""
+        words = self.franchise.received(answers, "word_facts", self.word_type, block.words)
+        weights = self.franchise.received(answers, "pair_facts", self.pair_type, block.pair_keys())["weight"]
+        discount, probability = self.franchise.discount, np.zeros(len(weights))
+        for pairs in cached_slices(len(weights)):
+            context, word = map(words.take, block.words_of(pairs))
+            for no, sample in enumerate(self.samples):
+                new_table = sample.strength + discount * context["tables"][:, no].astype(np.float64)
+                in_parent = sample.in_parent(word["weight"][:, no].astype(np.float64), discount)
+                customers = sample.strength + context["count"]
+                probability[pairs] += (weights[pairs, no] + new_table * in_parent) / (customers * len(self.samples))
+        return words["count"], probability
 
 
 class _Block:
-    """The `tokens` of a block as places in its distinct `words`, and its distinct pairs of `context` and `word`."""
+    """A block's distinct `words`, and for each of its tokens the number of the pair that it ends."""
 
     def __init__(self, row: pa.RecordBatch | pa.Table) -> None:
-        self.words, self.tokens = loaded(row, "vocabulary", "tokens")
-        self.pair_of_token, pairs = numbered(np.roll(self.tokens, 1) * len(self.words) + self.tokens)
-        self.context = pairs // len(self.words)
-        self.word = pairs - self.context * len(self.words)
-        self.pair_keys = pair_key(self.words.take(self.context), self.words.take(self.word))
+        self.words, pairs = loaded(row, "vocabulary", "tokens")
+        pairs += np.roll(pairs, 1) * len(self.words)
+        self.pair_of_token, self._pairs = numbered(pairs)
+
+    def words_of(self, pairs: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """The places in `words` of the contexts and the words of some pairs."""
+        context = self._pairs[pairs] // len(self.words)
+        return context, self._pairs[pairs] - context * len(self.words)
+
+    def pair_keys(self) -> np.ndarray:
+        keys = np.empty(len(self._pairs), np.uint64)
+        for pairs in cached_slices(len(keys)):
+            keys[pairs] = pair_key(*map(self.words.take, self.words_of(pairs)))
+        return keys
 
 
 @dataclass(frozen=True)

@@ -59,9 +59,9 @@ def packets(records: np.ndarray, shard: np.ndarray, sender: int = 0) -> Columns:
 
 def in_order_asked(answers: np.ndarray, shard: np.ndarray) -> np.ndarray:
     """Put answers, which come back shard by shard, in the order of the records that `packets` sent to `shard`."""
-    place = np.empty(len(shard), np.int64)
-    place[_by_shard(shard)] = np.arange(len(shard))
-    return answers.take(place)
+    in_order = np.empty_like(answers)
+    in_order.put(_by_shard(shard), answers)
+    return in_order
 
 
 def meet(
