@@ -80,14 +80,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the one with the least id, nulls last. Texts that share that id are ordered by their hash, and of rows
     equal in id and text any one stays.
     """
-    identity = ["has_no_id", "doc_id", "text_hash"]
-    leaders = _groups(docs, shingle_words, max_distance).where(_identity() == F.col("leader")).select("leader.*")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    rows, leaders = (
-        side.withColumn("identity", F.struct(*identity)).drop(*identity)
-        for side in (rows.withColumn("has_no_id", F.isnull("doc_id")), leaders)
-    )
-    return rows.dropDuplicates(["identity"]).join(leaders, "identity", "semi").select("row.*")
+    # With a plain column as the key, dropping copies and joining share one shuffle of the texts.
+    key = F.concat_ws(":", "doc_id", "text_hash").alias("key")
+    leaders = _groups(docs, shingle_words, max_distance).where(_identity() == F.col("leader")).select(key)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")).select("row", key)
+    return rows.groupBy("key").agg(F.first("row").alias("row")).join(leaders.distinct(), "key").select("row.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
