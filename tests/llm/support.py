@@ -8,6 +8,7 @@ import string
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -91,8 +92,8 @@ def library_encoder(vocabulary: str) -> Callable[[str | None], list[int]]:
 
 def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         expected = connection.sql(sql).to_arrow_table()
     found = result.toArrow()
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)

@@ -61,8 +61,7 @@ def test_the_sample_gives_the_rows_of_the_sql(spark, sample_dir):
 
 def test_many_copies_of_one_page_give_the_rows_of_the_sql(spark, large_data_plans, tmp_path):
     pages = [(no, f"http://example.org/{no}", prose(no % 3 and no, 300)) for no in range(600)]
-    for name in ("pages", "documents", "benchmark"):
-        table(spark, SCHEMA, pages).toPandas().to_parquet(tmp_path / f"{name}.parquet")
+    table(spark, SCHEMA, pages).toPandas().to_parquet(tmp_path / "pages.parquet")
     assert_same_as_sql(warc_round_trip(spark, str(tmp_path)), ARCHIVED_PAGES_SQL, str(tmp_path))
 
 
