@@ -27,15 +27,16 @@ def find_unapplied(gateway: DataFrame, bank: DataFrame, ledger: DataFrame) -> Da
     """One row per transfer whose last status is pending or failed, and that has an `unapplied_amount`.
 
     That is the `held_amount`, its bank credits less debits, less its share of the request's unexplained recharges,
-    which go to the transfers in the order of their numbers. It is `held_since` its first credit.
+    which go to the transfers in the order of their numbers. It is `held_since` its first credit. A transfer without
+    a request cannot be checked against the ledger, and is not listed.
     """
     transfers = materialize(_last_words(gateway))
     first_credit = F.min(F.when(F.col("drcr_flag") == CREDIT, F.col("value_date")))
     held = bank.groupBy(F.col("rrn_num").alias(_TRANSFER)).agg(
         total(signed_bank_amount()).alias("held_amount"), first_credit.alias("held_since")
     )
-    waiting = transfers.where(F.col("gateway_status").isin(*OPEN_STATUSES)).drop("transfer_amt")
-    waiting = waiting.join(held.where("held_amount > 0"), _TRANSFER)
+    waiting = transfers.where(F.col("gateway_status").isin(*OPEN_STATUSES) & is_filled("request_id"))
+    waiting = waiting.drop("transfer_amt").join(held.where("held_amount > 0"), _TRANSFER)
 
     rows = materialize(skew_join(waiting, _unexplained_recharges(transfers, ledger), _REQUEST, "left"))
     rows = with_range_slices(rows, [*_REQUEST, _TRANSFER])
@@ -91,7 +92,7 @@ waiting AS (
         sum(CASE drcr_flag WHEN 'C' THEN amount WHEN 'D' THEN -amount END) AS held_amount,
         min(value_date) FILTER (drcr_flag = 'C') AS held_since
     FROM last_words JOIN ra_bank_statement ON rrn_num = transfer_unique_no
-    WHERE gateway_status IN {OPEN_STATUSES} GROUP BY ALL HAVING held_amount > 0)
+    WHERE gateway_status IN {OPEN_STATUSES} AND request_id <> '' GROUP BY ALL HAVING held_amount > 0)
 SELECT waiting.*, least(held_amount, sum(held_amount) OVER (PARTITION BY request_id ORDER BY transfer_unique_no)
     - greatest(coalesce(recharged, 0) - coalesce(credited, 0), 0)) AS unapplied_amount
 FROM waiting LEFT JOIN recharges USING (request_id) LEFT JOIN credits USING (request_id)
