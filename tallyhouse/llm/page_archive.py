@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import stage
 from tallyhouse.llm.corpus import read_pages
-from tallyhouse.llm.warc import CHUNK_BYTES, read_archives, split_payloads, write_archives
+from tallyhouse.llm.warc import CHUNK_BYTES, header, read_archives, sha1_in_hex, split_payloads, write_archives
 from tallyhouse.operators.joins import skew_join, stack
 from tallyhouse.sources.folders import output_folder
 
@@ -69,15 +69,15 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     """One row per response or revisit: `page_id`, `payload_bytes`, `payload_digest`, `record_type` and `refers_to`.
 
     Size and SHA-1 are measured on the bytes that were read. A revisit takes them, and `refers_to`, from the response
-    with the digest that it names; they are null if there is none.
+    with the digest that it names, in hex or base 32; they are null if there is none.
     """
     records = stage(
-        chunks.where("is_last").selectExpr(
-            f"try_cast(headers['{PAGE_ID_HEADER}'] AS long) AS page_id",
-            "bytes_so_far AS payload_bytes",
-            "sha1_so_far AS payload_digest",
-            "headers['WARC-Type'] AS record_type",
-            "substring_index(headers['WARC-Payload-Digest'], ':', -1) AS named_digest",
+        chunks.where("is_last").select(
+            header(PAGE_ID_HEADER).try_cast("long").alias("page_id"),
+            F.col("bytes_so_far").alias("payload_bytes"),
+            F.col("sha1_so_far").alias("payload_digest"),
+            header("WARC-Type").alias("record_type"),
+            sha1_in_hex(header("WARC-Payload-Digest")).alias("named_digest"),
         )
     ).rows
     responses = records.where("record_type = 'response'")

@@ -19,12 +19,12 @@ from itertools import chain, count
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, Columns, map_batches
 from tallyhouse.session import task_count
-from tallyhouse.sources.folders import make_folder, path_exists, qualified_path
+from tallyhouse.sources.folders import absolute_path, literal_pattern, make_folder, path_exists, qualified_path
 
 CHUNK_BYTES = 16 << 10
 CHUNKS = """
@@ -63,14 +63,17 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The records in `folder` as `CHUNKS`: those of its manifest, or without one of all its .warc and .warc.gz files.
 
-    Header names keep their case, and the values of a repeated header are joined by commas. A damaged file fails
-    the job with its name.
+    Such files may lie in subfolders, as crawlers leave them. Header names keep their case, and the values of a
+    repeated header are joined by commas. A damaged file fails the job with its name.
     """
     if path_exists(spark, f"{folder}/{_MANIFEST}"):
-        segments = spark.read.schema(_SEGMENTS).parquet(f"{folder}/{_MANIFEST}/segments")
+        segments = spark.read.schema(_SEGMENTS).parquet(f"{literal_pattern(folder)}/{_MANIFEST}/segments")
     else:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-        segments = files.selectExpr("substring_index(path, '/', -1) AS file", "0L AS start", "length AS end")
+        reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+        without_host = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
+        below_folder = F.substr(without_host, F.lit(len(absolute_path(spark, folder).rstrip("/")) + 2))
+        segments = reader.load(literal_pattern(folder)).withColumn("file", below_folder)
+        segments = segments.selectExpr("file", "0L AS start", "length AS end")
     segments = segments.select("file", "start", "end").repartition(min(task_count(spark), segments.count()) or 1)
     return map_batches(segments, partial(_read_segments, qualified_path(spark, folder), chunk_bytes), CHUNKS)
 
@@ -89,6 +92,19 @@ def split_payloads(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     )
 
 
+def header(name: str) -> Column:
+    """The value of a chunk's header, in whichever case its name is written, or null."""
+    return F.get(F.map_values(F.map_filter("headers", lambda key, _: F.lower(key) == name.lower())), 0)
+
+
+def sha1_in_hex(digest: Column) -> Column:
+    """A labelled SHA-1 digest as bare lower-case hex. Most crawlers write it in the base 32 of RFC 4648."""
+    value = F.lower(F.substring_index(digest, ":", -1))
+    digits = F.translate(value, "abcdefghijklmnopqrstuvwxyz234567", "0123456789abcdefghijklmnopqrstuv")
+    parts = (F.lpad(F.conv(F.substring(digits, start, 8), 32, 16), 10, "0") for start in range(1, 32, 8))
+    return F.when(F.length(value) == 32, F.lower(F.concat(*parts))).otherwise(value)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 64):
@@ -124,7 +140,7 @@ def _record_parts(opening: dict, following: Iterator[dict]) -> Iterator[bytes]:
         raise ValueError(f"A header of record {record_id} holds a line break.")
     yield "\r\n".join([*lines, "", ""]).encode() + http_head
 
-    missing = int(headers["Content-Length"]) - len(http_head)
+    missing = int(_in_lower_case(headers)["content-length"]) - len(http_head)
     for chunk_no, chunk in enumerate(chain([opening], following)):
         if (chunk["record_id"], chunk["chunk_no"]) != (record_id, chunk_no):
             break
@@ -167,7 +183,7 @@ def _chunks(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
         if not line.startswith(b"WARC/"):
             raise ValueError(f"A record begins with {line!r}.")
         headers = _parse_headers(_read_head(stream, _MAX_HEAD_BYTES))
-        field = {name.lower(): value for name, value in headers.items()}
+        field = _in_lower_case(headers)
         size = int(field["content-length"])
         is_http = field.get("content-type", "").startswith("application/http")
         http_head = _read_head(stream, min(size, _MAX_HEAD_BYTES)) if is_http else b""
@@ -194,6 +210,10 @@ def _chunks(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
                 break
 
 
+def _in_lower_case(headers: dict[str, str]) -> dict[str, str]:
+    return {name.lower(): value for name, value in headers.items()}
+
+
 def _read_head(stream: io.BufferedReader, limit: int) -> bytes:
     """The lines up to and including the first empty one, or the first `limit` bytes of them."""
     head = bytearray()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -110,6 +111,20 @@ def test_archives_of_other_tools_are_read_without_a_manifest(spark, archive, tmp
     assert (last["<urn:x>"].data, last["<urn:x>"].headers["Note"]) == (b"hi", "a b, c")
 
 
+def test_a_crawl_in_subfolders_with_base_32_digests_is_listed_and_copied(spark, tmp_path):
+    crawl, digest = tmp_path / "crawl [1]", hashlib.sha1(b"hi")
+    for kind, payload in (("response", "hi"), ("revisit", "")):
+        named = f"warc-payload-digest: sha1:{base64.b32encode(digest.digest()).decode()}"
+        head = ["WARC/1.0", f"warc-type: {kind}", f"warc-record-id: <urn:{kind}>", named]
+        record = "\r\n".join([*head, f"content-length: {len(payload)}", "", payload, "", ""])
+        (crawl / kind).mkdir(parents=True)
+        (crawl / kind / "0.warc.gz").write_bytes(gzip.compress(record.encode()))
+    write_archives(read_archives(spark, str(crawl)), f"{tmp_path}/copy")
+    expected = Counter((None, 2, digest.hexdigest(), kind, None) for kind in ("response", "revisit"))
+    for folder in (f"{crawl}/", f"{tmp_path}/copy"):
+        assert rows_of(archived_pages(read_archives(spark, folder))) == expected
+
+
 def test_damage_is_reported(spark, archive, tmp_path):
     # Made up for the test: a file that ends within its record.
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: 9\r\n\r\nhi")
