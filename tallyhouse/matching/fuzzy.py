@@ -65,13 +65,26 @@ def _fitting_pairs(leftovers: Leftovers, max_time_apart: timedelta, direct_compa
     )
 
 
+def _has_one_closest() -> Column:
+    is_sole = F.array(*(F.count_if(F.col("distance") == distance) == 1 for distance in range(MAX_EDITS + 1)))
+    return is_sole[F.min("distance")]
+
+
+def best_fuzzy(leftovers: Leftovers, max_time_apart: timedelta = MAX_TIME_APART) -> DataFrame:
+    """The pairs that `match_fuzzy` calls best. Each reference votes for its sole closest pair, which needs two."""
+    pairs = _fitting_pairs(leftovers, max_time_apart, DIRECT_COMPARISONS)
+    voters = pairs.selectExpr("*", "posexplode(array(transfer_unique_no, rrn_num)) AS (book, reference)")
+    closest = F.expr("min(struct(distance, transfer_unique_no, rrn_num)) AS pair")
+    votes = voters.groupBy("book", "reference").agg(closest, _has_one_closest().alias("is_sole")).where("is_sole")
+    return materialize(votes.groupBy("pair").count().where("count = 2").select("pair.*"))
+
+
 def match_fuzzy(
     leftovers: Leftovers, max_time_apart: timedelta = MAX_TIME_APART, direct_comparisons: int = DIRECT_COMPARISONS
 ) -> DataFrame:
     """All fitting pairs of references. `is_best` if no other pair of either reference is as close."""
     pairs = materialize(_fitting_pairs(leftovers, max_time_apart, direct_comparisons))
-    is_sole = F.array(*(F.count_if(F.col("distance") == distance) == 1 for distance in range(MAX_EDITS + 1)))
-    sole_closest = F.when(is_sole[F.min("distance")], F.min("distance"))
+    sole_closest = F.when(_has_one_closest(), F.min("distance"))
     judged = pairs
     for reference in ("transfer_unique_no", "rrn_num"):
         best = pairs.groupBy(reference).agg(sole_closest.alias(f"best_of_{reference}"))

@@ -16,22 +16,38 @@ def normal_form(reference: str) -> Column:
     return F.ltrim(F.upper(letters_and_digits(reference)), F.lit("0"))
 
 
-def match_normalized(leftovers: Leftovers) -> DataFrame:
-    """Every open gateway and bank reference with the same normal form. `is_unique` if no other pair shares it."""
+def _with_normal_forms(leftovers: Leftovers) -> tuple[DataFrame, DataFrame]:
     transfers, credits = (
-        rows.withColumn("normal_form", normal_form("reference")).where(is_filled("normal_form")) for rows in leftovers
+        rows.select(normal_form("reference").alias("normal_form"), F.col("reference").alias(name), "amount")
+        for rows, name in zip(leftovers, ("transfer_unique_no", "rrn_num"), strict=True)
     )
-    transfers = transfers.withColumnRenamed("reference", "transfer_unique_no")
-    credits = credits.withColumnRenamed("reference", "rrn_num")
-    shared_forms = (
-        stack(transfers, credits)
+    return transfers.where(is_filled("normal_form")), credits.where(is_filled("normal_form"))
+
+
+def _shared_forms(transfers: DataFrame, credits: DataFrame) -> DataFrame:
+    """One row per normal form that both books have. If it `is_unique`, the row describes its only pair."""
+    return (
+        stack(transfers, credits.withColumnRenamed("amount", "credited"))
         .groupBy("normal_form")
         .agg(
             F.expr("min(transfer_unique_no) = max(transfer_unique_no) AND min(rrn_num) = max(rrn_num) AS is_unique"),
-            F.expr("count(transfer_unique_no) > 0 AND count(rrn_num) > 0 AS is_shared"),
+            *(F.min(name).alias(name) for name in ("transfer_unique_no", "rrn_num")),
+            F.max("amount").alias("gateway_amount"),
+            total_or_null("credited").alias("bank_amount"),
         )
-        .where("is_shared")
+        .dropna(subset=["transfer_unique_no", "rrn_num"])
     )
+
+
+def unique_normalized(leftovers: Leftovers) -> DataFrame:
+    """The pairs that `match_normalized` calls unique, from one aggregate and without forming the others."""
+    return _shared_forms(*_with_normal_forms(leftovers)).where("is_unique")
+
+
+def match_normalized(leftovers: Leftovers) -> DataFrame:
+    """Every open gateway and bank reference with the same normal form. `is_unique` if no other pair shares it."""
+    transfers, credits = _with_normal_forms(leftovers)
+    shared_forms = _shared_forms(transfers, credits).select("normal_form", "is_unique")
     gateway = transfers.groupBy("normal_form", "transfer_unique_no").agg(F.max("amount").alias("gateway_amount"))
     bank = credits.groupBy("normal_form", "rrn_num").agg(total_or_null("amount").alias("bank_amount"))
     pairs = skew_join(skew_join(gateway, shared_forms, ["normal_form"]), bank, ["normal_form"])

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.matching.amount_time import match_by_amount_and_time
 from tallyhouse.matching.bulk import transfers_paid_in_bulk
-from tallyhouse.matching.fuzzy import match_fuzzy
+from tallyhouse.matching.fuzzy import best_fuzzy
 from tallyhouse.matching.leftovers import Leftovers, find_leftovers, summarise_references
-from tallyhouse.matching.normalized import match_normalized
+from tallyhouse.matching.normalized import unique_normalized
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import materialize, run_together
 from tallyhouse.sources.feeds import read_bank, read_gateway
@@ -29,10 +29,10 @@ def loose_matches(leftovers: Leftovers) -> DataFrame:
 
     All rules are applied to the same leftovers, independently of each other and at the same time.
     """
-    rules = [partial(rule, leftovers) for rule in (match_normalized, match_fuzzy, match_by_amount_and_time)]
-    normalized, fuzzy, amount_time = run_together(leftovers.transfers.sparkSession, rules)
+    rules = [partial(rule, leftovers) for rule in (best_fuzzy, match_by_amount_and_time)]
+    fuzzy, amount_time = run_together(leftovers.transfers.sparkSession, rules)
     bulk = transfers_paid_in_bulk(leftovers).selectExpr(f"reference AS {_TRANSFER}")
-    matches = normalized.where("is_unique"), fuzzy.where("is_best"), bulk, amount_time
+    matches = unique_normalized(leftovers), fuzzy, bulk, amount_time
     return stack(*(rows.withColumn("rule", F.lit(rule)) for rule, rows in zip(LOOSE_RULES, matches, strict=True)))
 
 

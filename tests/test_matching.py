@@ -16,10 +16,15 @@ from tallyhouse.matching.amount_time import MAX_GAP, amount_time_matching
 from tallyhouse.matching.bulk import BULK_CREDIT_MATCHES_SQL, bulk_credit_matches, credits_paying_in_bulk
 from tallyhouse.matching.cross_day import cross_day_matches
 from tallyhouse.matching.fifo import fifo_settlement
-from tallyhouse.matching.fuzzy import FUZZY_REFERENCE_MATCHES_SQL, fuzzy_reference_matches, match_fuzzy
+from tallyhouse.matching.fuzzy import FUZZY_REFERENCE_MATCHES_SQL, best_fuzzy, fuzzy_reference_matches, match_fuzzy
 from tallyhouse.matching.groups import match_groups
 from tallyhouse.matching.leftovers import LEFTOVERS_SQL, read_leftovers
-from tallyhouse.matching.normalized import NORMALIZED_REFERENCE_MATCHES_SQL, normalized_reference_matches
+from tallyhouse.matching.normalized import (
+    NORMALIZED_REFERENCE_MATCHES_SQL,
+    match_normalized,
+    normalized_reference_matches,
+    unique_normalized,
+)
 from tallyhouse.matching.residual import match_groups_by_total, residual_group_matching
 from tallyhouse.matching.waterfall import match_waterfall
 from tests import brute_force
@@ -143,6 +148,15 @@ def test_bulk_credits_are_found_without_their_pairs(spark, sample_dir):
     assert paying and set(paying) == set(rows_of(pairs, "rrn_num", "client_id", "amount", "transaction_date"))
 
 
+def test_undisputed_matches_are_found_without_listing_their_rivals(spark, sample_dir, awkward_dir):
+    for leftovers in (read_leftovers(spark, data_dir) for data_dir in (sample_dir, awkward_dir)):
+        for found, expected in [
+            (unique_normalized(leftovers), match_normalized(leftovers).where("is_unique")),
+            (best_fuzzy(leftovers), match_fuzzy(leftovers).where("is_best")),
+        ]:
+            assert rows_of(found) == rows_of(expected, *found.columns)
+
+
 def test_amount_and_time_matches_equal_the_greedy_rule(spark, data_dirs):
     for data_dir, matches in results_on(spark, amount_time_matching, data_dirs).items():
         assert rows_of(matches) == bag(*greedy_matches(data_dir))
