@@ -7,6 +7,7 @@ scored, and those answer with the nodes that would enter its beam. Neither vecto
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -46,6 +47,8 @@ from tallyhouse.operators.joins import skew_join, stack
 
 _QUERIES_PER_BLOCK = 64
 _ENTRY_NODES = 32
+# Sums of the same products differ by up to this share when they are taken in another order.
+_ROUNDING = 1e-12
 _PAIRS_AT_ONCE, _PAIRS_IN_CACHE = 1 << 16, 1 << 9
 _MET = [("query", "<i8"), ("node", "<i8"), ("score", "<f8")]
 _ENTRY = np.dtype([*_MET, ("is_open", bool)])
@@ -162,7 +165,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, results: int = 20, beam: i
 
     Rows are `query_id`, `rank` from 1, `vec_id` and `score`, the inner product of the original vectors in double
     precision. Ties go to the smaller id. Queries that share an id are answered one by one. A wider `beam` finds more
-    of the true nearest, and in a graph of no more nodes than that it finds them all. Choose it by `measure_recall`.
+    of the true nearest, and in a graph of no more nodes than that it finds them all. See `search_to_recall`.
     """
     if not 0 < results < min(beam, graph.ids_per_node):
         raise ValueError("results must be positive, and less than both the beam and the graph's ids_per_node.")
@@ -185,10 +188,41 @@ def search(graph: NeighbourGraph, queries: DataFrame, results: int = 20, beam: i
         searches = state.rows.where("shard IS NOT NULL")
 
 
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    results: int = 20,
+    recall: float = 0.95,
+    beam: int = 256,
+    max_beam: int = 8192,
+    sample: int = 200,
+) -> DataFrame:
+    """`search` for all queries, doubling the `beam` until `measure_recall` gives `recall` on a `sample` of them.
+
+    A fixed beam finds ever less as the graph grows, so the data decides its width. The rows also hold the `beam`
+    that found them and the `measured_recall`. Tasks need memory in proportion to the beam: if `max_beam` is not
+    enough, its result is returned with a warning, and the graph should be built with a higher degree.
+    """
+    indexed = graph.nodes.select(F.explode("vec_ids").alias("vec_id"), "embedding")
+    while True:
+        found = stage(search(graph, queries, results, beam))
+        measured = measure_recall(found.rows, queries, indexed, results, sample)
+        if measured >= recall or beam >= min(max_beam, graph.size):
+            break
+        found.release()
+        beam = min(2 * beam, max_beam)
+    if measured < recall:
+        warnings.warn(f"A beam of {beam} reaches a recall of only {measured:.3f}.", stacklevel=2)
+    return found.rows.withColumns({"beam": F.lit(beam), "measured_recall": F.lit(measured)})
+
+
 def measure_recall(
     found: DataFrame, queries: DataFrame, vectors: DataFrame, results: int = 20, sample: int = 200
 ) -> float:
-    """The share of the true best `results` that `found` lists, by comparing `sample` queries with all vectors."""
+    """The share of the true best `results` that `found` lists, by comparing `sample` queries with all vectors.
+
+    A vector that ties with the last of the true best is as good as it. With nothing to find, the recall is 1.
+    """
     asked = usable_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(sample).toArrow()
     query_id, dimension = asked["vec_id"].to_numpy(), pc.max(pc.list_value_length(asked["embedding"])).as_py() or 1
     asking = padded(asked["embedding"], dimension, 0)
@@ -204,8 +238,11 @@ def measure_recall(
             }
 
     candidates = map_batches(usable_vectors(vectors), best_in_batch, "query_id long, vec_id long, score double")
-    exact = _best(candidates, "query_id", results).select("query_id", "vec_id")
-    listed = exact.join(found, exact.columns, "left").agg(F.avg(F.col("rank").isNotNull().cast("int"))).first()[0]
+    exact = _best(candidates, "query_id", results).groupBy("query_id")
+    exact = exact.agg(F.count("*").alias("due"), F.min("score").alias("last"))
+    hits = F.expr(f"least(due, count_if(score >= last OR last - score <= {_ROUNDING} * abs(last))) AS hits")
+    judged = exact.join(found.where(F.col("query_id").isin(query_id.tolist())), "query_id", "left")
+    listed = judged.groupBy("query_id", "due").agg(hits).agg(F.sum("hits") / F.sum("due")).first()[0]
     return 1.0 if listed is None else listed
 
 
@@ -213,7 +250,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20
     """Find the nearest embeddings, by inner product, of those whose id is divisible by `query_every`."""
     vectors = read_embeddings(spark, data_dir)
     graph = build_neighbour_graph(vectors, ids_per_node=results + 1)
-    return search(graph, vectors.where(F.col("vec_id") % query_every == 0), results)
+    return search_to_recall(graph, vectors.where(F.col("vec_id") % query_every == 0), results)
 
 
 def _wanted_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

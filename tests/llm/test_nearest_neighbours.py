@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from tallyhouse.llm.graph_search import measure_recall, nearest_neighbours, search
+from tallyhouse.llm.graph_search import measure_recall, nearest_neighbours, search, search_to_recall
 from tallyhouse.llm.neighbour_graph import NeighbourGraph, build_neighbour_graph
 from tests.llm.support import sample_rows, table, with_clashing_columns
 
@@ -72,6 +72,23 @@ def test_recall_under_skew_for_indexed_and_new_queries(spark, graph):
     assert measured == pytest.approx(recall([row for row in found if row.rank > 5], by_brute_force(new, vectors)), 0.01)
 
 
+def test_the_beam_widens_until_the_recall_is_reached(spark):
+    vectors = list(enumerate(np.random.default_rng(2).normal(size=(800, 48)).tolist()))
+    sparse = build_neighbour_graph(table(spark, SCHEMA, vectors), degree=6, max_iterations=1)
+    queries, exact = table(spark, SCHEMA, vectors[::20]), by_brute_force(vectors[::20], vectors)
+    with pytest.warns(UserWarning, match="A beam of 32 reaches"):
+        narrow = search_to_recall(sparse, queries, recall=0.9, beam=32, max_beam=32).collect()
+    widened = search_to_recall(sparse, queries, recall=0.9, beam=32).collect()
+    assert recall(narrow, exact) < 0.9 <= recall(widened, exact) and 32 < widened[0].beam < len(vectors)
+    assert widened[0].measured_recall == pytest.approx(recall(widened, exact))
+
+
+def test_recall_counts_any_of_several_tied_vectors(spark):
+    vectors = table(spark, SCHEMA, [*((no, [0.1, 0.7]) for no in range(5)), (5, [0.1, 0.6])])
+    found = table(spark, "query_id long, vec_id long, score double", [(0, 4, 0.5), (0, 5, 0.43)])
+    assert measure_recall(found, vectors.where("vec_id = 0"), vectors, results=2) == 0.5
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(9, [1.0, 0.0]), (3, [1.0, 0.0]), (5, [1.0, 7.0]), (4, [-2.0, 0.0])]
     usable += [(-20, [1e30, -1e30]), (6, [0.5, 0.0])]
@@ -85,3 +102,4 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_no_candidates_give_no_rows(spark, rows):
     graph = build_neighbour_graph(table(spark, SCHEMA, rows))
     assert search(graph, table(spark, SCHEMA, [(0, [1.0])])).collect() == []
+    assert search_to_recall(graph, table(spark, SCHEMA, rows)).collect() == []
