@@ -62,20 +62,24 @@ def place_in_run(*columns: np.ndarray) -> np.ndarray:
     return ranges(0, runs(*columns)[1])
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """The positions of integers from 0 in ascending order, equal ones in the order they have."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)) << bits >= 2**63:
+        return np.argsort(values, kind="stable")
+    # NumPy sorts numbers several times faster than it sorts positions by them.
+    order = values << bits
+    order |= np.arange(len(values), dtype=np.int32)
+    order.sort()
+    order &= (1 << bits) - 1
+    return order
+
+
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's place among the distinct values, and those. The values are hashes, or integers from 0."""
     if values.dtype.kind == "u":
         return pd.factorize(values, size_hint=len(values) // 4)
-    bits = len(values).bit_length()
-    if int(values.max(initial=0)) << bits < 2**63:
-        # NumPy sorts numbers several times faster than it sorts positions by them.
-        order = values << bits
-        order |= np.arange(len(values), dtype=np.int32)
-        order.sort()
-        order &= (1 << bits) - 1
-    else:
-        order = np.argsort(values)
-    order, places = order.astype(np.int32), np.empty(len(values), np.int32)
+    order, places = stable_order(values).astype(np.int32), np.empty(len(values), np.int32)
     opens = opens_run(values[order])
     places[order] = np.cumsum(opens, dtype=np.int32) - 1
     return places, values[order[opens]]

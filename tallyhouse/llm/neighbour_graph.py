@@ -4,7 +4,9 @@ The graph starts out random. A neighbour's neighbour is likely to be a neighbour
 brings every node the vectors of those it points to and of a sample of those that point to it. They are compared
 with each other, and every node takes the best of what is proposed to it, until few lists still change.
 
-Equal vectors are one node. A node gathers at most twice the graph's degree, however many point to it.
+Equal vectors are one node. A node gathers at most twice the graph's degree, however many point to it. These
+copies are most of what is shuffled, so they travel as 16-bit codes with one scale each. Products of codes are
+exact, which gives a pair the same score wherever it meets.
 """
 
 from __future__ import annotations
@@ -16,10 +18,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binaries, from_binaries, mix, opens_run, owners, place_in_run, ranges
+from tallyhouse.llm.arrays import (
+    binaries,
+    cached_slices,
+    from_binaries,
+    lists,
+    mix,
+    numbered,
+    opens_run,
+    owners,
+    place_in_run,
+    ranges,
+    runs,
+    stable_order,
+)
 from tallyhouse.llm.batches import Batches, Columns, map_batches, numbers, restage, stage
 from tallyhouse.llm.shards import PACKETS, as_records, meet, packets
 from tallyhouse.operators.joins import stack
@@ -28,8 +43,12 @@ from tallyhouse.operators.running import RANGE_SLICE, running_sums, with_range_s
 NO_NODE = -1
 
 _FIRST_PROPOSALS = 3
-_EDGE = np.dtype([("node", "<i8"), ("neighbour", "<i8"), ("score", "<f8")])
-_LISTS = "shard long, node long, vector binary, neighbours array<long>, scores array<double>, fresh array<boolean>"
+_HUBS_IN_CACHE = 16
+_CODE = np.dtype("<i2")
+_EDGES_AT_ONCE = 1 << 17
+_EDGE = np.dtype([("node", "<i8"), ("neighbour", "<i8"), ("score", "<f8"), ("is_fresh", bool)])
+# A node's `edges` run from the best down, and are fresh if the last iteration added them.
+_LISTS = "shard long, node long, card binary, edges binary, n_fresh long"
 
 
 @dataclass(frozen=True)
@@ -72,16 +91,18 @@ def build_neighbour_graph(
     """
     nodes = _numbered_nodes(usable_vectors(vectors), ids_per_node)
     size, dimension = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    start = partial(_random_lists, size, dimension, degree, nodes_per_shard)
-    lists = stage(map_batches(nodes.select("node", "embedding"), start, _LISTS))
+    descent = _Descent(size, dimension, degree, nodes_per_shard)
+    embeddings = nodes.select("node", "embedding")
+    state = stage(map_batches(embeddings, descent.random_lists, _LISTS))
     for iteration in range(max_iterations):
-        compare = partial(_local_joins, dimension, nodes_per_shard, iteration == 0)
-        proposals = map_batches(_neighbourhoods(lists.rows, degree, iteration), compare, PACKETS)
-        lists = restage(lists, meet(lists.rows.drop("fresh"), proposals, partial(_accept, degree), _LISTS))
-        replaced = lists.rows.agg(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
+        compare = partial(descent.local_joins, iteration == 0)
+        proposals = map_batches(_neighbourhoods(state.rows, descent, iteration), compare, PACKETS)
+        state = restage(state, meet(state.rows, proposals, descent.accept, _LISTS))
+        replaced = state.rows.agg(F.sum("n_fresh")).first()[0] or 0
         if replaced <= tolerance * degree * size:
             break
-    links = restage(lists, _search_links(lists.rows, size, degree)).rows
+    packed = map_batches(embeddings, descent.packed, "node long, vector binary")
+    links = restage(state, _search_links(state.rows, descent).join(packed, "node")).rows
     return NeighbourGraph(nodes, links, size, dimension, 2 * degree + 1, nodes_per_shard, ids_per_node)
 
 
@@ -95,9 +116,7 @@ def padded(values: pa.Array | pa.ChunkedArray, width: int, filler: float) -> np.
 
 
 def packed_vectors(embeddings: pa.Array, dimension: int) -> pa.Array:
-    largest = np.finfo(np.float32).max
-    matrix = np.clip(padded(embeddings, dimension, 0), -largest, largest).astype("<f4")
-    return binaries(matrix, np.arange(len(matrix) + 1) * dimension)
+    return _as_binaries(_clipped(embeddings, dimension).astype("<f4"))
 
 
 def unpacked_vectors(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -106,15 +125,19 @@ def unpacked_vectors(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.
 
 def best_per_owner(owner: np.ndarray, node: np.ndarray, score: np.ndarray, count: int) -> np.ndarray:
     """The rows of each owner's `count` best nodes, by owner and from the best down. A repeated node keeps its first."""
-    _, owner_no = np.unique(owner, return_inverse=True)
-    rows = np.unique(owner_no * (node.max(initial=0) + 1) + node, return_index=True)[1]
-    rows = rows[np.argsort(-score[rows], kind="stable")]
-    rows = rows[np.argsort(owner_no[rows].astype(np.min_scalar_type(owner_no.max(initial=0))), kind="stable")]
+    owner_no = numbered(owner)[0].astype(np.int64)
+    pair = owner_no * (node.max(initial=0) + 1) + node
+    rows = stable_order(pair)
+    rows = rows[opens_run(pair[rows])]
+    _, standing = np.unique(-score[rows], return_inverse=True)
+    rows = rows[stable_order(owner_no[rows] * len(rows) + standing)]
     return rows[place_in_run(owner[rows]) < count]
 
 
 def _numbered_nodes(vectors: DataFrame, ids_per_node: int) -> DataFrame:
-    least = _first(vectors, "embedding", F.col("vec_id"), ids_per_node)
+    # Spark applies this limit before the shuffle too, so a vector with many copies sends few.
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    least = vectors.withColumn("place", place).where(F.col("place") <= ids_per_node)
     nodes = least.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("vec_ids"))
     order = ["least_id", "embedding"]
     sliced = with_range_slices(nodes.withColumn("least_id", F.col("vec_ids")[0]), order)
@@ -122,55 +145,142 @@ def _numbered_nodes(vectors: DataFrame, ids_per_node: int) -> DataFrame:
     return stage(numbered.selectExpr("node - 1 AS node", "embedding", "vec_ids")).rows
 
 
-def _first(rows: DataFrame, key: str, order: Column, count: int) -> DataFrame:
-    """Each key's first rows. Spark applies the limit before the shuffle too, so a hot key sends few."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+def _adjacency(state: DataFrame, descent: _Descent, seed: int | None) -> DataFrame:
+    """Each `hub` with its `members`: itself, its neighbours and some of the nodes whose neighbour it is.
 
+    Those are drawn at random by the `seed`, or else are the best. The first `n_fresh` members are fresh.
+    """
+    edges = state.select("shard", "node", "edges")
+    turned = map_batches(edges.select("edges"), partial(descent.turn, seed), PACKETS)
+    return meet(edges, turned, descent.gather, "hub long, members array<long>, n_fresh long")
 
-def _edges(lists: DataFrame) -> DataFrame:
-    edges = lists.selectExpr("node", "inline(arrays_zip(neighbours, scores, fresh)) AS (neighbour, score, is_fresh)")
-    return edges.where(f"neighbour <> {NO_NODE}")
 
+def _neighbourhoods(state: DataFrame, descent: _Descent, iteration: int) -> DataFrame:
+    """The `card` of every member of each `hub`. A hub without a fresh member has no new pair, and is left out."""
+    hubs = _adjacency(state, descent, iteration).where("n_fresh > 0")
+    members = hubs.selectExpr("hub", "n_fresh", "posexplode(members) AS (seat, node)")
+    # Without the hint Spark takes the members to be as few as the hubs, and may broadcast them.
+    seated = members.join(state.select("node", "card").hint("merge"), "node")
+    return seated.selectExpr("hub", "seat < n_fresh AS is_fresh", "card").repartition("hub").sortWithinPartitions("hub")
 
-def _neighbourhoods(lists: DataFrame, degree: int, iteration: int) -> DataFrame:
-    """The `member` nodes around each `hub`, itself included, with their vectors and the scores they want beaten."""
-    edges = _edges(lists)
-    backward = edges.selectExpr("neighbour AS hub", "node AS member", "is_fresh")
-    members = stack(
-        lists.selectExpr("node AS hub", "node AS member", "false AS is_fresh"),
-        edges.selectExpr("node AS hub", "neighbour AS member", "is_fresh"),
-        _first(backward, "hub", F.xxhash64("hub", "member", F.lit(iteration)), degree),
-    )
-    vectors = lists.selectExpr("node AS member", "vector", "element_at(scores, -1) AS floor")
-    return members.join(vectors, "member").repartition("hub").sortWithinPartitions("hub")
 
+def _search_links(state: DataFrame, descent: _Descent) -> DataFrame:
+    links = f"array_remove(array_union(members, array((hub + 1) % {descent.size or 1})), hub) AS links"
+    shard = f"hub DIV {descent.nodes_per_shard} AS shard"
+    return _adjacency(state, descent, None).selectExpr(shard, "hub AS node", links)
 
-def _search_links(lists: DataFrame, size: int, degree: int) -> DataFrame:
-    backward = _first(_edges(lists), "neighbour", F.struct(-F.col("score"), "node"), degree)
-    backward = backward.groupBy(F.col("neighbour").alias("node")).agg(F.collect_list("node").alias("backward"))
-    links = f"array_distinct(concat(neighbours, coalesce(backward, array()), array((node + 1) % {size or 1})))"
-    return lists.join(backward, "node", "left").selectExpr(
-        "shard", "node", "vector", f"array_remove({links}, {NO_NODE}) AS links"
-    )
 
+def _clipped(embeddings: pa.Array, dimension: int) -> np.ndarray:
+    largest = np.finfo(np.float32).max
+    return np.clip(padded(embeddings, dimension, 0), -largest, largest)
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
 
+def _as_binaries(matrix: np.ndarray) -> pa.Array:
+    return binaries(matrix, np.arange(len(matrix) + 1) * matrix.shape[1])
 
-def _random_lists(size: int, dimension: int, degree: int, nodes_per_shard: int, batches: Batches) -> Iterator[Columns]:
-    """Random neighbours, which have no score until the first local joins give them one."""
-    for batch in batches:
-        node = batch["node"].to_numpy()
-        neighbours = (mix(node[:, None] * degree + np.arange(degree)) % np.uint64(size)).astype(np.int64)
+
+@dataclass(frozen=True)
+class _Descent:
+    """The work of single tasks on the lists of a shard, or on a batch of hubs."""
+
+    size: int
+    dimension: int
+    degree: int
+    nodes_per_shard: int
+
+    @property
+    def card_type(self) -> np.dtype:
+        """What a hub needs to know of a member: its vector, as `scale` times `code`, and the score it wants beaten."""
+        return np.dtype([("node", "<i8"), ("floor", "<f8"), ("scale", "<f8"), ("code", _CODE, (self.dimension,))])
+
+    def packed(self, batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield {"node": batch["node"], "vector": packed_vectors(batch["embedding"], self.dimension)}
+
+    def random_lists(self, batches: Batches) -> Iterator[Columns]:
+        """Random neighbours, which have no score until the first local joins give them one."""
+        for batch in batches:
+            node, vectors = batch["node"].to_numpy(), _clipped(batch["embedding"], self.dimension)
+            scale = np.abs(vectors).max(axis=1, initial=np.finfo(np.float32).tiny) / np.iinfo(_CODE).max
+            cards = as_records(self.card_type, node=node, scale=scale, code=np.rint(vectors / scale[:, None]))
+            draws = ranges(node * self.degree, np.full(len(node), self.degree))
+            drawn = {"node": draws // self.degree, "neighbour": mix(draws) % np.uint64(self.size)}
+            edges = as_records(_EDGE, **drawn, score=-np.inf, is_fresh=True)
+            yield self._lists(cards, edges, np.arange(len(edges)) // self.degree)
+
+    def turn(self, seed: int | None, batches: Batches) -> Iterator[Columns]:
+        """Send edges to the nodes they point to. A batch sends no node more than it can keep."""
+        for batch in batches:
+            edges = from_binaries(batch["edges"], _EDGE)
+            turned = edges.copy()
+            turned["node"], turned["neighbour"] = edges["neighbour"], edges["node"]
+            if seed is not None:
+                turned["score"] = mix(mix(edges["node"] * self.size + edges["neighbour"]) + np.uint64(seed))
+            yield self._to_nodes(self._best(turned))
+
+    def gather(self, shard: int, state: pa.Table, turned: Batches) -> Iterator[Columns]:
+        """Unite the edges from and to each node of a shard. Two nodes that point to each other count once."""
+        hub = np.sort(state["node"].to_numpy())
+        itself = as_records(_EDGE, node=hub, neighbour=hub)
+        edges = np.concatenate([itself, from_binaries(state["edges"], _EDGE), self._merged(itself[:0], turned)])
+        owner, member, is_fresh = edges["node"] - hub[0], edges["neighbour"], edges["is_fresh"]
+        pair = owner * self.size + member
+        rows = stable_order(2 * pair + ~is_fresh)
+        rows = rows[opens_run(pair[rows])]
+        rows = rows[stable_order(2 * owner[rows] + ~is_fresh[rows])]
         yield {
-            "shard": node // nodes_per_shard,
-            "node": node,
-            "vector": packed_vectors(batch["embedding"], dimension),
-            "neighbours": _as_lists(neighbours),
-            "scores": _as_lists(np.full(neighbours.shape, -np.inf)),
-            "fresh": _as_lists(np.ones(neighbours.shape, bool)),
+            "hub": hub,
+            "members": lists(member[rows], owner[rows], len(hub)),
+            "n_fresh": np.bincount(owner[rows[is_fresh[rows]]], minlength=len(hub)),
+        }
+
+    def local_joins(self, is_random: bool, batches: Batches) -> Iterator[Columns]:
+        """Propose two members of a hub to each other if one is fresh there and their score beats the worst kept."""
+        for rows in _whole_hubs(batches):
+            cards = from_binaries(rows["card"], self.card_type)
+            hub, is_fresh = numbers(rows, "hub", "is_fresh")
+            one, other, score = map(np.concatenate, zip(*_good_pairs(hub, cards, is_random), strict=True))
+            is_new, node = is_fresh[one] | is_fresh[other], cards["node"].copy()
+            pairs = {"node": node[one[is_new]], "neighbour": node[other[is_new]], "score": score[is_new]}
+            yield self._to_nodes(as_records(_EDGE, **pairs, is_fresh=True))
+
+    def accept(self, shard: int, state: pa.Table, proposals: Batches) -> Iterator[Columns]:
+        """Merge a stream of proposals into the lists of one shard's nodes."""
+        state = state.sort_by("node")
+        cards, edges = from_binaries(state["card"], self.card_type).copy(), from_binaries(state["edges"], _EDGE)
+        edges = edges.compress(edges["score"] > -np.inf)
+        edges["is_fresh"] = False
+        edges = self._merged(edges, proposals)
+        yield self._lists(cards, edges, edges["node"] % self.nodes_per_shard)
+
+    def _merged(self, edges: np.ndarray, offers: Batches) -> np.ndarray:
+        """The best of the `edges` of a shard and those offered. Each part raises the floors for the next."""
+        floor = np.full(self.nodes_per_shard, -np.inf)
+        for records in (from_binaries(batch["records"], _EDGE) for batch in offers):
+            for offered in (records[part] for part in cached_slices(len(records), _EDGES_AT_ONCE)):
+                offered = offered.compress(offered["score"] >= floor[offered["node"] % self.nodes_per_shard])
+                edges = self._best(np.append(edges, offered))
+                worst = edges.compress(place_in_run(edges["node"]) == self.degree - 1)
+                floor[worst["node"] % self.nodes_per_shard] = worst["score"]
+        return edges
+
+    def _best(self, edges: np.ndarray) -> np.ndarray:
+        return edges.take(best_per_owner(edges["node"], edges["neighbour"], edges["score"], self.degree))
+
+    def _to_nodes(self, edges: np.ndarray) -> Columns:
+        return packets(edges, edges["node"] // self.nodes_per_shard)
+
+    def _lists(self, cards: np.ndarray, edges: np.ndarray, owner: np.ndarray) -> Columns:
+        """Rows of `_LISTS`, where `owner` gives the card of each edge. A full list wants its last score beaten."""
+        is_last = place_in_run(owner) == self.degree - 1
+        cards["floor"] = -np.inf
+        cards["floor"][owner[is_last]] = edges["score"][is_last]
+        return {
+            "shard": cards["node"] // self.nodes_per_shard,
+            "node": cards["node"].copy(),
+            "card": _as_binaries(cards[:, None]),
+            "edges": binaries(edges, np.searchsorted(owner, np.arange(len(cards) + 1))),
+            "n_fresh": np.bincount(owner[edges["is_fresh"]], minlength=len(cards)),
         }
 
 
@@ -185,56 +295,23 @@ def _whole_hubs(batches: Batches) -> Iterator[pa.Table]:
     yield from unfinished
 
 
-def _local_joins(dimension: int, nodes_per_shard: int, is_random: bool, batches: Batches) -> Iterator[Columns]:
-    """Propose two members of a hub to each other if one of them is new there and their score beats the worst kept."""
-    for rows in _whole_hubs(batches):
-        hub, member, is_fresh, floor = numbers(rows, "hub", "member", "is_fresh", "floor")
-        order = np.lexsort((~is_fresh, member, hub))
-        order = order[opens_run(hub[order], member[order])]
-        hub_no, seat = np.cumsum(opens_run(hub[order])) - 1, place_in_run(hub[order])
-        row = np.full((hub_no[-1] + 1, seat.max() + 1), -1)
-        row[hub_no, seat] = order
-
-        vectors, is_fresh = unpacked_vectors(rows["vector"], dimension)[row], is_fresh[row]
-        scores = vectors @ vectors.transpose(0, 2, 1)
-        np.copyto(scores, -np.inf, where=(row < 0)[:, None] | np.eye(row.shape[1], dtype=bool))
-        floor = floor[row]
+def _good_pairs(hub: np.ndarray, cards: np.ndarray, is_random: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """Two rows of one hub whose score beats the floor of the first, and that score."""
+    code, scale, floor = cards["code"], cards["scale"].copy(), cards["floor"] / cards["scale"]
+    starts, sizes = runs(hub)
+    by_size = np.argsort(sizes)
+    for hubs in (by_size[part] for part in cached_slices(len(sizes), _HUBS_IN_CACHE)):
+        seats = np.arange(sizes[hubs].max())
+        is_empty = seats >= sizes[hubs, None]
+        row = np.where(is_empty, 0, starts[hubs, None] + seats)
+        seated = code[row].astype(np.float64)
+        # A member's own scale does not change whom it prefers, so only the good pairs are multiplied by it.
+        scores = seated @ seated.transpose(0, 2, 1)
+        scores *= scale[row][:, None]
+        scores[:, seats, seats] = scores[is_empty] = scores.transpose(0, 2, 1)[is_empty] = -np.inf
+        to_beat = floor[row]
         if is_random:
             # There is no score to beat yet. A node hears from so many hubs that the best few of each fill its list.
-            floor = np.nextafter(np.sort(scores)[:, :, -min(_FIRST_PROPOSALS, row.shape[1])], -np.inf)
-        is_wanted = (scores > np.where(row < 0, np.inf, floor)[:, :, None]) & (is_fresh[:, :, None] | is_fresh[:, None])
-        at, one, other = np.nonzero(is_wanted)
-        edges = as_records(_EDGE, node=member[row[at, one]], neighbour=member[row[at, other]], score=scores[is_wanted])
-        yield packets(edges, edges["node"] // nodes_per_shard)
-
-
-def _accept(degree: int, shard: int, lists: pa.Table, proposals: Batches) -> Iterator[Columns]:
-    """Merge a stream of proposals into the lists of one shard's nodes."""
-    lists = lists.sort_by("node")
-    node = lists["node"].to_numpy()
-    neighbour, score = (pc.list_flatten(lists[name]).to_numpy() for name in ("neighbours", "scores"))
-    edges = as_records(_EDGE, node=np.repeat(node, degree), neighbour=neighbour, score=score)
-    edges = edges[edges["score"] > -np.inf]
-    is_fresh, floor = np.zeros(len(edges), bool), np.full(len(node), -np.inf)
-    for batch in proposals:
-        proposed = from_binaries(batch["records"], _EDGE)
-        proposed = proposed[proposed["score"] >= floor[proposed["node"] - node[0]]]
-        edges, is_fresh = np.append(edges, proposed), np.append(is_fresh, np.ones(len(proposed), bool))
-        best = best_per_owner(edges["node"], edges["neighbour"], edges["score"], degree)
-        edges, is_fresh = edges[best], is_fresh[best]
-        worst = edges[place_in_run(edges["node"]) == degree - 1]
-        floor[worst["node"] - node[0]] = worst["score"]
-
-    def laid_out(values: np.ndarray, filler: float) -> pa.Array:
-        matrix = np.full((len(node), degree), filler, values.dtype)
-        matrix[edges["node"] - node[0], place_in_run(edges["node"])] = values
-        return _as_lists(matrix)
-
-    yield {
-        "shard": np.full(len(node), shard),
-        "node": node,
-        "vector": lists["vector"],
-        "neighbours": laid_out(edges["neighbour"], NO_NODE),
-        "scores": laid_out(edges["score"], -np.inf),
-        "fresh": laid_out(is_fresh, False),
-    }
+            to_beat = np.nextafter(np.sort(scores)[:, :, -min(_FIRST_PROPOSALS, len(seats))], -np.inf)
+        at, one, other = np.unravel_index(np.flatnonzero(scores > to_beat[:, :, None]), scores.shape)
+        yield row[at, one], row[at, other], scores[at, one, other] * scale[row[at, one]]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.graph_search import measure_recall, nearest_neighbours, search, search_to_recall
-from tallyhouse.llm.neighbour_graph import NeighbourGraph, build_neighbour_graph
+from tallyhouse.llm.neighbour_graph import NeighbourGraph, best_per_owner, build_neighbour_graph
 from tests.llm.support import sample_rows, table, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -60,6 +60,31 @@ def test_descent_finds_most_true_neighbours_with_bounded_lists(graph):
     assert np.mean(list(map(np.isin, np.argsort(-scores)[:, :16], links))) > 0.8
 
 
+def test_links_are_distinct_and_lead_to_the_next_node_but_never_to_the_node_itself(graph):
+    for node, shard, links in graph.links.select("node", "shard", "links").collect():
+        assert shard == node // graph.nodes_per_shard
+        assert len(set(links)) == len(links) and node not in links and (node + 1) % graph.size in links
+
+
+@pytest.mark.parametrize("unit", [1e-30, 1e30])
+def test_descent_tells_close_vectors_apart_whatever_their_length(spark, unit):
+    matrix = np.random.default_rng(3).normal(1, 0.1, (300, 8))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    graph = build_neighbour_graph(table(spark, SCHEMA, list(enumerate((unit * matrix).tolist()))), degree=16)
+    links = [row.links for row in graph.links.orderBy("node").collect()]
+    nearest = np.argsort(-matrix @ matrix.T)[:, 1:9]
+    assert np.mean(list(map(np.isin, nearest, links))) > 0.98
+
+
+@pytest.mark.parametrize("step", [1, 1 << 52])
+def test_the_best_per_owner_keep_a_first_offer_and_break_ties_by_node(step):
+    owner, node, score = np.random.default_rng(4).integers(0, [[9], [30], [4]], (3, 2000)) * [[step], [step], [1]]
+    first_rows = {pair: row for row, pair in reversed(list(enumerate(zip(owner, node, strict=True))))}.values()
+    ranked = sorted(first_rows, key=lambda row: (-score[row], node[row]))
+    expected = [row for one in np.unique(owner) for row in [row for row in ranked if owner[row] == one][:5]]
+    assert best_per_owner(owner, node, score.astype(float), 5).tolist() == expected
+
+
 def test_recall_under_skew_for_indexed_and_new_queries(spark, graph):
     vectors = skewed_vectors()
     indexed, new = vectors[::20], list(enumerate(np.random.default_rng(1).normal(size=(60, 16)).tolist(), 10**6))
