@@ -77,15 +77,17 @@ class EfficiencyTest:
 DEFAULT_TEST = EfficiencyTest()
 
 
-def find_secrets(docs: DataFrame, test: EfficiencyTest = DEFAULT_TEST) -> DataFrame:
+def find_secrets(docs: DataFrame, test: EfficiencyTest = DEFAULT_TEST, whole_matches: bool = False) -> DataFrame:
     """Add, or replace, `secrets`: the `kind`, `start` and exclusive `end`, in code points, of each secret in `text`.
 
     Each of the `PATTERNS` gives its leftmost matches that do not overlap, less those that are too short. `test`
     adds spans of the kind `random`, unless a pattern's span covers them. Spans are sorted by start, then by kind in
     that order. Every row stays, and a null text has no secrets.
+
+    The span of an assignment is its value. With `whole_matches` it starts at the keyword, such as `password`.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(vocabulary_path(test.ranks_file)).read_bytes())
-    return with_text_columns(docs, partial(_scan, test, ranks), f"secrets {_SECRETS}")
+    return with_text_columns(docs, partial(_scan, test, ranks, whole_matches), f"secrets {_SECRETS}")
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", test: EfficiencyTest = DEFAULT_TEST) -> DataFrame:
@@ -104,7 +106,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", test: EfficiencyTest
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets by kind, and list their spans."""
+    """Count each document's secrets by kind, and list their spans. That of an assignment includes its keyword."""
 
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
@@ -112,7 +114,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda one: one.kind.isin(*kinds))
 
-    return find_secrets(read_documents(spark, data_dir)).select(
+    return find_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
@@ -129,12 +131,12 @@ class _Scanner:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
-    def secrets(self, batch: pa.RecordBatch) -> list[list[tuple[str, int, int]]]:
+    def secrets(self, batch: pa.RecordBatch, whole_matches: bool = False) -> list[list[tuple[str, int, int]]]:
         found = [[] for _ in range(len(batch))]
         for kind, (pattern, min_length) in PATTERNS.items():
             for row, match in self._matches(batch, pattern):
                 if len(match[match.lastindex]) >= min_length:
-                    found[row].append((kind, *match.span(match.lastindex)))
+                    found[row].append((kind, *match.span(0 if whole_matches else match.lastindex)))
         for row, match in self._matches(batch, self._test.candidates):
             if self._test.is_random(match[0], self._encoding):
                 found[row].append((RANDOM, *match.span()))
@@ -156,10 +158,10 @@ def _without_covered(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, i
         reach = max(reach, end)
 
 
-def _scan(test: EfficiencyTest, ranks: Broadcast, batches: Batches) -> Iterator[Columns]:
+def _scan(test: EfficiencyTest, ranks: Broadcast, whole_matches: bool, batches: Batches) -> Iterator[Columns]:
     scanner = _Scanner(test, ranks)
     for batch in batches:
-        yield {"secrets": scanner.secrets(batch)}
+        yield {"secrets": scanner.secrets(batch, whole_matches)}
 
 
 def _redact(test: EfficiencyTest, ranks: Broadcast, mark: str, batches: Batches) -> Iterator[Columns]:

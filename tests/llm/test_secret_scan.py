@@ -34,7 +34,7 @@ HARMLESS = [
 def by_the_patterns(doc_id: int | None, text: str | None) -> tuple:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = {
-        "assign": [m.span(2) for m in re.finditer(assign, text or "", re.ASCII | re.IGNORECASE) if len(m[2]) >= 8],
+        "assign": [m.span() for m in re.finditer(assign, text or "", re.ASCII | re.IGNORECASE) if len(m[2]) >= 8],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32],
     }
@@ -49,6 +49,16 @@ def test_the_sample_and_odd_rows_have_the_spans_of_the_patterns_and_no_others(sp
     assert rows_of(secret_findings(spark, str(tmp_path))) == Counter(by_the_patterns(*row) for row in rows)
 
 
+def test_an_assignment_is_listed_from_its_keyword_but_only_its_value_is_redacted(spark, tmp_path):
+    docs = documents(spark, [(1, f"🙂 Token = '{MADE_UP_HEX}'")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:43,hex:11:43"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert secret_findings(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, digest, spans, 0)]
+    assert find_secrets(docs).first().secrets == [("assign", 11, 43), ("hex", 11, 43)]
+    assert redact_secrets(docs).first().text == "🙂 Token = '[SECRET]'"
+
+
 def test_random_strings_are_found_without_any_label(spark):
     generator = random.Random(0)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "_-")]
