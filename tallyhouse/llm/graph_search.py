@@ -1,8 +1,9 @@
 """Find the vectors with the greatest inner product by greedy search in a neighbour graph.
 
 Every query keeps a beam of the best nodes it has met, and follows the links of the best that it has not yet
-followed, until there are none. All queries hop together: a hop sends each to the shards of the nodes it wants
-scored, and those answer with the nodes that would enter its beam. Neither vectors nor graph are ever broadcast.
+followed, until there are none. All queries hop together, in blocks: a hop fetches the links to follow, sends each
+block to the shards of the nodes they lead to, and those answer with the nodes that would enter a beam. Neither
+vectors nor graph are ever broadcast.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     binaries,
+    cached_slices,
     from_binaries,
     lists,
     offsets_of,
@@ -30,7 +32,7 @@ from tallyhouse.llm.arrays import (
     portions,
     runs,
 )
-from tallyhouse.llm.batches import Batches, Columns, map_batches, numbers, stage
+from tallyhouse.llm.batches import Batches, Columns, map_batches, map_groups, stage
 from tallyhouse.llm.corpus import read_embeddings
 from tallyhouse.llm.neighbour_graph import (
     NO_NODE,
@@ -45,18 +47,17 @@ from tallyhouse.llm.neighbour_graph import (
 from tallyhouse.llm.shards import PACKETS, as_records, meet, packets
 from tallyhouse.operators.joins import skew_join, stack
 
-_QUERIES_PER_BLOCK = 64
+_BEAM_NODES_PER_BLOCK = 1 << 15
 _ENTRY_NODES = 32
 # Sums of the same products differ by up to this share when they are taken in another order.
 _ROUNDING = 1e-12
-_PAIRS_AT_ONCE, _PAIRS_IN_CACHE = 1 << 16, 1 << 9
-_MET = [("query", "<i8"), ("node", "<i8"), ("score", "<f8")]
-_ENTRY = np.dtype([*_MET, ("is_open", bool)])
+_NODES_PER_ROW, _LINK_LISTS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 10, 1 << 15, 1 << 19
+_STEP = np.dtype([("query", "<i8"), ("node", "<i8")])
+_MET = np.dtype([*_STEP.descr, ("score", "<f8")])
 # A finished search has a `shortlist` of nodes, and an open one has the other columns.
-_SEARCHES = """
-    shard long, query long, vector binary, beam binary, open_links binary, floor double, wanted array<long>,
-    shortlist array<long>"""
-_REQUESTS = "shard long, sender long, vector binary, floor double, wanted array<long>"
+_SEARCHES = "shard long, query long, vector binary, beam binary, steps binary, shortlist array<long>"
+_PACKED_NODES = "shard long, place long, vectors binary, links binary"
+_REQUESTS = "shard long, sender long, askers binary, places binary"
 
 
 @dataclass(frozen=True)
@@ -70,94 +71,148 @@ class _Walk:
     beam: int
     shortlist: int
 
+    @property
+    def queries_per_block(self) -> int:
+        return max(1, _BEAM_NODES_PER_BLOCK // self.beam)
+
     @property
     def node_type(self) -> np.dtype:
         return np.min_scalar_type(-1 - self.size)
 
     @property
-    def answer_type(self) -> np.dtype:
-        return np.dtype([*_MET, ("links", self.node_type, (self.width,))])
+    def place_type(self) -> np.dtype:
+        return np.min_scalar_type(self.nodes_per_shard)
+
+    @property
+    def entry_type(self) -> np.dtype:
+        return np.dtype([("node", self.node_type), ("score", "<f8"), ("is_open", bool)])
+
+    @property
+    def lead_type(self) -> np.dtype:
+        return np.dtype([("query", "<i8"), ("links", self.node_type, (self.width,))])
+
+    @property
+    def asker_type(self) -> np.dtype:
+        """A query that wants `count` nodes of a shard scored, and to hear of those that reach its `floor`."""
+        return np.dtype([("query", "<i8"), ("floor", "<f8"), ("count", "<i8"), ("vector", "<f4", (self.dimension,))])
+
+    def pack(self, shard: int, batches: Batches) -> Iterator[Columns]:
+        """The nodes of a shard as a few rows of `_PACKED_NODES`, since every hop shuffles them."""
+        nodes = pa.Table.from_batches(batches).sort_by("node")
+        for part in cached_slices(len(nodes), _NODES_PER_ROW):
+            links = padded(nodes["links"][part], self.width, NO_NODE).astype(self.node_type)
+            vectors = from_binaries(nodes["vector"][part], np.dtype("<f4"))
+            yield {"shard": [shard], "place": [part.start], "vectors": [vectors.tobytes()], "links": [links.tobytes()]}
 
     def start(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             yield {
-                "shard": batch["query"].to_numpy() // _QUERIES_PER_BLOCK,
+                "shard": batch["query"].to_numpy() // self.queries_per_block,
                 "query": batch["query"],
                 "vector": packed_vectors(batch["embedding"], self.dimension),
-                "floor": np.full(len(batch), -np.inf),
-                "wanted": batch["wanted"],
             }
 
-    def ask(self, searches: Batches) -> Iterator[Columns]:
-        """Split each query's sorted `wanted` nodes by shard."""
-        for batch in searches:
-            for row, node in _wanted_pairs(batch):
-                starts, sizes = runs(row, node // self.nodes_per_shard)
-                yield {
-                    "shard": node[starts] // self.nodes_per_shard,
-                    "sender": batch["query"].take(row[starts]),
-                    **{name: batch[name].take(row[starts]) for name in ("vector", "floor")},
-                    "wanted": lists(node, owners(sizes), len(sizes)),
-                }
+    def enter(self, batches: Batches) -> Iterator[Columns]:
+        """Lead each query to the nodes that it first `wanted`."""
+        parts = _ENTRY_NODES // self.width + 1
+        for batch in batches:
+            links = padded(batch["wanted"], parts * self.width, NO_NODE).reshape(-1, self.width)
+            yield self._leads(np.repeat(batch["query"].to_numpy(), parts), links)
+
+    def follow(self, searches: Batches) -> Iterator[Columns]:
+        for steps in (from_binaries(batch["steps"], _STEP) for batch in searches):
+            yield packets(steps, steps["node"] // self.nodes_per_shard)
+
+    def lead_on(self, shard: int, nodes: pa.Table, followers: Batches) -> Iterator[Columns]:
+        """Tell queries the links of the nodes that they follow."""
+        links = from_binaries(nodes.sort_by("place")["links"], self.node_type).reshape(-1, self.width)
+        for arrived in (from_binaries(batch["records"], _STEP) for batch in followers):
+            for steps in (arrived[part] for part in cached_slices(len(arrived), _LINK_LISTS_AT_ONCE)):
+                yield self._leads(steps["query"], links[steps["node"] % self.nodes_per_shard])
+
+    def ask(self, block: int, searches: pa.Table, leads: Batches) -> Iterator[Columns]:
+        """Ask each shard, in one row, to score the nodes that a block's queries are led to and have not in the beam."""
+        searches = searches.sort_by("query")
+        query, (row, beam) = searches["query"].to_numpy(), self._beams(searches)
+        floor, is_last = np.full(len(query), -np.inf), place_in_run(row) == self.beam - 1
+        floor[row[is_last]] = beam["score"][is_last]
+
+        def pairs(row: np.ndarray, node: np.ndarray) -> np.ndarray:
+            """Numbers that sort by shard, query and node."""
+            node = node.astype(np.int64)
+            return (node // self.nodes_per_shard * (len(query) - 1) + row) * self.nodes_per_shard + node
+
+        led_to = []
+        for led in (from_binaries(batch["records"], self.lead_type) for batch in leads):
+            led_to.append(pairs(np.searchsorted(query, led["query"])[:, None], led["links"])[led["links"] != NO_NODE])
+        known = np.sort(pairs(row, beam["node"]))
+        wanted = np.concatenate([known, *led_to])
+        wanted.sort()
+        is_new = opens_run(wanted)
+        is_new[np.searchsorted(wanted, known)] = False
+        request, place = np.divmod(wanted[is_new], self.nodes_per_shard)
+
+        starts, counts = runs(request)
+        shard, row = np.divmod(request[starts], len(query))
+        vectors = unpacked_vectors(searches["vector"], self.dimension)
+        askers = as_records(self.asker_type, query=query[row], floor=floor[row], count=counts, vector=vectors[row])
+        bounds = offsets_of(runs(shard)[1])
+        yield {
+            "shard": shard[bounds[:-1]],
+            "sender": np.full(len(bounds) - 1, block),
+            "askers": binaries(askers, bounds),
+            "places": binaries(place.astype(self.place_type), offsets_of(counts)[bounds]),
+        }
 
     def answer(self, shard: int, nodes: pa.Table, requests: Batches) -> Iterator[Columns]:
-        nodes = nodes.sort_by("node")
-        vectors = unpacked_vectors(nodes["vector"], self.dimension)
-        links = padded(nodes["links"], self.width, NO_NODE).astype(self.node_type)
+        vectors = unpacked_vectors(nodes.sort_by("place")["vectors"], self.dimension)
         for batch in requests:
-            asking = unpacked_vectors(batch["vector"], self.dimension)
-            query, floor = numbers(batch, "sender", "floor")
-            for row, node in _wanted_pairs(batch):
-                place = node - shard * self.nodes_per_shard
-                parts = (slice(start, start + _PAIRS_IN_CACHE) for start in range(0, len(row), _PAIRS_IN_CACHE))
-                score = np.concatenate([np.einsum("ij,ij->i", asking[row[at]], vectors[place[at]]) for at in parts])
-                good = np.flatnonzero(score >= floor[row])
-                met = {"query": query[row[good]], "node": node[good], "score": score[good], "links": links[place[good]]}
-                yield packets(as_records(self.answer_type, **met), met["query"] // _QUERIES_PER_BLOCK)
+            arrived = from_binaries(batch["askers"], self.asker_type)
+            places, offsets = from_binaries(batch["places"], self.place_type), offsets_of(arrived["count"])
+            for part in portions(arrived["count"], _PAIRS_AT_ONCE):
+                askers, bounds = arrived[part], offsets[part.start : part.stop + 1].tolist()
+                asked = zip(askers["vector"].astype(np.float64), map(slice, bounds, bounds[1:]), strict=True)
+                score = np.concatenate([np.vecdot(vectors.take(places[at], axis=0), vector) for vector, at in asked])
+                good = np.flatnonzero(score >= np.repeat(askers["floor"], askers["count"]))
+                query = np.repeat(askers["query"], askers["count"])[good]
+                node = places[bounds[0] + good].astype(np.int64) + shard * self.nodes_per_shard
+                met = as_records(_MET, query=query, node=node, score=score[good])
+                yield packets(met, query // self.queries_per_block)
 
     def advance(self, follow: int, block: int, searches: pa.Table, answers: Batches) -> Iterator[Columns]:
-        """Take answers into the beams of a block, and want the links of each beam's `follow` best open nodes."""
+        """Take answers into the beams of a block, and step on to each beam's `follow` best open nodes."""
         searches = searches.sort_by("query")
-        query, (beam, links) = searches["query"].to_numpy(), self._merged(searches, answers)
-        row, place = np.searchsorted(query, beam["query"]), place_in_run(beam["query"])
-        floor = np.full(len(query), -np.inf)
-        floor[row[place == self.beam - 1]] = beam["score"][place == self.beam - 1]
-
-        is_lead = links != NO_NODE
-        entry = np.nonzero(is_lead)[0]
-        leads = row[entry] * self.size + links[is_lead]
-        is_new = ~np.isin(leads, row * self.size + beam["node"])
-        beam["is_open"] = np.bincount(entry[is_new], minlength=len(beam)) > 0
-        beam["is_open"][beam["is_open"]] = place_in_run(row[beam["is_open"]]) >= follow
-        leads = np.sort(leads[is_new & ~beam["is_open"][entry]])
-        asker, wanted = np.divmod(leads[opens_run(leads)], self.size)
-
-        goes_on = np.bincount(asker, minlength=len(query)) > 0
-        open_links = np.bincount(row[beam["is_open"]], minlength=len(query)) * self.width
+        query, (row, beam) = searches["query"].to_numpy(), self._beams(searches)
+        for met in (from_binaries(batch["records"], _MET) for batch in answers):
+            row = np.append(row, np.searchsorted(query, met["query"]))
+            beam = np.append(beam, as_records(self.entry_type, node=met["node"], score=met["score"], is_open=True))
+            best = best_per_owner(row, beam["node"].astype(np.int64), beam["score"], self.beam)
+            row, beam = row[best], beam.take(best)
+
+        followed = np.flatnonzero(beam["is_open"])
+        followed = followed[place_in_run(row[followed]) < follow]
+        beam["is_open"][followed] = False
+        steps = as_records(_STEP, query=query[row[followed]], node=beam["node"][followed])
+        n_steps = np.bincount(row[followed], minlength=len(query))
         state = {
             "shard": pa.array(np.full(len(query), block)),
             "query": searches["query"],
             "vector": searches["vector"],
-            "beam": binaries(beam, offsets_of(np.bincount(row))),
-            "open_links": binaries(links[beam["is_open"]], offsets_of(open_links)),
-            "floor": pa.array(floor),
-            "wanted": lists(wanted, asker, len(query)),
+            "beam": binaries(beam, offsets_of(np.bincount(row, minlength=len(query)))),
+            "steps": binaries(steps, offsets_of(n_steps)),
         }
+        goes_on, is_listed = n_steps > 0, place_in_run(row) < self.shortlist
         yield {name: values.filter(goes_on) for name, values in state.items()}
-        shortlists = lists(beam["node"][place < self.shortlist], row[place < self.shortlist], len(query))
+        shortlists = lists(beam["node"][is_listed], row[is_listed], len(query))
         yield {"query": query[~goes_on], "shortlist": shortlists.filter(~goes_on)}
 
-    def _merged(self, searches: pa.Table, answers: Batches) -> tuple[np.ndarray, np.ndarray]:
-        """The beams with the answers taken in, and the links of their nodes. Those that were followed have none."""
-        beam = from_binaries(searches["beam"], _ENTRY).copy()
-        links = np.full((len(beam), self.width), NO_NODE, self.node_type)
-        links[beam["is_open"]] = from_binaries(searches["open_links"], self.node_type).reshape(-1, self.width)
-        for batch in answers:
-            met = from_binaries(batch["records"], self.answer_type)
-            beam = np.append(beam, as_records(_ENTRY, **{name: met[name] for name, _ in _MET}))
-            best = best_per_owner(beam["query"], beam["node"], beam["score"], self.beam)
-            beam, links = beam.take(best), np.vstack([links, met["links"]])[best]
-        return beam, links
+    def _beams(self, searches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each entry of the beams, and the entries, from the best down."""
+        lengths = pc.binary_length(searches["beam"]).fill_null(0).to_numpy() // self.entry_type.itemsize
+        return owners(lengths), from_binaries(searches["beam"], self.entry_type).copy()
+
+    def _leads(self, query: np.ndarray, links: np.ndarray) -> Columns:
+        return packets(as_records(self.lead_type, query=query, links=links), query // self.queries_per_block)
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, results: int = 20, beam: int = 256) -> DataFrame:
@@ -171,21 +226,26 @@ def search(graph: NeighbourGraph, queries: DataFrame, results: int = 20, beam: i
         raise ValueError("results must be positive, and less than both the beam and the graph's ids_per_node.")
     walk = _Walk(graph.size, graph.dimension, graph.width, graph.nodes_per_shard, beam, 2 * results)
     queries = stage(_with_entry_nodes(usable_vectors(queries), graph)).rows
-    searches, finished, superseded = map_batches(queries, walk.start, _SEARCHES), [], []
+    nodes = stage(map_groups(graph.links, "shard", walk.pack, _PACKED_NODES))
+    searches, leads = map_batches(queries, walk.start, _SEARCHES), map_batches(queries, walk.enter, PACKETS)
+    finished, superseded = [], []
     for hop in count():
-        requests = map_batches(searches.select("query", "vector", "floor", "wanted"), walk.ask, _REQUESTS)
-        answers = meet(graph.links, requests, walk.answer, PACKETS)
+        beams = searches.drop("steps", "shortlist")
+        answers = meet(nodes.rows.drop("links"), meet(beams, leads, walk.ask, _REQUESTS), walk.answer, PACKETS)
         # The first hops follow few nodes, as most of an early beam is about to be displaced.
         advance = partial(walk.advance, min(beam, 4 ** (hop + 1)))
-        state = stage(meet(searches.drop("floor", "wanted", "shortlist"), answers, advance, _SEARCHES))
+        state = stage(meet(beams, answers, advance, _SEARCHES))
         while superseded:
             superseded.pop().release()
         still_open, done = state.rows.agg(F.count("shard"), F.count("shortlist")).first()
         (superseded if still_open and not done else finished).append(state)
         if not still_open:
+            nodes.release()
             shortlisted = stack(*(part.rows.select("query", F.explode("shortlist").alias("node")) for part in finished))
             return _ranked(shortlisted, queries, graph.nodes, results)
         searches = state.rows.where("shard IS NOT NULL")
+        steps = map_batches(searches.select("steps"), walk.follow, PACKETS)
+        leads = meet(nodes.rows.drop("vectors"), steps, walk.lead_on, PACKETS)
 
 
 def search_to_recall(

@@ -1,12 +1,12 @@
 """Build a graph of each vector's greatest inner products by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-The graph starts out random. A neighbour's neighbour is likely to be a neighbour, so in each iteration a join
+The graph starts from the proposals of `cells`. A neighbour's neighbour is likely to be a neighbour, so each iteration
 brings every node the vectors of those it points to and of a sample of those that point to it. They are compared
 with each other, and every node takes the best of what is proposed to it, until few lists still change.
 
 Equal vectors are one node. A node gathers at most twice the graph's degree, however many point to it. These
-copies are most of what is shuffled, so they travel as 16-bit codes with one scale each. Products of codes are
-exact, which gives a pair the same score wherever it meets.
+copies are most of what is shuffled, so they travel once to each shard that needs them, as 16-bit codes with one
+scale each. Products of codes are exact, which gives a pair the same score wherever it meets.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from tallyhouse.llm.arrays import (
     lists,
     mix,
     numbered,
+    offsets_of,
     opens_run,
     owners,
     place_in_run,
@@ -35,20 +37,21 @@ from tallyhouse.llm.arrays import (
     runs,
     stable_order,
 )
-from tallyhouse.llm.batches import Batches, Columns, map_batches, numbers, restage, stage
-from tallyhouse.llm.shards import PACKETS, as_records, meet, packets
-from tallyhouse.operators.joins import stack
+from tallyhouse.llm.batches import Batches, Columns, map_batches, map_groups, restage, stage
+from tallyhouse.llm.cells import EDGE, first_proposals
+from tallyhouse.llm.shards import PACKETS, as_records, meet, packets, single_rows
 from tallyhouse.operators.running import RANGE_SLICE, running_sums, with_range_slices
 
 NO_NODE = -1
 
-_FIRST_PROPOSALS = 3
-_HUBS_IN_CACHE = 16
+# Larger shards share more of what they are sent. They grow with the graph, up to what a task can hold.
+_LEAST_SHARD, _SHARDS, _SHARD_COMPONENTS = 2048, 32, 1 << 20
+_HUBS_AT_ONCE, _HUBS_IN_CACHE = 256, 16
 _CODE = np.dtype("<i2")
 _EDGES_AT_ONCE = 1 << 17
-_EDGE = np.dtype([("node", "<i8"), ("neighbour", "<i8"), ("score", "<f8"), ("is_fresh", bool)])
 # A node's `edges` run from the best down, and are fresh if the last iteration added them.
 _LISTS = "shard long, node long, card binary, edges binary, n_fresh long"
+_HUBS = "shard long, hub long, members array<long>, n_fresh long"
 
 
 @dataclass(frozen=True)
@@ -82,22 +85,29 @@ def build_neighbour_graph(
     tolerance: float = 0.05,
     max_iterations: int = 20,
     ids_per_node: int = 101,
-    nodes_per_shard: int = 2048,
+    nodes_per_shard: int | None = None,
 ) -> NeighbourGraph:
     """Link all `usable_vectors`. Shorter ones count as padded with zeros.
 
     Each node gets `degree` neighbours. Iterations end once they replace no more than the share `tolerance` of
     them. A node remembers its `ids_per_node` least ids, which serves searches for fewer results than that.
+    By default, `nodes_per_shard` follows from the number and length of the vectors.
     """
     nodes = _numbered_nodes(usable_vectors(vectors), ids_per_node)
     size, dimension = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    largest_shard = _SHARD_COMPONENTS // max(dimension, 2 * degree)
+    nodes_per_shard = nodes_per_shard or max(1, min(largest_shard, max(_LEAST_SHARD, size // _SHARDS + 1)))
     descent = _Descent(size, dimension, degree, nodes_per_shard)
     embeddings = nodes.select("node", "embedding")
-    state = stage(map_batches(embeddings, descent.random_lists, _LISTS))
+    cards = stage(map_batches(embeddings, descent.cards, "shard long, node long, card binary"))
+    proposals = first_proposals(cards.rows, descent.card_type, size, degree, nodes_per_shard)
+    state = restage(cards, meet(cards.rows, proposals, descent.first_lists, _LISTS, descent.shards))
     for iteration in range(max_iterations):
-        compare = partial(descent.local_joins, iteration == 0)
-        proposals = map_batches(_neighbourhoods(state.rows, descent, iteration), compare, PACKETS)
-        state = restage(state, meet(state.rows, proposals, descent.accept, _LISTS))
+        # A hub without a fresh member has no new pair.
+        hubs = stage(_adjacency(state.rows, descent, iteration).where("n_fresh > 0"))
+        proposals = _proposals(state.rows, hubs.rows, descent)
+        state = restage(state, meet(state.rows, proposals, descent.accept, _LISTS, descent.shards))
+        hubs.release()
         replaced = state.rows.agg(F.sum("n_fresh")).first()[0] or 0
         if replaced <= tolerance * degree * size:
             break
@@ -152,22 +162,19 @@ def _adjacency(state: DataFrame, descent: _Descent, seed: int | None) -> DataFra
     """
     edges = state.select("shard", "node", "edges")
     turned = map_batches(edges.select("edges"), partial(descent.turn, seed), PACKETS)
-    return meet(edges, turned, descent.gather, "hub long, members array<long>, n_fresh long")
+    return meet(edges, turned, descent.gather, _HUBS, descent.shards)
 
 
-def _neighbourhoods(state: DataFrame, descent: _Descent, iteration: int) -> DataFrame:
-    """The `card` of every member of each `hub`. A hub without a fresh member has no new pair, and is left out."""
-    hubs = _adjacency(state, descent, iteration).where("n_fresh > 0")
-    members = hubs.selectExpr("hub", "n_fresh", "posexplode(members) AS (seat, node)")
-    # Without the hint Spark takes the members to be as few as the hubs, and may broadcast them.
-    seated = members.join(state.select("node", "card").hint("merge"), "node")
-    return seated.selectExpr("hub", "seat < n_fresh AS is_fresh", "card").repartition("hub").sortWithinPartitions("hub")
+def _proposals(state: DataFrame, hubs: DataFrame, descent: _Descent) -> DataFrame:
+    """Bring each shard the `card` of every member of its `hubs`, and compare the members of each."""
+    requests = map_groups(hubs.select("shard", "members"), "shard", descent.ask, PACKETS)
+    cards = meet(state.select("shard", "node", "card"), requests, descent.hand_out, PACKETS, descent.shards)
+    return meet(hubs, cards, descent.local_joins, PACKETS, descent.shards)
 
 
 def _search_links(state: DataFrame, descent: _Descent) -> DataFrame:
     links = f"array_remove(array_union(members, array((hub + 1) % {descent.size or 1})), hub) AS links"
-    shard = f"hub DIV {descent.nodes_per_shard} AS shard"
-    return _adjacency(state, descent, None).selectExpr(shard, "hub AS node", links)
+    return _adjacency(state, descent, None).selectExpr("shard", "hub AS node", links)
 
 
 def _clipped(embeddings: pa.Array, dimension: int) -> np.ndarray:
@@ -181,13 +188,17 @@ def _as_binaries(matrix: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class _Descent:
-    """The work of single tasks on the lists of a shard, or on a batch of hubs."""
+    """The work of single tasks on the lists or the hubs of a shard."""
 
     size: int
     dimension: int
     degree: int
     nodes_per_shard: int
 
+    @property
+    def shards(self) -> int:
+        return ceil(self.size / self.nodes_per_shard)
+
     @property
     def card_type(self) -> np.dtype:
         """What a hub needs to know of a member: its vector, as `scale` times `code`, and the score it wants beaten."""
@@ -197,21 +208,27 @@ class _Descent:
         for batch in batches:
             yield {"node": batch["node"], "vector": packed_vectors(batch["embedding"], self.dimension)}
 
-    def random_lists(self, batches: Batches) -> Iterator[Columns]:
-        """Random neighbours, which have no score until the first local joins give them one."""
+    def cards(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             node, vectors = batch["node"].to_numpy(), _clipped(batch["embedding"], self.dimension)
             scale = np.abs(vectors).max(axis=1, initial=np.finfo(np.float32).tiny) / np.iinfo(_CODE).max
             cards = as_records(self.card_type, node=node, scale=scale, code=np.rint(vectors / scale[:, None]))
-            draws = ranges(node * self.degree, np.full(len(node), self.degree))
-            drawn = {"node": draws // self.degree, "neighbour": mix(draws) % np.uint64(self.size)}
-            edges = as_records(_EDGE, **drawn, score=-np.inf, is_fresh=True)
-            yield self._lists(cards, edges, np.arange(len(edges)) // self.degree)
+            yield {"shard": node // self.nodes_per_shard, "node": node, "card": _as_binaries(cards[:, None])}
+
+    def first_lists(self, shard: int, state: pa.Table, proposals: Batches) -> Iterator[Columns]:
+        """The best of the first proposals. Where they are too few, random neighbours without a score fill up."""
+        cards = from_binaries(state.sort_by("node")["card"], self.card_type).copy()
+        edges = self._merged(np.empty(0, EDGE), proposals)
+        short = cards["node"][np.bincount(edges["node"] % self.nodes_per_shard, minlength=len(cards)) < self.degree]
+        draws = ranges(short * self.degree, np.full(len(short), self.degree))
+        drawn = {"node": draws // self.degree, "neighbour": mix(draws) % np.uint64(self.size)}
+        edges = self._best(np.append(edges, as_records(EDGE, **drawn, score=-np.inf, is_fresh=True)))
+        yield self._lists(cards, edges, edges["node"] % self.nodes_per_shard)
 
     def turn(self, seed: int | None, batches: Batches) -> Iterator[Columns]:
         """Send edges to the nodes they point to. A batch sends no node more than it can keep."""
         for batch in batches:
-            edges = from_binaries(batch["edges"], _EDGE)
+            edges = from_binaries(batch["edges"], EDGE)
             turned = edges.copy()
             turned["node"], turned["neighbour"] = edges["neighbour"], edges["node"]
             if seed is not None:
@@ -221,33 +238,54 @@ class _Descent:
     def gather(self, shard: int, state: pa.Table, turned: Batches) -> Iterator[Columns]:
         """Unite the edges from and to each node of a shard. Two nodes that point to each other count once."""
         hub = np.sort(state["node"].to_numpy())
-        itself = as_records(_EDGE, node=hub, neighbour=hub)
-        edges = np.concatenate([itself, from_binaries(state["edges"], _EDGE), self._merged(itself[:0], turned)])
+        itself = as_records(EDGE, node=hub, neighbour=hub)
+        edges = np.concatenate([itself, from_binaries(state["edges"], EDGE), self._merged(itself[:0], turned)])
         owner, member, is_fresh = edges["node"] - hub[0], edges["neighbour"], edges["is_fresh"]
         pair = owner * self.size + member
         rows = stable_order(2 * pair + ~is_fresh)
         rows = rows[opens_run(pair[rows])]
         rows = rows[stable_order(2 * owner[rows] + ~is_fresh[rows])]
         yield {
+            "shard": np.full(len(hub), shard),
             "hub": hub,
             "members": lists(member[rows], owner[rows], len(hub)),
             "n_fresh": np.bincount(owner[rows[is_fresh[rows]]], minlength=len(hub)),
         }
 
-    def local_joins(self, is_random: bool, batches: Batches) -> Iterator[Columns]:
+    def ask(self, shard: int, hubs: Batches) -> Iterator[Columns]:
+        """Ask once for each node that is a member of any hub of a shard."""
+        members = np.sort(np.concatenate([batch["members"].flatten().to_numpy() for batch in hubs]))
+        members = members[opens_run(members)]
+        yield packets(members, members // self.nodes_per_shard, shard)
+
+    def hand_out(self, shard: int, state: pa.Table, requests: Batches) -> Iterator[Columns]:
+        cards = from_binaries(state.sort_by("node")["card"], self.card_type)
+        for request in single_rows(requests):
+            asked = cards.take(from_binaries(request["records"], np.dtype("<i8")) % self.nodes_per_shard)
+            yield {"shard": request["sender"], "sender": [shard], "records": _as_binaries(asked[None])}
+
+    def local_joins(self, shard: int, hubs: pa.Table, answers: Batches) -> Iterator[Columns]:
         """Propose two members of a hub to each other if one is fresh there and their score beats the worst kept."""
-        for rows in _whole_hubs(batches):
-            cards = from_binaries(rows["card"], self.card_type)
-            hub, is_fresh = numbers(rows, "hub", "is_fresh")
-            one, other, score = map(np.concatenate, zip(*_good_pairs(hub, cards, is_random), strict=True))
+        sizes, n_fresh = pc.list_value_length(hubs["members"]).to_numpy(), hubs["n_fresh"].to_numpy()
+        place, members = numbered(pc.list_flatten(hubs["members"]).to_numpy())
+        # Answers come shard by shard, and so in the order of their nodes.
+        known, filled = np.empty(len(members), self.card_type), 0
+        for cards in (from_binaries(batch["records"], self.card_type) for batch in answers):
+            known[filled : filled + len(cards)] = cards
+            filled += len(cards)
+        starts = offsets_of(sizes)[:-1]
+        for part in cached_slices(len(sizes), _HUBS_AT_ONCE):
+            hub, cards = owners(sizes[part]), known.take(place[ranges(starts[part], sizes[part])])
+            is_fresh = ranges(0, sizes[part]) < n_fresh[part][hub]
+            one, other, score = map(np.concatenate, zip(*_good_pairs(hub, cards), strict=True))
             is_new, node = is_fresh[one] | is_fresh[other], cards["node"].copy()
             pairs = {"node": node[one[is_new]], "neighbour": node[other[is_new]], "score": score[is_new]}
-            yield self._to_nodes(as_records(_EDGE, **pairs, is_fresh=True))
+            yield self._to_nodes(as_records(EDGE, **pairs, is_fresh=True))
 
     def accept(self, shard: int, state: pa.Table, proposals: Batches) -> Iterator[Columns]:
         """Merge a stream of proposals into the lists of one shard's nodes."""
         state = state.sort_by("node")
-        cards, edges = from_binaries(state["card"], self.card_type).copy(), from_binaries(state["edges"], _EDGE)
+        cards, edges = from_binaries(state["card"], self.card_type).copy(), from_binaries(state["edges"], EDGE)
         edges = edges.compress(edges["score"] > -np.inf)
         edges["is_fresh"] = False
         edges = self._merged(edges, proposals)
@@ -255,14 +293,14 @@ class _Descent:
 
     def _merged(self, edges: np.ndarray, offers: Batches) -> np.ndarray:
         """The best of the `edges` of a shard and those offered. Each part raises the floors for the next."""
-        floor = np.full(self.nodes_per_shard, -np.inf)
-        for records in (from_binaries(batch["records"], _EDGE) for batch in offers):
-            for offered in (records[part] for part in cached_slices(len(records), _EDGES_AT_ONCE)):
-                offered = offered.compress(offered["score"] >= floor[offered["node"] % self.nodes_per_shard])
-                edges = self._best(np.append(edges, offered))
+        floor, waiting = np.full(self.nodes_per_shard, -np.inf), []
+        for offered in (from_binaries(batch["records"], EDGE) for batch in offers):
+            waiting.append(offered.compress(offered["score"] >= floor[offered["node"] % self.nodes_per_shard]))
+            if sum(map(len, waiting)) >= max(len(edges) // 2, _EDGES_AT_ONCE):
+                edges, waiting = self._best(np.concatenate([edges, *waiting])), []
                 worst = edges.compress(place_in_run(edges["node"]) == self.degree - 1)
                 floor[worst["node"] % self.nodes_per_shard] = worst["score"]
-        return edges
+        return self._best(np.concatenate([edges, *waiting])) if waiting else edges
 
     def _best(self, edges: np.ndarray) -> np.ndarray:
         return edges.take(best_per_owner(edges["node"], edges["neighbour"], edges["score"], self.degree))
@@ -284,18 +322,7 @@ class _Descent:
         }
 
 
-def _whole_hubs(batches: Batches) -> Iterator[pa.Table]:
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_tables([*unfinished, pa.table(batch)])
-        hub = rows["hub"].to_numpy()
-        if last_from := np.searchsorted(hub, hub[-1]):
-            yield rows[:last_from]
-        unfinished = [rows[last_from:]]
-    yield from unfinished
-
-
-def _good_pairs(hub: np.ndarray, cards: np.ndarray, is_random: bool) -> Iterator[tuple[np.ndarray, ...]]:
+def _good_pairs(hub: np.ndarray, cards: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Two rows of one hub whose score beats the floor of the first, and that score."""
     code, scale, floor = cards["code"], cards["scale"].copy(), cards["floor"] / cards["scale"]
     starts, sizes = runs(hub)
@@ -309,9 +336,5 @@ def _good_pairs(hub: np.ndarray, cards: np.ndarray, is_random: bool) -> Iterator
         scores = seated @ seated.transpose(0, 2, 1)
         scores *= scale[row][:, None]
         scores[:, seats, seats] = scores[is_empty] = scores.transpose(0, 2, 1)[is_empty] = -np.inf
-        to_beat = floor[row]
-        if is_random:
-            # There is no score to beat yet. A node hears from so many hubs that the best few of each fill its list.
-            to_beat = np.nextafter(np.sort(scores)[:, :, -min(_FIRST_PROPOSALS, len(seats))], -np.inf)
-        at, one, other = np.unravel_index(np.flatnonzero(scores > to_beat[:, :, None]), scores.shape)
+        at, one, other = np.unravel_index(np.flatnonzero(scores > floor[row][:, :, None]), scores.shape)
         yield row[at, one], row[at, other], scores[at, one, other] * scale[row[at, one]]

@@ -65,12 +65,17 @@ def in_order_asked(answers: np.ndarray, shard: np.ndarray) -> np.ndarray:
 
 
 def meet(
-    state: DataFrame, messages: DataFrame, receive: Callable[[int, pa.Table, Batches], Iterable[Columns]], schema: str
+    state: DataFrame,
+    messages: DataFrame,
+    receive: Callable[[int, pa.Table, Batches], Iterable[Columns]],
+    schema: str,
+    shards: int | None = None,
 ) -> DataFrame:
     """Call `receive(shard, its state, its messages)` for each `shard` of either DataFrame.
 
     This is a cogroup that holds only `state` in memory. Messages, however many, stream past it in the order of
-    their `sender`, a column that `state` must not have.
+    their `sender`, a column that `state` must not have. Given the number of `shards`, which count from 0, each gets a
+    task of its own. That suits few and costly shards, which a hash would deal unevenly.
     """
 
     def one_shard(shard: int, batches: Batches) -> Iterable[Columns]:
@@ -83,8 +88,12 @@ def meet(
                 break
         return receive(shard, pa.Table.from_batches(held), _in_sender_order(batches))
 
-    together = stack(state, messages).repartition("shard").sortWithinPartitions("shard", "sender")
-    return map_groups(together, "shard", one_shard, schema)
+    together = stack(state, messages)
+    if shards:
+        together = together.withColumn("shard", together["shard"].cast("int")).repartitionById(shards, "shard")
+    else:
+        together = together.repartition("shard")
+    return map_groups(together.sortWithinPartitions("shard", "sender"), "shard", one_shard, schema)
 
 
 def look_up(table: DataFrame, requests: DataFrame, open_shard: Callable[[int, pa.Table], Answer]) -> DataFrame:

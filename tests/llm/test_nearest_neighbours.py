@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.llm.graph_search import measure_recall, nearest_neighbours, search, search_to_recall
 from tallyhouse.llm.neighbour_graph import NeighbourGraph, best_per_owner, build_neighbour_graph
-from tests.llm.support import sample_rows, table, with_clashing_columns
+from tests.llm.support import sample_rows, small_batches, table, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -76,6 +76,25 @@ def test_descent_tells_close_vectors_apart_whatever_their_length(spark, unit):
     assert np.mean(list(map(np.isin, nearest, links))) > 0.98
 
 
+def test_one_iteration_finds_most_true_neighbours_of_vectors_without_clusters(spark):
+    matrix = np.random.default_rng(5).normal(size=(6000, 32))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    graph = build_neighbour_graph(table(spark, SCHEMA, list(enumerate(matrix.tolist()))), max_iterations=1)
+    links = [row.links for row in graph.links.where("node < 500").orderBy("node").collect()]
+    nearest = np.argsort(-matrix[:500] @ matrix.T)[:, 1:21]
+    assert np.mean(list(map(np.isin, nearest, links))) > 0.9
+
+
+def test_a_crowd_of_one_direction_is_searched_across_shards_and_batches(spark):
+    crowd = np.outer(np.linspace(0.5, 1.5, 500), np.ones(8))
+    generator = np.random.default_rng(6)
+    vectors = list(enumerate(generator.permutation(np.vstack([crowd, generator.normal(size=(300, 8))])).tolist()))
+    rows = table(spark, SCHEMA, vectors).coalesce(2)
+    with small_batches(spark, 3):
+        found = search(build_neighbour_graph(rows, nodes_per_shard=256), rows.where("vec_id % 4 = 0")).collect()
+    assert len(found) == 20 * 200 and recall(found, by_brute_force(vectors[::4], vectors)) >= 0.99
+
+
 @pytest.mark.parametrize("step", [1, 1 << 52])
 def test_the_best_per_owner_keep_a_first_offer_and_break_ties_by_node(step):
     owner, node, score = np.random.default_rng(4).integers(0, [[9], [30], [4]], (3, 2000)) * [[step], [step], [1]]
