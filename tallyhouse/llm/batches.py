Language model scoring: keep the model's shards in buckets

Symptom: language_model_scores (op8) shuffled 16.3 times its input, 8,291 MB written and read for 0.51 GB of documents.
Evidence: The event log shows the stored shards of words and pairs going through a shuffle with their messages in each of six sweeps and four scoring passes; a pass moved about 700 MB to look up 245 MB of keys.
Fix: Stage the shards as bucketed Parquet, with a bucket count that grows with the corpus, and shuffle only the messages to them. Fitting now lists each bucketed folder in the current database for a moment, so it needs the right to create tables there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 947 -> 876 s, shuffle 8.88 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 10.23 -> 10.27 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 5234 -> 5842 s, shuffle 76.18 -> 52.67 GB, spill 0.00 -> 0.00 GB, read 88.52 -> 87.62 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 168 -> 202 MB; with hot keys, at 0.6 GB of input CPU 562 -> 480 s, shuffle 2.73 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.24 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import portions
-from tallyhouse.operators.reuse import Materialized
+from tallyhouse.operators.reuse import Bucketed, Materialized
 from tallyhouse.session import session_settings
 
 TEXT_BYTES_PER_BATCH = 2 << 20
@@ -29,6 +29,13 @@ _STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_BUCKETING_SETTINGS = {
+    # Left to itself, Spark ignores the buckets of rows that it only copies.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # A task that writes a single bucket does so without sorting. One that copies several sorts only a small split.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
 _STAGING_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -46,6 +53,12 @@ def stage(rows: DataFrame) -> Materialized:
         return Materialized(rows, **_STAGING_OPTIONS)
 
 
+def stage_in_buckets(rows: DataFrame, key: str, buckets: int) -> Materialized:
+    """`stage` for rows that several later steps group by `key`."""
+    with session_settings(rows.sparkSession, _STAGING_SETTINGS | _BUCKETING_SETTINGS):
+        return Bucketed(rows, key, buckets, **_STAGING_OPTIONS)
+
+
 def restage(previous: Materialized, rows: DataFrame) -> Materialized:
     """Stage the next state of an iteration and release the one it was computed from."""
     following = stage(rows)

@@ -7,7 +7,8 @@ unknown word.
 A sweep runs in parallel because dishes are independent once each restaurant has drawn an auxiliary gamma variable
 and the parent its word probabilities. So word pairs are sharded by their own hash, which spreads the restaurants
 of frequent words over all shards, and words by theirs. A pair seen once, a single, always has one table and is left
-out of the sweeps. Nothing that grows with the corpus is broadcast or collected.
+out of the sweeps. Nothing that grows with the corpus is broadcast or collected. The shards are stored in buckets, so
+that a sweep shuffles only the messages between them.
 
 Words and pairs are known by 64-bit hashes. Among four billion distinct words, about one pair would be confused.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import from_binaries, mix, numbered, runs
-from tallyhouse.llm.batches import Batches, Columns, by_text_size, map_batches, stage
+from tallyhouse.llm.batches import Batches, Columns, by_text_size, map_batches, stage, stage_in_buckets
 from tallyhouse.llm.seating import TableSampler, strength_evidence
 from tallyhouse.llm.shards import (
     PACKETS,
@@ -34,6 +35,7 @@ from tallyhouse.llm.shards import (
     added_up,
     as_records,
     dictionary,
+    in_buckets,
     in_order_asked,
     loaded,
     look_up,
@@ -54,6 +56,12 @@ _PARENT_STRENGTH = 1.0
 _STRENGTHS = np.geomspace(0.01, 100_000, 43)
 _CACHED_BYTES = 512 << 10
 
+# A bucket is the work of one task. A single shard would hardly repay starting it, least of all the small ones of words.
+_PAIR_SHARDS_PER_BUCKET = 2
+_WORD_SHARDS_PER_BUCKET = 8
+# Spark makes no use of a single bucket, and by default allows no more than these.
+_MIN_BUCKETS, _MAX_BUCKETS = 2, 100_000
+
 _PAIR = np.dtype([("context", "<u8"), ("word", "<u8"), ("count", "<u4")])
 # A table counts among the `tables` of its restaurant's word, and among the parent's `customers` of its dish's word.
 _FIRST_TABLES = np.dtype([("word", "<u8"), ("count", "<i8"), ("tables", "<u4"), ("customers", "<u4")])
@@ -91,6 +99,14 @@ class Franchise:
     discount: float
     seed: int
 
+    @property
+    def pair_buckets(self) -> int:
+        return _bucket_count(self.shards, _PAIR_SHARDS_PER_BUCKET)
+
+    @property
+    def word_buckets(self) -> int:
+        return _bucket_count(self.shards, _WORD_SHARDS_PER_BUCKET)
+
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         return (keys % np.uint64(self.shards)).astype(np.int32)
 
@@ -198,16 +214,20 @@ def sample_seatings(
     their own restaurants and their `customers` and `parent_tables` in the parent. A shard of pairs has a row with
     its `singles`, its other `dishes` and the `count` of those, and for each `sample` a row with their `tables`.
     """
+    pair_buckets, word_buckets = franchise.pair_buckets, franchise.word_buckets
     pairs, words = _count(texts, franchise, passes)
-    asked = stage(map_batches(pairs.rows.select("shard", "vocabulary"), franchise.ask_for_draws, PACKETS))
+    requests = map_batches(pairs.rows.select("shard", "vocabulary"), franchise.ask_for_draws, PACKETS)
+    asked = _stage_together(word_buckets, requests)
     dishes, fixed = pairs.rows.drop("singles", "dishes"), words.rows.select("shard", *_WORD_ARRAYS)
     seating, last, kept = words.rows, _totalled(words.rows, franchise, 0), []
     for sweep in range(1, burn_in + samples + 1):
         draws = partial(franchise.draws, last, sweep)
-        drawn = look_up(seating.select("shard", "words", *_SEATING_ARRAYS), asked.rows, draws)
-        reseated = stage(meet(dishes, drawn, partial(franchise.reseat, sweep), f"{PACKETS}, tables binary"))
+        drawn = look_up(seating.select("shard", "words", *_SEATING_ARRAYS), asked.rows, draws, word_buckets)
+        reseat = partial(franchise.reseat, sweep)
+        reseated = stage(meet(dishes, drawn, reseat, f"{PACKETS}, tables binary", buckets=pair_buckets))
         reseat_parent = partial(franchise.reseat_parent, last, sweep)
-        parent = stage(meet(fixed, _news_in(reseated), reseat_parent, _word_schema("words")))
+        seated = meet(fixed, _news_in(reseated), reseat_parent, _word_schema("words"), buckets=word_buckets)
+        parent = stage_in_buckets(seated, "shard", word_buckets)
         seating, last = parent.rows, _totalled(parent.rows, franchise, sweep)
         kept.append((last, parent, reseated))
         if len(kept) > samples:
@@ -218,8 +238,8 @@ def sample_seatings(
     totals, word_seatings, pair_seatings = zip(*kept, strict=True)
     return (
         totals,
-        _with_samples(words, ["words", "count"], word_seatings, _SEATING_ARRAYS),
-        _with_samples(pairs, ["singles", "dishes", "count"], pair_seatings, ["tables"]),
+        _with_samples(words, ["words", "count"], word_seatings, _SEATING_ARRAYS, word_buckets),
+        _with_samples(pairs, ["singles", "dishes", "count"], pair_seatings, ["tables"], pair_buckets),
     )
 
 
@@ -255,24 +275,35 @@ def _count(texts: DataFrame, franchise: Franchise, passes: int) -> tuple[Materia
     nothing, schema = texts.sparkSession.range(0).toDF("shard"), f"{PACKETS}, {_binary_columns(*_PAIR_ARRAYS)}"
     sent = (map_batches(texts, partial(franchise.send_pairs, pass_no, passes), PACKETS) for pass_no in range(passes))
     counted = [stage(meet(nothing, pairs, franchise.count_pairs, schema)) for pairs in sent]
-    words = stage(meet(nothing, stack(*map(_news_in, counted)), franchise.count_words, _word_schema(*_WORD_ARRAYS)))
-    pairs = stage(stack(*(part.rows for part in counted)).where("sender IS NULL").select("shard", *_PAIR_ARRAYS))
+    word_shards = meet(nothing, stack(*map(_news_in, counted)), franchise.count_words, _word_schema(*_WORD_ARRAYS))
+    words = _stage_together(franchise.word_buckets, word_shards)
+    pair_shards = stack(*(part.rows for part in counted)).where("sender IS NULL").select("shard", *_PAIR_ARRAYS)
+    pairs = stage_in_buckets(pair_shards, "shard", franchise.pair_buckets)
     for part in counted:
         part.release()
     return pairs, words
 
 
 def _with_samples(
-    counts: Materialized, counted: Sequence[str], seatings: Sequence[Materialized], sampled: Sequence[str]
+    counts: Materialized, counted: Sequence[str], seatings: Sequence[Materialized], sampled: Sequence[str], buckets: int
 ) -> DataFrame:
     """Put the arrays that scoring needs into one table, and release those that only the sweeps did."""
     parts = [seating.rows.select("shard", F.lit(no).alias("sample"), *sampled) for no, seating in enumerate(seatings)]
-    table = stage(stack(counts.rows.select("shard", *counted), *(part.dropna() for part in parts)))
+    table = _stage_together(buckets, counts.rows.select("shard", *counted), *(part.dropna() for part in parts))
     for source in (counts, *seatings):
         source.release()
     return table.rows
 
 
+def _bucket_count(shards: int, shards_per_bucket: int) -> int:
+    return min(max(math.ceil(shards / shards_per_bucket), _MIN_BUCKETS), _MAX_BUCKETS)
+
+
+def _stage_together(buckets: int, *parts: DataFrame) -> Materialized:
+    """Stage the parts as one table, with a single file for each bucket."""
+    return stage_in_buckets(in_buckets(buckets, *parts), "shard", buckets)
+
+
 def _binary_columns(*names: str) -> str:
     return ", ".join(f"{name} binary" for name in names)
 

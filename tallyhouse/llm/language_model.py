@@ -147,9 +147,10 @@ class LanguageModel:
         blocks = stage(map_batches(docs, _encode_blocks, _BLOCKS).withColumn("shard", F.monotonically_increasing_id()))
         asked_words = map_batches(blocks.rows.select("shard", "vocabulary"), scorer.ask_about_words, PACKETS)
         asked_pairs = map_batches(blocks.rows.select("shard", "vocabulary", "tokens"), scorer.ask_about_pairs, PACKETS)
+        word_facts = look_up(self.words, asked_words, scorer.word_facts, self.franchise.word_buckets)
+        pair_facts = look_up(self.pairs, asked_pairs, scorer.pair_facts, self.franchise.pair_buckets)
         answers = stack(
-            look_up(self.words, asked_words, scorer.word_facts).withColumnRenamed("records", "word_facts"),
-            look_up(self.pairs, asked_pairs, scorer.pair_facts).withColumnRenamed("records", "pair_facts"),
+            word_facts.withColumnRenamed("records", "word_facts"), pair_facts.withColumnRenamed("records", "pair_facts")
         )
         return restage(blocks, meet(blocks.rows, answers, scorer.score, _SCORES)).rows
 

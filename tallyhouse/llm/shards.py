@@ -64,18 +64,28 @@ def in_order_asked(answers: np.ndarray, shard: np.ndarray) -> np.ndarray:
     return in_order
 
 
+def in_buckets(buckets: int, *parts: DataFrame) -> DataFrame:
+    """Stack the parts, with a partition for each bucket of `shard`. One that was staged in as many is not shuffled.
+
+    Spark leaves out a repartition whose input is dealt that way already, as is a union of such inputs.
+    """
+    return stack(*(part.repartition(buckets, "shard") for part in parts)).repartition(buckets, "shard")
+
+
 def meet(
     state: DataFrame,
     messages: DataFrame,
     receive: Callable[[int, pa.Table, Batches], Iterable[Columns]],
     schema: str,
     shards: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Call `receive(shard, its state, its messages)` for each `shard` of either DataFrame.
 
     This is a cogroup that holds only `state` in memory. Messages, however many, stream past it in the order of
     their `sender`, a column that `state` must not have. Given the number of `shards`, which count from 0, each gets a
-    task of its own. That suits few and costly shards, which a hash would deal unevenly.
+    task of its own. That suits few and costly shards, which a hash would deal unevenly. Given instead the number of
+    `buckets` that `state` was staged in, each of those gets a task, and only the messages are shuffled.
     """
 
     def one_shard(shard: int, batches: Batches) -> Iterable[Columns]:
@@ -88,16 +98,20 @@ def meet(
                 break
         return receive(shard, pa.Table.from_batches(held), _in_sender_order(batches))
 
-    together = stack(state, messages)
     if shards:
+        together = stack(state, messages)
         together = together.withColumn("shard", together["shard"].cast("int")).repartitionById(shards, "shard")
+    elif buckets:
+        together = in_buckets(buckets, state, messages)
     else:
-        together = together.repartition("shard")
+        together = stack(state, messages).repartition("shard")
     return map_groups(together.sortWithinPartitions("shard", "sender"), "shard", one_shard, schema)
 
 
-def look_up(table: DataFrame, requests: DataFrame, open_shard: Callable[[int, pa.Table], Answer]) -> DataFrame:
-    """Answer packets of keys from the shards of `table`, with packets addressed to their senders."""
+def look_up(
+    table: DataFrame, requests: DataFrame, open_shard: Callable[[int, pa.Table], Answer], buckets: int
+) -> DataFrame:
+    """Answer packets of keys from the shards in the `buckets` of `table`, with packets addressed to their senders."""
 
     def receive(shard: int, state: pa.Table, asked: Batches) -> Iterator[Columns]:
         answer = open_shard(shard, state)
@@ -106,7 +120,7 @@ def look_up(table: DataFrame, requests: DataFrame, open_shard: Callable[[int, pa
             records = binaries(answer(keys.view(np.uint64)), offsets // 8)
             yield {"shard": batch["sender"], "sender": batch["shard"], "records": records}
 
-    return meet(table, requests, receive, PACKETS)
+    return meet(table, requests, receive, PACKETS, buckets=buckets)
 
 
 def dictionary(keys: np.ndarray, values: np.ndarray) -> Answer:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import session_settings
-from tallyhouse.sources.folders import ScratchFolder
+from tallyhouse.sources.folders import ScratchFolder, qualified_path
 
 Result = TypeVar("Result")
 
@@ -35,6 +37,24 @@ class Materialized:
         self._folder.remove()
 
 
+class Bucketed(Materialized):
+    """`Materialized` rows that are read back partitioned by `key`, so that grouping by it takes no shuffle.
+
+    Spark learns of buckets only from its catalog. The folder is listed there just until `rows` refers to its files.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, buckets: int, **options: str) -> None:
+        spark, name = rows.sparkSession, f"tallyhouse_{uuid.uuid4().hex}"
+        self._folder = ScratchFolder(spark)
+        # The catalog would take a relative path as one below the warehouse.
+        path = unquote(qualified_path(spark, self._folder.path))
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, **options)
+        try:
+            self.rows = spark.table(name).toDF(*rows.columns)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """The rows as `Materialized`, for callers that need them until their job ends."""
     return Materialized(rows).rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -20,7 +21,9 @@ from tallyhouse.llm.language_model import LanguageModel, fit_language_model, lan
 from tallyhouse.llm.seating import TableSampler, strength_evidence
 from tallyhouse.llm.shards import loaded
 from tallyhouse.llm.words import Words
+from tallyhouse.session import session_settings
 from tests.llm.support import documents, odd_documents, sample_rows, small_batches, words_of
+from tests.support import executed_plans, rows_of
 
 END = ""
 
@@ -135,6 +138,26 @@ def test_word_order_is_learnt(spark, model):
     assert fluent.perplexity < 6 and scrambled.perplexity > 100
 
 
+def test_sweeps_and_scoring_read_the_shards_where_they_are_stored(spark):
+    docs, tables = documents(spark, TRAINING[:50]), spark.catalog.listTables()
+    with executed_plans(spark) as plans:
+        fit_language_model(docs, burn_in=0, samples=1, passes=1).score(docs, passes=1)
+    met_in_place = re.compile(r"FlatMapGroupsInArrow.*\n.*Project.*\n.*Sort.*\n.*Union")
+    steps = [(len(met_in_place.findall(plan)), plan.count("Exchange")) for plan in plans if met_in_place.search(plan)]
+    # A sweep shuffles the draws, then the news of tables. Scoring shuffles two kinds of request, and the answers.
+    assert steps == [(2, 1), (1, 1), (2, 3)]
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize("setting", ["spark.sql.sources.bucketing.enabled", "spark.sql.unionOutputPartitioning"])
+def test_odd_rows_score_the_same_if_the_shards_are_shuffled_after_all(spark, model, setting):
+    docs = documents(spark, odd_documents())
+    with session_settings(spark, {setting: "false"}):
+        shuffled = fit_language_model(documents(spark, TRAINING), burn_in=1, samples=2, bytes_per_shard=20_000)
+        expected = rows_of(shuffled.score(docs, passes=1))
+    assert rows_of(model.score(docs, passes=1)) == expected and expected.total() == len(odd_documents())
+
+
 def test_the_sample(spark, sample_dir):
     tokens = {doc_id: tokens_of(text) for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 7 == 2}
