@@ -10,7 +10,7 @@ from contextvars import copy_context
 from typing import TypeVar
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import session_settings
@@ -72,6 +72,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors' disks for a block, where they take no memory however many they are."""
+    # PySpark compresses the blocks that it writes, so searching for an encoding of each column only costs time.
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle, and wait for all of them."""
     with ThreadPoolExecutor() as pool:

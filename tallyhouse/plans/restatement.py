@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import day_literal, moment, within_days
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import cached
+from tallyhouse.plans.scans import scanned_once
 from tallyhouse.reports.books import (
     CREDITED_NOTIFICATIONS_SQL,
     DATED_POSTINGS_SQL,
@@ -18,7 +20,7 @@ from tallyhouse.reports.books import (
     arrived_in_time,
     reconciled,
 )
-from tallyhouse.reports.three_way import PAIRING_SQL, RECON_BY_DAY_SQL, reconcile
+from tallyhouse.reports.three_way import PAIRING_SQL, RECON_BY_DAY_SQL, HotKeys, hot_keys_of, reconcile
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.tables import DailyTable, Table
 
@@ -37,7 +39,13 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     return balance.selectExpr("if(weight > 0, 'ADDED', 'REMOVED') AS change", "abs(weight) AS copies", *after.columns)
 
 
-def restate(books: Books, table: DailyTable, changes: Table, loaded_since: datetime = datetime.min) -> None:
+def restate(
+    books: Books,
+    table: DailyTable,
+    changes: Table,
+    loaded_since: datetime = datetime.min,
+    hot_keys: HotKeys | None = None,
+) -> None:
     """Reconcile again only the days that have late rows: list what differs in `changes`, then replace those days.
 
     Pass the time of the last restatement as `loaded_since` to skip the days that it has already put right.
@@ -45,7 +53,7 @@ def restate(books: Books, table: DailyTable, changes: Table, loaded_since: datet
     days = days_with_late_rows(books, loaded_since)
     day = F.col("recon_date")
     is_restated = within_days(day, days[0], days[-1]) & day.isin(*map(day_literal, days)) if days else F.lit(False)
-    with cached(reconcile(books.where(is_restated))) as final:
+    with cached(reconcile(books.where(is_restated), hot_keys=hot_keys)) as final:
         changes.replace(changed_rows(table.read().where(is_restated), final))
         table.replace_days(final)
 
@@ -58,8 +66,10 @@ def recon_late_restatement(spark: SparkSession, data_dir: str, output_dir: str |
     folder = f"{output_folder(spark, output_dir)}/restatement"
     table, changes = DailyTable(spark, f"{folder}/recon_by_day"), Table(spark, f"{folder}/recon_changes")
     books = Books.read(spark, data_dir)
-    table.replace_days(reconcile(books.where(arrived_in_time())), table.days())
-    restate(books, table, changes)
+    with scanned_once(replace(books, entries=reconciled(books.entries)), "loaded_at") as books:
+        hot_keys = hot_keys_of(books)
+        table.replace_days(reconcile(books.where(arrived_in_time()), hot_keys=hot_keys), table.days())
+        restate(books, table, changes, hot_keys=hot_keys)
     return changes.read()
 
 

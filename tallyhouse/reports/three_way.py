@@ -48,6 +48,8 @@ RECON_COLUMNS = ("recon_date", *TEXT_COLUMNS, *AMOUNT_COLUMNS)
 IS_BALANCED = "diff_ecollect_vs_ftr = 0 AND diff_ecollect_vs_bank = 0"
 _ENTRY = ("recon_date", "unique_identification_no", "retailer_wallet_id")
 
+HotKeys = dict[str, DataFrame]
+
 
 def with_retailers(entries: DataFrame, clients: DataFrame, combine: bool = True) -> DataFrame:
     """The reconciled entries once per retailer listed for their wallet, with the number of such `listings`.
@@ -113,10 +115,17 @@ def _references(side: Side) -> DataFrame:
     return side.rows.select(F.col(side.key).alias("reference"))
 
 
-def _join_books(books: Books, rows_per_task: int) -> DataFrame:
-    transfers, bank = gateway_side(books.credits, GATEWAY_REFERENCE), bank_side(books.postings)
+def hot_keys_of(books: Books, rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
+    """The hot values of `request` and `reference`. They serve for any part of the books as well."""
     notified = books.credits.selectExpr("request_id AS request", "transfer_unique_no AS reference")
-    hot = find_hot_keys(_booked_requests(books), notified, _references(bank), rows_per_task=rows_per_task)
+    posted = _references(bank_side(books.postings))
+    return find_hot_keys(_booked_requests(books), notified, posted, rows_per_task=rows_per_task)
+
+
+def _join_books(books: Books, rows_per_task: int, hot: HotKeys | None) -> DataFrame:
+    transfers, bank = gateway_side(books.credits, GATEWAY_REFERENCE), bank_side(books.postings)
+    if hot is None:
+        hot = hot_keys_of(books, rows_per_task)
 
     ledger, gateway = _request_sides(books, hot.get("request"))
     request_grids = plan_grids(ledger, gateway, hot.get("request"), rows_per_task)
@@ -128,9 +137,9 @@ def _join_books(books: Books, rows_per_task: int) -> DataFrame:
     return full_outer_join(paired, bank, plan_grids(transfers, bank, hot.get("reference"), rows_per_task))
 
 
-def pair_books(books: Books, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def pair_books(books: Books, rows_per_task: int = ROWS_PER_TASK, hot_keys: HotKeys | None = None) -> DataFrame:
     """The reconciliation rows of every day in `books`, with `has_ledger`, `has_gateway` and `has_bank`."""
-    rows = _join_books(books, rows_per_task).selectExpr(
+    rows = _join_books(books, rows_per_task, hot_keys).selectExpr(
         "recon_date",
         *TEXT_COLUMNS,
         *(f"cast(coalesce({amount}, 0) AS {TOTAL}) AS {amount}" for amount in SIDE_AMOUNTS),
@@ -145,9 +154,9 @@ def pair_books(books: Books, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     )
 
 
-def reconcile(books: Books, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The reconciliation report of every day in `books`."""
-    return pair_books(books, rows_per_task).select(*RECON_COLUMNS)
+def reconcile(books: Books, rows_per_task: int = ROWS_PER_TASK, hot_keys: HotKeys | None = None) -> DataFrame:
+    """The reconciliation report of every day in `books`. Passing their `hot_keys`, if known, saves a scan of each."""
+    return pair_books(books, rows_per_task, hot_keys).select(*RECON_COLUMNS)
 
 
 def recon_three_way(

@@ -15,11 +15,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.config import RECHARGE, WALLET_ACCOUNT
 from tallyhouse.operators.reuse import run_together
+from tallyhouse.reports.books import Books
 from tallyhouse.sources.feeds import BANK, CLIENTS, GATEWAY, LEDGER, REVIEWS, SCHEMAS, STATEMENT_LINES
 from tallyhouse.sources.tables import Table
 from tallyhouse.statements.records import FILE_SCHEMA
@@ -206,6 +208,19 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         plans.append(outline.rpartition("== Initial Plan ==")[2])
 
 
+def counting_reads(books: Books) -> tuple[Books, Accumulator]:
+    """The same books, and a running count of the rows that are read from the three of them."""
+    rows_read = books.entries.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    dated = (book.mapInArrow(counted, book.schema) for book in (books.entries, books.credits, books.postings))
+    return Books(*dated, books.clients), rows_read
+
+
 def largest_share(result: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = Counter(row[0] for row in result.selectExpr("spark_partition_id()", "*").collect())

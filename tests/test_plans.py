@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from datetime import date, datetime, timedelta
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 
@@ -13,16 +14,38 @@ from tallyhouse.plans.backfill import RECON_BY_DAY_TABLE, recon_backfill
 from tallyhouse.plans.daily_run import RUN_DATE, TABLE_TOTALS, DailyRun
 from tallyhouse.plans.export import EXPORT_TABLE, break_export, read_export, write_export
 from tallyhouse.plans.report_history import append_reports, history_tables
-from tallyhouse.plans.restatement import restate
+from tallyhouse.plans.restatement import RECON_LATE_RESTATEMENT_SQL, recon_late_restatement, restate
 from tallyhouse.reports.books import Books, arrived_in_time
 from tallyhouse.reports.limits import LIMIT_FORMAT_SQL, LIMIT_TABLE
 from tallyhouse.reports.summary import STATEMENT_SUMMARY_SQL, SUMMARY_TABLE
-from tallyhouse.reports.three_way import AMOUNT_COLUMNS, RECON_TABLE, RECON_THREE_WAY_SQL, TEXT_COLUMNS, reconcile
+from tallyhouse.reports.three_way import (
+    AMOUNT_COLUMNS,
+    RECON_TABLE,
+    RECON_THREE_WAY_SQL,
+    TEXT_COLUMNS,
+    hot_keys_of,
+    reconcile,
+)
 from tallyhouse.reports.tracker import CONTROL_TRACKER_SQL, TRACKER_TABLE
 from tallyhouse.sources.feeds import read_statement_lines
 from tallyhouse.sources.tables import DailyTable, Table
 from tallyhouse.statements.ingest import LOG_TABLE, STATEMENT_INGEST_SQL
-from tests.support import DAY, bag, crash_on_write, frame, posting, rows_of, run_sql, write_feeds
+from tests.support import (
+    DAY,
+    NOON,
+    bag,
+    counting_reads,
+    crash_on_write,
+    entry,
+    executed_plans,
+    frame,
+    notification,
+    owner,
+    posting,
+    rows_of,
+    run_sql,
+    write_feeds,
+)
 
 NEXT_DAY = DAY + timedelta(days=1)
 SQL_OF_TABLE = {
@@ -38,6 +61,23 @@ def files_of(folder, day):
     return sorted(folder.glob(f"recon_date={day}/part-*"))
 
 
+@pytest.fixture
+def odd_dir(tmp_path):
+    """Five dated rows in each book, with nulls, repeats and late arrivals among them, and one without a date."""
+    late, day_before = NOON + timedelta(days=2), NOON - timedelta(days=1)
+
+    def odd_rows(row, undated, earlier):
+        return [row(), row(), row(None, None), row(None, 7, loaded=late), row(loaded=late, **earlier), row(**undated)]
+
+    return write_feeds(
+        tmp_path / "odd",
+        ledger=odd_rows(entry, {"at": None}, {"at": day_before}),
+        gateway=odd_rows(notification, {"at": None}, {"at": day_before}),
+        bank=odd_rows(posting, {"day": None}, {"day": day_before.date()}),
+        clients=[owner(), owner(), owner(retailer=None), owner(None)],
+    )
+
+
 def test_a_crashed_run_leaves_whole_tables_and_resumes_where_it_stopped(spark, sample_dir, tmp_path):
     DailyRun(spark, sample_dir, str(tmp_path)).run(DAY)
     with crash_on_write(SUMMARY_TABLE):
@@ -95,6 +135,22 @@ def test_a_restatement_rewrites_only_days_with_late_rows(spark, tmp_path):
     assert changes.read().isEmpty() and files_of(tmp_path / "days", "*") == untouched
 
 
+def test_both_versions_of_a_restatement_come_from_one_scan_of_the_books(spark, odd_dir):
+    books, rows_read = counting_reads(Books.read(spark, odd_dir))
+    with patch.object(Books, "read", return_value=books), executed_plans(spark) as plans:
+        changes = rows_of(recon_late_restatement(spark, odd_dir))
+    assert changes and changes == rows_of(run_sql(RECON_LATE_RESTATEMENT_SQL, odd_dir))
+    assert rows_read.value == 3 * 5
+    assert sum("Sample" in plan for plan in plans) == 1
+
+
+def test_the_hot_keys_of_whole_books_serve_for_a_part_of_them(spark, odd_dir):
+    books = Books.read(spark, odd_dir)
+    hot_keys, in_time = hot_keys_of(books, rows_per_task=1), books.where(arrived_in_time())
+    assert hot_keys.keys() == {"request", "reference"}
+    assert rows_of(reconcile(in_time, 1, hot_keys)) == rows_of(reconcile(in_time))
+
+
 def test_histories_gain_new_days_and_keep_the_stored_ones(spark, tmp_path):
     histories = history_tables(spark, str(tmp_path))
     for name, bank in {"first": [posting(amount=1)], "second": [posting(), posting(amount=2, day=NEXT_DAY)]}.items():
