@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import BUSINESS_DATE, DEFAULT_SETTINGS, ReportSettings
+from tallyhouse.config import BUSINESS_DATE, DEFAULT_SETTINGS, KNOWN_COMMENTS, ReportSettings
 from tallyhouse.functions.money import total
 from tallyhouse.functions.times import day_literal, within_days
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.reuse import cached, run_together
 from tallyhouse.plans.daily_run import REPORT_TOTALS, REPORT_TOTALS_SQL, DailyRun
+from tallyhouse.plans.scans import scanned_once
 from tallyhouse.reports.books import Books, dated_logs
 from tallyhouse.reports.limits import LIMIT_TABLE, limit_report
 from tallyhouse.reports.summary import SUMMARY_TABLE, summarise
 from tallyhouse.reports.three_way import RECON_TABLE, reconcile
 from tallyhouse.reports.tracker import TRACKER_TABLE, track
-from tallyhouse.sources.feeds import read_statement_lines
+from tallyhouse.sources.feeds import entries_of, read_statement_lines
 from tallyhouse.sources.folders import output_folder
 from tallyhouse.sources.statement_files import lines_of_days, statement_source
 from tallyhouse.sources.tables import DailyTable
@@ -62,18 +64,23 @@ def append_reports(
         TRACKER_TABLE: lambda new, log: track(new.entries, new.credits, log, settings.complete_days_only),
     }
 
-    def in_range_except(days: Iterable[date]) -> Column:
-        day = F.col("recon_date")
+    def is_new_to(*names: str) -> Column:
+        day, days = F.col("recon_date"), set.intersection(*(stored[name] for name in names))
         return within_days(day, first_day, last_day) & ~day.isin(*map(day_literal, days))
 
     def append(name: str, logs: DataFrame) -> None:
-        is_new = in_range_except(stored[name])
+        is_new = is_new_to(name)
         histories[name].replace_days(reports[name](books.where(is_new), logs.where(is_new)))
 
     logs = dated_logs(lines_of_days(lines, first_day, last_day), settings)
-    logs = logs.where(in_range_except(stored[SUMMARY_TABLE] & stored[TRACKER_TABLE]))
+    logs = logs.where(is_new_to(SUMMARY_TABLE, TRACKER_TABLE))
     with cached(logs.select("recon_date", "txns_id", "drcr_flag", "transaction_date", "amount")) as logs:
-        run_together(lines.sparkSession, [partial(append, name, logs) for name in histories])
+        # Counting also fills the caches, whose partitions the reports would otherwise compute side by side.
+        due = books.where(is_new_to(*histories.keys() - {SUMMARY_TABLE}))
+        count = stack(*(rows.select("recon_date") for rows in (due.entries, due.credits, due.postings, logs))).count()
+        # A history without any day is written even if nothing is due, so that it reads as an empty table.
+        names = [name for name in histories if count or not stored[name]]
+        run_together(lines.sparkSession, [partial(append, name, logs) for name in names])
 
 
 def report_history_append(
@@ -85,9 +92,10 @@ def report_history_append(
     """
     histories = history_tables(spark, output_folder(spark, output_dir))
     books, lines = Books.read(spark, data_dir), read_statement_lines(spark, data_dir)
-    append_reports(books, lines, histories, last_day=cutoff - timedelta(days=1))
-    for _ in range(2):
-        append_reports(books, lines, histories, first_day=cutoff)
+    with scanned_once(replace(books, entries=entries_of(books.entries, *KNOWN_COMMENTS))) as books:
+        append_reports(books, lines, histories, last_day=cutoff - timedelta(days=1))
+        for _ in range(2):
+            append_reports(books, lines, histories, first_day=cutoff)
 
     stored = stack(
         *(

@@ -13,7 +13,12 @@ from tallyhouse.functions.money import TOTAL
 from tallyhouse.plans.backfill import RECON_BY_DAY_TABLE, recon_backfill
 from tallyhouse.plans.daily_run import RUN_DATE, TABLE_TOTALS, DailyRun
 from tallyhouse.plans.export import EXPORT_TABLE, break_export, read_export, write_export
-from tallyhouse.plans.report_history import append_reports, history_tables
+from tallyhouse.plans.report_history import (
+    REPORT_HISTORY_TOTALS_SQL,
+    append_reports,
+    history_tables,
+    report_history_append,
+)
 from tallyhouse.plans.restatement import RECON_LATE_RESTATEMENT_SQL, recon_late_restatement, restate
 from tallyhouse.reports.books import Books, arrived_in_time
 from tallyhouse.reports.limits import LIMIT_FORMAT_SQL, LIMIT_TABLE
@@ -159,6 +164,25 @@ def test_histories_gain_new_days_and_keep_the_stored_ones(spark, tmp_path):
     assert rows_of(histories[RECON_TABLE].read(), "recon_date", "bank_amount") == bag((DAY, 1), (NEXT_DAY, 2))
 
 
+def test_all_loads_and_reports_of_the_histories_come_from_one_scan_of_the_books(spark, odd_dir):
+    books, rows_read = counting_reads(Books.read(spark, odd_dir))
+    with patch.object(Books, "read", return_value=books):
+        totals = rows_of(report_history_append(spark, odd_dir))
+    assert totals and totals == rows_of(run_sql(REPORT_HISTORY_TOTALS_SQL, odd_dir))
+    assert rows_read.value == 3 * 5
+
+
+def test_a_repeated_load_of_the_histories_computes_no_report(spark, sample_dir, tmp_path):
+    inputs = Books.read(spark, sample_dir), read_statement_lines(spark, sample_dir)
+    append_reports(*inputs, history_tables(spark, str(tmp_path)), DAY, DAY)
+    histories = history_tables(spark, str(tmp_path))
+    with executed_plans(spark) as plans:
+        append_reports(*inputs, histories, DAY, DAY)
+    assert not any("WriteFiles" in plan for plan in plans)
+    for name, history in histories.items():
+        assert rows_of(history.read().drop("recon_date")) == rows_of(run_sql(SQL_OF_TABLE[name], sample_dir))
+
+
 def test_an_export_is_plain_csv_that_reads_back_without_loss(spark, tmp_path):
     references = ["007", " padded ", 'a "quoted", one', '"', "two\nlines", "cr\r", "\r\n", "é😀", "\\", "#", "null", ""]
     stale = write_feeds(tmp_path / "stale", bank=[posting("stale"), posting(day=date(2022, 8, 1))])
